@@ -31,15 +31,17 @@ def _local_file(path: str) -> str | None:
 def file_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1,
                       max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of envelope rows from a folder of parquet files,
-    read from the earliest file, at most ``max_files_per_trigger`` per batch.
+    read from the earliest file, at most ``max_files_per_trigger`` files (or
+    ``max_bytes_per_trigger`` bytes, when given) per batch.
 
     A single file is read through its folder with a file-name filter, since a
     file stream needs a folder.
     """
-    reader = (spark.readStream.schema(ENVELOPE)
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+    reader = spark.readStream.schema(ENVELOPE)
     if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    else:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     single = _local_file(path)
     if single:
         reader = reader.option("pathGlobFilter", os.path.basename(single))

@@ -266,10 +266,13 @@ def recharge_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | N
 
 
 def topic_source(spark: SparkSession, root: str, run_dir: str | None = None,
-                 max_files_per_trigger: int = 1, max_bytes_per_trigger: int | None = 1 << 26,
+                 max_files_per_trigger: int = 1, max_bytes_per_trigger: int | None = None,
                  trigger: dict | None = None) -> DataFrame:
     """The three logs read as one stream, capped per batch, landed once per
-    record (rejects included) in a parquet table that is returned."""
+    record (rejects included) in a parquet table that is returned.
+
+    The cap is ``max_files_per_trigger`` files per log, or
+    ``max_bytes_per_trigger`` bytes when that is given instead."""
     run = _run(spark, "topic-source", run_dir)
     streams = [file_topic_stream(spark, table_path(root, log), max_files_per_trigger,
                                  max_bytes_per_trigger)
