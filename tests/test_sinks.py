@@ -109,3 +109,20 @@ def test_merge_statement_names_only_columns():
     assert sql.startswith("MERGE INTO report t USING report_staging s ON t.hour = s.hour")
     mysql = merge_statement("report", "report_staging", ["hour"], ["hour", "money"], "mysql")
     assert "ON DUPLICATE KEY UPDATE money = VALUES(money)" in mysql
+
+
+def test_kv_publication_matches_the_metrics(spark, scratch):
+    from tidemark.plans import kv, orders, payments
+
+    root = data_dir("odd")
+    store = {(k, f): v for k, f, v in kv.kv_counter_sink(spark, root, os.path.join(scratch, "m"))
+             .collect()}
+    assert store[("总额", "")] == str(orders.order_total_revenue(spark, root).first()[0])
+    overall = recharges.recharge_overall_kpis(spark, root).first()
+    assert store[("orderwithAll:orderSum", "")] == str(overall.order_count)
+    for phone, _month, avg in payments.payment_current_avg(spark, root).collect():
+        assert float(store[("avg", phone)]) == avg
+    dims_store = rows_of(kv.kv_dim_export(spark, root, os.path.join(scratch, "d")))
+    expected = rows_of(dims.ip_range_load_job(spark, root).unionByName(
+        dims.province_dict_load_job(spark, root)))
+    assert dims_store == expected

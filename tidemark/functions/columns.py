@@ -41,7 +41,8 @@ def ipv4_to_long(ip: Column | str) -> Column:
     """The numeric IPv4 address, or null unless the text is exactly ``a.b.c.d``
     with each part 1-3 ASCII digits of value 0-255."""
     t = col(ip)
-    octets = [F.regexp_extract(t, IPV4_PATTERN, i).try_cast("bigint") for i in range(1, 5)]
+    parts = F.split(t, r"\.", 4)
+    octets = [F.get(parts, i).try_cast("bigint") for i in range(4)]
     valid = t.rlike(IPV4_PATTERN)
     for o in octets:
         valid = valid & (o <= 255)

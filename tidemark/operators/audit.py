@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.enrich import broadcast_if_small
 from tidemark.schemas import RECORD_KEY
 from tidemark.sources.tables import distinct_records
 
@@ -61,12 +62,13 @@ def consumer_lag(offsets: DataFrame, logs: list[DataFrame]) -> DataFrame:
     the lag and the number of distinct records at or after the position.
 
     The saved positions (one row per group, topic and partition) are the
-    small side and are broadcast to the de-duplicated records.
+    small side; they are broadcast to the de-duplicated records when their
+    counted size allows.
     """
     recs = distinct_records(union_all([l.select(*RECORD_KEY) for l in logs]))
     ends = recs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
     saved = offsets.select("group_id", "topic", "partition", "until_offset")
-    pending = (recs.join(F.broadcast(saved), ["topic", "partition"])
+    pending = (recs.join(broadcast_if_small(saved), ["topic", "partition"])
                .where(F.col("offset") >= F.col("until_offset"))
                .groupBy("group_id", "topic", "partition")
                .agg(F.count("*").alias("pending_records")))

@@ -25,6 +25,13 @@ BROADCAST_ROWS = 2_000_000
 SALTS = 16
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows
+    (counted, reading no more than ``max_rows + 1``); otherwise unchanged, so
+    the join shuffles both sides."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def with_ip_num(orders: DataFrame, ip: str = "ip") -> DataFrame:
     """Add ``ip_num``, null unless ``ip`` is a valid dotted IPv4 address."""
     return orders.withColumn("ip_num", ipv4_to_long(ip))
@@ -79,8 +86,7 @@ def locate_by_code(records: DataFrame, provinces: DataFrame, label: str = UNKNOW
     when its counted size allows; it has one row per code."""
     dim = provinces.select(F.col("province_code").alias("_code"),
                            F.col("province").alias("_province"))
-    small = dim.limit(broadcast_rows + 1).count() <= broadcast_rows
-    right = F.broadcast(dim) if small else dim
+    right = broadcast_if_small(dim, broadcast_rows)
     joined = records.join(right, records["province_code"] == right["_code"], "left")
     return joined.select(*[records[c] for c in records.columns],
                          F.coalesce(F.col("_province"), F.lit(label)).alias("province"))

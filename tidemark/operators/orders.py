@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.enrich import locate_by_range, with_ip_num
 from tidemark.operators.parse import valid
 from tidemark.schemas import UNKNOWN
+from tidemark.sources.tables import distinct_records
 
 
 def encoded_orders(parsed: DataFrame) -> DataFrame:
@@ -50,6 +51,22 @@ def revenue_by_province_category(parsed: DataFrame, ranges: DataFrame) -> DataFr
             .agg(F.count("*").alias("order_count"), F.sum("money").alias("revenue")))
 
 
+def order_day(text) -> F.Column:
+    """The order date as ``yyyy-MM-dd``: an 8-digit ``yyyyMMdd`` label gets its
+    dashes, any other text is kept as it is."""
+    return F.when(text.rlike(r"^[0-9]{8}\z"),
+                  F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2),
+                              F.substring(text, 7, 2))).otherwise(text)
+
+
+def daily_revenue_by_province(parsed: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Order count and revenue per order day and buyer province."""
+    orders = with_ip_num(valid(parsed, "ip", "money", "order_date"))
+    located = locate_by_range(orders, ranges).withColumn("order_day", order_day(F.col("order_date")))
+    return (located.groupBy("order_day", "province")
+            .agg(F.count("*").alias("order_count"), F.sum("money").alias("revenue")))
+
+
 def batch_preview(parsed: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` valid orders with the smallest (partition, offset)."""
     return (valid(parsed, "ip", "money").orderBy("partition", "offset").limit(n)
@@ -93,8 +110,7 @@ def reconciliation(parsed: DataFrame, ranges: DataFrame) -> DataFrame:
     Records are de-duplicated once; the located valid orders come from the
     same de-duplicated rows, so the check compares like with like.
     """
-    deduped = parsed.select("topic", "partition", "offset", "ip", "money", "reject_reason") \
-        .dropDuplicates(["topic", "partition", "offset"])
+    deduped = distinct_records(parsed, "ip", "money", "reject_reason")
     counts = deduped.agg(
         F.count("*").alias("records"),
         F.count_if(F.col("reject_reason").isNull()).alias("valid_orders"),
@@ -128,9 +144,12 @@ def distinct_ips_by_province(parsed: DataFrame, ranges: DataFrame,
     """Approximate distinct address texts per province (HyperLogLog++).
 
     Distinct counts do not change under copies, so records are not
-    de-duplicated here; the sketch is merged map-side per province.
+    de-duplicated here; the sketch is merged map-side per province. The record
+    key rides along only to salt a shuffled range join, should the range table
+    be too large to broadcast.
     """
-    orders = parsed.where(F.col("reject_reason").isNull()).select("ip")
+    orders = parsed.where(F.col("reject_reason").isNull()).select(
+        "topic", "partition", "offset", "ip")
     located = locate_by_range(with_ip_num(orders), ranges)
     return located.groupBy("province").agg(
         F.approx_count_distinct("ip", rsd).alias("approx_ips"))

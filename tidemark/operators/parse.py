@@ -45,11 +45,12 @@ def parse_orders(raw: DataFrame) -> DataFrame:
 
 
 def parse_payments(raw: DataFrame) -> DataFrame:
-    """Payment JSON objects with ``date``, ``phoneNum`` and ``money``. Reasons,
-    first that applies: bad_json, missing_field, short_date (under 10
-    characters), bad_amount."""
+    """Payment JSON objects with ``date``, ``phoneNum`` and ``money`` (and the
+    optional ``channel``). Reasons, first that applies: bad_json,
+    missing_field, short_date (under 10 characters), bad_amount."""
     staged = raw.select(*ENVELOPE_COLUMNS,
-                        json_object_fields("value", ["date", "phoneNum", "money"]).alias("_j"),
+                        json_object_fields("value", ["date", "phoneNum", "money", "channel"])
+                        .alias("_j"),
                         is_json_object("value").alias("_obj"))
     staged = staged.withColumn("_money", whole_number(F.col("_j.money")))
     j = F.col("_j")
@@ -62,6 +63,7 @@ def parse_payments(raw: DataFrame) -> DataFrame:
         "paid_at": j["date"],
         "phone": j["phoneNum"],
         "money": F.col("_money"),
+        "channel": j["channel"],
     }))
 
 

@@ -42,6 +42,15 @@ def phone_month_avg(parsed: DataFrame) -> DataFrame:
         "phone", "month", (F.col("total_money") / F.col("payment_count")).alias("avg_money"))
 
 
+def channel_daily_totals(parsed: DataFrame, label: str = "UNKNOWN") -> DataFrame:
+    """Takings and payment count per payment channel and day; payments without
+    a channel are counted under ``label``."""
+    p = bucketed(parsed, "channel", "money").withColumn(
+        "channel", F.coalesce(F.col("channel"), F.lit(label)))
+    return (p.groupBy("channel", "day")
+            .agg(F.sum("money").alias("total_money"), F.count("*").alias("payment_count")))
+
+
 def arrival() -> F.Column:
     """Arrival order of a record: (timestamp, partition, offset)."""
     return F.struct("timestamp", "partition", "offset")

@@ -87,6 +87,12 @@ def province_failures(parsed: DataFrame, provinces: DataFrame, grain: str = "day
             .agg(F.count("*").alias("fail_count")))
 
 
+def province_minute_kpis(parsed: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Request counters per province and minute."""
+    reqs = located(parsed, provinces, "fee", where=is_request())
+    return reqs.groupBy("province", "minute").agg(*kpi_columns())
+
+
 def province_daily_volume(parsed: DataFrame, provinces: DataFrame) -> DataFrame:
     """Valid records of every service, and successes, per province and day."""
     return (located(parsed, provinces).groupBy("province", "day")

@@ -74,6 +74,11 @@ def order_revenue_by_province_category(spark: SparkSession, root: str) -> DataFr
     return ops.revenue_by_province_category(parsed_orders(spark, root), ranges(spark, root))
 
 
+def order_daily_revenue_by_province(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue per order day (yyyy-MM-dd) and buyer province."""
+    return ops.daily_revenue_by_province(parsed_orders(spark, root), ranges(spark, root))
+
+
 class UnbalancedOrdersError(RuntimeError):
     """Order records, rejects and the province breakdown do not add up."""
 
@@ -205,3 +210,11 @@ SELECT records, valid_orders, rejected_orders, revenue, province_revenue, unknow
        (valid_orders + rejected_orders = records) AND (province_revenue = revenue) AS balanced
 FROM c, r, p
 """
+
+ORDER_DAILY_REVENUE_BY_PROVINCE_SQL = ORDERS_CTE + r"""
+SELECT CASE WHEN regexp_full_match(order_date, '[0-9]{8}')
+            THEN substr(order_date, 1, 4) || '-' || substr(order_date, 5, 2) || '-' || substr(order_date, 7, 2)
+            ELSE order_date END AS order_day,
+       province, CAST(count(*) AS BIGINT) AS order_count, CAST(sum(money) AS BIGINT) AS revenue
+FROM located GROUP BY 1, 2
+"""

@@ -53,6 +53,10 @@ def payment_amount_quantiles_approx(spark: SparkSession, root: str) -> DataFrame
     return ops.amount_quantiles(parsed_payments(spark, root))
 
 
+def payment_channel_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    return ops.channel_daily_totals(parsed_payments(spark, root))
+
+
 def payment_takings_forecast(spark: SparkSession, root: str, horizon: int = 7) -> DataFrame:
     return ops.takings_forecast(parsed_payments(spark, root), horizon)
 
@@ -67,7 +71,8 @@ WITH pay_rec AS (
 ), pay_fields AS (
   SELECT *, CASE WHEN obj THEN json_extract_string(value, '$.date') END AS d,
             CASE WHEN obj THEN json_extract_string(value, '$.phoneNum') END AS p,
-            CASE WHEN obj THEN json_extract_string(value, '$.money') END AS m
+            CASE WHEN obj THEN json_extract_string(value, '$.money') END AS m,
+            CASE WHEN obj THEN json_extract_string(value, '$.channel') END AS ch
   FROM pay_obj
 ), pay_parsed AS (
   SELECT *, CASE WHEN NOT obj THEN 'bad_json'
@@ -78,7 +83,8 @@ WITH pay_rec AS (
   FROM pay_fields
 ), payments AS (
   SELECT topic, "partition", "offset", "timestamp", d AS paid_at, p AS phone,
-         TRY_CAST(m AS BIGINT) AS money, substr(d, 1, 10) AS day, substr(d, 1, 7) AS month
+         TRY_CAST(m AS BIGINT) AS money, substr(d, 1, 10) AS day, substr(d, 1, 7) AS month,
+         ch AS channel
   FROM pay_parsed WHERE reject_reason IS NULL
 )
 """
@@ -132,3 +138,9 @@ SELECT day, CAST(count(*) AS BIGINT) AS payment_count,
        CAST(max(late) FILTER (WHERE late > 0) AS INTEGER) AS max_late_days
 FROM dated GROUP BY day
 """
+
+PAYMENT_CHANNEL_DAILY_TOTALS_SQL = PAYMENTS_CTE + """
+SELECT coalesce(channel, 'UNKNOWN') AS channel, day, CAST(sum(money) AS BIGINT) AS total_money,
+       CAST(count(*) AS BIGINT) AS payment_count
+FROM payments GROUP BY 1, 2
+"""

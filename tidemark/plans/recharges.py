@@ -70,6 +70,10 @@ def recharge_province_hourly_failures(spark: SparkSession, root: str) -> DataFra
     return ops.province_failures(parsed_recharges(spark, root), provinces(spark, root), "hour")
 
 
+def recharge_province_minute_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return ops.province_minute_kpis(parsed_recharges(spark, root), provinces(spark, root))
+
+
 def recharge_province_daily_volume(spark: SparkSession, root: str) -> DataFrame:
     return ops.province_daily_volume(parsed_recharges(spark, root), provinces(spark, root))
 
@@ -217,3 +221,7 @@ SELECT d.day, d.order_count, CAST(coalesce(m.n, 0) AS BIGINT) AS minute_order_su
          AS balanced
 FROM d LEFT JOIN m ON d.day = m.day
 """
+
+RECHARGE_PROVINCE_MINUTE_KPIS_SQL = RECHARGES_CTE + f"""
+SELECT province, minute, {KPIS_SQL} FROM located WHERE is_request GROUP BY province, minute
+"""

@@ -17,17 +17,37 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_log(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A log table with the envelope schema (value, topic, partition, offset, timestamp)."""
-    return spark.read.schema(ENVELOPE).parquet(table_path(root, name))
+    return spread(spark.read.schema(ENVELOPE).parquet(table_path(root, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-partition a scan by record key when it has fewer splits than the
+    cluster has cores (a small file, or a file of one row group, is read by
+    one task). Parsing then runs on every core, and the later
+    de-duplication by record needs no second shuffle. Scans with enough
+    splits are left as they are, so large inputs shuffle only the projected
+    columns after parsing."""
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return df
+    if splits < target:
+        return df.repartition(target, *RECORD_KEY)
+    return df
 
 
 def distinct_records(df: DataFrame, *columns: str) -> DataFrame:
-    """One row per record (topic, partition, offset).
-
-    Rows with the same position are exact copies (a record read twice), so any
-    of them can stand for the record. Pass the columns the caller needs, so the
-    shuffle on the record key carries only those.
+    """One row per record (topic, partition, offset), for batch jobs.
+
+    Rows with the same position are exact copies (a record read twice), so
+    dropping duplicates of the key with the requested columns is the same as
+    ``distinct()`` over key and columns. ``distinct`` plans as a hash
+    aggregate with map-side partial de-duplication, where keeping one copy's
+    text columns per key would need a sort-based aggregate. Pass the columns
+    the caller needs, so the shuffle carries only those.
     """
     if columns:
         wanted = list(dict.fromkeys([*RECORD_KEY, *columns]))
         df = df.select(*wanted)
-    return df.dropDuplicates(RECORD_KEY)
+    return df.distinct()

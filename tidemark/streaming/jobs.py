@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.enrich import bucket_row_count, locate_by_code, locate_by_range, with_ip_num
+from tidemark.operators.enrich import (broadcast_if_small, bucket_row_count, locate_by_code,
+                                       locate_by_range, with_ip_num)
 from tidemark.operators.parse import parse_orders, parse_payments, parse_recharges
 from tidemark.operators.payments import current_avg_from_stats
 from tidemark.operators.recharges import (kpi_columns, requests_only, top_by_success_rate,
@@ -89,9 +90,15 @@ def quarantine(parsed: DataFrame, run: StreamRun, trigger: dict | None,
                preview: bool = False) -> StreamingQuery:
     """Side query writing each batch's rejected records (and, with
     ``preview``, the batch's first ten valid orders by partition and offset)
-    to folders named by batch id, overwritten on replay."""
-    recs = parsed.select(*RECORD_KEY, "timestamp", "value", "reject_reason",
-                         *(["ip", "money"] if preview else [])).dropDuplicates(RECORD_KEY)
+    to folders named by batch id, overwritten on replay. Only rejected rows
+    carry their text through the de-duplication shuffle."""
+    rejected = F.col("reject_reason").isNotNull()
+    recs = parsed.select(*RECORD_KEY, "timestamp", "reject_reason",
+                         F.when(rejected, F.col("value")).alias("value"),
+                         *(["ip", "money"] if preview else []))
+    if not preview:
+        recs = recs.where(rejected)
+    recs = recs.dropDuplicates(RECORD_KEY)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         b = batch.checkpoint()
@@ -337,7 +344,7 @@ def stream_resume(spark: SparkSession, root: str, run_dir: str | None = None,
                       .where((F.col("group_id") == group_id) & (F.col("topic") == ORDER_TOPIC))
                       .select("topic", "partition", "until_offset"))
     stream = log_stream(spark, root, ORDER_LOG, max_files_per_trigger)
-    fresh = (stream.join(F.broadcast(saved), ["topic", "partition"], "left")
+    fresh = (stream.join(broadcast_if_small(saved), ["topic", "partition"], "left")
              .where(F.col("until_offset").isNull() | (F.col("offset") >= F.col("until_offset")))
              .drop("until_offset"))
     _, located = _located_orders(spark, root, fresh)
