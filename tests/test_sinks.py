@@ -16,14 +16,19 @@ from .conftest import data_dir, rows_of
 
 
 def test_keyed_table_upsert_is_absolute_and_repeatable(spark, scratch):
-    t = KeyedTable(spark, os.path.join(scratch, "t"), ["key", "field"], buckets=3)
-    t.upsert(spark.createDataFrame([("a", "", 1), ("b", "x", 2)], "key string, field string, value long"))
-    batch = spark.createDataFrame([("b", "x", 5), ("c", "", 7)], "key string, field string, value long")
+    schema = "key string, field string, value long"
+    t = KeyedTable(spark, os.path.join(scratch, "t"), ["key", "field"])
+    assert t.read(schema).count() == 0
+    t.upsert(spark.createDataFrame([("a", "", 1), ("b", "x", 2)], schema))
+    batch = spark.createDataFrame([("b", "x", 5), ("c", "", 7)], schema)
     t.upsert(batch)
     t.upsert(batch)
     assert rows_of(t.read()) == [("a", "", 1), ("b", "x", 5), ("c", "", 7)]
-    found = rows_of(t.lookup(spark.createDataFrame([("b", "x"), ("z", "")], "key string, field string")))
-    assert found == [("b", "x", 5)]
+    # A replayed micro-batch writes its own version again.
+    t.upsert(spark.createDataFrame([("a", "", 9)], schema), version=7)
+    t.upsert(spark.createDataFrame([("a", "", 9)], schema), version=7)
+    t.upsert(spark.createDataFrame([], schema))
+    assert rows_of(t.read()) == [("a", "", 9), ("b", "x", 5), ("c", "", 7)]
 
 
 def test_versioned_table_replaces_whole_contents(spark, scratch):

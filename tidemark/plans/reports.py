@@ -28,7 +28,7 @@ def jdbc_upsert_sink(spark: SparkSession, root: str, table_path: str | None = No
     report table by hour: fresh hours take the fresh absolute values and a new
     ``updated_at``, other hours keep every column; merging again gives the
     same table. A new table starts as a copy of the existing report."""
-    table = KeyedTable(spark, table_path or fresh_dir(spark, "hourly-report"), ["hour"], 4)
+    table = KeyedTable(spark, table_path or fresh_dir(spark, "hourly-report"), ["hour"])
     if not table.exists():
         table.upsert(read_table(spark, root, HOURLY_MONEY_REPORT))
     table.upsert(stamped(recharge_hourly_success(spark, root)))

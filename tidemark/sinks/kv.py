@@ -27,9 +27,9 @@ def entries(df: DataFrame, key: Column, field: Column, value: Column,
                      value.cast(value_type).alias("value"))
 
 
-def table_store(spark: SparkSession, path: str, buckets: int = 16) -> KeyedTable:
+def table_store(spark: SparkSession, path: str) -> KeyedTable:
     """A key-value store kept as a parquet table keyed by (key, field)."""
-    return KeyedTable(spark, path, KV_KEY, buckets)
+    return KeyedTable(spark, path, KV_KEY)
 
 
 def redis_partition_writer(client_factory: Callable[[], object],

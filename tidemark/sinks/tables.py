@@ -1,9 +1,9 @@
 """File-backed result tables with the write semantics the jobs need.
 
-* :class:`KeyedTable` keeps one row per key. An upsert replaces the rows of
-  the keys it carries with absolute values, so writing the same batch twice
-  changes nothing. Rows are hash-bucketed into partition folders by key and an
-  upsert rewrites only the buckets it touches.
+* :class:`KeyedTable` keeps one current row per key. An upsert sets the rows
+  of the keys it carries to absolute values by adding a version that holds
+  only those rows, so writing the same batch twice changes nothing and a
+  write never rewrites rows it does not set.
 * :class:`VersionedTable` is replaced as a whole: each write adds a complete
   new version and readers always read the newest committed one, so nobody sees
   a half-written table.
@@ -14,13 +14,11 @@ folder); they never delete anything outside that path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import workspace
 
-BUCKET = "_bucket"
-VERSION = "_version"
+VERSION = "version"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -35,60 +33,51 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class KeyedTable:
-    """A parquet table with one row per ``key``, updated by upsert."""
+    """A parquet table with one current row per ``key``, updated by upsert.
+
+    Each upsert writes only the rows it sets, as a new version folder, and
+    then records the version in a small log; the current row of a key is the
+    one in its newest logged version. A write therefore costs the rows
+    written, not the size of the table, and writing a version again (a
+    replayed micro-batch passes its batch id) overwrites just that version.
+    Readers see only logged versions, so a write in progress is invisible.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str], buckets: int = 16):
-        self.spark, self.path, self.key, self.buckets = spark, path, list(key), buckets
+    def __init__(self, spark: SparkSession, path: str, key: list[str]):
+        self.spark, self.path, self.key = spark, path, list(key)
+        self.log_path = f"{path}/_log"
+
+    def latest(self) -> int | None:
+        if not _exists(self.spark, self.log_path):
+            return None
+        return self.spark.read.parquet(self.log_path).agg(F.max(VERSION)).first()[0]
 
     def exists(self) -> bool:
-        return _exists(self.spark, self.path)
+        return self.latest() is not None
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> int:
+        """Set the given rows (unique per key) as absolute values; returns the
+        version written. Without ``version`` the next free one is used."""
+        if version is None:
+            latest = self.latest()
+            version = 0 if latest is None else latest + 1
+        rows.write.mode("overwrite").parquet(f"{self.path}/{VERSION}={version}")
+        log = self.spark.createDataFrame([(version,)], f"{VERSION} long")
+        log.coalesce(1).write.mode("append").parquet(self.log_path)
+        return version
 
     def read(self, schema=None) -> DataFrame:
-        """The current rows; an empty frame of ``schema`` before any write."""
-        if schema is not None and not self.exists():
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.path).drop(BUCKET)
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)))
-
-    def _touched(self, bucketed: DataFrame) -> list[int]:
-        """Bucket ids present in ``bucketed`` (at most ``buckets`` values)."""
-        return [r[0] for r in bucketed.select(BUCKET).distinct().collect()]
-
-    def _buckets(self, ids: list[int]) -> DataFrame:
-        """The stored rows of the given buckets only (partition pruning)."""
-        return self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(ids))
-
-    def lookup(self, keys: DataFrame, schema=None) -> DataFrame:
-        """Stored rows whose key is among ``keys``, reading only their buckets."""
-        if not self.exists():
+        """The current row of every key; an empty frame of ``schema`` before
+        any write."""
+        latest = self.latest()
+        if latest is None:
+            if schema is None:
+                raise FileNotFoundError(f"nothing has been written to {self.path}")
             return self.spark.createDataFrame([], schema)
-        wanted = self._bucketed(keys.select(*self.key).distinct())
-        ids = self._touched(wanted)
-        return (self._buckets(ids).join(wanted, [BUCKET, *self.key], "left_semi")
-                .drop(BUCKET))
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert new keys and overwrite existing ones with the given rows.
-
-        Rows must be unique per key. Only the buckets the rows fall in are
-        read and rewritten; the merged buckets are checkpointed to the work
-        folder first, so the write never reads the files it replaces.
-        """
-        workspace(self.spark)
-        fresh = self._bucketed(rows)
-        if not self.exists():
-            fresh.write.mode("append").partitionBy(BUCKET).parquet(self.path)
-            return
-        fresh = fresh.checkpoint()
-        ids = self._touched(fresh)
-        if not ids:
-            return
-        kept = self._buckets(ids).join(fresh.select(*self.key), self.key, "left_anti")
-        merged = fresh.unionByName(kept.select(*fresh.columns)).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
+        versions = self.spark.read.parquet(self.path).where(F.col(VERSION) <= latest)
+        newest = Window.partitionBy(*self.key).orderBy(F.desc(VERSION))
+        return (versions.withColumn("_rank", F.row_number().over(newest))
+                .where(F.col("_rank") == 1).drop("_rank", VERSION))
 
 
 class VersionedTable:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import BLANK_PATTERN, DIGITS_PATTERN, digits_compare
+from tidemark.session import workspace
 
 MAX_IPV4 = 4294967295
 # Addresses per bucket are 2**BUCKET_BITS; buckets also drive the range join.
@@ -75,7 +76,10 @@ def _overlapping_lines(classified: DataFrame) -> DataFrame:
 def ip_range_problems(lines: DataFrame) -> DataFrame:
     """Every problem line with its kind: blank, malformed, inverted,
     out_of_range or overlap. One row per distinct (line, problem)."""
-    classified = range_lines(lines)
+    return _problems(range_lines(lines))
+
+
+def _problems(classified: DataFrame) -> DataFrame:
     kinds = classified.select(
         "line",
         F.array_compact(F.array(
@@ -103,15 +107,19 @@ def validated_ip_ranges(lines: DataFrame) -> DataFrame:
     """Typed ranges, after checking that none is inverted, out of bounds or
     overlapping; raises :class:`InvalidRangesError` otherwise.
 
-    The check is one small job over the dimension file, run before any result
-    is returned or written.
+    The file is classified once into a checkpoint in the work folder; the
+    check and the returned ranges both read that snapshot, so the file is
+    parsed once and a job sees one consistent version of it.
     """
-    bad = ip_range_problems(lines).where(F.col("problem").isin("inverted", "out_of_range", "overlap"))
+    workspace(lines.sparkSession)
+    classified = range_lines(lines).checkpoint()
+    bad = _problems(classified).where(F.col("problem").isin("inverted", "out_of_range", "overlap"))
     sample = bad.limit(5).collect()
     if sample:
         shown = "; ".join(f"{r.problem}: {r.line[:80]}" for r in sample)
         raise InvalidRangesError(f"address range file is invalid ({shown})")
-    return ip_ranges(lines)
+    return (classified.where("is_range and not out_of_range")
+            .select("ip_start", "ip_end", "province"))
 
 
 def coalesce_ranges(ranges: DataFrame, group_bits: int = 20) -> DataFrame:

@@ -20,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators.enrich import (broadcast_if_small, bucket_row_count, locate_by_code,
                                        locate_by_range, with_ip_num)
 from tidemark.operators.parse import parse_orders, parse_payments, parse_recharges
-from tidemark.operators.payments import current_avg_from_stats
 from tidemark.operators.recharges import (kpi_columns, requests_only, top_by_success_rate,
                                           with_buckets as recharge_buckets, with_flags)
 from tidemark.schemas import (CONSUMER_OFFSETS, IP_RANGES, ORDER_LOG, ORDER_TOPIC,
@@ -101,7 +100,7 @@ def quarantine(parsed: DataFrame, run: StreamRun, trigger: dict | None,
     recs = recs.dropDuplicates(RECORD_KEY)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        b = batch.checkpoint()
+        b = batch.persist()
         (b.where(F.col("reject_reason").isNotNull())
          .select(*RECORD_KEY, "timestamp", "value", "reject_reason")
          .write.mode("overwrite").parquet(f"{run.table('quarantine')}/batch_id={batch_id}"))
@@ -109,11 +108,13 @@ def quarantine(parsed: DataFrame, run: StreamRun, trigger: dict | None,
             (b.where(F.col("reject_reason").isNull()).orderBy("partition", "offset").limit(10)
              .select("partition", "offset", "ip", "money")
              .write.mode("overwrite").parquet(f"{run.table('preview')}/batch_id={batch_id}"))
+        b.unpersist()
     return start(recs, run, "quarantine", write, "append", trigger)
 
 
 def upsert_into(table: KeyedTable):
-    return lambda batch, batch_id: table.upsert(batch)
+    """A batch writer setting the batch's rows, versioned by batch id."""
+    return lambda batch, batch_id: table.upsert(batch, batch_id)
 
 
 def read_quarantine(spark: SparkSession, run_dir: str) -> DataFrame:
@@ -168,23 +169,6 @@ def order_exam_stream_job(spark: SparkSession, root: str, run_dir: str | None =
                          trigger, ["category"], preview=True)
 
 
-def _current_avg_writer(current: KeyedTable):
-    """Upsert each phone's current average, only when the batch's latest
-    arrival for the phone is not older than the stored one. Returns the
-    accepted rows."""
-    def accept(stats: DataFrame) -> DataFrame:
-        cand = current_avg_from_stats(stats).join(
-            stats.groupBy("phone").agg(F.max("last_arrival").alias("last_arrival")), "phone")
-        old = current.lookup(cand.select("phone"), CURRENT_AVG).select(
-            "phone", F.col("last_arrival").alias("_old"))
-        newer = (cand.join(old, "phone", "left")
-                 .where(F.col("_old").isNull() | (F.col("last_arrival") >= F.col("_old")))
-                 .select("phone", "month", "avg_money", "last_arrival")).checkpoint()
-        current.upsert(newer)
-        return newer
-    return accept
-
-
 def payment_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | None = None,
                                max_files_per_trigger: int = 1,
                                trigger: dict | None = None) -> DataFrame:
@@ -197,22 +181,20 @@ def payment_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | No
     stats = metrics.payment_stats(metrics.valid_records(parsed, "timestamp", "paid_at", "phone",
                                                         "money"))
     store = table_store(spark, run.table("kv"))
-    accept = _current_avg_writer(KeyedTable(spark, run.table("current_avg"), ["phone"]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        b = batch.checkpoint()
+        b = batch.persist()
         day = b.where(F.col("grain") == "day")
         pm = b.where(F.col("grain") == "phone_month")
         key = F.concat(F.col("k1"), F.lit(":"), F.col("k2"))
-        current = accept(pm.select(F.col("k1").alias("phone"), F.col("k2").alias("month"),
-                                   "total_money", "payment_count", "last_arrival"))
         kv = (entries(day, F.concat(F.lit("test1"), F.col("k1")), F.lit(""),
                       F.col("total_money"), "double")
               .unionByName(entries(pm, key, F.lit("money"), F.col("total_money"), "double"))
               .unionByName(entries(pm, key, F.lit("num"), F.col("payment_count"), "double"))
-              .unionByName(entries(current, F.lit("avg"), F.col("phone"), F.col("avg_money"),
-                                   "double")))
-        store.upsert(kv)
+              .unionByName(entries(metrics.current_averages(b), F.lit("avg"), F.col("phone"),
+                                   F.col("avg_money"), "double")))
+        store.upsert(kv, batch_id)
+        b.unpersist()
 
     wait([start(stats, run, "metrics", write, trigger=trigger), quarantine(parsed, run, trigger)])
     return store.read(KV_DOUBLE)
@@ -246,27 +228,28 @@ def recharge_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | N
                                  "fee")
     stats = metrics.recharge_stats(locate_by_code(recs, provinces))
     store = table_store(spark, run.table("kv"))
-    hourly = KeyedTable(spark, run.table("hourly_success"), ["hour"], 4)
-    failures = KeyedTable(spark, run.table("province_daily_failures"), ["province", "day"], 4)
-    volume = KeyedTable(spark, run.table("province_daily_volume"), ["province", "day"], 4)
+    hourly = KeyedTable(spark, run.table("hourly_success"), ["hour"])
+    failures = KeyedTable(spark, run.table("province_daily_failures"), ["province", "day"])
+    volume = KeyedTable(spark, run.table("province_daily_volume"), ["province", "day"])
     top10 = VersionedTable(spark, run.table("top10_by_success_rate"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        b = batch.checkpoint()
+        b = batch.persist()
         grain = F.col("grain")
         kv = (_kpi_entries(b.where(grain == "all"), F.lit("orderwithAll:"), True)
               .unionByName(_kpi_entries(b.where(grain == "minute"),
                                         F.concat(F.lit("orderwithMin:"), F.col("k1")), False)))
-        store.upsert(kv)
+        store.upsert(kv, batch_id)
         hourly.upsert(b.where(grain == "hour").select(
             F.col("k1").alias("hour"), "success_money", "success_count",
-            F.localtimestamp().alias("updated_at")))
+            F.localtimestamp().alias("updated_at")), batch_id)
         failures.upsert(b.where(grain == "fail_pd").select(
-            F.col("k1").alias("province"), F.col("k2").alias("day"), "fail_count"))
+            F.col("k1").alias("province"), F.col("k2").alias("day"), "fail_count"), batch_id)
         volume.upsert(b.where(grain == "vol_pd").select(
             F.col("k1").alias("province"), F.col("k2").alias("day"), "record_count",
-            "success_count"))
+            "success_count"), batch_id)
         top10.replace(top_by_success_rate(volume.read()))
+        b.unpersist()
 
     wait([start(stats, run, "metrics", write, trigger=trigger), quarantine(parsed, run, trigger)])
     return store.read(KV_BIGINT)
@@ -324,7 +307,7 @@ def stream_enriched_revenue(spark: SparkSession, root: str, run_dir: str | None
     _, located = _located_orders(spark, root, log_stream(spark, root, ORDER_LOG,
                                                          max_files_per_trigger))
     revenue = located.groupBy("province").agg(F.sum("money").alias("revenue"))
-    table = KeyedTable(spark, run.table("revenue"), ["province"], 4)
+    table = KeyedTable(spark, run.table("revenue"), ["province"])
     wait([start(revenue, run, "revenue", upsert_into(table), trigger=trigger)])
     return table.read("province string, revenue bigint")
 
@@ -349,7 +332,7 @@ def stream_resume(spark: SparkSession, root: str, run_dir: str | None = None,
              .drop("until_offset"))
     _, located = _located_orders(spark, root, fresh)
     revenue = located.groupBy("province").agg(F.sum("money").alias("revenue"))
-    table = KeyedTable(spark, run.table("revenue"), ["province"], 4)
+    table = KeyedTable(spark, run.table("revenue"), ["province"])
     wait([start(revenue, run, "revenue", upsert_into(table), trigger=trigger)])
     return table.read("province string, revenue bigint")
 
@@ -367,12 +350,12 @@ def stream_offset_ledger(spark: SparkSession, root: str, run_dir: str | None = N
     positions = union.groupBy("topic", "partition").agg(
         (F.max("offset") + 1).alias("until_offset"))
     groups = F.create_map(*[F.lit(x) for kv in TOPIC_GROUPS.items() for x in kv])
-    ledger = KeyedTable(spark, run.table("ledger"), ["group_id", "topic", "partition"], 4)
+    ledger = KeyedTable(spark, run.table("ledger"), ["group_id", "topic", "partition"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ledger.upsert(batch.select(groups[F.col("topic")].alias("group_id"), "topic",
                                    "partition", "until_offset")
-                      .where(F.col("group_id").isNotNull()))
+                      .where(F.col("group_id").isNotNull()), batch_id)
 
     wait([start(positions, run, "ledger", write, trigger=trigger)])
     return ledger.read("group_id string, topic string, partition int, until_offset bigint")
@@ -399,16 +382,19 @@ def stream_leaderboard(spark: SparkSession, root: str, run_dir: str | None = Non
 def stream_current_avg(spark: SparkSession, root: str, run_dir: str | None = None,
                        max_files_per_trigger: int = 1, trigger: dict | None = None) -> DataFrame:
     """Each phone's current average (the mean of the month of its last-arrived
-    payment), upserted by phone only when the new arrival is not older."""
+    payment). The streaming state keeps, per phone, the month of the latest
+    arrival, so a phone's row is upserted only with the month its newest
+    arrival belongs to; an older arrival never moves it back."""
     run = _run(spark, "current-avg", run_dir)
     parsed = parse_payments(log_stream(spark, root, PAYMENT_LOG, max_files_per_trigger))
     pays = metrics.valid_records(parsed, "timestamp", "paid_at", "phone", "money")
-    stats = metrics.payment_stats(pays).where(F.col("grain") == "phone_month").select(
-        F.col("k1").alias("phone"), F.col("k2").alias("month"), "total_money", "payment_count",
-        "last_arrival")
+    stats = metrics.payment_stats(pays).where(F.col("grain") != "day")
     table = KeyedTable(spark, run.table("current_avg"), ["phone"])
-    accept = _current_avg_writer(table)
-    wait([start(stats, run, "current-avg", lambda b, i: accept(b.checkpoint()), trigger=trigger)])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(metrics.current_averages(batch), batch_id)
+
+    wait([start(stats, run, "current-avg", write, trigger=trigger)])
     return table.read(CURRENT_AVG).select("phone", "month", "avg_money")
 
 

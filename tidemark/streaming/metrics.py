@@ -73,16 +73,36 @@ def tumbling_totals(payments: DataFrame) -> DataFrame:
 
 
 def payment_stats(payments: DataFrame) -> DataFrame:
-    """Per (grain, k1, k2): total, count and latest arrival, for the day
-    buckets (grain 'day', k1 = day) and phone months (grain 'phone_month',
-    k1 = phone, k2 = month)."""
+    """Per (grain, k1, k2): total, count, latest arrival and the month of the
+    latest arrival, for day buckets (grain ``day``, k1 = day), phone months
+    (``phone_month``, k1 = phone, k2 = month) and phones (``phone``, k1 =
+    phone), whose ``current_month`` is the month of its last-arrived payment
+    over all history."""
     b = payment_buckets(payments).withColumn("_arrival", arrival())
     rows = exploded(b, [(None, F.lit("day"), F.col("day"), F.lit("")),
-                        (None, F.lit("phone_month"), F.col("phone"), F.col("month"))],
-                    ["grain", "k1", "k2"], ["money", "_arrival"])
+                        (None, F.lit("phone_month"), F.col("phone"), F.col("month")),
+                        (None, F.lit("phone"), F.col("phone"), F.lit(""))],
+                    ["grain", "k1", "k2"], ["money", "month", "_arrival"])
     return rows.groupBy("grain", "k1", "k2").agg(
         F.sum("money").alias("total_money"), F.count("*").alias("payment_count"),
-        F.max("_arrival").alias("last_arrival"))
+        F.max("_arrival").alias("last_arrival"),
+        F.max_by("month", "_arrival").alias("current_month"))
+
+
+def current_averages(stats: DataFrame) -> DataFrame:
+    """From one batch of :func:`payment_stats` rows: (phone, month, avg_money,
+    last_arrival) for phones whose current month's mean changed in the batch.
+
+    A phone's row in the batch carries its current month over all history;
+    the mean changes only if that month received payments, and then the
+    month's totals are in the same batch, so no stored state is read."""
+    phones = stats.where(F.col("grain") == "phone").select(
+        F.col("k1").alias("phone"), F.col("current_month").alias("month"), "last_arrival")
+    months = stats.where(F.col("grain") == "phone_month").select(
+        F.col("k1").alias("phone"), F.col("k2").alias("month"),
+        (F.col("total_money") / F.col("payment_count")).alias("avg_money"))
+    return phones.join(months, ["phone", "month"]).select(
+        "phone", "month", "avg_money", "last_arrival")
 
 
 def recharge_stats(located: DataFrame) -> DataFrame:
