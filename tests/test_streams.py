@@ -25,8 +25,8 @@ class SplitLogs:
     rows go to chunks at random, so copies of a record can arrive in
     different micro-batches."""
 
-    def __init__(self, spark, source: str):
-        self.spark, self.source = spark, source
+    def __init__(self, spark, source: str, by_arrival: bool = False):
+        self.spark, self.source, self.by_arrival = spark, source, by_arrival
         self.root = tempfile.mkdtemp(prefix="tidemark-split-")
         for d in DIMS:
             shutil.copy(os.path.join(source, f"{d}.parquet"), os.path.join(self.root, f"{d}.parquet"))
@@ -34,7 +34,12 @@ class SplitLogs:
     def add(self, chunks) -> None:
         for log in LOGS:
             df = self.spark.read.parquet(os.path.join(self.source, f"{log}.parquet"))
-            df = df.withColumn("_c", F.floor(F.rand(seed=11) * CHUNKS))
+            if self.by_arrival:
+                secs = F.unix_timestamp(F.col("timestamp").cast("timestamp"))
+                lo, hi = df.agg(F.min(secs), F.max(secs)).first()
+                df = df.withColumn("_c", F.floor((secs - lo) * CHUNKS / (hi - lo + 1)))
+            else:
+                df = df.withColumn("_c", F.floor(F.rand(seed=11) * CHUNKS))
             for c in chunks:
                 (df.where(F.col("_c") == c).drop("_c").coalesce(1).write.mode("append")
                  .parquet(os.path.join(self.root, f"{log}.parquet")))
@@ -173,3 +178,12 @@ def test_watermarked_minutes_are_a_subset(spark, full):
     exact = {r[0]: tuple(r[1:]) for r in recharges.recharge_minute_kpis(spark, full).collect()}
     assert closed and set(closed) <= set(exact)
     assert sum(v[0] for v in closed.values()) <= sum(v[0] for v in exact.values())
+
+
+def test_bounded_dedup_state_gives_the_same_totals(spark):
+    # Files follow arrival order, as a topic is consumed; copies share their
+    # arrival time, so a lateness bound keeps every first copy.
+    logs = SplitLogs(spark, data_dir("sf0.01"), by_arrival=True)
+    logs.add(range(CHUNKS))
+    bounded = rows_of(jobs.stream_running_totals(spark, logs.root, dedup_within="2 hours"))
+    assert bounded == rows_of(jobs.stream_running_totals(spark, logs.root))

@@ -8,7 +8,10 @@ changes nothing. Rejected records go to a quarantine table with their reason.
 Each ``*_job``/``stream_*`` function runs the query over everything available
 (``trigger(availableNow=True)`` by default) and returns the sink contents;
 pass ``trigger={"processingTime": "3 seconds"}`` to keep it running, and the
-same ``run_dir`` to resume a stopped run.
+same ``run_dir`` to resume a stopped run. ``dedup_within`` bounds the
+de-duplication state by an arrival lateness (see
+:func:`tidemark.streaming.metrics.valid_records`); by default it is unbounded
+and no record is dropped.
 """
 
 from __future__ import annotations
@@ -121,19 +124,20 @@ def read_quarantine(spark: SparkSession, run_dir: str) -> DataFrame:
     return spark.read.parquet(StreamRun(spark, run_dir).table("quarantine"))
 
 
-def _located_orders(spark: SparkSession, root: str, stream: DataFrame, *columns: str):
+def _located_orders(spark: SparkSession, root: str, stream: DataFrame, *columns: str,
+                    within: str | None = None):
     ranges = load_once(validated_ip_ranges(read_table(spark, root, IP_RANGES)))
     parsed = parse_orders(stream)
-    orders = metrics.valid_records(parsed, "ip", "money", *columns)
+    orders = metrics.valid_records(parsed, "ip", "money", *columns, within=within)
     located = locate_by_range(with_ip_num(orders), ranges, bucket_rows=bucket_row_count(ranges))
     return parsed, located
 
 
 def _order_kv_job(spark, root, name, specs, run_dir, max_files_per_trigger, trigger,
-                  columns, preview=False) -> DataFrame:
+                  columns, preview=False, within=None) -> DataFrame:
     run = _run(spark, name, run_dir)
     stream = log_stream(spark, root, ORDER_LOG, max_files_per_trigger)
-    parsed, located = _located_orders(spark, root, stream, *columns)
+    parsed, located = _located_orders(spark, root, stream, *columns, within=within)
     store = table_store(spark, run.table("kv"))
     totals = metrics.order_entries(located, specs(F))
     wait([start(totals, run, "metrics", upsert_into(store), trigger=trigger),
@@ -142,7 +146,8 @@ def _order_kv_job(spark, root, name, specs, run_dir, max_files_per_trigger, trig
 
 
 def order_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | None = None,
-                             max_files_per_trigger: int = 1, trigger: dict | None = None) -> DataFrame:
+                             max_files_per_trigger: int = 1, trigger: dict | None = None,
+                             dedup_within: str | None = None) -> DataFrame:
     """Revenue (key ``总额``), orders per product (key = product) and revenue
     per buyer province (hash ``城市``), kept current in the key-value store.
     The address ranges are loaded once at start."""
@@ -152,11 +157,12 @@ def order_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | None
                 (f.col("product"), f.lit(""), one),
                 (f.lit("城市"), f.col("province"), f.col("money"))]
     return _order_kv_job(spark, root, "order-metrics", specs, run_dir, max_files_per_trigger,
-                         trigger, ["product"])
+                         trigger, ["product"], within=dedup_within)
 
 
 def order_exam_stream_job(spark: SparkSession, root: str, run_dir: str | None = None,
-                          max_files_per_trigger: int = 1, trigger: dict | None = None) -> DataFrame:
+                          max_files_per_trigger: int = 1, trigger: dict | None = None,
+                          dedup_within: str | None = None) -> DataFrame:
     """Revenue (``Exam1``), orders per category (hash ``Exam2``) and revenue
     per province (hash ``Exam3``); also keeps the first ten orders of each
     batch as a preview."""
@@ -166,12 +172,13 @@ def order_exam_stream_job(spark: SparkSession, root: str, run_dir: str | None =
                 (f.lit("Exam2"), f.col("category"), one),
                 (f.lit("Exam3"), f.col("province"), f.col("money"))]
     return _order_kv_job(spark, root, "order-exam", specs, run_dir, max_files_per_trigger,
-                         trigger, ["category"], preview=True)
+                         trigger, ["category"], preview=True, within=dedup_within)
 
 
 def payment_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | None = None,
                                max_files_per_trigger: int = 1,
-                               trigger: dict | None = None) -> DataFrame:
+                               trigger: dict | None = None,
+                               dedup_within: str | None = None) -> DataFrame:
     """Daily takings (key ``test1<day>``), per phone and month the money and
     count (hash ``<phone>:<month>``), and each phone's current average (hash
     ``avg``), kept in the key-value store. Late records update their own
@@ -179,7 +186,7 @@ def payment_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | No
     run = _run(spark, "payment-metrics", run_dir)
     parsed = parse_payments(log_stream(spark, root, PAYMENT_LOG, max_files_per_trigger))
     stats = metrics.payment_stats(metrics.valid_records(parsed, "timestamp", "paid_at", "phone",
-                                                        "money"))
+                                                        "money", within=dedup_within))
     store = table_store(spark, run.table("kv"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -216,7 +223,8 @@ def _kpi_entries(df: DataFrame, key, field_prefix_key: bool) -> DataFrame:
 
 def recharge_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | None = None,
                                 max_files_per_trigger: int = 1,
-                                trigger: dict | None = None) -> DataFrame:
+                                trigger: dict | None = None,
+                                dedup_within: str | None = None) -> DataFrame:
     """All-time counters (keys ``orderwithAll:<field>``) and per-minute
     counters (hashes ``orderwithMin:<minute>``) in the key-value store; every
     batch also upserts the hourly success, province-day failure and
@@ -225,7 +233,7 @@ def recharge_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | N
     provinces = load_once(province_dim(read_table(spark, root, PROVINCE_CODES)))
     parsed = parse_recharges(log_stream(spark, root, RECHARGE_LOG, max_files_per_trigger))
     recs = metrics.valid_records(parsed, "log_time", "service", "result_code", "province_code",
-                                 "fee")
+                                 "fee", within=dedup_within)
     stats = metrics.recharge_stats(locate_by_code(recs, provinces))
     store = table_store(spark, run.table("kv"))
     hourly = KeyedTable(spark, run.table("hourly_success"), ["hour"])
@@ -275,24 +283,28 @@ def topic_source(spark: SparkSession, root: str, run_dir: str | None = None,
 
 
 def stream_running_totals(spark: SparkSession, root: str, run_dir: str | None = None,
-                          max_files_per_trigger: int = 1, trigger: dict | None = None) -> DataFrame:
+                          max_files_per_trigger: int = 1, trigger: dict | None = None,
+                          dedup_within: str | None = None) -> DataFrame:
     """One query keeping revenue, orders per product and per category current
     as (metric, item, amount) rows."""
     run = _run(spark, "running-totals", run_dir)
     parsed = parse_orders(log_stream(spark, root, ORDER_LOG, max_files_per_trigger))
-    totals = metrics.running_totals(metrics.valid_records(parsed, "product", "category", "money"))
+    totals = metrics.running_totals(metrics.valid_records(parsed, "product", "category", "money",
+                                                          within=dedup_within))
     table = KeyedTable(spark, run.table("totals"), ["metric", "item"])
     wait([start(totals, run, "totals", upsert_into(table), trigger=trigger)])
     return table.read("metric string, item string, amount bigint")
 
 
 def stream_tumbling_totals(spark: SparkSession, root: str, run_dir: str | None = None,
-                           max_files_per_trigger: int = 1, trigger: dict | None = None) -> DataFrame:
+                           max_files_per_trigger: int = 1, trigger: dict | None = None,
+                           dedup_within: str | None = None) -> DataFrame:
     """Day and month payment buckets kept current, accepting records of any
     age (no watermark, so nothing is dropped as late)."""
     run = _run(spark, "tumbling-totals", run_dir)
     parsed = parse_payments(log_stream(spark, root, PAYMENT_LOG, max_files_per_trigger))
-    totals = metrics.tumbling_totals(metrics.valid_records(parsed, "paid_at", "money"))
+    totals = metrics.tumbling_totals(metrics.valid_records(parsed, "paid_at", "money",
+                                                           within=dedup_within))
     table = KeyedTable(spark, run.table("buckets"), ["grain", "bucket"])
     wait([start(totals, run, "buckets", upsert_into(table), trigger=trigger)])
     return table.read("grain string, bucket string, total_money bigint, payment_count bigint")
@@ -300,12 +312,14 @@ def stream_tumbling_totals(spark: SparkSession, root: str, run_dir: str | None =
 
 def stream_enriched_revenue(spark: SparkSession, root: str, run_dir: str | None = None,
                             max_files_per_trigger: int = 1,
-                            trigger: dict | None = None) -> DataFrame:
+                            trigger: dict | None = None,
+                            dedup_within: str | None = None) -> DataFrame:
     """The order stream joined to the address ranges loaded at start, with
     revenue per province kept current."""
     run = _run(spark, "enriched-revenue", run_dir)
     _, located = _located_orders(spark, root, log_stream(spark, root, ORDER_LOG,
-                                                         max_files_per_trigger))
+                                                         max_files_per_trigger),
+                                 within=dedup_within)
     revenue = located.groupBy("province").agg(F.sum("money").alias("revenue"))
     table = KeyedTable(spark, run.table("revenue"), ["province"])
     wait([start(revenue, run, "revenue", upsert_into(table), trigger=trigger)])
@@ -362,13 +376,15 @@ def stream_offset_ledger(spark: SparkSession, root: str, run_dir: str | None = N
 
 
 def stream_leaderboard(spark: SparkSession, root: str, run_dir: str | None = None,
-                       max_files_per_trigger: int = 1, trigger: dict | None = None) -> DataFrame:
+                       max_files_per_trigger: int = 1, trigger: dict | None = None,
+                       dedup_within: str | None = None) -> DataFrame:
     """The top ten province-days by success rate, recomputed in complete mode
     and replacing the whole table each batch."""
     run = _run(spark, "leaderboard", run_dir)
     provinces = load_once(province_dim(read_table(spark, root, PROVINCE_CODES)))
     parsed = parse_recharges(log_stream(spark, root, RECHARGE_LOG, max_files_per_trigger))
-    recs = metrics.valid_records(parsed, "log_time", "service", "result_code", "province_code")
+    recs = metrics.valid_records(parsed, "log_time", "service", "result_code", "province_code",
+                                 within=dedup_within)
     located = recharge_buckets(with_flags(locate_by_code(recs, provinces)))
     volume = located.groupBy("province", "day").agg(F.count("*").alias("record_count"),
                                                     F.count_if("ok").alias("success_count"))
@@ -380,14 +396,16 @@ def stream_leaderboard(spark: SparkSession, root: str, run_dir: str | None = Non
 
 
 def stream_current_avg(spark: SparkSession, root: str, run_dir: str | None = None,
-                       max_files_per_trigger: int = 1, trigger: dict | None = None) -> DataFrame:
+                       max_files_per_trigger: int = 1, trigger: dict | None = None,
+                       dedup_within: str | None = None) -> DataFrame:
     """Each phone's current average (the mean of the month of its last-arrived
     payment). The streaming state keeps, per phone, the month of the latest
     arrival, so a phone's row is upserted only with the month its newest
     arrival belongs to; an older arrival never moves it back."""
     run = _run(spark, "current-avg", run_dir)
     parsed = parse_payments(log_stream(spark, root, PAYMENT_LOG, max_files_per_trigger))
-    pays = metrics.valid_records(parsed, "timestamp", "paid_at", "phone", "money")
+    pays = metrics.valid_records(parsed, "timestamp", "paid_at", "phone", "money",
+                                 within=dedup_within)
     stats = metrics.payment_stats(pays).where(F.col("grain") != "day")
     table = KeyedTable(spark, run.table("current_avg"), ["phone"])
 

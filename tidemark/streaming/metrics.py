@@ -19,16 +19,27 @@ from tidemark.operators.recharges import with_flags
 from tidemark.schemas import RECORD_KEY
 
 
-def valid_records(parsed: DataFrame, *columns: str) -> DataFrame:
+def valid_records(parsed: DataFrame, *columns: str, within: str | None = None) -> DataFrame:
     """Valid records, once each, with the given columns (batch or stream).
 
-    On a stream the de-duplication keeps the keys of every record seen in the
-    state store; copies of a record are exact, so no watermark is needed for
-    correctness (and none is used, so no record is ever dropped as late).
+    By default the de-duplication keeps the key of every record seen in the
+    state store: copies of a record are exact, so no watermark is needed and no
+    record is ever dropped as late, but the state grows with the log.
+
+    With ``within`` (e.g. ``"2 hours"``) keys are kept only until the arrival
+    watermark (newest arrival time seen minus ``within``) passes them, which
+    bounds the state. A record arriving later than that behind the newest
+    arrival is then dropped as late, so use it only where arrival times are
+    close to monotone, as with broker append times.
     """
     wanted = list(dict.fromkeys([*RECORD_KEY, *columns]))
-    return (parsed.where(F.col("reject_reason").isNull()).select(*wanted)
-            .dropDuplicates(RECORD_KEY))
+    valid = parsed.where(F.col("reject_reason").isNull())
+    if within is None:
+        return valid.select(*wanted).dropDuplicates(RECORD_KEY)
+    return (valid.withColumn("_arrived", F.col("timestamp").cast("timestamp"))
+            .withWatermark("_arrived", within)
+            .select(*wanted, "_arrived")
+            .dropDuplicatesWithinWatermark(RECORD_KEY))
 
 
 def exploded(df: DataFrame, specs: list[tuple], names: list[str],
