@@ -187,3 +187,25 @@ def test_bounded_dedup_state_gives_the_same_totals(spark):
     logs.add(range(CHUNKS))
     bounded = rows_of(jobs.stream_running_totals(spark, logs.root, dedup_within="2 hours"))
     assert bounded == rows_of(jobs.stream_running_totals(spark, logs.root))
+
+
+def test_recharge_job_report_tables(spark, full):
+    from tidemark.sinks.tables import KeyedTable, VersionedTable
+
+    run_dir = tempfile.mkdtemp(prefix="tidemark-run-")
+    jobs.recharge_metrics_stream_job(spark, full, run_dir=run_dir)
+    tables = os.path.join(run_dir, "tables")
+    top = VersionedTable(spark, os.path.join(tables, "top10_by_success_rate")).read()
+    assert [tuple(r) for r in top.collect()] == [
+        tuple(r) for r in recharges.recharge_top10_by_success_rate(spark, full).collect()]
+    hourly = KeyedTable(spark, os.path.join(tables, "hourly_success"), ["hour"]).read()
+    assert rows_of(hourly.drop("updated_at")) == rows_of(recharges.recharge_hourly_success(spark, full))
+    failures = KeyedTable(spark, os.path.join(tables, "province_daily_failures"),
+                          ["province", "day"]).read()
+    assert rows_of(failures) == rows_of(recharges.recharge_province_daily_failures(spark, full))
+    volume = KeyedTable(spark, os.path.join(tables, "province_daily_volume"),
+                        ["province", "day"]).read()
+    assert rows_of(volume) == rows_of(recharges.recharge_province_daily_volume(spark, full))
+    rejected = jobs.read_quarantine(spark, run_dir)
+    parsed = recharges.recharge_log_parse(spark, full)
+    assert rejected.count() == parsed.where("reject_reason is not null").count()

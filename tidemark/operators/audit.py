@@ -80,9 +80,17 @@ def consumer_lag(offsets: DataFrame, logs: list[DataFrame]) -> DataFrame:
         F.coalesce("pending_records", F.lit(0)).cast("bigint").alias("pending_records"))
 
 
+def minute_of(ts: str) -> F.Column:
+    """A zone-free timestamp truncated to the minute (no session time zone
+    is involved, unlike ``date_trunc``)."""
+    t = F.col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t),
+                                F.lit(0))
+
+
 def arrival_rate_by_minute(logs: list[DataFrame]) -> DataFrame:
     """Records and UTF-8 bytes per topic and arrival minute, rejects included."""
-    rows = union_all([l.select(*RECORD_KEY, F.date_trunc("minute", "timestamp").alias("minute"),
+    rows = union_all([l.select(*RECORD_KEY, minute_of("timestamp").alias("minute"),
                                F.octet_length("value").alias("_bytes")) for l in logs])
     return (distinct_records(rows).groupBy("topic", "minute")
             .agg(F.count("*").alias("records"),

@@ -105,7 +105,9 @@ class VersionedTable:
         """Write ``rows`` as the new contents; returns the version number."""
         latest = self.latest()
         version = 0 if latest is None else latest + 1
-        rows.write.mode("errorifexists").parquet(self._version_path(version))
+        # A folder of an unlogged version is a failed earlier attempt that no
+        # reader can see, so it is overwritten.
+        rows.write.mode("overwrite").parquet(self._version_path(version))
         log = self.spark.createDataFrame([(version,)], f"{VERSION} long")
         log.coalesce(1).write.mode("append").parquet(self.log_path)
         return version

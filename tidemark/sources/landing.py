@@ -3,8 +3,9 @@ arrival date, safe to rerun.
 
 Copies of a record are exact, so they share an arrival date and land in the
 same partition. A run appends only records whose key is not already in the
-table; the anti-join includes the partition columns, so Spark prunes the
-existing table to the partitions the new records fall in.
+table. The existing table is read only in the (topic, arrival date)
+partitions the new records fall in: that list (topics x days of the input, a
+small set) is collected first and applied as a partition filter.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.schemas import RECORD_KEY
 from tidemark.sinks.tables import _exists
 from tidemark.sources.tables import distinct_records
 
@@ -28,10 +28,16 @@ def land(spark: SparkSession, raw: DataFrame, path: str) -> None:
     """Append the records of ``raw`` that the table at ``path`` lacks."""
     fresh = with_arrival_date(distinct_records(raw)).select(*COLUMNS)
     if _exists(spark, path):
-        landed = spark.read.parquet(path).select(*PARTITIONS, *[k for k in RECORD_KEY
-                                                                if k != "topic"])
+        fresh = fresh.persist()
+        touched = fresh.select(*PARTITIONS).distinct().collect()
+        days = sorted({r.arrival_date for r in touched})
+        topics = sorted({r.topic for r in touched})
+        landed = (spark.read.parquet(path)
+                  .select(F.col("topic").cast("string").alias("topic"),
+                          F.col("arrival_date").cast("string").alias("arrival_date"),
+                          "partition", "offset")
+                  .where(F.col("arrival_date").isin(days) & F.col("topic").isin(topics)))
         fresh = fresh.join(landed, [*PARTITIONS, "partition", "offset"], "left_anti")
-        fresh = fresh.checkpoint()
     fresh.write.mode("append").partitionBy(*PARTITIONS).parquet(path)
 
 

@@ -7,8 +7,8 @@ changes nothing. Rejected records go to a quarantine table with their reason.
 
 Each ``*_job``/``stream_*`` function runs the query over everything available
 (``trigger(availableNow=True)`` by default) and returns the sink contents;
-pass ``trigger={"processingTime": "3 seconds"}`` to keep it running, and the
-same ``run_dir`` to resume a stopped run. ``dedup_within`` bounds the
+with ``trigger={"processingTime": "3 seconds"}`` it keeps running until its
+queries are stopped, and the same ``run_dir`` resumes a stopped run. ``dedup_within`` bounds the
 de-duplication state by an arrival lateness (see
 :func:`tidemark.streaming.metrics.valid_records`); by default it is unbounded
 and no record is dropped.
@@ -126,7 +126,7 @@ def read_quarantine(spark: SparkSession, run_dir: str) -> DataFrame:
 
 def _located_orders(spark: SparkSession, root: str, stream: DataFrame, *columns: str,
                     within: str | None = None):
-    ranges = load_once(validated_ip_ranges(read_table(spark, root, IP_RANGES)))
+    ranges = validated_ip_ranges(read_table(spark, root, IP_RANGES))  # a snapshot already
     parsed = parse_orders(stream)
     orders = metrics.valid_records(parsed, "ip", "money", *columns, within=within)
     located = locate_by_range(with_ip_num(orders), ranges, bucket_rows=bucket_row_count(ranges))
@@ -139,7 +139,7 @@ def _order_kv_job(spark, root, name, specs, run_dir, max_files_per_trigger, trig
     stream = log_stream(spark, root, ORDER_LOG, max_files_per_trigger)
     parsed, located = _located_orders(spark, root, stream, *columns, within=within)
     store = table_store(spark, run.table("kv"))
-    totals = metrics.order_entries(located, specs(F))
+    totals = metrics.order_entries(located, specs())
     wait([start(totals, run, "metrics", upsert_into(store), trigger=trigger),
           quarantine(parsed, run, trigger, preview)])
     return store.read(KV_BIGINT)
@@ -151,11 +151,11 @@ def order_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | None
     """Revenue (key ``总额``), orders per product (key = product) and revenue
     per buyer province (hash ``城市``), kept current in the key-value store.
     The address ranges are loaded once at start."""
-    def specs(f):
-        one = f.lit(1).cast("bigint")
-        return [(f.lit("总额"), f.lit(""), f.col("money")),
-                (f.col("product"), f.lit(""), one),
-                (f.lit("城市"), f.col("province"), f.col("money"))]
+    def specs():
+        one = F.lit(1).cast("bigint")
+        return [(F.lit("总额"), F.lit(""), F.col("money")),
+                (F.col("product"), F.lit(""), one),
+                (F.lit("城市"), F.col("province"), F.col("money"))]
     return _order_kv_job(spark, root, "order-metrics", specs, run_dir, max_files_per_trigger,
                          trigger, ["product"], within=dedup_within)
 
@@ -166,11 +166,11 @@ def order_exam_stream_job(spark: SparkSession, root: str, run_dir: str | None =
     """Revenue (``Exam1``), orders per category (hash ``Exam2``) and revenue
     per province (hash ``Exam3``); also keeps the first ten orders of each
     batch as a preview."""
-    def specs(f):
-        one = f.lit(1).cast("bigint")
-        return [(f.lit("Exam1"), f.lit(""), f.col("money")),
-                (f.lit("Exam2"), f.col("category"), one),
-                (f.lit("Exam3"), f.col("province"), f.col("money"))]
+    def specs():
+        one = F.lit(1).cast("bigint")
+        return [(F.lit("Exam1"), F.lit(""), F.col("money")),
+                (F.lit("Exam2"), F.col("category"), one),
+                (F.lit("Exam3"), F.col("province"), F.col("money"))]
     return _order_kv_job(spark, root, "order-exam", specs, run_dir, max_files_per_trigger,
                          trigger, ["category"], preview=True, within=dedup_within)
 
@@ -228,7 +228,8 @@ def recharge_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | N
     """All-time counters (keys ``orderwithAll:<field>``) and per-minute
     counters (hashes ``orderwithMin:<minute>``) in the key-value store; every
     batch also upserts the hourly success, province-day failure and
-    province-day volume tables, and replaces the top-ten success-rate table."""
+    province-day volume tables, and a second query replaces the top-ten
+    success-rate table each batch."""
     run = _run(spark, "recharge-metrics", run_dir)
     provinces = load_once(province_dim(read_table(spark, root, PROVINCE_CODES)))
     parsed = parse_recharges(log_stream(spark, root, RECHARGE_LOG, max_files_per_trigger))
@@ -256,10 +257,11 @@ def recharge_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | N
         volume.upsert(b.where(grain == "vol_pd").select(
             F.col("k1").alias("province"), F.col("k2").alias("day"), "record_count",
             "success_count"), batch_id)
-        top10.replace(top_by_success_rate(volume.read()))
         b.unpersist()
 
-    wait([start(stats, run, "metrics", write, trigger=trigger), quarantine(parsed, run, trigger)])
+    wait([start(stats, run, "metrics", write, trigger=trigger),
+          leaderboard_query(parsed, provinces, run, top10, trigger, dedup_within),
+          quarantine(parsed, run, trigger)])
     return store.read(KV_BIGINT)
 
 
@@ -375,6 +377,21 @@ def stream_offset_ledger(spark: SparkSession, root: str, run_dir: str | None = N
     return ledger.read("group_id string, topic string, partition int, until_offset bigint")
 
 
+def leaderboard_query(parsed: DataFrame, provinces: DataFrame, run: StreamRun,
+                      table: VersionedTable, trigger: dict | None,
+                      dedup_within: str | None = None) -> StreamingQuery:
+    """Complete-mode query ranking province-days by success rate and
+    replacing ``table`` with the top ten each batch. Its state is one row per
+    (province, day), so the ranking costs the same in every batch."""
+    recs = metrics.valid_records(parsed, "log_time", "service", "result_code", "province_code",
+                                 within=dedup_within)
+    located = recharge_buckets(with_flags(locate_by_code(recs, provinces)))
+    volume = located.groupBy("province", "day").agg(F.count("*").alias("record_count"),
+                                                    F.count_if("ok").alias("success_count"))
+    return start(top_by_success_rate(volume), run, "top10", lambda b, i: table.replace(b),
+                 mode="complete", trigger=trigger)
+
+
 def stream_leaderboard(spark: SparkSession, root: str, run_dir: str | None = None,
                        max_files_per_trigger: int = 1, trigger: dict | None = None,
                        dedup_within: str | None = None) -> DataFrame:
@@ -383,15 +400,8 @@ def stream_leaderboard(spark: SparkSession, root: str, run_dir: str | None = Non
     run = _run(spark, "leaderboard", run_dir)
     provinces = load_once(province_dim(read_table(spark, root, PROVINCE_CODES)))
     parsed = parse_recharges(log_stream(spark, root, RECHARGE_LOG, max_files_per_trigger))
-    recs = metrics.valid_records(parsed, "log_time", "service", "result_code", "province_code",
-                                 within=dedup_within)
-    located = recharge_buckets(with_flags(locate_by_code(recs, provinces)))
-    volume = located.groupBy("province", "day").agg(F.count("*").alias("record_count"),
-                                                    F.count_if("ok").alias("success_count"))
-    board = top_by_success_rate(volume)
     table = VersionedTable(spark, run.table("top10"))
-    wait([start(board, run, "top10", lambda b, i: table.replace(b), mode="complete",
-                trigger=trigger)])
+    wait([leaderboard_query(parsed, provinces, run, table, trigger, dedup_within)])
     return table.read()
 
 
