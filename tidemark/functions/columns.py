@@ -71,6 +71,9 @@ def json_object_fields(value: Column | str, fields: list[str]) -> Column:
                                          "columnNameOfCorruptRecord": "_corrupt_record"})
 
 
-def is_json_object(value: Column | str) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.json_object_keys(col(value)).isNotNull()
+def not_json_object(parsed: Column) -> Column:
+    """True when the text behind a :func:`json_object_fields` struct is not a
+    JSON object: blank text gives a null struct, anything else that is not an
+    object (an array, a scalar, broken text) fills ``_corrupt_record``. One
+    parse per row serves both the check and the fields."""
+    return parsed.isNull() | parsed["_corrupt_record"].isNotNull()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import is_json_object, json_object_fields, whole_number
+from tidemark.functions.columns import json_object_fields, not_json_object, whole_number
 from tidemark.schemas import (BAD_AMOUNT, BAD_JSON, ENVELOPE_COLUMNS, MISSING_FIELD,
                               RECHARGE_REQUEST, SHORT_DATE, SHORT_LINE, SHORT_TIME)
 from tidemark.sources.tables import distinct_records
@@ -50,11 +50,10 @@ def parse_payments(raw: DataFrame) -> DataFrame:
     missing_field, short_date (under 10 characters), bad_amount."""
     staged = raw.select(*ENVELOPE_COLUMNS,
                         json_object_fields("value", ["date", "phoneNum", "money", "channel"])
-                        .alias("_j"),
-                        is_json_object("value").alias("_obj"))
+                        .alias("_j"))
     staged = staged.withColumn("_money", whole_number(F.col("_j.money")))
     j = F.col("_j")
-    reason = (F.when(~F.col("_obj") | j["_corrupt_record"].isNotNull(), F.lit(BAD_JSON))
+    reason = (F.when(not_json_object(j), F.lit(BAD_JSON))
               .when(j["date"].isNull() | j["phoneNum"].isNull() | j["money"].isNull(),
                     F.lit(MISSING_FIELD))
               .when(F.length(j["date"]) < 10, F.lit(SHORT_DATE))
@@ -73,13 +72,12 @@ def parse_recharges(raw: DataFrame) -> DataFrame:
     bussinessRst is present on requests. A missing provinceCode, or a missing
     bussinessRst on other services, is kept as null."""
     names = ["logOutTime", "serviceName", "bussinessRst", "provinceCode", "chargefee"]
-    staged = raw.select(*ENVELOPE_COLUMNS, json_object_fields("value", names).alias("_j"),
-                        is_json_object("value").alias("_obj"))
+    staged = raw.select(*ENVELOPE_COLUMNS, json_object_fields("value", names).alias("_j"))
     staged = staged.withColumn("_fee", whole_number(F.col("_j.chargefee")))
     j = F.col("_j")
     missing = (j["logOutTime"].isNull() | j["serviceName"].isNull() | j["chargefee"].isNull()
                | ((j["serviceName"] == RECHARGE_REQUEST) & j["bussinessRst"].isNull()))
-    reason = (F.when(~F.col("_obj") | j["_corrupt_record"].isNotNull(), F.lit(BAD_JSON))
+    reason = (F.when(not_json_object(j), F.lit(BAD_JSON))
               .when(missing, F.lit(MISSING_FIELD))
               .when(F.length(j["logOutTime"]) < 12, F.lit(SHORT_TIME))
               .when(F.col("_fee").isNull(), F.lit(BAD_AMOUNT)))
