@@ -123,3 +123,17 @@ def test_province_dictionary(spark):
     conflicts = rows_of(dims.province_conflicts(df))
     assert conflicts == sorted([("103", ("北湾", "北湾旧"), "北湾旧"),
                                 ("107", ("白沙", "白沙（试点）"), "白沙（试点）")], key=repr)
+
+
+def test_load_job_writes_nothing_for_an_invalid_file(spark, tmp_path):
+    import os
+
+    from tidemark.plans import dims as dim_jobs
+
+    root = str(tmp_path / "data")
+    lines = [range_line(10, 20, "A"), range_line(15, 30, "B")]
+    lines_df(spark, lines).write.parquet(os.path.join(root, "ip_ranges.parquet"))
+    store = str(tmp_path / "store")
+    with pytest.raises(dims.InvalidRangesError):
+        dim_jobs.ip_range_load_job(spark, root, store)
+    assert not os.path.exists(store)

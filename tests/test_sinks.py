@@ -131,3 +131,14 @@ def test_kv_publication_matches_the_metrics(spark, scratch):
     expected = rows_of(dims.ip_range_load_job(spark, root).unionByName(
         dims.province_dict_load_job(spark, root)))
     assert dims_store == expected
+
+
+def test_rate_limit_and_starting_offsets(spark):
+    import json
+
+    from tidemark.sources.topics import max_offsets_per_trigger, starting_offsets
+
+    assert max_offsets_per_trigger(100, 3, 3) == 900
+    saved = spark.createDataFrame([("t", 0, 10), ("t", 2, 7), ("other", 0, 1)],
+                                  "topic string, partition int, until_offset long")
+    assert json.loads(starting_offsets(saved, "t")) == {"t": {"0": 10, "2": 7}}

@@ -58,6 +58,7 @@ def restarted(spark, job, **options):
     logs = SplitLogs(spark, data_dir("sf0.01"))
     run_dir = tempfile.mkdtemp(prefix="tidemark-run-")
     logs.add([0, 1])
+    options.setdefault("max_files_per_trigger", 1)
     job(spark, logs.root, run_dir=run_dir, **options)
     logs.add([2, 3])
     return job(spark, logs.root, run_dir=run_dir, **options), logs.root
@@ -77,7 +78,7 @@ def test_order_metrics_job_restarted(spark):
 
 
 def test_order_exam_job(spark, full):
-    result = jobs.order_exam_stream_job(spark, full)
+    result = jobs.order_exam_stream_job(spark, full, max_files_per_trigger=1)
     expected = {("Exam1", ""): orders.order_total_revenue(spark, full).first()[0]}
     expected.update({("Exam2", c): n for c, n in orders.order_count_by_category(spark, full).collect()})
     expected.update({("Exam3", p): v for p, v in
@@ -110,7 +111,8 @@ def test_recharge_metrics_job_restarted(spark):
 
 
 def test_running_totals(spark, full):
-    got = {(m, i): a for m, i, a in jobs.stream_running_totals(spark, full).collect()}
+    totals = jobs.stream_running_totals(spark, full, max_files_per_trigger=1)
+    got = {(m, i): a for m, i, a in totals.collect()}
     expected = {("revenue", ""): orders.order_total_revenue(spark, full).first()[0]}
     expected.update({("product", p): n for p, n in orders.order_count_by_product(spark, full).collect()})
     expected.update({("category", c): n for c, n in
@@ -119,7 +121,7 @@ def test_running_totals(spark, full):
 
 
 def test_tumbling_totals(spark, full):
-    got = rows_of(jobs.stream_tumbling_totals(spark, full))
+    got = rows_of(jobs.stream_tumbling_totals(spark, full, max_files_per_trigger=1))
     days = payments.payment_daily_total(spark, full).collect()
     months = payments.payment_phone_month_totals(spark, full).groupBy("month").agg(
         F.sum("total_money"), F.sum("payment_count")).collect()
@@ -131,9 +133,10 @@ def test_tumbling_totals(spark, full):
 
 
 def test_enriched_revenue_and_leaderboard(spark, full):
-    assert rows_of(jobs.stream_enriched_revenue(spark, full)) == rows_of(
+    assert rows_of(jobs.stream_enriched_revenue(spark, full, max_files_per_trigger=1)) == rows_of(
         orders.order_revenue_by_province(spark, full))
-    board = [tuple(r) for r in jobs.stream_leaderboard(spark, full).collect()]
+    board = [tuple(r) for r in
+             jobs.stream_leaderboard(spark, full, max_files_per_trigger=1).collect()]
     expected = [tuple(r) for r in recharges.recharge_top10_by_success_rate(spark, full).collect()]
     assert sorted(board) == sorted(expected)
 
@@ -144,7 +147,7 @@ def test_current_avg_restarted(spark):
 
 
 def test_offset_ledger_and_topic_source(spark, full):
-    ledger = rows_of(jobs.stream_offset_ledger(spark, full))
+    ledger = rows_of(jobs.stream_offset_ledger(spark, full, max_files_per_trigger=1))
     groups = {"shop-orders": "order-metrics", "pay-records": "payment-metrics",
               "topup-events": "topup-metrics"}
     expected = []
@@ -153,7 +156,7 @@ def test_offset_ledger_and_topic_source(spark, full):
         for r in df.groupBy("topic", "partition").agg(F.max("offset")).collect():
             expected.append((groups[r[0]], r[0], r[1], r[2] + 1))
     assert ledger == sorted(expected, key=repr)
-    landed = jobs.topic_source(spark, full)
+    landed = jobs.topic_source(spark, full, max_files_per_trigger=1)
     total = sum(spark.read.parquet(os.path.join(full, f"{log}.parquet"))
                 .dropDuplicates(["topic", "partition", "offset"]).count() for log in LOGS)
     assert landed.count() == total
@@ -161,7 +164,7 @@ def test_offset_ledger_and_topic_source(spark, full):
 
 
 def test_resume_counts_only_new_records(spark, full):
-    got = rows_of(jobs.stream_resume(spark, full))
+    got = rows_of(jobs.stream_resume(spark, full, max_files_per_trigger=1))
     saved = {r.partition: r.until_offset for r in
              spark.read.parquet(os.path.join(full, "consumer_offsets.parquet"))
              .where("group_id = 'order-metrics' and topic = 'shop-orders'").collect()}
@@ -174,7 +177,8 @@ def test_resume_counts_only_new_records(spark, full):
 
 
 def test_watermarked_minutes_are_a_subset(spark, full):
-    closed = {r[0]: tuple(r[1:]) for r in jobs.recharge_minute_kpis_watermarked(spark, full).collect()}
+    minutes = jobs.recharge_minute_kpis_watermarked(spark, full, max_files_per_trigger=1)
+    closed = {r[0]: tuple(r[1:]) for r in minutes.collect()}
     exact = {r[0]: tuple(r[1:]) for r in recharges.recharge_minute_kpis(spark, full).collect()}
     assert closed and set(closed) <= set(exact)
     assert sum(v[0] for v in closed.values()) <= sum(v[0] for v in exact.values())
@@ -185,15 +189,16 @@ def test_bounded_dedup_state_gives_the_same_totals(spark):
     # arrival time, so a lateness bound keeps every first copy.
     logs = SplitLogs(spark, data_dir("sf0.01"), by_arrival=True)
     logs.add(range(CHUNKS))
-    bounded = rows_of(jobs.stream_running_totals(spark, logs.root, dedup_within="2 hours"))
-    assert bounded == rows_of(jobs.stream_running_totals(spark, logs.root))
+    bounded = rows_of(jobs.stream_running_totals(spark, logs.root, max_files_per_trigger=1,
+                                                    dedup_within="2 hours"))
+    assert bounded == rows_of(jobs.stream_running_totals(spark, logs.root, max_files_per_trigger=1))
 
 
 def test_recharge_job_report_tables(spark, full):
     from tidemark.sinks.tables import KeyedTable, VersionedTable
 
     run_dir = tempfile.mkdtemp(prefix="tidemark-run-")
-    jobs.recharge_metrics_stream_job(spark, full, run_dir=run_dir)
+    jobs.recharge_metrics_stream_job(spark, full, run_dir=run_dir, max_files_per_trigger=1)
     tables = os.path.join(run_dir, "tables")
     top = VersionedTable(spark, os.path.join(tables, "top10_by_success_rate")).read()
     assert [tuple(r) for r in top.collect()] == [

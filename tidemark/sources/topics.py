@@ -69,6 +69,15 @@ def kafka_topic_stream(spark: SparkSession, servers: str, topic: str,
         F.col("timestamp").cast("timestamp_ntz").alias("timestamp"))
 
 
+def max_offsets_per_trigger(records_per_second_per_partition: int, batch_seconds: int,
+                            partitions: int) -> int:
+    """The ``maxOffsetsPerTrigger`` matching a per-partition ingest rate:
+    Kafka applies the option to the whole topic, so it is rate x batch length
+    x partitions (100 records/s/partition in 3 s batches on 3 partitions is
+    900)."""
+    return records_per_second_per_partition * batch_seconds * partitions
+
+
 def starting_offsets(saved: DataFrame, topic: str) -> str:
     """Kafka ``startingOffsets`` JSON for ``topic`` from saved positions
     (topic, partition, until_offset). Partitions without a saved position are

@@ -37,6 +37,9 @@ from tidemark.sources.topics import file_topic_stream
 from tidemark.streaming import metrics
 
 AVAILABLE_NOW = {"availableNow": True}
+# Files read per micro-batch from a topic folder; with files of bounded size
+# (see tidemark.sources.topics.write_topic_files) this caps records per batch.
+FILES_PER_TRIGGER = 64
 KV_BIGINT = "key string, field string, value bigint"
 KV_DOUBLE = "key string, field string, value double"
 CURRENT_AVG = "phone string, month string, avg_money double, last_arrival struct<timestamp:timestamp_ntz,partition:int,offset:bigint>"
@@ -146,7 +149,7 @@ def _order_kv_job(spark, root, name, specs, run_dir, max_files_per_trigger, trig
 
 
 def order_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | None = None,
-                             max_files_per_trigger: int = 1, trigger: dict | None = None,
+                             max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None,
                              dedup_within: str | None = None) -> DataFrame:
     """Revenue (key ``总额``), orders per product (key = product) and revenue
     per buyer province (hash ``城市``), kept current in the key-value store.
@@ -161,7 +164,7 @@ def order_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | None
 
 
 def order_exam_stream_job(spark: SparkSession, root: str, run_dir: str | None = None,
-                          max_files_per_trigger: int = 1, trigger: dict | None = None,
+                          max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None,
                           dedup_within: str | None = None) -> DataFrame:
     """Revenue (``Exam1``), orders per category (hash ``Exam2``) and revenue
     per province (hash ``Exam3``); also keeps the first ten orders of each
@@ -176,7 +179,7 @@ def order_exam_stream_job(spark: SparkSession, root: str, run_dir: str | None =
 
 
 def payment_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | None = None,
-                               max_files_per_trigger: int = 1,
+                               max_files_per_trigger: int = FILES_PER_TRIGGER,
                                trigger: dict | None = None,
                                dedup_within: str | None = None) -> DataFrame:
     """Daily takings (key ``test1<day>``), per phone and month the money and
@@ -222,7 +225,7 @@ def _kpi_entries(df: DataFrame, key, field_prefix_key: bool) -> DataFrame:
 
 
 def recharge_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | None = None,
-                                max_files_per_trigger: int = 1,
+                                max_files_per_trigger: int = FILES_PER_TRIGGER,
                                 trigger: dict | None = None,
                                 dedup_within: str | None = None) -> DataFrame:
     """All-time counters (keys ``orderwithAll:<field>``) and per-minute
@@ -266,7 +269,7 @@ def recharge_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | N
 
 
 def topic_source(spark: SparkSession, root: str, run_dir: str | None = None,
-                 max_files_per_trigger: int = 1, max_bytes_per_trigger: int | None = None,
+                 max_files_per_trigger: int = FILES_PER_TRIGGER, max_bytes_per_trigger: int | None = None,
                  trigger: dict | None = None) -> DataFrame:
     """The three logs read as one stream, capped per batch, landed once per
     record (rejects included) in a parquet table that is returned.
@@ -285,7 +288,7 @@ def topic_source(spark: SparkSession, root: str, run_dir: str | None = None,
 
 
 def stream_running_totals(spark: SparkSession, root: str, run_dir: str | None = None,
-                          max_files_per_trigger: int = 1, trigger: dict | None = None,
+                          max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None,
                           dedup_within: str | None = None) -> DataFrame:
     """One query keeping revenue, orders per product and per category current
     as (metric, item, amount) rows."""
@@ -299,7 +302,7 @@ def stream_running_totals(spark: SparkSession, root: str, run_dir: str | None =
 
 
 def stream_tumbling_totals(spark: SparkSession, root: str, run_dir: str | None = None,
-                           max_files_per_trigger: int = 1, trigger: dict | None = None,
+                           max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None,
                            dedup_within: str | None = None) -> DataFrame:
     """Day and month payment buckets kept current, accepting records of any
     age (no watermark, so nothing is dropped as late)."""
@@ -313,7 +316,7 @@ def stream_tumbling_totals(spark: SparkSession, root: str, run_dir: str | None =
 
 
 def stream_enriched_revenue(spark: SparkSession, root: str, run_dir: str | None = None,
-                            max_files_per_trigger: int = 1,
+                            max_files_per_trigger: int = FILES_PER_TRIGGER,
                             trigger: dict | None = None,
                             dedup_within: str | None = None) -> DataFrame:
     """The order stream joined to the address ranges loaded at start, with
@@ -329,7 +332,7 @@ def stream_enriched_revenue(spark: SparkSession, root: str, run_dir: str | None
 
 
 def stream_resume(spark: SparkSession, root: str, run_dir: str | None = None,
-                  max_files_per_trigger: int = 1, trigger: dict | None = None,
+                  max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None,
                   group_id: str = TOPIC_GROUPS[ORDER_TOPIC]) -> DataFrame:
     """Restart the order revenue job from the positions ``group_id`` saved:
     a record is new when its partition has no saved position or its offset is
@@ -354,7 +357,7 @@ def stream_resume(spark: SparkSession, root: str, run_dir: str | None = None,
 
 
 def stream_offset_ledger(spark: SparkSession, root: str, run_dir: str | None = None,
-                         max_files_per_trigger: int = 1, trigger: dict | None = None) -> DataFrame:
+                         max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None) -> DataFrame:
     """Read progress per consumer group, topic and partition: the greatest
     offset read plus one, counting every record. The ledger is written at the
     end of each batch as absolute values, so a replayed batch rewrites the
@@ -393,7 +396,7 @@ def leaderboard_query(parsed: DataFrame, provinces: DataFrame, run: StreamRun,
 
 
 def stream_leaderboard(spark: SparkSession, root: str, run_dir: str | None = None,
-                       max_files_per_trigger: int = 1, trigger: dict | None = None,
+                       max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None,
                        dedup_within: str | None = None) -> DataFrame:
     """The top ten province-days by success rate, recomputed in complete mode
     and replacing the whole table each batch."""
@@ -406,7 +409,7 @@ def stream_leaderboard(spark: SparkSession, root: str, run_dir: str | None = Non
 
 
 def stream_current_avg(spark: SparkSession, root: str, run_dir: str | None = None,
-                       max_files_per_trigger: int = 1, trigger: dict | None = None,
+                       max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None,
                        dedup_within: str | None = None) -> DataFrame:
     """Each phone's current average (the mean of the month of its last-arrived
     payment). The streaming state keeps, per phone, the month of the latest
@@ -427,7 +430,7 @@ def stream_current_avg(spark: SparkSession, root: str, run_dir: str | None = Non
 
 
 def recharge_minute_kpis_watermarked(spark: SparkSession, root: str, run_dir: str | None = None,
-                                     max_files_per_trigger: int = 1, lateness: str = "10 minutes",
+                                     max_files_per_trigger: int = FILES_PER_TRIGGER, lateness: str = "10 minutes",
                                      trigger: dict | None = None) -> DataFrame:
     """Per-minute request counters with a lateness bound.
 
