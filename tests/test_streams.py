@@ -78,7 +78,16 @@ def test_order_metrics_job_restarted(spark):
 
 
 def test_order_exam_job(spark, full):
-    result = jobs.order_exam_stream_job(spark, full, max_files_per_trigger=1)
+    run_dir = tempfile.mkdtemp(prefix="tidemark-run-")
+    result = jobs.order_exam_stream_job(spark, full, run_dir=run_dir, max_files_per_trigger=1)
+    preview = spark.read.parquet(os.path.join(run_dir, "tables", "preview")).collect()
+    per_batch = {}
+    for r in preview:
+        per_batch.setdefault(r.batch_id, []).append(r)
+    assert len(per_batch) == CHUNKS and all(len(rows) == 10 for rows in per_batch.values())
+    valid = {(r.partition, r.offset): (r.ip, r.money) for r in
+             orders.order_log_parse(spark, full).where("reject_reason is null").collect()}
+    assert all(valid[(r.partition, r.offset)] == (r.ip, r.money) for r in preview)
     expected = {("Exam1", ""): orders.order_total_revenue(spark, full).first()[0]}
     expected.update({("Exam2", c): n for c, n in orders.order_count_by_category(spark, full).collect()})
     expected.update({("Exam3", p): v for p, v in
