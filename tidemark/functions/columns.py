@@ -19,6 +19,7 @@ BLANK_PATTERN = r"^\s*\z"
 
 
 def col(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

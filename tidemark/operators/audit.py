@@ -14,6 +14,7 @@ from tidemark.sources.tables import distinct_records
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
+    """The rows of several frames with the same columns."""
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 

@@ -42,10 +42,12 @@ def count_by(parsed: DataFrame, column: str) -> DataFrame:
 
 
 def revenue_by_province(located: DataFrame) -> DataFrame:
+    """Revenue per province of located orders."""
     return located.groupBy("province").agg(F.sum("money").alias("revenue"))
 
 
 def revenue_by_province_category(parsed: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Order count and revenue per province and category."""
     orders = locate_by_range(with_ip_num(valid(parsed, "ip", "money", "category")), ranges)
     return (orders.groupBy("province", "category")
             .agg(F.count("*").alias("order_count"), F.sum("money").alias("revenue")))

@@ -28,16 +28,19 @@ def bucketed(parsed: DataFrame, *columns: str) -> DataFrame:
 
 
 def daily_total(parsed: DataFrame) -> DataFrame:
+    """Takings per day label."""
     return (bucketed(parsed, "money").groupBy("day")
             .agg(F.sum("money").alias("total_money")))
 
 
 def phone_month_totals(parsed: DataFrame) -> DataFrame:
+    """Money and number of payments per phone and month."""
     return (bucketed(parsed, "phone", "money").groupBy("phone", "month")
             .agg(F.sum("money").alias("total_money"), F.count("*").alias("payment_count")))
 
 
 def phone_month_avg(parsed: DataFrame) -> DataFrame:
+    """Mean payment per phone and month, unrounded."""
     return phone_month_totals(parsed).select(
         "phone", "month", (F.col("total_money") / F.col("payment_count")).alias("avg_money"))
 

@@ -33,6 +33,7 @@ def with_flags(records: DataFrame) -> DataFrame:
 
 
 def requests_only(records: DataFrame) -> DataFrame:
+    """Only the recharge requests among the records."""
     return records.where(F.col("service") == RECHARGE_REQUEST)
 
 
@@ -44,10 +45,12 @@ def prepared(parsed: DataFrame, *columns: str, where: Column | None = None) -> D
 
 
 def is_request() -> Column:
+    """The row-level test for a recharge request."""
     return F.col("service") == RECHARGE_REQUEST
 
 
 def is_ok() -> Column:
+    """The row-level test for a successful recharge request."""
     return is_request() & (F.col("result_code") == RECHARGE_SUCCESS)
 
 
@@ -77,6 +80,7 @@ def hourly_success(parsed: DataFrame) -> DataFrame:
 
 def located(parsed: DataFrame, provinces: DataFrame, *columns: str,
             where: Column | None = None) -> DataFrame:
+    """Distinct valid records with flags, buckets and their province."""
     return locate_by_code(prepared(parsed, "province_code", *columns, where=where), provinces)
 
 

@@ -16,27 +16,33 @@ LOGS = [ORDER_LOG, PAYMENT_LOG, RECHARGE_LOG]
 
 
 def logs(spark: SparkSession, root: str) -> list[DataFrame]:
+    """The three log tables of the data folder."""
     return [read_log(spark, root, name) for name in LOGS]
 
 
 def parsed_logs(spark: SparkSession, root: str) -> list[DataFrame]:
+    """The three logs, each parsed by its own parser."""
     order, payment, recharge = logs(spark, root)
     return [parse_orders(order), parse_payments(payment), parse_recharges(recharge)]
 
 
 def log_reject_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected records per topic and reason, with an example of each."""
     return ops.reject_summary(parsed_logs(spark, root))
 
 
 def duplicate_payload_report(spark: SparkSession, root: str) -> DataFrame:
+    """Replayed rows and re-sent values per topic."""
     return ops.duplicate_payloads(logs(spark, root))
 
 
 def consumer_lag_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far each saved consumer position is behind its partition's end."""
     return ops.consumer_lag(read_table(spark, root, CONSUMER_OFFSETS), logs(spark, root))
 
 
 def topic_arrival_rate_by_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Records and bytes per topic and arrival minute."""
     return ops.arrival_rate_by_minute(logs(spark, root))
 
 

@@ -21,18 +21,22 @@ def ip_range_dim(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ip_range_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Every problem line of the range file with the kind of problem."""
     return dims.ip_range_problems(read_table(spark, root, IP_RANGES))
 
 
 def ip_range_coalesce(spark: SparkSession, root: str) -> DataFrame:
+    """Touching ranges of the same province merged into maximal blocks."""
     return dims.coalesce_ranges(ip_range_dim(spark, root))
 
 
 def province_dim(spark: SparkSession, root: str) -> DataFrame:
+    """The province dictionary, one name (the greatest) per code."""
     return dims.province_dim(read_table(spark, root, PROVINCE_CODES))
 
 
 def province_dim_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Codes with several names, the sorted names and the one kept."""
     return dims.province_conflicts(read_table(spark, root, PROVINCE_CODES))
 
 

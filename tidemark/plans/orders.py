@@ -18,10 +18,12 @@ from tidemark.sources.tables import read_log, read_table
 
 
 def parsed_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Every order log row parsed, before de-duplication."""
     return parse_orders(read_log(spark, root, ORDER_LOG))
 
 
 def ranges(spark: SparkSession, root: str) -> DataFrame:
+    """The validated address ranges of the data folder."""
     return validated_ip_ranges(read_table(spark, root, IP_RANGES))
 
 
@@ -44,14 +46,17 @@ def order_ip_range_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_total_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """One row: the money of all valid orders (negative amounts included), 0 when none."""
     return ops.total_revenue(parsed_orders(spark, root))
 
 
 def order_count_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Valid orders per product, products compared as exact text."""
     return ops.count_by(parsed_orders(spark, root), "product")
 
 
 def order_count_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Valid orders per category, categories compared as exact text."""
     return ops.count_by(parsed_orders(spark, root), "category")
 
 
@@ -62,15 +67,18 @@ def order_revenue_by_province(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_batch_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The ten valid orders with the smallest (partition, offset), in that order."""
     return ops.batch_preview(parsed_orders(spark, root))
 
 
 def order_unmatched_ip_report(spark: SparkSession, root: str) -> DataFrame:
+    """Count, money and distinct addresses of orders that could not be located, per reason."""
     return ops.unmatched_report(ops.located_orders(parsed_orders(spark, root),
                                                    ranges(spark, root)))
 
 
 def order_revenue_by_province_category(spark: SparkSession, root: str) -> DataFrame:
+    """Order count and revenue per buyer province and category."""
     return ops.revenue_by_province_category(parsed_orders(spark, root), ranges(spark, root))
 
 
@@ -93,10 +101,12 @@ def order_revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_top_products_approx(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most ordered products with their counts."""
     return ops.top_products(parsed_orders(spark, root))
 
 
 def order_distinct_ips_by_province_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct buyer addresses per province."""
     return ops.distinct_ips_by_province(parsed_orders(spark, root), ranges(spark, root))
 
 

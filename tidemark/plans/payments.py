@@ -12,52 +12,64 @@ from tidemark.sources.tables import read_log
 
 
 def parsed_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Every payment log row parsed, before de-duplication."""
     return parse_payments(read_log(spark, root, PAYMENT_LOG))
 
 
 def payment_log_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct payment record, typed when valid, with its reject reason."""
     return records(parsed_payments(spark, root)).select(
         *ENVELOPE_COLUMNS, *PAYMENT_FIELDS, "reject_reason")
 
 
 def payment_time_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Valid payments with their day and month labels."""
     return ops.with_buckets(valid(parsed_payments(spark, root), "paid_at")).select(
         "topic", "partition", "offset", "paid_at", "day", "month")
 
 
 def payment_daily_total(spark: SparkSession, root: str) -> DataFrame:
+    """Takings per day label; late payments count in their own day."""
     return ops.daily_total(parsed_payments(spark, root))
 
 
 def payment_phone_month_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Money and number of payments per phone and month."""
     return ops.phone_month_totals(parsed_payments(spark, root))
 
 
 def payment_phone_month_avg(spark: SparkSession, root: str) -> DataFrame:
+    """Unrounded mean payment per phone and month."""
     return ops.phone_month_avg(parsed_payments(spark, root))
 
 
 def payment_current_avg(spark: SparkSession, root: str) -> DataFrame:
+    """Per phone, the mean of the month of its last-arrived payment."""
     return ops.current_avg(parsed_payments(spark, root))
 
 
 def payment_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per payment day, how many payments arrived on a later day and how late."""
     return ops.late_arrivals(parsed_payments(spark, root))
 
 
 def payment_distinct_phones_by_month_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct paying phones per month."""
     return ops.distinct_phones_by_month(parsed_payments(spark, root))
 
 
 def payment_amount_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile payment per month."""
     return ops.amount_quantiles(parsed_payments(spark, root))
 
 
 def payment_channel_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Takings and payment count per payment channel and day."""
     return ops.channel_daily_totals(parsed_payments(spark, root))
 
 
 def payment_takings_forecast(spark: SparkSession, root: str, horizon: int = 7) -> DataFrame:
+    """Forecast takings for the ``horizon`` days after the last payment day."""
     return ops.takings_forecast(parsed_payments(spark, root), horizon)
 
 

@@ -14,83 +14,102 @@ from tidemark.sources.tables import read_log, read_table
 
 
 def parsed_recharges(spark: SparkSession, root: str) -> DataFrame:
+    """Every recharge log row parsed, before de-duplication."""
     return parse_recharges(read_log(spark, root, RECHARGE_LOG))
 
 
 def provinces(spark: SparkSession, root: str) -> DataFrame:
+    """The province dictionary of the data folder, one name per code."""
     return province_dim(read_table(spark, root, PROVINCE_CODES))
 
 
 def recharge_log_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct recharge record, typed when valid, with its reject reason."""
     return records(parsed_recharges(spark, root)).select(
         *ENVELOPE_COLUMNS, *RECHARGE_FIELDS, "reject_reason")
 
 
 def recharge_time_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Valid recharge records with their day, hour and minute labels."""
     return ops.with_buckets(valid(parsed_recharges(spark, root), "log_time")).select(
         "topic", "partition", "offset", "log_time", "day", "hour", "minute")
 
 
 def recharge_request_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Valid recharge requests with their typed columns."""
     return ops.typed_requests(parsed_recharges(spark, root))
 
 
 def recharge_outcome_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid recharge record flagged as request, success or failure."""
     return ops.with_flags(valid(parsed_recharges(spark, root), "service", "result_code")).select(
         "topic", "partition", "offset", "service", "result_code", "is_request", "ok", "failed")
 
 
 def recharge_province_join(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid recharge record with its province name (UNKNOWN when not found)."""
     recs = valid(parsed_recharges(spark, root), "province_code")
     return locate_by_code(recs, provinces(spark, root)).select(
         "topic", "partition", "offset", "province_code", "province")
 
 
 def recharge_overall_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """All-time request, success, failure and money counters."""
     return ops.kpis(parsed_recharges(spark, root))
 
 
 def recharge_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Request, success, failure and money counters per day."""
     return ops.kpis(parsed_recharges(spark, root), "day")
 
 
 def recharge_minute_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Request, success, failure and money counters per minute."""
     return ops.kpis(parsed_recharges(spark, root), "minute")
 
 
 def recharge_hourly_success(spark: SparkSession, root: str) -> DataFrame:
+    """Money and number of successful requests per hour."""
     return ops.hourly_success(parsed_recharges(spark, root))
 
 
 def recharge_province_daily_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Failed requests per province and day."""
     return ops.province_failures(parsed_recharges(spark, root), provinces(spark, root), "day")
 
 
 def recharge_province_hourly_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Failed requests per province and hour."""
     return ops.province_failures(parsed_recharges(spark, root), provinces(spark, root), "hour")
 
 
 def recharge_province_minute_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Request counters per province and minute."""
     return ops.province_minute_kpis(parsed_recharges(spark, root), provinces(spark, root))
 
 
 def recharge_province_daily_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Records of every service, and successes, per province and day."""
     return ops.province_daily_volume(parsed_recharges(spark, root), provinces(spark, root))
 
 
 def recharge_top10_by_success_rate(spark: SparkSession, root: str) -> DataFrame:
+    """The ten province-days with the highest success rate."""
     return ops.top_by_success_rate(recharge_province_daily_volume(spark, root))
 
 
 def recharge_top10_by_volume(spark: SparkSession, root: str) -> DataFrame:
+    """The ten provinces with most requests and their success percentage."""
     return ops.top_by_volume(parsed_recharges(spark, root), provinces(spark, root))
 
 
 def recharge_kpi_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, whether minute counters and outcomes add up to the requests."""
     return ops.kpi_reconciliation(parsed_recharges(spark, root))
 
 
 def recharge_failure_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
+    """Province-hours whose failure rate is abnormal for their province."""
     return ops.failure_anomalies(parsed_recharges(spark, root), provinces(spark, root))
 
 

@@ -21,6 +21,7 @@ COLUMNS = ["topic", "partition", "offset", "timestamp", "value", "arrival_date"]
 
 
 def with_arrival_date(raw: DataFrame) -> DataFrame:
+    """Add ``arrival_date``, the date of the arrival time as yyyy-MM-dd."""
     return raw.withColumn("arrival_date", F.date_format("timestamp", "yyyy-MM-dd"))
 
 

@@ -8,10 +8,12 @@ from tidemark.schemas import ENVELOPE, RECORD_KEY
 
 
 def table_path(root: str, name: str) -> str:
+    """The path of table ``name`` in the data folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read table ``name`` of the data folder ``root``."""
     return spark.read.parquet(table_path(root, name))
 
 

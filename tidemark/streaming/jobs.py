@@ -63,6 +63,7 @@ def _run(spark: SparkSession, name: str, run_dir: str | None) -> StreamRun:
 
 
 def log_stream(spark: SparkSession, root: str, log: str, max_files_per_trigger: int) -> DataFrame:
+    """A log of the data folder read as a stream of envelope rows."""
     return file_topic_stream(spark, table_path(root, log), max_files_per_trigger)
 
 
@@ -75,6 +76,7 @@ def load_once(df: DataFrame) -> DataFrame:
 
 def start(df: DataFrame, run: StreamRun, name: str, batch_writer=None, mode: str = "update",
           trigger: dict | None = None, sink_path: str | None = None) -> StreamingQuery:
+    """Start a query with the run's checkpoint and the given sink."""
     writer = (df.writeStream.queryName(f"{name}-{run.path.rsplit('-', 1)[-1]}")
               .outputMode(mode).option("checkpointLocation", run.checkpoint(name))
               .trigger(**(trigger or AVAILABLE_NOW)))
@@ -124,6 +126,7 @@ def upsert_into(table: KeyedTable):
 
 
 def read_quarantine(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The rejected records a run has written, with their batch ids."""
     return spark.read.parquet(StreamRun(spark, run_dir).table("quarantine"))
 
 
