@@ -223,3 +223,28 @@ def test_recharge_job_report_tables(spark, full):
     rejected = jobs.read_quarantine(spark, run_dir)
     parsed = recharges.recharge_log_parse(spark, full)
     assert rejected.count() == parsed.where("reject_reason is not null").count()
+
+
+def _forget_last_commit(run_dir: str, query: str) -> int:
+    """Remove the newest commit marker of a query's checkpoint, as a crash
+    after the sinks were written but before the commit was recorded leaves
+    it; the restarted query then runs that batch again."""
+    commits = os.path.join(run_dir, "checkpoints", query, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    return last
+
+
+@pytest.mark.parametrize("job", [jobs.order_metrics_stream_job, jobs.payment_metrics_stream_job,
+                                 jobs.recharge_metrics_stream_job])
+def test_replayed_batch_changes_nothing(spark, job):
+    logs = SplitLogs(spark, data_dir("sf0.01"))
+    run_dir = tempfile.mkdtemp(prefix="tidemark-run-")
+    logs.add(range(CHUNKS))
+    first = rows_of(job(spark, logs.root, run_dir=run_dir, max_files_per_trigger=1))
+    assert _forget_last_commit(run_dir, "metrics") == CHUNKS - 1
+    again = rows_of(job(spark, logs.root, run_dir=run_dir, max_files_per_trigger=1))
+    assert os.path.exists(os.path.join(run_dir, "checkpoints", "metrics", "commits", str(CHUNKS - 1)))
+    assert again == first
