@@ -1,9 +1,11 @@
 """The long-running jobs, as Structured Streaming queries.
 
 Every job reads its topic from the earliest position with a cap per
-micro-batch, keeps its state and read positions in one checkpoint, and writes
+micro-batch, keeps its state and read positions in checkpoints, and writes
 absolute values to its sinks from ``foreachBatch``, so a replayed batch
-changes nothing. Rejected records go to a quarantine table with their reason.
+changes nothing. The key-value jobs land each record once (a
+:class:`RecordStream`, which is also the quarantine of rejected records) and
+run their metric queries on that stream.
 
 Each ``*_job``/``stream_*`` function runs the query over everything available
 (``trigger(availableNow=True)`` by default) and returns the sink contents;
@@ -93,31 +95,47 @@ def wait(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
 
 
-def quarantine(parsed: DataFrame, run: StreamRun, trigger: dict | None,
-               preview: bool = False) -> StreamingQuery:
-    """Side query writing each batch's rejected records (and, with
-    ``preview``, the batch's first ten valid orders by partition and offset)
-    to folders named by batch id, overwritten on replay. Only rejected rows
-    carry their text through the de-duplication shuffle."""
-    rejected = F.col("reject_reason").isNotNull()
-    recs = parsed.select(*RECORD_KEY, "timestamp", "reject_reason",
-                         F.when(rejected, F.col("value")).alias("value"),
-                         *(["ip", "money"] if preview else []))
-    if not preview:
-        recs = recs.where(rejected)
-    recs = recs.dropDuplicates(RECORD_KEY)
+class RecordStream:
+    """Each record of a topic, once, landed by one query for several readers.
 
+    The landing query parses the topic, de-duplicates records by position
+    and appends them (typed columns, reject reason, and the text of rejected
+    records only) to a parquet sink, which commits exactly once per batch.
+    Every metric query of the job then reads that sink as a stream: the topic
+    is read and parsed once, record keys are held in one state store, and
+    rejected records are quarantined in the same table.
+    """
+
+    def __init__(self, spark: SparkSession, parsed: DataFrame, run: StreamRun,
+                 columns: list[str], trigger: dict | None, within: str | None = None,
+                 max_files_per_trigger: int = FILES_PER_TRIGGER):
+        rejected = F.col("reject_reason").isNotNull()
+        recs = parsed.select(*RECORD_KEY, "timestamp", "reject_reason",
+                             F.when(rejected, F.col("value")).alias("value"), *columns)
+        recs = metrics.deduplicated(recs, within)
+        self.spark, self.path, self.schema = spark, run.table("records"), recs.schema
+        self.max_files_per_trigger = max_files_per_trigger
+        self.query = start(recs, run, "records", mode="append", trigger=trigger,
+                           sink_path=self.path)
+        if trigger is None or trigger.get("availableNow") or trigger.get("once"):
+            self.query.awaitTermination()
+        else:
+            self.query.processAllAvailable()
+
+    def valid(self) -> DataFrame:
+        """A stream of the landed valid records."""
+        landed = (self.spark.readStream.schema(self.schema)
+                  .option("maxFilesPerTrigger", self.max_files_per_trigger).parquet(self.path))
+        return landed.where(F.col("reject_reason").isNull()).drop("value")
+
+
+def preview_query(records: RecordStream, run: StreamRun, trigger: dict | None) -> StreamingQuery:
+    """Keep the first ten valid orders (by partition and offset) of each
+    batch, in folders named by batch id that a replay overwrites."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        b = batch.persist()
-        (b.where(F.col("reject_reason").isNotNull())
-         .select(*RECORD_KEY, "timestamp", "value", "reject_reason")
-         .write.mode("overwrite").parquet(f"{run.table('quarantine')}/batch_id={batch_id}"))
-        if preview:
-            (b.where(F.col("reject_reason").isNull()).orderBy("partition", "offset").limit(10)
-             .select("partition", "offset", "ip", "money")
-             .write.mode("overwrite").parquet(f"{run.table('preview')}/batch_id={batch_id}"))
-        b.unpersist()
-    return start(recs, run, "quarantine", write, "append", trigger)
+        (batch.orderBy("partition", "offset").limit(10).select("partition", "offset", "ip", "money")
+         .write.mode("overwrite").parquet(f"{run.table('preview')}/batch_id={batch_id}"))
+    return start(records.valid(), run, "preview", write, "append", trigger)
 
 
 def upsert_into(table: KeyedTable):
@@ -126,8 +144,10 @@ def upsert_into(table: KeyedTable):
 
 
 def read_quarantine(spark: SparkSession, run_dir: str) -> DataFrame:
-    """The rejected records a run has written, with their batch ids."""
-    return spark.read.parquet(StreamRun(spark, run_dir).table("quarantine"))
+    """The rejected records a key-value job has landed, with their reason."""
+    records = spark.read.parquet(StreamRun(spark, run_dir).table("records"))
+    return (records.where(F.col("reject_reason").isNotNull())
+            .select(*RECORD_KEY, "timestamp", "value", "reject_reason"))
 
 
 def _located_orders(spark: SparkSession, root: str, stream: DataFrame, *columns: str,
@@ -142,12 +162,17 @@ def _located_orders(spark: SparkSession, root: str, stream: DataFrame, *columns:
 def _order_kv_job(spark, root, name, specs, run_dir, max_files_per_trigger, trigger,
                   columns, preview=False, within=None) -> DataFrame:
     run = _run(spark, name, run_dir)
-    stream = log_stream(spark, root, ORDER_LOG, max_files_per_trigger)
-    parsed, located = _located_orders(spark, root, stream, *columns, within=within)
+    ranges = validated_ip_ranges(read_table(spark, root, IP_RANGES))
+    parsed = parse_orders(log_stream(spark, root, ORDER_LOG, max_files_per_trigger))
+    records = RecordStream(spark, parsed, run, ["ip", "money", *columns], trigger, within)
+    located = locate_by_range(with_ip_num(records.valid()), ranges,
+                              bucket_rows=bucket_row_count(ranges))
     store = table_store(spark, run.table("kv"))
     totals = metrics.order_entries(located, specs())
-    wait([start(totals, run, "metrics", upsert_into(store), trigger=trigger),
-          quarantine(parsed, run, trigger, preview)])
+    queries = [start(totals, run, "metrics", upsert_into(store), trigger=trigger)]
+    if preview:
+        queries.append(preview_query(records, run, trigger))
+    wait([records.query, *queries])
     return store.read(KV_BIGINT)
 
 
@@ -191,8 +216,9 @@ def payment_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | No
     buckets."""
     run = _run(spark, "payment-metrics", run_dir)
     parsed = parse_payments(log_stream(spark, root, PAYMENT_LOG, max_files_per_trigger))
-    stats = metrics.payment_stats(metrics.valid_records(parsed, "timestamp", "paid_at", "phone",
-                                                        "money", within=dedup_within))
+    records = RecordStream(spark, parsed, run, ["paid_at", "phone", "money"], trigger,
+                           dedup_within)
+    stats = metrics.payment_stats(records.valid())
     store = table_store(spark, run.table("kv"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -209,7 +235,7 @@ def payment_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | No
         store.upsert(kv, batch_id)
         b.unpersist()
 
-    wait([start(stats, run, "metrics", write, trigger=trigger), quarantine(parsed, run, trigger)])
+    wait([records.query, start(stats, run, "metrics", write, trigger=trigger)])
     return store.read(KV_DOUBLE)
 
 
@@ -239,9 +265,10 @@ def recharge_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | N
     run = _run(spark, "recharge-metrics", run_dir)
     provinces = load_once(province_dim(read_table(spark, root, PROVINCE_CODES)))
     parsed = parse_recharges(log_stream(spark, root, RECHARGE_LOG, max_files_per_trigger))
-    recs = metrics.valid_records(parsed, "log_time", "service", "result_code", "province_code",
-                                 "fee", within=dedup_within)
-    stats = metrics.recharge_stats(locate_by_code(recs, provinces))
+    records = RecordStream(spark, parsed, run,
+                           ["log_time", "service", "result_code", "province_code", "fee"],
+                           trigger, dedup_within)
+    stats = metrics.recharge_stats(locate_by_code(records.valid(), provinces))
     store = table_store(spark, run.table("kv"))
     hourly = KeyedTable(spark, run.table("hourly_success"), ["hour"])
     failures = KeyedTable(spark, run.table("province_daily_failures"), ["province", "day"])
@@ -265,9 +292,8 @@ def recharge_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | N
             "success_count"), batch_id)
         b.unpersist()
 
-    wait([start(stats, run, "metrics", write, trigger=trigger),
-          leaderboard_query(parsed, provinces, run, top10, trigger, dedup_within),
-          quarantine(parsed, run, trigger)])
+    wait([records.query, start(stats, run, "metrics", write, trigger=trigger),
+          leaderboard_query(records.valid(), provinces, run, top10, trigger)])
     return store.read(KV_BIGINT)
 
 
@@ -383,14 +409,12 @@ def stream_offset_ledger(spark: SparkSession, root: str, run_dir: str | None = N
     return ledger.read("group_id string, topic string, partition int, until_offset bigint")
 
 
-def leaderboard_query(parsed: DataFrame, provinces: DataFrame, run: StreamRun,
-                      table: VersionedTable, trigger: dict | None,
-                      dedup_within: str | None = None) -> StreamingQuery:
-    """Complete-mode query ranking province-days by success rate and
-    replacing ``table`` with the top ten each batch. Its state is one row per
-    (province, day), so the ranking costs the same in every batch."""
-    recs = metrics.valid_records(parsed, "log_time", "service", "result_code", "province_code",
-                                 within=dedup_within)
+def leaderboard_query(recs: DataFrame, provinces: DataFrame, run: StreamRun,
+                      table: VersionedTable, trigger: dict | None) -> StreamingQuery:
+    """Complete-mode query ranking province-days by success rate over a
+    stream of distinct valid recharge records, replacing ``table`` with the
+    top ten each batch. Its state is one row per (province, day), so the
+    ranking costs the same in every batch."""
     located = recharge_buckets(with_flags(locate_by_code(recs, provinces)))
     volume = located.groupBy("province", "day").agg(F.count("*").alias("record_count"),
                                                     F.count_if("ok").alias("success_count"))
@@ -406,8 +430,10 @@ def stream_leaderboard(spark: SparkSession, root: str, run_dir: str | None = Non
     run = _run(spark, "leaderboard", run_dir)
     provinces = load_once(province_dim(read_table(spark, root, PROVINCE_CODES)))
     parsed = parse_recharges(log_stream(spark, root, RECHARGE_LOG, max_files_per_trigger))
+    recs = metrics.valid_records(parsed, "log_time", "service", "result_code", "province_code",
+                                 within=dedup_within)
     table = VersionedTable(spark, run.table("top10"))
-    wait([leaderboard_query(parsed, provinces, run, table, trigger, dedup_within)])
+    wait([leaderboard_query(recs, provinces, run, table, trigger)])
     return table.read()
 
 

@@ -19,6 +19,20 @@ from tidemark.operators.recharges import with_flags
 from tidemark.schemas import RECORD_KEY
 
 
+def deduplicated(records: DataFrame, within: str | None = None) -> DataFrame:
+    """One row per record (topic, partition, offset) of a stream.
+
+    By default the state keeps the key of every record seen, so nothing is
+    ever dropped as late. With ``within`` the state is bounded by the arrival
+    watermark (newest arrival minus ``within``); see :func:`valid_records`.
+    """
+    if within is None:
+        return records.dropDuplicates(RECORD_KEY)
+    return (records.withColumn("_arrived", F.col("timestamp").cast("timestamp"))
+            .withWatermark("_arrived", within)
+            .dropDuplicatesWithinWatermark(RECORD_KEY))
+
+
 def valid_records(parsed: DataFrame, *columns: str, within: str | None = None) -> DataFrame:
     """Valid records, once each, with the given columns (batch or stream).
 
@@ -32,14 +46,9 @@ def valid_records(parsed: DataFrame, *columns: str, within: str | None = None) -
     arrival is then dropped as late, so use it only where arrival times are
     close to monotone, as with broker append times.
     """
-    wanted = list(dict.fromkeys([*RECORD_KEY, *columns]))
-    valid = parsed.where(F.col("reject_reason").isNull())
-    if within is None:
-        return valid.select(*wanted).dropDuplicates(RECORD_KEY)
-    return (valid.withColumn("_arrived", F.col("timestamp").cast("timestamp"))
-            .withWatermark("_arrived", within)
-            .select(*wanted, "_arrived")
-            .dropDuplicatesWithinWatermark(RECORD_KEY))
+    wanted = list(dict.fromkeys([*RECORD_KEY, "timestamp", *columns]))
+    valid = parsed.where(F.col("reject_reason").isNull()).select(*wanted)
+    return deduplicated(valid, within)
 
 
 def exploded(df: DataFrame, specs: list[tuple], names: list[str],
