@@ -6,7 +6,6 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ipv4_to_long, whole_number
 from tidemark.operators.enrich import locate_by_range

@@ -8,7 +8,6 @@ registered under their names; tests compare the jobs with them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators import orders as ops
 from tidemark.operators.parse import ORDER_FIELDS, parse_orders, records
