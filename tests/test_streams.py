@@ -248,3 +248,12 @@ def test_replayed_batch_changes_nothing(spark, job):
     again = rows_of(job(spark, logs.root, run_dir=run_dir, max_files_per_trigger=1))
     assert os.path.exists(os.path.join(run_dir, "checkpoints", "metrics", "commits", str(last)))
     assert again == first
+
+
+def test_reject_counts_stream_equals_batch_summary(spark, full):
+    from tidemark.plans import audit
+
+    got = rows_of(jobs.stream_reject_counts(spark, full, max_files_per_trigger=1))
+    expected = rows_of(audit.log_reject_summary(spark, full).select(
+        "topic", "reject_reason", "rejected"))
+    assert got == expected

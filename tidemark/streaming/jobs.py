@@ -458,6 +458,27 @@ def stream_current_avg(spark: SparkSession, root: str, run_dir: str | None = Non
     return table.read(CURRENT_AVG).select("phone", "month", "avg_money")
 
 
+def stream_reject_counts(spark: SparkSession, root: str, run_dir: str | None = None,
+                         max_files_per_trigger: int = FILES_PER_TRIGGER,
+                         trigger: dict | None = None,
+                         dedup_within: str | None = None) -> DataFrame:
+    """Rejected records per topic and reason across the three logs, kept
+    current as records stream in, for alerting on a producer that starts
+    sending bad records. Only rejected rows reach the de-duplication state."""
+    run = _run(spark, "reject-counts", run_dir)
+    parsers = [(ORDER_LOG, parse_orders), (PAYMENT_LOG, parse_payments),
+               (RECHARGE_LOG, parse_recharges)]
+    rejected = [parse(log_stream(spark, root, log, max_files_per_trigger))
+                .where(F.col("reject_reason").isNotNull())
+                .select(*RECORD_KEY, "timestamp", "reject_reason") for log, parse in parsers]
+    union = rejected[0].unionByName(rejected[1]).unionByName(rejected[2])
+    counts = (metrics.deduplicated(union, dedup_within).groupBy("topic", "reject_reason")
+              .agg(F.count("*").alias("rejected")))
+    table = KeyedTable(spark, run.table("rejects"), ["topic", "reject_reason"])
+    wait([start(counts, run, "rejects", upsert_into(table), trigger=trigger)])
+    return table.read("topic string, reject_reason string, rejected bigint")
+
+
 def recharge_minute_kpis_watermarked(spark: SparkSession, root: str, run_dir: str | None = None,
                                      max_files_per_trigger: int = FILES_PER_TRIGGER, lateness: str = "10 minutes",
                                      trigger: dict | None = None) -> DataFrame:
