@@ -79,3 +79,50 @@ def test_anomaly_flags_are_consistent(spark):
     for r in rows:
         assert r.failures == hourly.get((r.province, r.hour), 0)
         assert r.is_anomaly == (r.requests >= 5 and r.z_score > 3.0)
+
+
+def test_forecast_equals_brute_force(spark):
+    import datetime as dt
+    import math
+
+    root = data_dir("sf0.01")
+    daily = {}
+    for r in payments.payment_daily_total(spark, root).collect():
+        try:
+            day = dt.date.fromisoformat(r.day) if len(r.day) == 10 else None
+        except ValueError:
+            day = None
+        if day is not None:
+            daily[day] = r.total_money
+    last = max(daily)
+    history = [last - dt.timedelta(days=k) for k in range(28)]
+    expected = {}
+    for offset in range(1, 8):
+        day = last + dt.timedelta(days=offset)
+        same = [d for d in history if d.weekday() == day.weekday()]
+        values = [daily.get(d, 0) for d in same]
+        recent = sum(daily.get(d, 0) for d in same if (last - d).days < 14)
+        before = sum(daily.get(d, 0) for d in same if 14 <= (last - d).days < 28)
+        ratio = recent / before if before > 0 else 1.0
+        expected[day.isoformat()] = sum(values) / len(values) * ratio
+    got = {r.day: r.forecast_money for r in payments.payment_takings_forecast(spark, root).collect()}
+    assert got.keys() == expected.keys()
+    assert all(math.isclose(got[d], expected[d], rel_tol=1e-9) for d in got)
+
+
+def test_anomaly_baseline_is_the_province_failure_rate(spark):
+    import math
+
+    root = data_dir("sf0.01")
+    rows = recharges.recharge_failure_anomaly_model(spark, root).collect()
+    totals = {}
+    for r in rows:
+        n, f = totals.get(r.province, (0, 0))
+        totals[r.province] = (n + r.requests, f + r.failures)
+    for r in rows:
+        n, f = totals[r.province]
+        p = f / n
+        assert math.isclose(r.baseline_rate, p, rel_tol=1e-12)
+        sd = math.sqrt(r.requests * p * (1 - p))
+        z = (r.failures - r.requests * p) / sd if sd > 0 else 0.0
+        assert math.isclose(r.z_score, z, rel_tol=1e-9, abs_tol=1e-12)
