@@ -146,15 +146,20 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return encoded.mapInArrow(run, "doc_id long, tokens array<int>, decoded binary")
 
 
-def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def token_digests(docs: DataFrame, ranks: dict[bytes, int], keep_tokens: bool = False) -> DataFrame:
     """Per document: its number of tokens and digests of the tokens and of the decoded text."""
+    tokens = F.col("tokens")
     return decode(encode(docs, ranks), ranks).select(
-        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        "doc_id", F.size(tokens).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(tokens.cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), *[tokens] * keep_tokens)
 
 
-def document_tokens(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Token digests of every document, by the ranks in ``folder`` (default: TOKENIZER_DIR)."""
-    ranks = read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return token_digests(table(spark, root, "documents"), ranks)
+def default_ranks(folder: str | None = None) -> dict[bytes, int]:
+    """The ranks in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Token digests of every document."""
+    return token_digests(table(spark, root, "documents"), default_ranks())
