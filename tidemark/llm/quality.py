@@ -24,19 +24,19 @@ SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 
 
-def _count_of(text: Column, characters: str) -> Column:
-    return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
+#: Each rule rejects a document when its SQL condition holds.
+RULES = {
+    "symbols": "n_symbols > 0.1 * n_words",
+    "word_length": "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words",
+    "repeated_lines": "n_dup_lines > 0.3 * n_lines",
+    "shouting": r"length(regexp_replace(text, r'\P{Lu}+', '')) > 0.5 * word_chars",
+    "exclamations": "length(text) - length(translate(text, '!', '')) > 0.2 * n_words",
+    "no_sentence": "NOT text RLIKE '[.!?:;,。！？]'",
+}
 
 
-#: Each rule rejects a document when its condition holds.
-RULES: dict[str, Column] = {
-    "symbols": F.col("n_symbols") > 0.1 * F.col("n_words"),
-    "word_length": ~F.col("word_chars").between(3 * F.col("n_words"), 10 * F.col("n_words")),
-    "repeated_lines": F.col("n_dup_lines") > 0.3 * F.col("n_lines"),
-    "shouting": F.length(F.regexp_replace("text", r"\P{Lu}+", "")) > 0.5 * F.col("word_chars"),
-    "exclamations": _count_of(F.col("text"), "!") > 0.2 * F.col("n_words"),
-    "no_sentence": ~F.col("text").rlike(r"[.!?:;,]|[。！？]"),
-}
+def _count_of(text: Column, characters: str) -> Column:
+    return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
 
 
 def base_counts(docs: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def _repeated(words: Column) -> Column:
         F.lit(0).cast("long"), lambda total, n: total + n))
 
 
-def rule_order(counted: DataFrame, rules: dict[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
+def rule_order(counted: DataFrame, rules: dict[str, str], sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """The rules by rejections per second on a sample, best first."""
     sample = counted.limit(sample_rows).where(~F.col("base_failed")).persist()
     sample.count()
@@ -81,14 +81,14 @@ def rule_order(counted: DataFrame, rules: dict[str, Column], sample_rows: int =
         seconds = []
         for _ in range(2):  # the first run also compiles
             began = time.perf_counter()
-            share = sample.agg(F.avg(rule.cast("double"))).first()[0] or 0.0
+            share = sample.agg(F.avg(F.expr(rule).cast("double"))).first()[0] or 0.0
             seconds.append(time.perf_counter() - began)
         gain[name] = share / min(seconds)
     sample.unpersist()
     return sorted(rules, key=lambda name: -gain[name])
 
 
-def judge(docs: DataFrame, rules: dict[str, Column] | None = None, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def judge(docs: DataFrame, rules: dict[str, str] | None = None, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The base counts of every document with ``base_failed`` and ``kept``.
 
     A document fails the base limits with fewer than 50 words or with more than
@@ -102,7 +102,7 @@ def judge(docs: DataFrame, rules: dict[str, Column] | None = None, sample_rows:
     counted = counted.withColumn("base_failed", failed)
     verdict = F.when(F.col("base_failed"), False)
     for name in rule_order(counted, rules, sample_rows):
-        verdict = verdict.when(rules[name], False)
+        verdict = verdict.when(F.expr(rules[name]), False)
     return counted.withColumn("kept", verdict.otherwise(True))
 
 
