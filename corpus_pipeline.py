@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import decontamination, languages, line_dedup, similar_documents, tokenizer
-from tidemark.llm.common import stored, table
+from tidemark.llm.common import stored, table, with_ids
 
 #: A document's language must hold at least this share of its words.
 LEAST_SCORE = 0.5
@@ -20,7 +20,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drops documents without letters or without a prevailing language."""
     found = languages.label(docs, languages.fit(docs))
     out = found.where((F.col("lang_pred") == languages.UNKNOWN) | (F.col("score") < LEAST_SCORE))
-    return docs.join(out.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return with_ids(docs, out, "left_anti").select(docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of every group of similar ones."""
     others = similar_documents.similarity_groups(docs).where("doc_id != component_id")
-    return docs.join(others.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return with_ids(docs, others, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

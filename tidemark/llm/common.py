@@ -40,3 +40,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     computed again for every element.
     """
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+#: Ids that may be sent to every task: at most 16 MB.
+BROADCAST_IDS = 1_000_000
+
+
+def with_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids`` (``left_semi``) or not (``left_anti``).
+
+    ``ids`` is stored and counted first. A list within the bound goes to the tasks
+    that read the texts; a longer one is joined by shuffling.
+    """
+    ids = stored(ids.select("doc_id").where("doc_id is not null").distinct(), "ids")
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import stored, table, utf8
+from tidemark.llm.common import stored, table, utf8, with_ids
 
 PHRASE_WORDS = 13
 SHARD_WORDS = 2_000_000
@@ -292,5 +292,4 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, unchanged."""
-    bad = find_passages(docs, benchmark).where(is_contaminated()).select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti")
+    return with_ids(docs, find_passages(docs, benchmark).where(is_contaminated()), "left_anti")

@@ -7,7 +7,7 @@ matrix with its transpose. Size bounds keep almost all of it from being computed
 * With n-grams in one fixed order, rare ones first, two similar sets share an
   n-gram near the front of both. Only these leading columns are multiplied to
   find candidates, and a pair is kept only if enough n-grams follow the shared one.
-* Candidates are first taken between each column's smallest set and the others.
+* Candidates are first taken between each column's first document and the others.
   Pairs inside a component that this already links cannot change the result;
   only pairs across components are multiplied next.
 * The overlap of a candidate pair is added up over blocks of columns.
@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import stored, table, utf8
+from tidemark.llm.common import stored, table, utf8, with_ids
 from tidemark.llm.components import connected_components
 
 #: n-grams that a task counts at a time to learn which are frequent.
@@ -151,9 +151,10 @@ def _links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFr
                 [pa.array([doc] * 8, pa.int64()), pa.array([len(grams)] * 8, pa.int64()), pa.array(range(8), pa.int32()),
                  pa.array(blocks, pa.list_(pa.int64()))], ["doc", "n", "block", "grams"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    rows = stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                  .mapInArrow(_merged(run, 2000), "doc long, n long, block int, grams array<long>"), "gram-blocks")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    rows = stored(with_ids(docs.select("doc_id", "text"), wanted)
+                  .mapInArrow(_merged(run, 2000), "doc long, n long, block int, grams array<long>")
+                  .dropDuplicates(["doc", "block"]), "gram-blocks")
     left = rows.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), "block", F.col("grams").alias("grams_a"))
     right = rows.select(F.col("doc").alias("b"), F.col("n").alias("n_b"), "block", F.col("grams").alias("grams_b"))
     product = (pairs.join(left, "a").join(right, ["b", "block"])
@@ -183,9 +184,11 @@ def similarity_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     columns = stored(leading.join(shared, "gram", "left_semi").distinct()
                      .join(classes.select("h1", "n", "doc"), ["h1", "n"]).select("gram", "doc", "n", "at"), "columns")
 
-    first = columns.groupBy("gram").agg(F.min(F.struct("n", "doc", "at")).alias("f")).select("gram", "f.*")
-    pairs = stored(columns.alias("x").join(first.alias("y"), "gram").where("x.doc != y.doc")
-                   .where(_possible("x", "y", percent)).select(*_pair("x", "y")).distinct(), "pairs")
+    # with one fixed partner per column, a pair may meet only after its first shared n-gram: just the sizes count
+    first = columns.groupBy("gram").agg(F.min(F.struct("doc", "n")).alias("f")).select("gram", "f.*")
+    close = _similar(F.least("x.n", "y.n"), F.col("x.n"), F.col("y.n"), percent)
+    pairs = stored(columns.alias("x").join(first.alias("y"), "gram").where("x.doc != y.doc").where(close)
+                   .select(*_pair("x", "y")).distinct(), "pairs")
     links = stored(_links(docs, pairs, size, percent), "similar")
 
     known = connected_components(links)
