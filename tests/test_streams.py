@@ -193,16 +193,6 @@ def test_watermarked_minutes_are_a_subset(spark, full):
     assert sum(v[0] for v in closed.values()) <= sum(v[0] for v in exact.values())
 
 
-def test_bounded_dedup_state_gives_the_same_totals(spark):
-    # Files follow arrival order, as a topic is consumed; copies share their
-    # arrival time, so a lateness bound keeps every first copy.
-    logs = SplitLogs(spark, data_dir("sf0.01"), by_arrival=True)
-    logs.add(range(CHUNKS))
-    bounded = rows_of(jobs.stream_running_totals(spark, logs.root, max_files_per_trigger=1,
-                                                    dedup_within="2 hours"))
-    assert bounded == rows_of(jobs.stream_running_totals(spark, logs.root, max_files_per_trigger=1))
-
-
 def test_recharge_job_report_tables(spark, full):
     from tidemark.sinks.tables import KeyedTable, VersionedTable
 

@@ -62,19 +62,30 @@ def digits_compare(a: Column, b: Column) -> Column:
 
 
 def json_object_fields(value: Column | str, fields: list[str]) -> Column:
-    """Parse a JSON object, reading each field as text.
+    """Parse a JSON object, reading each field as text, into ``object`` (null when
+    the text is not an object), ``_end`` and ``_corrupt_record``.
 
-    Numbers keep their literal text, JSON null becomes null and escapes are
-    decoded. The struct also carries ``_corrupt_record`` for malformed input.
+    The text is parsed as a member of a larger object with a closing mark after
+    it, so anything that follows the object is seen as an error. JSON null becomes
+    null and escapes are decoded.
     """
-    ddl = ", ".join(f"`{f}` string" for f in fields) + ", `_corrupt_record` string"
-    return F.from_json(col(value), ddl, {"mode": "PERMISSIVE",
-                                         "columnNameOfCorruptRecord": "_corrupt_record"})
+    ddl = (f"`object` struct<{', '.join(f'`{f}`: string' for f in fields)}>, `_end` int, "
+           "`_corrupt_record` string")
+    closed = F.concat(F.lit('{"object":'), col(value), F.lit(',"_end":1}'))
+    return F.from_json(closed, ddl, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+                                     "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def not_json_object(parsed: Column) -> Column:
-    """True when the text behind a :func:`json_object_fields` struct is not a
-    JSON object: blank text gives a null struct, anything else that is not an
-    object (an array, a scalar, broken text) fills ``_corrupt_record``. One
-    parse per row serves both the check and the fields."""
-    return parsed.isNull() | parsed["_corrupt_record"].isNotNull()
+    """True when the text behind a :func:`json_object_fields` struct is not
+    exactly one JSON object."""
+    return (parsed.isNull() | parsed["_corrupt_record"].isNotNull() | parsed["object"].isNull()
+            | ~parsed["_end"].eqNullSafe(F.lit(1)))
+
+
+def json_text(value: Column | str, parsed: Column, field: str) -> Column:
+    """A parsed field as text, where an unquoted number keeps its literal spelling
+    (``1.50``, ``1E3``), which the JSON parser would normalise."""
+    literal = F.regexp_extract(col(value), rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    text = parsed["object"][field]
+    return F.when(text.rlike(r"^-?[0-9]+[.eE]") & (literal != ""), literal).otherwise(text)

@@ -77,8 +77,8 @@ def batch_preview(parsed: DataFrame, n: int = 10) -> DataFrame:
 
 def unmatched_report(located: DataFrame) -> DataFrame:
     """Orders that could not be located: ``invalid_ip`` when the address text
-    is not IPv4, ``no_range`` when no range holds it."""
-    unmatched = located.where(F.col("ip_num").isNull() | (F.col("province") == UNKNOWN))
+    is not IPv4, ``no_range`` when no range holds it (``province`` is null)."""
+    unmatched = located.where(F.col("ip_num").isNull() | F.col("province").isNull())
     reason = F.when(F.col("ip_num").isNull(), F.lit("invalid_ip")).otherwise(F.lit("no_range"))
     return (unmatched.withColumn("reason", reason).groupBy("reason")
             .agg(F.count("*").alias("order_count"), F.sum("money").alias("revenue"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import json_object_fields, not_json_object, whole_number
+from tidemark.functions.columns import json_object_fields, json_text, not_json_object, whole_number
 from tidemark.schemas import (BAD_AMOUNT, BAD_JSON, ENVELOPE_COLUMNS, MISSING_FIELD,
                               RECHARGE_REQUEST, SHORT_DATE, SHORT_LINE, SHORT_TIME)
 from tidemark.sources.tables import distinct_records
@@ -51,18 +51,18 @@ def parse_payments(raw: DataFrame) -> DataFrame:
     staged = raw.select(*ENVELOPE_COLUMNS,
                         json_object_fields("value", ["date", "phoneNum", "money", "channel"])
                         .alias("_j"))
-    staged = staged.withColumn("_money", whole_number(F.col("_j.money")))
-    j = F.col("_j")
-    reason = (F.when(not_json_object(j), F.lit(BAD_JSON))
+    staged = staged.withColumn("_money", whole_number(F.col("_j.object.money")))
+    j = F.col("_j.object")
+    reason = (F.when(not_json_object(F.col("_j")), F.lit(BAD_JSON))
               .when(j["date"].isNull() | j["phoneNum"].isNull() | j["money"].isNull(),
                     F.lit(MISSING_FIELD))
               .when(F.length(j["date"]) < 10, F.lit(SHORT_DATE))
               .when(F.col("_money").isNull(), F.lit(BAD_AMOUNT)))
     return staged.select(*ENVELOPE_COLUMNS, *_typed(reason, {
         "paid_at": j["date"],
-        "phone": j["phoneNum"],
+        "phone": json_text("value", F.col("_j"), "phoneNum"),
         "money": F.col("_money"),
-        "channel": j["channel"],
+        "channel": json_text("value", F.col("_j"), "channel"),
     }))
 
 
@@ -73,19 +73,19 @@ def parse_recharges(raw: DataFrame) -> DataFrame:
     bussinessRst on other services, is kept as null."""
     names = ["logOutTime", "serviceName", "bussinessRst", "provinceCode", "chargefee"]
     staged = raw.select(*ENVELOPE_COLUMNS, json_object_fields("value", names).alias("_j"))
-    staged = staged.withColumn("_fee", whole_number(F.col("_j.chargefee")))
-    j = F.col("_j")
+    staged = staged.withColumn("_fee", whole_number(F.col("_j.object.chargefee")))
+    j = F.col("_j.object")
     missing = (j["logOutTime"].isNull() | j["serviceName"].isNull() | j["chargefee"].isNull()
                | ((j["serviceName"] == RECHARGE_REQUEST) & j["bussinessRst"].isNull()))
-    reason = (F.when(not_json_object(j), F.lit(BAD_JSON))
+    reason = (F.when(not_json_object(F.col("_j")), F.lit(BAD_JSON))
               .when(missing, F.lit(MISSING_FIELD))
               .when(F.length(j["logOutTime"]) < 12, F.lit(SHORT_TIME))
               .when(F.col("_fee").isNull(), F.lit(BAD_AMOUNT)))
     return staged.select(*ENVELOPE_COLUMNS, *_typed(reason, {
         "log_time": j["logOutTime"],
         "service": j["serviceName"],
-        "result_code": j["bussinessRst"],
-        "province_code": j["provinceCode"],
+        "result_code": json_text("value", F.col("_j"), "bussinessRst"),
+        "province_code": json_text("value", F.col("_j"), "provinceCode"),
         "fee": F.col("_fee"),
     }))
 

@@ -96,11 +96,10 @@ def late_arrivals(parsed: DataFrame) -> DataFrame:
         F.max(F.when(late_days > 0, late_days)).cast("int").alias("max_late_days"))
 
 
-def distinct_phones_by_month(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_phones_by_month(parsed: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Approximate distinct paying phones per month (HyperLogLog++); copies do
-    not change distinct counts, so records are not de-duplicated. ``rsd`` 0.01
-    (about 0.8% standard error, 16k registers per sketch) keeps estimates well
-    within 2%; finer sketches cost far more per group to merge."""
+    not change distinct counts, so records are not de-duplicated. ``rsd`` 0.005
+    puts 2% at four standard errors or more."""
     p = with_buckets(parsed.where(F.col("reject_reason").isNull()).select("paid_at", "phone"))
     return p.groupBy("month").agg(F.approx_count_distinct("phone", rsd).alias("approx_phones"))
 

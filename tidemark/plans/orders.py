@@ -73,7 +73,7 @@ def order_batch_preview(spark: SparkSession, root: str) -> DataFrame:
 def order_unmatched_ip_report(spark: SparkSession, root: str) -> DataFrame:
     """Count, money and distinct addresses of orders that could not be located, per reason."""
     return ops.unmatched_report(ops.located_orders(parsed_orders(spark, root),
-                                                   ranges(spark, root)))
+                                                   ranges(spark, root), label=None))
 
 
 def order_revenue_by_province_category(spark: SparkSession, root: str) -> DataFrame:

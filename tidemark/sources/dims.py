@@ -29,8 +29,9 @@ def range_lines(lines: DataFrame) -> DataFrame:
     """Classify each distinct line of the range file.
 
     Columns: line, blank, is_range, ip_start, ip_end, province, inverted,
-    out_of_range. Bounds are compared as digit strings, so arbitrarily long
-    numbers are classified exactly.
+    out_of_range, first and last. Bounds are compared as digit strings, so
+    arbitrarily long numbers are classified exactly; ``first`` and ``last`` are the
+    valid addresses that a range holds, null if it holds none.
     """
     parts = F.split(F.col("line"), r"\|", -1)
     staged = lines.select("line").distinct().select("line", parts.alias("_f"))
@@ -38,14 +39,19 @@ def range_lines(lines: DataFrame) -> DataFrame:
     is_range = (F.size("_f") >= 7) & start_txt.rlike(DIGITS_PATTERN) & end_txt.rlike(DIGITS_PATTERN)
     max_txt = F.lit(str(MAX_IPV4))
     out_of_range = (digits_compare(start_txt, max_txt) > 0) | (digits_compare(end_txt, max_txt) > 0)
+    inverted = digits_compare(start_txt, end_txt) > 0
+    holds = is_range & ~inverted & (digits_compare(start_txt, max_txt) <= 0)
     return staged.select(
         "line",
+        F.when(holds, start_txt.try_cast("bigint")).alias("first"),
+        F.when(holds, F.when(digits_compare(end_txt, max_txt) > 0, MAX_IPV4)
+               .otherwise(end_txt.try_cast("bigint"))).alias("last"),
         F.col("line").rlike(BLANK_PATTERN).alias("blank"),
         is_range.alias("is_range"),
         F.when(is_range & ~out_of_range, start_txt.cast("bigint")).alias("ip_start"),
         F.when(is_range & ~out_of_range, end_txt.cast("bigint")).alias("ip_end"),
         F.when(is_range, F.get("_f", 6)).alias("province"),
-        (is_range & (digits_compare(start_txt, end_txt) > 0)).alias("inverted"),
+        (is_range & inverted).alias("inverted"),
         (is_range & out_of_range).alias("out_of_range"),
     )
 
@@ -59,17 +65,17 @@ def _overlapping_lines(classified: DataFrame) -> DataFrame:
     maximum of earlier ends (and the earlier one when the next start is at
     most its end).
     """
-    ranges = classified.where("is_range and not inverted and not out_of_range")
+    ranges = classified.where("first is not null")
     bucketed = ranges.select(
-        "line", "ip_start", "ip_end",
-        F.explode(F.sequence(F.shiftright("ip_start", BUCKET_BITS),
-                             F.shiftright("ip_end", BUCKET_BITS))).alias("_bucket"))
-    order = Window.partitionBy("_bucket").orderBy("ip_start", "ip_end", "line")
+        "line", "first", "last",
+        F.explode(F.sequence(F.shiftright("first", BUCKET_BITS),
+                             F.shiftright("last", BUCKET_BITS))).alias("_bucket"))
+    order = Window.partitionBy("_bucket").orderBy("first", "last", "line")
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     flagged = bucketed.select(
         "line",
-        ((F.max("ip_end").over(earlier) >= F.col("ip_start"))
-         | (F.lead("ip_start").over(order) <= F.col("ip_end"))).alias("_overlap"))
+        ((F.max("last").over(earlier) >= F.col("first"))
+         | (F.lead("first").over(order) <= F.col("last"))).alias("_overlap"))
     return flagged.where("_overlap").select("line").distinct()
 
 

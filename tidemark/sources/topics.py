@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.schemas import ENVELOPE, RECORD_KEY
+from tidemark.session import workspace
 from tidemark.sources.tables import distinct_records
 
 FILE_ORDER = ["timestamp", "partition", "offset"]
@@ -113,6 +114,8 @@ def publish(lines: DataFrame, topic: str, partitions: int = 3,
            .withColumn("_id", F.monotonically_increasing_id()))
     ids = ids.select("value", F.shiftright("_id", LOCAL_INDEX_BITS).alias("_chunk"),
                      F.col("_id").bitwiseAND(F.lit(mask)).alias("_pos"))
+    workspace(spark)
+    ids = ids.checkpoint()  # range bounds are sampled, so sizes and rows must see one partitioning
     sizes = ids.groupBy("_chunk").agg((F.max("_pos") + 1).alias("_n"))
     parts = sizes.select("_chunk", "_n", F.explode(F.sequence(F.lit(0), F.lit(partitions - 1)))
                          .alias("partition"))

@@ -10,10 +10,7 @@ run their metric queries on that stream.
 Each ``*_job``/``stream_*`` function runs the query over everything available
 (``trigger(availableNow=True)`` by default) and returns the sink contents;
 with ``trigger={"processingTime": "3 seconds"}`` it keeps running until its
-queries are stopped, and the same ``run_dir`` resumes a stopped run. ``dedup_within`` bounds the
-de-duplication state by an arrival lateness (see
-:func:`tidemark.streaming.metrics.valid_records`); by default it is unbounded
-and no record is dropped.
+queries are stopped, and the same ``run_dir`` resumes a stopped run.
 """
 
 from __future__ import annotations
@@ -107,25 +104,25 @@ class RecordStream:
     """
 
     def __init__(self, spark: SparkSession, parsed: DataFrame, run: StreamRun,
-                 columns: list[str], trigger: dict | None, within: str | None = None,
-                 max_files_per_trigger: int = FILES_PER_TRIGGER):
+                 columns: list[str], trigger: dict | None):
         rejected = F.col("reject_reason").isNotNull()
         recs = parsed.select(*RECORD_KEY, "timestamp", "reject_reason",
                              F.when(rejected, F.col("value")).alias("value"), *columns)
-        recs = metrics.deduplicated(recs, within)
+        recs = metrics.deduplicated(recs)
         self.spark, self.path, self.schema = spark, run.table("records"), recs.schema
-        self.max_files_per_trigger = max_files_per_trigger
         self.query = start(recs, run, "records", mode="append", trigger=trigger,
                            sink_path=self.path)
         if trigger is None or trigger.get("availableNow") or trigger.get("once"):
             self.query.awaitTermination()
-        else:
-            self.query.processAllAvailable()
+        else:  # readers need the first committed batch, not a pause in the data
+            while not any(p["numInputRows"] for p in self.query.recentProgress):
+                if self.query.awaitTermination(0.2):
+                    break
 
     def valid(self) -> DataFrame:
-        """A stream of the landed valid records."""
-        landed = (self.spark.readStream.schema(self.schema)
-                  .option("maxFilesPerTrigger", self.max_files_per_trigger).parquet(self.path))
+        """A stream of the landed valid records. Landing batches are already
+        capped, so whatever has landed is read at once and never falls behind."""
+        landed = self.spark.readStream.schema(self.schema).parquet(self.path)
         return landed.where(F.col("reject_reason").isNull()).drop("value")
 
 
@@ -138,6 +135,13 @@ def preview_query(records: RecordStream, run: StreamRun, trigger: dict | None) -
     return start(records.valid(), run, "preview", write, "append", trigger)
 
 
+def zero_totals(table: KeyedTable, rows: list[tuple], schema: str) -> None:
+    """Give a new table its totals as 0, so they exist when no record is valid.
+    The version is below that of every batch."""
+    if not table.exists():
+        table.upsert(table.spark.createDataFrame(rows, schema), -1)
+
+
 def upsert_into(table: KeyedTable):
     """A batch writer setting the batch's rows, versioned by batch id."""
     return lambda batch, batch_id: table.upsert(batch, batch_id)
@@ -150,24 +154,24 @@ def read_quarantine(spark: SparkSession, run_dir: str) -> DataFrame:
             .select(*RECORD_KEY, "timestamp", "value", "reject_reason"))
 
 
-def _located_orders(spark: SparkSession, root: str, stream: DataFrame, *columns: str,
-                    within: str | None = None):
+def _located_orders(spark: SparkSession, root: str, stream: DataFrame, *columns: str):
     ranges = validated_ip_ranges(read_table(spark, root, IP_RANGES))  # a snapshot already
     parsed = parse_orders(stream)
-    orders = metrics.valid_records(parsed, "ip", "money", *columns, within=within)
+    orders = metrics.valid_records(parsed, "ip", "money", *columns)
     located = locate_by_range(with_ip_num(orders), ranges, bucket_rows=bucket_row_count(ranges))
     return parsed, located
 
 
 def _order_kv_job(spark, root, name, specs, run_dir, max_files_per_trigger, trigger,
-                  columns, preview=False, within=None) -> DataFrame:
+                  columns, total_key, preview=False) -> DataFrame:
     run = _run(spark, name, run_dir)
     ranges = validated_ip_ranges(read_table(spark, root, IP_RANGES))
     parsed = parse_orders(log_stream(spark, root, ORDER_LOG, max_files_per_trigger))
-    records = RecordStream(spark, parsed, run, ["ip", "money", *columns], trigger, within)
+    records = RecordStream(spark, parsed, run, ["ip", "money", *columns], trigger)
     located = locate_by_range(with_ip_num(records.valid()), ranges,
                               bucket_rows=bucket_row_count(ranges))
     store = table_store(spark, run.table("kv"))
+    zero_totals(store, [(total_key, "", 0)], KV_BIGINT)
     totals = metrics.order_entries(located, specs())
     queries = [start(totals, run, "metrics", upsert_into(store), trigger=trigger)]
     if preview:
@@ -177,8 +181,7 @@ def _order_kv_job(spark, root, name, specs, run_dir, max_files_per_trigger, trig
 
 
 def order_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | None = None,
-                             max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None,
-                             dedup_within: str | None = None) -> DataFrame:
+                             max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None) -> DataFrame:
     """Revenue (key ``总额``), orders per product (key = product) and revenue
     per buyer province (hash ``城市``), kept current in the key-value store.
     The address ranges are loaded once at start."""
@@ -188,12 +191,11 @@ def order_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | None
                 (F.col("product"), F.lit(""), one),
                 (F.lit("城市"), F.col("province"), F.col("money"))]
     return _order_kv_job(spark, root, "order-metrics", specs, run_dir, max_files_per_trigger,
-                         trigger, ["product"], within=dedup_within)
+                         trigger, ["product"], "总额")
 
 
 def order_exam_stream_job(spark: SparkSession, root: str, run_dir: str | None = None,
-                          max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None,
-                          dedup_within: str | None = None) -> DataFrame:
+                          max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None) -> DataFrame:
     """Revenue (``Exam1``), orders per category (hash ``Exam2``) and revenue
     per province (hash ``Exam3``); also keeps the first ten orders of each
     batch as a preview."""
@@ -203,21 +205,19 @@ def order_exam_stream_job(spark: SparkSession, root: str, run_dir: str | None =
                 (F.lit("Exam2"), F.col("category"), one),
                 (F.lit("Exam3"), F.col("province"), F.col("money"))]
     return _order_kv_job(spark, root, "order-exam", specs, run_dir, max_files_per_trigger,
-                         trigger, ["category"], preview=True, within=dedup_within)
+                         trigger, ["category"], "Exam1", preview=True)
 
 
 def payment_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | None = None,
                                max_files_per_trigger: int = FILES_PER_TRIGGER,
-                               trigger: dict | None = None,
-                               dedup_within: str | None = None) -> DataFrame:
+                               trigger: dict | None = None) -> DataFrame:
     """Daily takings (key ``test1<day>``), per phone and month the money and
     count (hash ``<phone>:<month>``), and each phone's current average (hash
     ``avg``), kept in the key-value store. Late records update their own
     buckets."""
     run = _run(spark, "payment-metrics", run_dir)
     parsed = parse_payments(log_stream(spark, root, PAYMENT_LOG, max_files_per_trigger))
-    records = RecordStream(spark, parsed, run, ["paid_at", "phone", "money"], trigger,
-                           dedup_within)
+    records = RecordStream(spark, parsed, run, ["paid_at", "phone", "money"], trigger)
     stats = metrics.payment_stats(records.valid())
     store = table_store(spark, run.table("kv"))
 
@@ -255,8 +255,7 @@ def _kpi_entries(df: DataFrame, key, field_prefix_key: bool) -> DataFrame:
 
 def recharge_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | None = None,
                                 max_files_per_trigger: int = FILES_PER_TRIGGER,
-                                trigger: dict | None = None,
-                                dedup_within: str | None = None) -> DataFrame:
+                                trigger: dict | None = None) -> DataFrame:
     """All-time counters (keys ``orderwithAll:<field>``) and per-minute
     counters (hashes ``orderwithMin:<minute>``) in the key-value store; every
     batch also upserts the hourly success, province-day failure and
@@ -267,9 +266,10 @@ def recharge_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | N
     parsed = parse_recharges(log_stream(spark, root, RECHARGE_LOG, max_files_per_trigger))
     records = RecordStream(spark, parsed, run,
                            ["log_time", "service", "result_code", "province_code", "fee"],
-                           trigger, dedup_within)
+                           trigger)
     stats = metrics.recharge_stats(locate_by_code(records.valid(), provinces))
     store = table_store(spark, run.table("kv"))
+    zero_totals(store, [(f"orderwithAll:{name}", "", 0) for name, _ in KPI_FIELDS], KV_BIGINT)
     hourly = KeyedTable(spark, run.table("hourly_success"), ["hour"])
     failures = KeyedTable(spark, run.table("province_daily_failures"), ["province", "day"])
     volume = KeyedTable(spark, run.table("province_daily_volume"), ["province", "day"])
@@ -317,28 +317,25 @@ def topic_source(spark: SparkSession, root: str, run_dir: str | None = None,
 
 
 def stream_running_totals(spark: SparkSession, root: str, run_dir: str | None = None,
-                          max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None,
-                          dedup_within: str | None = None) -> DataFrame:
+                          max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None) -> DataFrame:
     """One query keeping revenue, orders per product and per category current
     as (metric, item, amount) rows."""
     run = _run(spark, "running-totals", run_dir)
     parsed = parse_orders(log_stream(spark, root, ORDER_LOG, max_files_per_trigger))
-    totals = metrics.running_totals(metrics.valid_records(parsed, "product", "category", "money",
-                                                          within=dedup_within))
+    totals = metrics.running_totals(metrics.valid_records(parsed, "product", "category", "money"))
     table = KeyedTable(spark, run.table("totals"), ["metric", "item"])
+    zero_totals(table, [("revenue", "", 0)], "metric string, item string, amount bigint")
     wait([start(totals, run, "totals", upsert_into(table), trigger=trigger)])
     return table.read("metric string, item string, amount bigint")
 
 
 def stream_tumbling_totals(spark: SparkSession, root: str, run_dir: str | None = None,
-                           max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None,
-                           dedup_within: str | None = None) -> DataFrame:
+                           max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None) -> DataFrame:
     """Day and month payment buckets kept current, accepting records of any
     age (no watermark, so nothing is dropped as late)."""
     run = _run(spark, "tumbling-totals", run_dir)
     parsed = parse_payments(log_stream(spark, root, PAYMENT_LOG, max_files_per_trigger))
-    totals = metrics.tumbling_totals(metrics.valid_records(parsed, "paid_at", "money",
-                                                           within=dedup_within))
+    totals = metrics.tumbling_totals(metrics.valid_records(parsed, "paid_at", "money"))
     table = KeyedTable(spark, run.table("buckets"), ["grain", "bucket"])
     wait([start(totals, run, "buckets", upsert_into(table), trigger=trigger)])
     return table.read("grain string, bucket string, total_money bigint, payment_count bigint")
@@ -346,14 +343,12 @@ def stream_tumbling_totals(spark: SparkSession, root: str, run_dir: str | None =
 
 def stream_enriched_revenue(spark: SparkSession, root: str, run_dir: str | None = None,
                             max_files_per_trigger: int = FILES_PER_TRIGGER,
-                            trigger: dict | None = None,
-                            dedup_within: str | None = None) -> DataFrame:
+                            trigger: dict | None = None) -> DataFrame:
     """The order stream joined to the address ranges loaded at start, with
     revenue per province kept current."""
     run = _run(spark, "enriched-revenue", run_dir)
     _, located = _located_orders(spark, root, log_stream(spark, root, ORDER_LOG,
-                                                         max_files_per_trigger),
-                                 within=dedup_within)
+                                                         max_files_per_trigger))
     revenue = located.groupBy("province").agg(F.sum("money").alias("revenue"))
     table = KeyedTable(spark, run.table("revenue"), ["province"])
     wait([start(revenue, run, "revenue", upsert_into(table), trigger=trigger)])
@@ -366,14 +361,18 @@ def stream_resume(spark: SparkSession, root: str, run_dir: str | None = None,
     """Restart the order revenue job from the positions ``group_id`` saved:
     a record is new when its partition has no saved position or its offset is
     at or after it. Results go to a new table (never over older totals), and
-    from then on the query's own checkpoint holds positions and state.
+    from then on the query's own checkpoint holds positions and state. The start
+    positions are kept with the run: a restart uses them again, even if the group
+    has saved newer ones since, so no record in between is skipped.
 
     On Kafka the same positions seed ``startingOffsets``
     (:func:`tidemark.sources.topics.starting_offsets`)."""
     run = _run(spark, "resume", run_dir)
-    saved = load_once(read_table(spark, root, CONSUMER_OFFSETS)
-                      .where((F.col("group_id") == group_id) & (F.col("topic") == ORDER_TOPIC))
-                      .select("topic", "partition", "until_offset"))
+    saved = (read_table(spark, root, CONSUMER_OFFSETS)
+             .where((F.col("group_id") == group_id) & (F.col("topic") == ORDER_TOPIC))
+             .select("topic", "partition", "until_offset"))
+    saved.write.mode("ignore").parquet(run.table("start_positions"))
+    saved = spark.read.schema(saved.schema).parquet(run.table("start_positions"))
     stream = log_stream(spark, root, ORDER_LOG, max_files_per_trigger)
     fresh = (stream.join(broadcast_if_small(saved), ["topic", "partition"], "left")
              .where(F.col("until_offset").isNull() | (F.col("offset") >= F.col("until_offset")))
@@ -390,7 +389,8 @@ def stream_offset_ledger(spark: SparkSession, root: str, run_dir: str | None = N
     """Read progress per consumer group, topic and partition: the greatest
     offset read plus one, counting every record. The ledger is written at the
     end of each batch as absolute values, so a replayed batch rewrites the
-    same positions; the query checkpoint stays the authority for resuming."""
+    same positions; the query checkpoint stays the authority for resuming. A
+    topic without a known group is listed under its own name."""
     run = _run(spark, "offset-ledger", run_dir)
     streams = [log_stream(spark, root, log, max_files_per_trigger)
                for log in (ORDER_LOG, PAYMENT_LOG, RECHARGE_LOG)]
@@ -401,9 +401,8 @@ def stream_offset_ledger(spark: SparkSession, root: str, run_dir: str | None = N
     ledger = KeyedTable(spark, run.table("ledger"), ["group_id", "topic", "partition"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ledger.upsert(batch.select(groups[F.col("topic")].alias("group_id"), "topic",
-                                   "partition", "until_offset")
-                      .where(F.col("group_id").isNotNull()), batch_id)
+        group = F.coalesce(F.try_element_at(groups, F.col("topic")), F.col("topic"))
+        ledger.upsert(batch.select(group.alias("group_id"), "topic", "partition", "until_offset"), batch_id)
 
     wait([start(positions, run, "ledger", write, trigger=trigger)])
     return ledger.read("group_id string, topic string, partition int, until_offset bigint")
@@ -423,31 +422,27 @@ def leaderboard_query(recs: DataFrame, provinces: DataFrame, run: StreamRun,
 
 
 def stream_leaderboard(spark: SparkSession, root: str, run_dir: str | None = None,
-                       max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None,
-                       dedup_within: str | None = None) -> DataFrame:
+                       max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None) -> DataFrame:
     """The top ten province-days by success rate, recomputed in complete mode
     and replacing the whole table each batch."""
     run = _run(spark, "leaderboard", run_dir)
     provinces = load_once(province_dim(read_table(spark, root, PROVINCE_CODES)))
     parsed = parse_recharges(log_stream(spark, root, RECHARGE_LOG, max_files_per_trigger))
-    recs = metrics.valid_records(parsed, "log_time", "service", "result_code", "province_code",
-                                 within=dedup_within)
+    recs = metrics.valid_records(parsed, "log_time", "service", "result_code", "province_code")
     table = VersionedTable(spark, run.table("top10"))
     wait([leaderboard_query(recs, provinces, run, table, trigger)])
     return table.read()
 
 
 def stream_current_avg(spark: SparkSession, root: str, run_dir: str | None = None,
-                       max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None,
-                       dedup_within: str | None = None) -> DataFrame:
+                       max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None) -> DataFrame:
     """Each phone's current average (the mean of the month of its last-arrived
     payment). The streaming state keeps, per phone, the month of the latest
     arrival, so a phone's row is upserted only with the month its newest
     arrival belongs to; an older arrival never moves it back."""
     run = _run(spark, "current-avg", run_dir)
     parsed = parse_payments(log_stream(spark, root, PAYMENT_LOG, max_files_per_trigger))
-    pays = metrics.valid_records(parsed, "timestamp", "paid_at", "phone", "money",
-                                 within=dedup_within)
+    pays = metrics.valid_records(parsed, "timestamp", "paid_at", "phone", "money")
     stats = metrics.payment_stats(pays).where(F.col("grain") != "day")
     table = KeyedTable(spark, run.table("current_avg"), ["phone"])
 
@@ -460,8 +455,7 @@ def stream_current_avg(spark: SparkSession, root: str, run_dir: str | None = Non
 
 def stream_reject_counts(spark: SparkSession, root: str, run_dir: str | None = None,
                          max_files_per_trigger: int = FILES_PER_TRIGGER,
-                         trigger: dict | None = None,
-                         dedup_within: str | None = None) -> DataFrame:
+                         trigger: dict | None = None) -> DataFrame:
     """Rejected records per topic and reason across the three logs, kept
     current as records stream in, for alerting on a producer that starts
     sending bad records. Only rejected rows reach the de-duplication state."""
@@ -472,7 +466,7 @@ def stream_reject_counts(spark: SparkSession, root: str, run_dir: str | None = N
                 .where(F.col("reject_reason").isNotNull())
                 .select(*RECORD_KEY, "timestamp", "reject_reason") for log, parse in parsers]
     union = rejected[0].unionByName(rejected[1]).unionByName(rejected[2])
-    counts = (metrics.deduplicated(union, dedup_within).groupBy("topic", "reject_reason")
+    counts = (metrics.deduplicated(union).groupBy("topic", "reject_reason")
               .agg(F.count("*").alias("rejected")))
     table = KeyedTable(spark, run.table("rejects"), ["topic", "reject_reason"])
     wait([start(counts, run, "rejects", upsert_into(table), trigger=trigger)])

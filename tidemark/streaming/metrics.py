@@ -19,36 +19,16 @@ from tidemark.operators.recharges import with_flags
 from tidemark.schemas import RECORD_KEY
 
 
-def deduplicated(records: DataFrame, within: str | None = None) -> DataFrame:
-    """One row per record (topic, partition, offset) of a stream.
+def deduplicated(records: DataFrame) -> DataFrame:
+    """One row per record (topic, partition, offset) of a stream. The state keeps
+    the key of every record seen, so no record is ever dropped as late."""
+    return records.dropDuplicates(RECORD_KEY)
 
-    By default the state keeps the key of every record seen, so nothing is
-    ever dropped as late. With ``within`` the state is bounded by the arrival
-    watermark (newest arrival minus ``within``); see :func:`valid_records`.
-    """
-    if within is None:
-        return records.dropDuplicates(RECORD_KEY)
-    return (records.withColumn("_arrived", F.col("timestamp").cast("timestamp"))
-            .withWatermark("_arrived", within)
-            .dropDuplicatesWithinWatermark(RECORD_KEY))
-
-
-def valid_records(parsed: DataFrame, *columns: str, within: str | None = None) -> DataFrame:
-    """Valid records, once each, with the given columns (batch or stream).
 
-    By default the de-duplication keeps the key of every record seen in the
-    state store: copies of a record are exact, so no watermark is needed and no
-    record is ever dropped as late, but the state grows with the log.
-
-    With ``within`` (e.g. ``"2 hours"``) keys are kept only until the arrival
-    watermark (newest arrival time seen minus ``within``) passes them, which
-    bounds the state. A record arriving later than that behind the newest
-    arrival is then dropped as late, so use it only where arrival times are
-    close to monotone, as with broker append times.
-    """
+def valid_records(parsed: DataFrame, *columns: str) -> DataFrame:
+    """Valid records, once each, with the given columns (batch or stream)."""
     wanted = list(dict.fromkeys([*RECORD_KEY, "timestamp", *columns]))
-    valid = parsed.where(F.col("reject_reason").isNull()).select(*wanted)
-    return deduplicated(valid, within)
+    return deduplicated(parsed.where(F.col("reject_reason").isNull()).select(*wanted))
 
 
 def exploded(df: DataFrame, specs: list[tuple], names: list[str],
