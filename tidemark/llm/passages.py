@@ -100,7 +100,7 @@ def remove_repeats(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
     schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("n_sentences", pa.int64()),
                         ("n_removed", pa.int64()), ("removed", pa.list_(span))])
-    return (docs.select("doc_id", "text").join(again, F.col("doc_id") == F.col("doc"), "left").drop("doc")
+    return (docs.select("doc_id", "text").join(again.hint("merge"), F.col("doc_id") == F.col("doc"), "left").drop("doc")
             .mapInArrow(run, "doc_id long, text string, n_sentences long, n_removed long, "
                              "removed array<struct<start:int,end:int>>"))
 

@@ -16,7 +16,7 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import table
+from tidemark.llm.common import BROADCAST_IDS, stored, table
 
 
 @dataclass(frozen=True)
@@ -157,7 +157,9 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern))}
     trigrams = sorted({t for query in queries.values() for options in query for s in options for t in s})
     if trigrams:
-        found = candidates(trigram_index(docs, trigrams), queries)
+        found = stored(candidates(trigram_index(docs, trigrams), queries), "candidates")
+        if found.count() <= BROADCAST_IDS:  # a few short words each
+            found = F.broadcast(found)
         docs = docs.join(found, F.col("doc_id").eqNullSafe(F.col("candidate")), "left")
     else:
         docs = docs.withColumn("rules", F.array().cast("array<string>"))
