@@ -10,6 +10,7 @@ shuffled, and a word that fills half the corpus is merged once per task.
 from __future__ import annotations
 
 import base64
+import gc
 import os
 from collections.abc import Iterator
 from heapq import heappop, heappush
@@ -42,51 +43,58 @@ class MergeReplay:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.token = {rank: token for token, rank in ranks.items()}
-        self.bytes = [ranks[bytes([b])] for b in range(256)]
-        self.merged: dict[tuple[int, int], int] = {}
-
-    def rank(self, left: int, right: int) -> int:
-        """The token that two neighbours make; -1 if none or at a word's end."""
-        found = self.merged.get((left, right))
-        if found is None:
-            found = -1 if left < 0 or right < 0 else self.ranks.get(self.token[left] + self.token[right], -1)
-            self.merged[left, right] = found
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)] + [-1])  # 256 stands between words
+        self.pairs = np.array([[ranks.get(bytes([a, b]), -1) for b in range(256)] + [-1] for a in range(256)] + [[-1] * 257])
+        self.merged: dict[int, int] = {}
+
+    def join(self, left: int, right: int) -> int:
+        """The token that two neighbours make, or -1; remembered in ``merged``."""
+        found = self.ranks.get(self.token[left] + self.token[right], -1)
+        self.merged[left * len(self.ranks) + right] = found
         return found
 
     def encode(self, words: list[bytes]) -> list[list[int]]:
         """The tokens of each word. Words are laid out one after the other with -1 between."""
-        single, tokens = self.bytes, [-1]
-        for word in words:
-            tokens += [single[b] for b in word]
-            tokens.append(-1)
-        size = len(tokens)
+        joined = np.frombuffer(b"".join(words), np.uint8)
+        owner = np.repeat(np.arange(len(words)), list(map(len, words)))
+        codes = np.full(len(joined) + len(words) + 1, 256)
+        codes[np.arange(len(joined)) + owner + 1] = joined
+        tokens, size = self.bytes[codes].tolist(), len(codes)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        rank = self.rank
-        pair = [rank(a, b) for a, b in zip(tokens, tokens[1:])] + [-1]
-        places: dict[int, list[int]] = {}
-        for at, merge in enumerate(pair):
-            if merge >= 0:
-                places.setdefault(merge, []).append(at)
-        queue = sorted(places)
+        known, count = self.merged.get, len(self.ranks)
+        first = np.append(self.pairs[codes[:-1], codes[1:]], -1)
+        pair = first.tolist()
+        found = np.argsort(first, kind="stable")[np.count_nonzero(first < 0):]
+        merges, starts = np.unique(first[found], return_index=True)
+        places = dict(zip(merges.tolist(), (part.tolist() for part in np.split(found, starts[1:]))))
+        queue = merges.tolist()
         while queue:
             merge = heappop(queue)
             found = sorted(places.pop(merge, ()))
             for done, at in enumerate(found, 1):
                 if pair[at] != merge:
                     continue
-                gone = after[at]
-                right, left = after[gone], before[at]
-                tokens[at], tokens[gone], pair[gone] = merge, -2, -1
+                gone, left = after[at], before[at]
+                right = after[gone]
+                tokens[at], pair[at], pair[gone] = merge, -1, -1
+                tokens[gone] = -2
                 after[at], before[right] = right, at
                 earlier = False
-                for place, made in ((at, rank(merge, tokens[right])), (left, rank(tokens[left], merge))):
+                for place, a, b in ((at, merge, tokens[right]), (left, tokens[left], merge)):
+                    if a < 0 or b < 0:
+                        continue
+                    made = known(a * count + b)
+                    if made is None:
+                        made = self.join(a, b)
                     pair[place] = made
                     if made >= 0:
-                        if made not in places:
-                            places[made] = []
+                        if made in places:
+                            places[made].append(place)
+                        else:
+                            places[made] = [place]
                             heappush(queue, made)
-                        places[made].append(place)
-                        earlier |= made < merge
+                        if made < merge:
+                            earlier = True
                 if earlier and done < len(found):  # a better merge came up: it goes first
                     places.setdefault(merge, []).extend(found[done:])
                     heappush(queue, merge)
@@ -112,6 +120,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], split: str = SPLIT) -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         replay, find = MergeReplay(shared.value), regex.compile(split).findall
         known: dict[str, list[int]] = {}
+        gc.disable()  # millions of small lists without cycles: scanning them takes a fifth of the time
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
@@ -129,6 +138,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], split: str = SPLIT) -> Data
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(flat)))],
                     ["doc_id", "tokens"])
+        gc.enable()
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, tokens array<int>")
 
 
