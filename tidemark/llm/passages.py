@@ -60,7 +60,8 @@ def repeated_runs(runs: DataFrame) -> DataFrame:
     """The runs that equal an earlier one, by ``doc_id`` and sentence."""
     place = F.struct("doc_id", "first")
     earliest = runs.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b")
-    return runs.join(earliest.select("hash", "a"), "hash").where(place > F.col("a")).select("doc_id", "first", "last")
+    earliest = stored(earliest.select("hash", "a"), "earliest")  # a join of its own can split a common hash
+    return runs.join(earliest, "hash").where(place > F.col("a")).select("doc_id", "first", "last")
 
 
 def remove_repeats(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:

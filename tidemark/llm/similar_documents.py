@@ -181,13 +181,14 @@ def similarity_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
 
     leading = stored(_leading(docs, size, percent, [r["gram"] for r in frequent]), "leading-grams")
     shared = leading.groupBy("gram").agg(F.min("h1").alias("x"), F.max("h1").alias("y")).where("x != y").select("gram")
+    shared = stored(shared, "shared-grams")  # a join of its own can split a common n-gram; so below
     columns = stored(leading.join(shared, "gram", "left_semi").distinct()
                      .join(classes.select("h1", "n", "doc"), ["h1", "n"]).select("gram", "doc", "n", "at"), "columns")
 
     # with one fixed partner per column, a pair may meet only after its first shared n-gram: just the sizes count
     first = columns.groupBy("gram").agg(F.min(F.struct("doc", "n")).alias("f")).select("gram", "f.*")
     close = _similar(F.least("x.n", "y.n"), F.col("x.n"), F.col("y.n"), percent)
-    pairs = stored(columns.alias("x").join(first.alias("y"), "gram").where("x.doc != y.doc").where(close)
+    pairs = stored(columns.alias("x").join(stored(first, "first").alias("y"), "gram").where("x.doc != y.doc").where(close)
                    .select(*_pair("x", "y")).distinct(), "pairs")
     links = stored(_links(docs, pairs, size, percent), "similar")
 
@@ -197,7 +198,7 @@ def similarity_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     columns = stored(columns, "columns")
     groups = (columns.groupBy("gram").agg(F.min("component").alias("main"), F.max("component").alias("other"))
               .where("main != other").select("gram", "main"))
-    others = columns.join(groups, "gram").where("component != main").drop("main")
+    others = columns.join(stored(groups, "groups"), "gram").where("component != main").drop("main")
     across = (others.alias("x").join(columns.alias("y"), "gram").where("x.component != y.component")
               .where(_possible("x", "y", percent)).select(*_pair("x", "y")).distinct().join(pairs, ["a", "b"], "left_anti"))
     more = _links(docs, stored(across, "pairs"), size, percent)
