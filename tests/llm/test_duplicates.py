@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pytest
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.line_dedup import LEAST_WORDS, dedup_lines
 from tidemark.llm.passages import remove_repeats, sentences
-from tidemark.llm.similar_documents import similarity_groups
+from tidemark.llm.similar_documents import least_difference, parities, similarity_groups
 
 
 def one_word_apart(a: list[str], b: list[str]) -> bool:
@@ -57,6 +58,16 @@ def test_similar_documents(docs, texts, size, percent):
     assert got == {doc: (len(sets[doc]), group[doc]) for doc in sets}
 
 
+def test_parities_never_exceed_the_difference():
+    rng = np.random.default_rng(3)
+    for n, m, shared in [(0, 5, 0), (40, 40, 40), (300, 310, 290), (900, 5000, 700), (2000, 2000, 0)]:
+        grams = rng.integers(0, 1 << 63, n + m - shared, dtype=np.uint64)
+        x, y = parities(grams[:n]), parities(grams[n - shared:])
+        least = least_difference(x, y)
+        assert least == least_difference(y, x) <= n + m - 2 * shared
+        assert (least == 0) == (n == m == shared)
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (5, 5)], "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(links).collect()}

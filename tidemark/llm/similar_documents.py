@@ -10,7 +10,10 @@ matrix with its transpose. Size bounds keep almost all of it from being computed
 * Candidates are first taken between each column's first document and the others.
   Pairs inside a component that this already links cannot change the result;
   only pairs across components are multiplied next.
-* The overlap of a candidate pair is added up over blocks of columns.
+* Every set has a small map of parities: one bit per group of n-grams, set if the
+  group holds an odd number of them. Where two maps differ, the sets differ in at
+  least one n-gram, so a pair whose maps differ too often is discarded.
+* The overlap of the pairs left is added up over blocks of columns.
 """
 
 from __future__ import annotations
@@ -50,6 +53,23 @@ def gram_set(text: bytes | None, size: int) -> np.ndarray:
     return np.unique(grams)
 
 
+def parities(grams: np.ndarray) -> bytes:
+    """One bit per group of n-grams, set if their number is odd; about as many bits as half the n-grams or more."""
+    bits = max(64, 1 << (len(grams) // 2).bit_length())
+    odd = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """A lower bound of the number of n-grams that only one of two sets has, by their :func:`parities`."""
+    x, y = sorted((x, y), key=len)
+    long, size = int.from_bytes(y, "little"), 8 * len(y)
+    while size > 8 * len(x):  # groups of a smaller map are unions of this one's
+        size //= 2
+        long = long >> size ^ long & (1 << size) - 1
+    return (int.from_bytes(x, "little") ^ long).bit_count()
+
+
 def _each(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int | None, np.ndarray]]:
     for batch in batches:
         for doc, text in zip(batch["doc_id"].to_pylist(), utf8(batch["text"])):
@@ -57,10 +77,11 @@ def _each(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int |
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """A row per document with its set's size and 128-bit hash, and rows of locally frequent n-grams."""
+    """A row per document with its set's size, 128-bit hash and parities, and rows of locally frequent n-grams."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         docs: list[tuple] = []
+        maps: list[bytes] = []
 
         def flush() -> pa.RecordBatch:
             grams, counts = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0, np.uint64),) * 2
@@ -70,20 +91,22 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
             columns = [list(c) + none for c in zip(*docs)] if docs else [none] * 4
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int64()) for c in (*columns, [None] * len(docs) + grams.tolist(),
-                                                   [None] * len(docs) + counts.tolist())],
-                ["doc_id", "n", "h1", "h2", "gram", "times"])
+                                                   [None] * len(docs) + counts.tolist())]
+                + [pa.array(maps + none, pa.binary())], ["doc_id", "n", "h1", "h2", "gram", "times", "parities"])
 
         total = 0
         for doc, grams in _each(batches, size):
             sums = [int(x.sum(dtype=np.uint64).view(np.int64)) for x in (grams, grams * (grams >> np.uint64(7)))]
             docs.append((doc, len(grams), *sums))
+            maps.append(parities(grams))
             held.append(grams)
             total += len(grams)
             if total > COUNTED_GRAMS:
                 yield flush()
-                held, docs, total = [], [], 0
+                held, docs, maps, total = [], [], [], 0
         yield flush()
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, h1 long, h2 long, gram long, times long")
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "doc_id long, n long, h1 long, h2 long, gram long, times long, parities binary")
 
 
 def _leading(docs: DataFrame, size: int, percent: int, frequent: list[int]) -> DataFrame:
@@ -141,6 +164,23 @@ def _pair(x: str, y: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _close_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that their parities do not rule out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, x, y = (batch[c].to_pylist() for c in ("both", "x", "y"))
+            near = [(100 + percent) * least_difference(*maps) <= (100 - percent) * size for size, *maps in zip(n, x, y)]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    pairs = stored(pairs, "candidates")
+    maps = with_ids(sets.select("doc_id", "n", "parities"), pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    maps = stored(maps.dropDuplicates(["doc_id"]), "parities")
+    left = maps.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("parities").alias("x"))
+    right = maps.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("parities").alias("y"))
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("both"), "x", "y")
+    return both.mapInArrow(run, "a long, b long")
+
+
 def _links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs that are similar, by overlaps added up over eight blocks of columns."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,8 +228,9 @@ def similarity_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     # with one fixed partner per column, a pair may meet only after its first shared n-gram: just the sizes count
     first = columns.groupBy("gram").agg(F.min(F.struct("doc", "n")).alias("f")).select("gram", "f.*")
     close = _similar(F.least("x.n", "y.n"), F.col("x.n"), F.col("y.n"), percent)
-    pairs = stored(columns.alias("x").join(stored(first, "first").alias("y"), "gram").where("x.doc != y.doc").where(close)
-                   .select(*_pair("x", "y")).distinct(), "pairs")
+    pairs = (columns.alias("x").join(stored(first, "first").alias("y"), "gram").where("x.doc != y.doc").where(close)
+             .select(*_pair("x", "y")).distinct())
+    pairs = stored(_close_pairs(pairs, sets, percent), "pairs")
     links = stored(_links(docs, pairs, size, percent), "similar")
 
     known = connected_components(links)
@@ -201,7 +242,7 @@ def similarity_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     others = columns.join(stored(groups, "groups"), "gram").where("component != main").drop("main")
     across = (others.alias("x").join(columns.alias("y"), "gram").where("x.component != y.component")
               .where(_possible("x", "y", percent)).select(*_pair("x", "y")).distinct().join(pairs, ["a", "b"], "left_anti"))
-    more = _links(docs, stored(across, "pairs"), size, percent)
+    more = _links(docs, stored(_close_pairs(across, sets, percent), "pairs"), size, percent)
 
     grouped = connected_components(links.unionByName(more)).withColumnRenamed("node", "doc")
     named = classes.join(grouped, "doc", "left").select(
