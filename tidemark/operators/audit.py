@@ -40,22 +40,18 @@ def reject_summary(parsed_logs: list[DataFrame]) -> DataFrame:
 def duplicate_payloads(logs: list[DataFrame]) -> DataFrame:
     """Per topic: rows, distinct records, replayed rows, distinct value texts
     among records, records re-sent with an existing text, and texts carried by
-    more than one record."""
-    raw = union_all([l.select(*RECORD_KEY, "value") for l in logs])
-    rows = raw.groupBy("topic").agg(F.count("*").alias("rows"))
-    per_value = (distinct_records(raw).groupBy("topic", "value")
-                 .agg(F.count("*").alias("_n")))
-    per_topic = per_value.groupBy("topic").agg(
-        F.sum("_n").alias("records"), F.count("*").alias("distinct_values"),
+    more than one record.
+
+    Each log is read once, and texts are replaced by their digest at the scan.
+    """
+    raw = union_all([l.select(*RECORD_KEY, F.unhex(F.sha2("value", 256)).alias("digest")) for l in logs])
+    records = raw.groupBy(*RECORD_KEY, "digest").agg(F.count("*").alias("_rows"))
+    per_value = records.groupBy("topic", "digest").agg(F.count("*").alias("_n"), F.sum("_rows").alias("_rows"))
+    return per_value.groupBy("topic").agg(
+        F.sum("_rows").alias("rows"), F.sum("_n").alias("records"),
+        (F.sum("_rows") - F.sum("_n")).alias("replayed_rows"),
+        F.count("*").alias("distinct_values"), (F.sum("_n") - F.count("*")).alias("resent_records"),
         F.count_if(F.col("_n") > 1).alias("repeated_values"))
-    out = rows.join(per_topic, "topic", "left")
-    return out.select(
-        "topic", "rows", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-        (F.col("rows") - F.coalesce("records", F.lit(0))).cast("bigint").alias("replayed_rows"),
-        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
-        (F.coalesce("records", F.lit(0)) - F.coalesce("distinct_values", F.lit(0)))
-        .cast("bigint").alias("resent_records"),
-        F.coalesce("repeated_values", F.lit(0)).cast("bigint").alias("repeated_values"))
 
 
 def consumer_lag(offsets: DataFrame, logs: list[DataFrame]) -> DataFrame:
@@ -64,20 +60,20 @@ def consumer_lag(offsets: DataFrame, logs: list[DataFrame]) -> DataFrame:
 
     The saved positions (one row per group, topic and partition) are the
     small side; they are broadcast to the de-duplicated records when their
-    counted size allows.
+    counted size allows. One aggregate gives both figures, so each log is read
+    once.
     """
+    position = ["group_id", "topic", "partition", "until_offset"]
     recs = distinct_records(union_all([l.select(*RECORD_KEY) for l in logs]))
-    ends = recs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    saved = offsets.select("group_id", "topic", "partition", "until_offset")
-    pending = (recs.join(broadcast_if_small(saved), ["topic", "partition"])
-               .where(F.col("offset") >= F.col("until_offset"))
-               .groupBy("group_id", "topic", "partition")
-               .agg(F.count("*").alias("pending_records")))
-    out = (saved.join(ends, ["topic", "partition"], "left")
-           .join(pending, ["group_id", "topic", "partition"], "left"))
+    saved = offsets.select(*position)
+    found = (recs.join(broadcast_if_small(saved.distinct()), ["topic", "partition"]).groupBy(*position)
+             .agg((F.max("offset") + 1).alias("end_offset"),
+                  F.count_if(F.col("offset") >= F.col("until_offset")).alias("pending_records")))
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"f.{c}")) for c in position]
+    out = saved.alias("s").join(found.alias("f"), same, "left")
     return out.select(
-        "group_id", "topic", "partition", "until_offset", "end_offset",
-        (F.col("end_offset") - F.col("until_offset")).alias("lag"),
+        *[F.col(f"s.{c}") for c in position], "end_offset",
+        (F.col("end_offset") - F.col("s.until_offset")).alias("lag"),
         F.coalesce("pending_records", F.lit(0)).cast("bigint").alias("pending_records"))
 
 

@@ -119,7 +119,7 @@ def reconciliation(parsed: DataFrame, ranges: DataFrame) -> DataFrame:
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected_orders"),
         F.coalesce(F.sum(F.when(F.col("reject_reason").isNull(), F.col("money"))),
                    F.lit(0)).cast("bigint").alias("revenue"))
-    located = locate_by_range(with_ip_num(deduped.where(F.col("reject_reason").isNull())), ranges)
+    located = locate_by_range(with_ip_num(deduped), ranges)  # rejects carry no money
     by_province = revenue_by_province(located).agg(
         F.coalesce(F.sum("revenue"), F.lit(0)).cast("bigint").alias("province_revenue"),
         F.coalesce(F.sum(F.when(F.col("province") == UNKNOWN, F.col("revenue"))),

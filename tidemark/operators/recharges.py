@@ -126,14 +126,14 @@ def top_by_volume(parsed: DataFrame, provinces: DataFrame, n: int = 10) -> DataF
 def kpi_reconciliation(parsed: DataFrame) -> DataFrame:
     """Per day: requests, the sum of that day's minute counters, successes plus
     failures, and whether both sums equal the requests."""
-    minutes = kpis(parsed, "minute")
-    minute_sums = (minutes.groupBy(prefix("minute", 8).alias("day"))
-                   .agg(F.sum("order_count").alias("minute_order_sum")))
-    days = kpis(parsed, "day")
-    out = days.join(minute_sums, "day", "left").select(
-        "day", "order_count",
-        F.coalesce("minute_order_sum", F.lit(0)).cast("bigint").alias("minute_order_sum"),
-        (F.col("success_count") + F.col("fail_count")).alias("outcome_sum"))
+    reqs = prepared(parsed, "fee", where=is_request())
+    both = reqs.groupingSets([["day"], ["minute"]], "day", "minute").agg(
+        F.grouping("day").alias("_by_minute"), *kpi_columns())  # one pass over the log for both levels
+    by_minute = F.col("_by_minute") == 1
+    out = both.groupBy(F.when(by_minute, prefix("minute", 8)).otherwise(F.col("day")).alias("day")).agg(
+        F.sum(F.when(~by_minute, F.col("order_count"))).alias("order_count"),
+        F.coalesce(F.sum(F.when(by_minute, F.col("order_count"))), F.lit(0)).alias("minute_order_sum"),
+        F.sum(F.when(~by_minute, F.col("success_count") + F.col("fail_count"))).alias("outcome_sum"))
     return out.withColumn("balanced", (F.col("minute_order_sum") == F.col("order_count"))
                           & (F.col("outcome_sum") == F.col("order_count")))
 

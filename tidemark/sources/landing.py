@@ -5,7 +5,9 @@ Copies of a record are exact, so they share an arrival date and land in the
 same partition. A run appends only records whose key is not already in the
 table. The existing table is read only in the (topic, arrival date)
 partitions the new records fall in: that list (topics x days of the input, a
-small set) is collected first and applied as a partition filter.
+small set) is collected first and applied as a partition filter. Rows are
+gathered by topic and arrival date before writing, so a folder gets a few files
+of good size instead of one from every task; large folders are split.
 """
 
 from __future__ import annotations
@@ -29,8 +31,7 @@ def land(spark: SparkSession, raw: DataFrame, path: str) -> None:
     """Append the records of ``raw`` that the table at ``path`` lacks."""
     fresh = with_arrival_date(distinct_records(raw)).select(*COLUMNS)
     if _exists(spark, path):
-        fresh = fresh.persist()
-        touched = fresh.select(*PARTITIONS).distinct().collect()
+        touched = with_arrival_date(raw).select(*PARTITIONS).distinct().collect()
         days = sorted({r.arrival_date for r in touched})
         topics = sorted({r.topic for r in touched})
         landed = (spark.read.parquet(path)
@@ -39,7 +40,7 @@ def land(spark: SparkSession, raw: DataFrame, path: str) -> None:
                           "partition", "offset")
                   .where(F.col("arrival_date").isin(days) & F.col("topic").isin(topics)))
         fresh = fresh.join(landed, [*PARTITIONS, "partition", "offset"], "left_anti")
-    fresh.write.mode("append").partitionBy(*PARTITIONS).parquet(path)
+    fresh.hint("rebalance", *map(F.col, PARTITIONS)).write.mode("append").partitionBy(*PARTITIONS).parquet(path)
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
