@@ -95,16 +95,15 @@ def test_forecast_equals_brute_force(spark):
         if day is not None:
             daily[day] = r.total_money
     last = max(daily)
-    history = [last - dt.timedelta(days=k) for k in range(28)]
+    history = [last - dt.timedelta(days=k) for k in range((last - min(daily)).days + 1)]
+    weights = [0.5 ** ((last - d).days / 28) for d in history]
+    level = sum(w * daily.get(d, 0) for w, d in zip(weights, history)) / sum(weights)
+    mean = sum(daily.values()) / len(history)
     expected = {}
     for offset in range(1, 8):
         day = last + dt.timedelta(days=offset)
-        same = [d for d in history if d.weekday() == day.weekday()]
-        values = [daily.get(d, 0) for d in same]
-        recent = sum(daily.get(d, 0) for d in same if (last - d).days < 14)
-        before = sum(daily.get(d, 0) for d in same if 14 <= (last - d).days < 28)
-        ratio = recent / before if before > 0 else 1.0
-        expected[day.isoformat()] = sum(values) / len(values) * ratio
+        same = [daily.get(d, 0) for d in history if d.weekday() == day.weekday()]
+        expected[day.isoformat()] = level * sum(same) / len(same) / mean
     got = {r.day: r.forecast_money for r in payments.payment_takings_forecast(spark, root).collect()}
     assert got.keys() == expected.keys()
     assert all(math.isclose(got[d], expected[d], rel_tol=1e-9) for d in got)

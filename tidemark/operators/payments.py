@@ -113,33 +113,31 @@ def amount_quantiles(parsed: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("_q")[2].alias("p99")))
 
 
-def takings_forecast(parsed: DataFrame, horizon: int = 7, weeks: int = 4) -> DataFrame:
+def takings_forecast(parsed: DataFrame, horizon: int = 7, half_life_weeks: float = 4) -> DataFrame:
     """Forecast takings for the ``horizon`` days after the last payment day.
 
-    Seasonal by weekday: a day's forecast is the mean takings of the same
-    weekday over the last ``weeks`` weeks, scaled by that weekday's trend (its
-    takings in the last two weeks over the two weeks before; 1.0 without
-    enough history). Days without payments count as 0; only dates of the form
-    yyyy-MM-dd are used. Columns: day, weekday, forecast_money, history_days.
+    A day's forecast is the current level of daily takings times its weekday's
+    share. The level is the mean over the whole history in which a day counts
+    half as much for every ``half_life_weeks`` of age; a weekday's share is its
+    mean takings over those of all days (1.0 for a weekday without history).
+    Days without payments count as 0; only dates of the form yyyy-MM-dd are used.
+    Columns: day, weekday, forecast_money, history_days.
     """
     daily = (daily_total(parsed).where(F.col("day").rlike(DATE_PATTERN))
              .withColumn("_d", F.try_to_date("day", "yyyy-MM-dd")).where(F.col("_d").isNotNull()))
-    last = daily.agg(F.max("_d").alias("_last"))
-    days = last.select(F.explode(F.sequence(F.date_sub("_last", 7 * weeks - 1), F.col("_last")))
-                       .alias("_d"), "_last")
+    days = daily.agg(F.min("_d").alias("_first"), F.max("_d").alias("_last")).select(
+        F.explode(F.sequence("_first", "_last")).alias("_d"), "_last")
     hist = (days.join(daily.select("_d", "total_money"), "_d", "left")
-            .withColumn("total_money", F.coalesce("total_money", F.lit(0))))
-    age = F.datediff(F.col("_last"), F.col("_d"))
+            .withColumn("total_money", F.coalesce("total_money", F.lit(0)))
+            .withColumn("_weight", F.pow(F.lit(0.5), F.datediff("_last", "_d") / (7 * half_life_weeks))))
     by_weekday = hist.groupBy(F.dayofweek("_d").alias("weekday")).agg(
-        F.avg("total_money").alias("_mean"), F.count("*").alias("history_days"),
-        F.sum(F.when(age < 14, F.col("total_money"))).alias("_recent"),
-        F.sum(F.when((age >= 14) & (age < 28), F.col("total_money"))).alias("_before"))
-    ratio = F.when(F.col("_before") > 0, F.col("_recent") / F.col("_before")).otherwise(F.lit(1.0))
-    ahead = last.select(F.explode(F.sequence(F.date_add("_last", 1),
-                                             F.date_add("_last", horizon))).alias("_d"))
-    ahead = ahead.withColumn("weekday", F.dayofweek("_d"))
+        F.avg("total_money").alias("_mean"), F.count("*").alias("history_days"))
+    level = hist.agg(F.max("_last").alias("_last"), F.avg("total_money").alias("_all"),
+                     (F.sum(F.col("_weight") * F.col("total_money")) / F.sum("_weight")).alias("_level"))
+    ahead = level.select(F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))).alias("_d"),
+                         "_all", "_level").withColumn("weekday", F.dayofweek("_d"))
+    share = F.when(F.col("_all") > 0, F.col("_mean") / F.col("_all"))
     return (ahead.join(F.broadcast(by_weekday), "weekday", "left")
             .select(F.date_format("_d", "yyyy-MM-dd").alias("day"), "weekday",
-                    (F.coalesce("_mean", F.lit(0.0)) * F.coalesce(ratio, F.lit(1.0)))
-                    .alias("forecast_money"),
+                    (F.col("_level") * F.coalesce(share, F.lit(1.0))).alias("forecast_money"),
                     F.coalesce("history_days", F.lit(0)).cast("bigint").alias("history_days")))
