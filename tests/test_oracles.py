@@ -55,6 +55,7 @@ CASES = [
     (audit.topic_arrival_rate_by_minute, audit.TOPIC_ARRIVAL_RATE_BY_MINUTE_SQL),
     (audit.raw_log_landing, audit.RAW_LOG_LANDING_SQL),
     (recharges.recharge_province_minute_kpis, recharges.RECHARGE_PROVINCE_MINUTE_KPIS_SQL),
+    (payments.payment_takings_as_of, payments.PAYMENT_TAKINGS_AS_OF_SQL),
     (payments.payment_channel_daily_totals, payments.PAYMENT_CHANNEL_DAILY_TOTALS_SQL),
     (orders.order_daily_revenue_by_province, orders.ORDER_DAILY_REVENUE_BY_PROVINCE_SQL),
 ]

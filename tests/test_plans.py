@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from tidemark.plans import audit, orders, payments, recharges, reports
+from tidemark.plans import audit, kv, orders, payments, recharges, reports
 
 from .conftest import data_dir
 
@@ -47,7 +47,8 @@ def test_day_filter_is_pushed_into_the_scan(spark):
     assert "PushedFilters: [IsNotNull(hour), StringStartsWith(hour,20240601)]" in plan
 
 
-@pytest.mark.parametrize("job, logs", [(audit.duplicate_payload_report, 3), (recharges.recharge_kpi_reconciliation, 1)])
+@pytest.mark.parametrize("job, logs", [(audit.duplicate_payload_report, 3), (recharges.recharge_kpi_reconciliation, 1),
+                                       (kv.payment_rollup, 1), (kv.recharge_rollup, 1)])
 def test_each_log_is_scanned_once(spark, job, logs):
     plan = job(spark, data_dir("sf0.01"))._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("FileScan") == logs

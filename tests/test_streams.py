@@ -247,3 +247,88 @@ def test_reject_counts_stream_equals_batch_summary(spark, full):
     expected = rows_of(audit.log_reject_summary(spark, full).select(
         "topic", "reject_reason", "rejected"))
     assert got == expected
+
+
+def test_topic_batches_are_capped_in_records(spark, monkeypatch):
+    queries = {}
+    begin = jobs.start
+
+    def noted(df, run, name, *args, **options):
+        queries[name] = begin(df, run, name, *args, **options)
+        return queries[name]
+
+    monkeypatch.setattr(jobs, "start", noted)
+    root = data_dir("sf0.01")
+    got = jobs.topic_source(spark, root, max_files_per_trigger=4, max_records_per_trigger=8000)
+    keys = ["topic", "partition", "offset"]
+    expected = sum(spark.read.parquet(os.path.join(root, f"{log}.parquet")).dropDuplicates(keys).count()
+                   for log in LOGS)
+    assert got.count() == got.select(keys).distinct().count() == expected
+    sizes = [p["numInputRows"] for p in queries["records"].recentProgress]
+    assert len(sizes) > 1 and max(sizes) <= 8000
+
+
+def test_ledger_shows_committed_batches_only(spark, monkeypatch, full):
+    """The ledger that a batch sees while it runs does not hold its own positions."""
+    from tidemark.sinks.tables import KeyedTable
+
+    seen = []
+    stage = KeyedTable.stage
+
+    def watched(table, rows, version):
+        stage(table, rows, version)
+        seen.append((version, table.latest()))
+
+    monkeypatch.setattr(KeyedTable, "stage", watched)
+    jobs.stream_offset_ledger(spark, full, max_files_per_trigger=1)
+    assert len(seen) > 1
+    assert all(shown == (version - 1 if version else None) for version, shown in seen)
+
+
+class FolderClient:
+    """Stands in for a store's client: each pipeline appends its commands to a file."""
+
+    def __init__(self, folder):
+        self.folder, self.commands = folder, []
+
+    def pipeline(self):
+        return self
+
+    def set(self, key, value):
+        self.commands.append((key, "", value))
+
+    def hset(self, key, field, value):
+        self.commands.append((key, field, value))
+
+    def execute(self):
+        import json
+        import time
+        import uuid
+
+        with open(os.path.join(self.folder, f"{time.time_ns():020d}-{uuid.uuid4().hex}"), "w") as f:
+            json.dump(self.commands, f)
+        self.commands = []
+
+
+def test_order_job_with_given_stream_and_store(spark, tmp_path):
+    import json
+
+    from tidemark.sinks.kv import ClientStore, redis_partition_writer
+    from tidemark.sources.topics import file_topic_stream
+
+    root, topic, sent = data_dir("sf0.01"), str(tmp_path / "topic"), str(tmp_path / "sent")
+    os.makedirs(sent)
+    (spark.read.parquet(os.path.join(root, "order_log.parquet"))
+     .dropDuplicates(["topic", "partition", "offset"]).repartition(3).write.parquet(topic))
+    store = ClientStore(spark, redis_partition_writer(lambda: FolderClient(sent)))
+    run_dir = str(tmp_path / "run")
+    jobs.order_metrics_stream_job(spark, root, run_dir=run_dir, source=file_topic_stream(spark, topic),
+                                  store=store)
+    final = {}
+    for name in sorted(os.listdir(sent)):
+        with open(os.path.join(sent, name)) as f:
+            final.update({(k, field): v for k, field, v in json.load(f)})
+    assert final[("总额", "")] == orders.order_total_revenue(spark, root).first()[0]
+    for province, revenue in orders.order_revenue_by_province(spark, root).collect():
+        assert final[("城市", province)] == revenue
+    assert not os.path.exists(os.path.join(run_dir, "checkpoints", "records", "state"))

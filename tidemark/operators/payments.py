@@ -8,7 +8,7 @@ they are labels, never parsed, so a late record always lands in its own bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import prefix
@@ -54,6 +54,18 @@ def channel_daily_totals(parsed: DataFrame, label: str = "UNKNOWN") -> DataFrame
             .agg(F.sum("money").alias("total_money"), F.count("*").alias("payment_count")))
 
 
+def takings_as_of(parsed: DataFrame) -> DataFrame:
+    """Per payment day and arrival day: the money that arrived on it, and the money
+    and number of payments known at its end. Payments are added up per pair of days
+    before the running totals, so those see few rows."""
+    pairs = (bucketed(parsed, "timestamp", "money").groupBy("day", F.to_date("timestamp").alias("arrival_day"))
+             .agg(F.sum("money").alias("added_money"), F.count("*").alias("_added")))
+    so_far = Window.partitionBy("day").orderBy("arrival_day")
+    return pairs.select("day", "arrival_day", "added_money",
+                        F.sum("added_money").over(so_far).alias("known_money"),
+                        F.sum("_added").over(so_far).alias("known_count"))
+
+
 def arrival() -> F.Column:
     """Arrival order of a record: (timestamp, partition, offset)."""
     return F.struct("timestamp", "partition", "offset")

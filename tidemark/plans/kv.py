@@ -7,18 +7,19 @@ key-value store keeps them: whole numbers in plain decimal, means as doubles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import orders as order_ops
-from tidemark.operators import payments as payment_ops
 from tidemark.operators import recharges as recharge_ops
+from tidemark.operators.enrich import locate_by_range, with_ip_num
+from tidemark.operators.parse import valid
 from tidemark.plans.dims import ip_range_dim, ip_range_entries, province_dim, province_entries
 from tidemark.plans.orders import parsed_orders, ranges
 from tidemark.plans.payments import parsed_payments
 from tidemark.plans.recharges import parsed_recharges
 from tidemark.session import fresh_dir
 from tidemark.sinks.kv import entries, table_store
+from tidemark.streaming import metrics
 
 KV_TEXT = "key string, field string, value string"
 KPI_FIELDS = [("orderSum", "order_count"), ("Vorder", "success_count"),
@@ -29,35 +30,40 @@ def _text(df: DataFrame, key, field, value) -> DataFrame:
     return entries(df, key, field, value, "string")
 
 
-def order_entries(spark: SparkSession, root: str) -> DataFrame:
+def order_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue per product and province."""
+    orders = with_ip_num(valid(parsed_orders(spark, root), "ip", "money", "product"))
+    return (locate_by_range(orders, ranges(spark, root)).groupBy("product", "province")
+            .agg(F.sum("money").alias("revenue"), F.count("*").alias("order_count")))
+
+
+def payment_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Payment totals per day, per phone and month, and per phone."""
+    return metrics.payment_stats(valid(parsed_payments(spark, root), "timestamp", "paid_at", "phone", "money"))
+
+
+def recharge_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Request counters per minute."""
+    return recharge_ops.kpis(parsed_recharges(spark, root), "minute")
+
+
+def total(column: str) -> Column:
+    """The sum of a column, 0 when there are no rows."""
+    return F.coalesce(F.sum(column), F.lit(0)).alias(column)
+
+
+def order_entries(rollup: DataFrame) -> DataFrame:
     """Revenue (``总额``), orders per product and revenue per province (``城市``)."""
-    parsed = parsed_orders(spark, root)
-    located = order_ops.located_orders(parsed, ranges(spark, root))
-    return (_text(order_ops.total_revenue(parsed), F.lit("总额"), F.lit(""), F.col("revenue"))
-            .unionByName(_text(order_ops.count_by(parsed, "product"), F.col("product"),
-                               F.lit(""), F.col("order_count")))
-            .unionByName(_text(order_ops.revenue_by_province(located), F.lit("城市"),
-                               F.col("province"), F.col("revenue"))))
-
-
-def payment_entries(spark: SparkSession, root: str) -> DataFrame:
-    """Daily takings (``test1<day>``), phone-month money and count, current averages."""
-    parsed = parsed_payments(spark, root)
-    pm = payment_ops.phone_month_totals(parsed)
-    key = F.concat(F.col("phone"), F.lit(":"), F.col("month"))
-    return (_text(payment_ops.daily_total(parsed), F.concat(F.lit("test1"), F.col("day")),
-                  F.lit(""), F.col("total_money"))
-            .unionByName(_text(pm, key, F.lit("money"), F.col("total_money")))
-            .unionByName(_text(pm, key, F.lit("num"), F.col("payment_count")))
-            .unionByName(_text(payment_ops.current_avg(parsed), F.lit("avg"), F.col("phone"),
-                               F.col("avg_money"))))
-
-
-def recharge_entries(spark: SparkSession, root: str) -> DataFrame:
+    products = rollup.groupBy("product").agg(total("order_count"))
+    provinces = rollup.groupBy("province").agg(total("revenue"))
+    return (_text(rollup.agg(total("revenue")), F.lit("总额"), F.lit(""), F.col("revenue"))
+            .unionByName(_text(products, F.col("product"), F.lit(""), F.col("order_count")))
+            .unionByName(_text(provinces, F.lit("城市"), F.col("province"), F.col("revenue"))))
+
+
+def recharge_entries(minutes: DataFrame) -> DataFrame:
     """All-time counters (``orderwithAll:<field>``) and per-minute hashes."""
-    parsed = parsed_recharges(spark, root)
-    overall = recharge_ops.kpis(parsed)
-    minutes = recharge_ops.kpis(parsed, "minute")
+    overall = minutes.agg(*[total(column) for _, column in KPI_FIELDS])
     out = None
     for name, column in KPI_FIELDS:
         part = (_text(overall, F.lit(f"orderwithAll:{name}"), F.lit(""), F.col(column))
@@ -68,10 +74,14 @@ def recharge_entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kv_counter_sink(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
-    """Publish the metrics of all three logs to one key-value store."""
+    """Publish the metrics of all three logs to one key-value store.
+
+    Each log is read once, into a small rollup kept in the checkpoint folder
+    from which all of its entries are made."""
     store = table_store(spark, store_path or fresh_dir(spark, "kv-metrics"))
-    store.upsert(order_entries(spark, root).unionByName(payment_entries(spark, root))
-                 .unionByName(recharge_entries(spark, root)))
+    store.upsert(order_entries(order_rollup(spark, root).checkpoint())
+                 .unionByName(metrics.payment_entries(payment_rollup(spark, root).checkpoint(), "string"))
+                 .unionByName(recharge_entries(recharge_rollup(spark, root).checkpoint())))
     return store.read(KV_TEXT)
 
 

@@ -68,6 +68,11 @@ def payment_channel_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     return ops.channel_daily_totals(parsed_payments(spark, root))
 
 
+def payment_takings_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Takings per payment day as they were known at the end of each arrival day."""
+    return ops.takings_as_of(parsed_payments(spark, root))
+
+
 def payment_takings_forecast(spark: SparkSession, root: str, horizon: int = 7) -> DataFrame:
     """Forecast takings for the ``horizon`` days after the last payment day."""
     return ops.takings_forecast(parsed_payments(spark, root), horizon)
@@ -151,6 +156,17 @@ SELECT day, CAST(count(*) AS BIGINT) AS payment_count,
 FROM dated GROUP BY day
 """
 
+PAYMENT_TAKINGS_AS_OF_SQL = PAYMENTS_CTE + """
+, pairs AS (
+  SELECT day, CAST("timestamp" AS DATE) AS arrival_day, sum(money) AS added, count(*) AS n
+  FROM payments GROUP BY 1, 2
+)
+SELECT day, arrival_day, CAST(added AS BIGINT) AS added_money,
+       CAST(sum(added) OVER so_far AS BIGINT) AS known_money,
+       CAST(sum(n) OVER so_far AS BIGINT) AS known_count
+FROM pairs WINDOW so_far AS (PARTITION BY day ORDER BY arrival_day)
+"""
+
 PAYMENT_CHANNEL_DAILY_TOTALS_SQL = PAYMENTS_CTE + """
 SELECT coalesce(channel, 'UNKNOWN') AS channel, day, CAST(sum(money) AS BIGINT) AS total_money,
        CAST(count(*) AS BIGINT) AS payment_count

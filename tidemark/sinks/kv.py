@@ -4,9 +4,9 @@ Metrics are published as ``(key, field, value)`` rows: ``field`` is ``''``
 for a plain key and the hash field otherwise. Writers set absolute values, so
 re-delivering a batch leaves the store unchanged.
 
-Two stores are provided: :func:`table_store`, a keyed parquet table (used by
-the batch jobs and tests), and :func:`redis_partition_writer`, which writes a
-partition of entries with a Redis client supplied by the caller.
+Two stores are provided: :func:`table_store`, a keyed parquet table (the
+default of the jobs), and :class:`ClientStore`, which sends entries to a running
+store through a partition writer such as :func:`redis_partition_writer`.
 """
 
 from __future__ import annotations
@@ -32,6 +32,23 @@ def table_store(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, KV_KEY)
 
 
+class ClientStore:
+    """A running key-value store that the jobs write to and others read.
+
+    ``write_partition`` receives the entries of one partition on an executor."""
+
+    def __init__(self, spark: SparkSession, write_partition: Callable[[Iterable[Row]], None]):
+        self.spark, self.write_partition = spark, write_partition
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Set the given entries; ``version`` is not needed, as values are absolute."""
+        rows.foreachPartition(self.write_partition)
+
+    def read(self, schema) -> DataFrame:
+        """An empty frame: the contents are read from the store itself."""
+        return self.spark.createDataFrame([], schema)
+
+
 def redis_partition_writer(client_factory: Callable[[], object],
                            pipeline_size: int = 500) -> Callable[[Iterable[Row]], None]:
     """A function for ``DataFrame.foreachPartition`` that writes entries to Redis.

@@ -61,10 +61,23 @@ class KeyedTable:
         if version is None:
             latest = self.latest()
             version = 0 if latest is None else latest + 1
+        self.stage(rows, version)
+        self._record(version)
+        return version
+
+    def stage(self, rows: DataFrame, version: int) -> None:
+        """Write a version that readers see only once it is published."""
         rows.write.mode("overwrite").parquet(f"{self.path}/{VERSION}={version}")
+
+    def publish(self, version: int) -> None:
+        """Let readers see the staged versions up to ``version``."""
+        latest = self.latest()
+        if latest is None or latest < version:
+            self._record(version)
+
+    def _record(self, version: int) -> None:
         log = self.spark.createDataFrame([(version,)], f"{VERSION} long")
         log.coalesce(1).write.mode("append").parquet(self.log_path)
-        return version
 
     def read(self, schema=None) -> DataFrame:
         """The current row of every key; an empty frame of ``schema`` before

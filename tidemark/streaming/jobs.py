@@ -11,10 +11,17 @@ Each ``*_job``/``stream_*`` function runs the query over everything available
 (``trigger(availableNow=True)`` by default) and returns the sink contents;
 with ``trigger={"processingTime": "3 seconds"}`` it keeps running until its
 queries are stopped, and the same ``run_dir`` resumes a stopped run.
+
+The key-value jobs also take a ``source``, a stream of envelope rows that
+delivers each record once (such as
+:func:`tidemark.sources.topics.kafka_topic_stream`), in place of the log in the
+data folder, and a ``store`` (such as :class:`tidemark.sinks.kv.ClientStore`) in
+place of a table in the run folder. With a source no record keys are kept in state.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +35,7 @@ from tidemark.schemas import (CONSUMER_OFFSETS, IP_RANGES, ORDER_LOG, ORDER_TOPI
                               PAYMENT_LOG, PROVINCE_CODES, RECHARGE_LOG, RECORD_KEY,
                               TOPIC_GROUPS)
 from tidemark.session import fresh_dir
-from tidemark.sinks.kv import entries, table_store
+from tidemark.sinks.kv import ClientStore, entries, table_store
 from tidemark.sinks.tables import KeyedTable, VersionedTable
 from tidemark.sources.dims import province_dim, validated_ip_ranges
 from tidemark.sources.tables import read_table, table_path
@@ -39,6 +46,7 @@ AVAILABLE_NOW = {"availableNow": True}
 # Files read per micro-batch from a topic folder; with files of bounded size
 # (see tidemark.sources.topics.write_topic_files) this caps records per batch.
 FILES_PER_TRIGGER = 64
+RECORDS_PER_TRIGGER = 16_000_000
 KV_BIGINT = "key string, field string, value bigint"
 KV_DOUBLE = "key string, field string, value double"
 CURRENT_AVG = "phone string, month string, avg_money double, last_arrival struct<timestamp:timestamp_ntz,partition:int,offset:bigint>"
@@ -74,7 +82,8 @@ def load_once(df: DataFrame) -> DataFrame:
 
 
 def start(df: DataFrame, run: StreamRun, name: str, batch_writer=None, mode: str = "update",
-          trigger: dict | None = None, sink_path: str | None = None) -> StreamingQuery:
+          trigger: dict | None = None, sink_path: str | None = None,
+          max_records_per_file: int = 0) -> StreamingQuery:
     """Start a query with the run's checkpoint and the given sink."""
     writer = (df.writeStream.queryName(f"{name}-{run.path.rsplit('-', 1)[-1]}")
               .outputMode(mode).option("checkpointLocation", run.checkpoint(name))
@@ -82,7 +91,8 @@ def start(df: DataFrame, run: StreamRun, name: str, batch_writer=None, mode: str
     if batch_writer is not None:
         writer = writer.foreachBatch(batch_writer)
     else:
-        writer = writer.format("parquet").option("path", sink_path)
+        writer = (writer.format("parquet").option("path", sink_path)
+                  .option("maxRecordsPerFile", max_records_per_file))
     return writer.start()
 
 
@@ -92,6 +102,28 @@ def wait(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
 
 
+def wait_for_data(query: StreamingQuery, trigger: dict | None) -> None:
+    """Block until ``query`` has written something for its readers: all there
+    is when it stops by itself, else its first committed batch."""
+    if trigger is None or trigger.get("availableNow") or trigger.get("once"):
+        query.awaitTermination()
+        return
+    while not any(p["numInputRows"] for p in query.recentProgress):
+        if query.awaitTermination(0.2):
+            break
+
+
+def last_committed(run: StreamRun, name: str) -> int | None:
+    """The newest batch that the checkpoint of query ``name`` holds as committed."""
+    try:
+        commits = run.spark.read.text(f"{run.checkpoint(name)}/commits")
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return commits.agg(F.max(F.col("_metadata.file_name").try_cast("bigint"))).first()[0]
+
+
 class RecordStream:
     """Each record of a topic, once, landed by one query for several readers.
 
@@ -100,24 +132,21 @@ class RecordStream:
     records only) to a parquet sink, which commits exactly once per batch.
     Every metric query of the job then reads that sink as a stream: the topic
     is read and parsed once, record keys are held in one state store, and
-    rejected records are quarantined in the same table.
+    rejected records are quarantined in the same table. A topic that delivers
+    each record once (``distinct``) needs no de-duplication and no state.
     """
 
     def __init__(self, spark: SparkSession, parsed: DataFrame, run: StreamRun,
-                 columns: list[str], trigger: dict | None):
+                 columns: list[str], trigger: dict | None, distinct: bool = False):
         rejected = F.col("reject_reason").isNotNull()
         recs = parsed.select(*RECORD_KEY, "timestamp", "reject_reason",
                              F.when(rejected, F.col("value")).alias("value"), *columns)
-        recs = metrics.deduplicated(recs)
+        if not distinct:
+            recs = metrics.deduplicated(recs)
         self.spark, self.path, self.schema = spark, run.table("records"), recs.schema
         self.query = start(recs, run, "records", mode="append", trigger=trigger,
                            sink_path=self.path)
-        if trigger is None or trigger.get("availableNow") or trigger.get("once"):
-            self.query.awaitTermination()
-        else:  # readers need the first committed batch, not a pause in the data
-            while not any(p["numInputRows"] for p in self.query.recentProgress):
-                if self.query.awaitTermination(0.2):
-                    break
+        wait_for_data(self.query, trigger)
 
     def valid(self) -> DataFrame:
         """A stream of the landed valid records. Landing batches are already
@@ -135,11 +164,12 @@ def preview_query(records: RecordStream, run: StreamRun, trigger: dict | None) -
     return start(records.valid(), run, "preview", write, "append", trigger)
 
 
-def zero_totals(table: KeyedTable, rows: list[tuple], schema: str) -> None:
-    """Give a new table its totals as 0, so they exist when no record is valid.
-    The version is below that of every batch."""
-    if not table.exists():
-        table.upsert(table.spark.createDataFrame(rows, schema), -1)
+def zero_totals(run: StreamRun, name: str, table: KeyedTable | ClientStore, rows: list[tuple],
+                schema: str) -> None:
+    """Before query ``name`` commits its first batch, set its totals to 0, so they
+    exist when no record is valid. The version is below that of every batch."""
+    if last_committed(run, name) is None:
+        table.upsert(run.spark.createDataFrame(rows, schema), -1)
 
 
 def upsert_into(table: KeyedTable):
@@ -163,15 +193,15 @@ def _located_orders(spark: SparkSession, root: str, stream: DataFrame, *columns:
 
 
 def _order_kv_job(spark, root, name, specs, run_dir, max_files_per_trigger, trigger,
-                  columns, total_key, preview=False) -> DataFrame:
+                  columns, total_key, source, store, preview=False) -> DataFrame:
     run = _run(spark, name, run_dir)
     ranges = validated_ip_ranges(read_table(spark, root, IP_RANGES))
-    parsed = parse_orders(log_stream(spark, root, ORDER_LOG, max_files_per_trigger))
-    records = RecordStream(spark, parsed, run, ["ip", "money", *columns], trigger)
+    parsed = parse_orders(source or log_stream(spark, root, ORDER_LOG, max_files_per_trigger))
+    records = RecordStream(spark, parsed, run, ["ip", "money", *columns], trigger, source is not None)
     located = locate_by_range(with_ip_num(records.valid()), ranges,
                               bucket_rows=bucket_row_count(ranges))
-    store = table_store(spark, run.table("kv"))
-    zero_totals(store, [(total_key, "", 0)], KV_BIGINT)
+    store = store or table_store(spark, run.table("kv"))
+    zero_totals(run, "metrics", store, [(total_key, "", 0)], KV_BIGINT)
     totals = metrics.order_entries(located, specs())
     queries = [start(totals, run, "metrics", upsert_into(store), trigger=trigger)]
     if preview:
@@ -181,7 +211,9 @@ def _order_kv_job(spark, root, name, specs, run_dir, max_files_per_trigger, trig
 
 
 def order_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | None = None,
-                             max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None) -> DataFrame:
+                             max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None,
+                             source: DataFrame | None = None,
+                             store: KeyedTable | ClientStore | None = None) -> DataFrame:
     """Revenue (key ``总额``), orders per product (key = product) and revenue
     per buyer province (hash ``城市``), kept current in the key-value store.
     The address ranges are loaded once at start."""
@@ -191,11 +223,13 @@ def order_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | None
                 (F.col("product"), F.lit(""), one),
                 (F.lit("城市"), F.col("province"), F.col("money"))]
     return _order_kv_job(spark, root, "order-metrics", specs, run_dir, max_files_per_trigger,
-                         trigger, ["product"], "总额")
+                         trigger, ["product"], "总额", source, store)
 
 
 def order_exam_stream_job(spark: SparkSession, root: str, run_dir: str | None = None,
-                          max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None) -> DataFrame:
+                          max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None,
+                          source: DataFrame | None = None,
+                          store: KeyedTable | ClientStore | None = None) -> DataFrame:
     """Revenue (``Exam1``), orders per category (hash ``Exam2``) and revenue
     per province (hash ``Exam3``); also keeps the first ten orders of each
     batch as a preview."""
@@ -205,34 +239,27 @@ def order_exam_stream_job(spark: SparkSession, root: str, run_dir: str | None =
                 (F.lit("Exam2"), F.col("category"), one),
                 (F.lit("Exam3"), F.col("province"), F.col("money"))]
     return _order_kv_job(spark, root, "order-exam", specs, run_dir, max_files_per_trigger,
-                         trigger, ["category"], "Exam1", preview=True)
+                         trigger, ["category"], "Exam1", source, store, preview=True)
 
 
 def payment_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | None = None,
                                max_files_per_trigger: int = FILES_PER_TRIGGER,
-                               trigger: dict | None = None) -> DataFrame:
+                               trigger: dict | None = None,
+                               source: DataFrame | None = None,
+                               store: KeyedTable | ClientStore | None = None) -> DataFrame:
     """Daily takings (key ``test1<day>``), per phone and month the money and
     count (hash ``<phone>:<month>``), and each phone's current average (hash
     ``avg``), kept in the key-value store. Late records update their own
     buckets."""
     run = _run(spark, "payment-metrics", run_dir)
-    parsed = parse_payments(log_stream(spark, root, PAYMENT_LOG, max_files_per_trigger))
-    records = RecordStream(spark, parsed, run, ["paid_at", "phone", "money"], trigger)
+    parsed = parse_payments(source or log_stream(spark, root, PAYMENT_LOG, max_files_per_trigger))
+    records = RecordStream(spark, parsed, run, ["paid_at", "phone", "money"], trigger, source is not None)
     stats = metrics.payment_stats(records.valid())
-    store = table_store(spark, run.table("kv"))
+    store = store or table_store(spark, run.table("kv"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
-        day = b.where(F.col("grain") == "day")
-        pm = b.where(F.col("grain") == "phone_month")
-        key = F.concat(F.col("k1"), F.lit(":"), F.col("k2"))
-        kv = (entries(day, F.concat(F.lit("test1"), F.col("k1")), F.lit(""),
-                      F.col("total_money"), "double")
-              .unionByName(entries(pm, key, F.lit("money"), F.col("total_money"), "double"))
-              .unionByName(entries(pm, key, F.lit("num"), F.col("payment_count"), "double"))
-              .unionByName(entries(metrics.current_averages(b), F.lit("avg"), F.col("phone"),
-                                   F.col("avg_money"), "double")))
-        store.upsert(kv, batch_id)
+        store.upsert(metrics.payment_entries(b, "double"), batch_id)
         b.unpersist()
 
     wait([records.query, start(stats, run, "metrics", write, trigger=trigger)])
@@ -255,7 +282,9 @@ def _kpi_entries(df: DataFrame, key, field_prefix_key: bool) -> DataFrame:
 
 def recharge_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | None = None,
                                 max_files_per_trigger: int = FILES_PER_TRIGGER,
-                                trigger: dict | None = None) -> DataFrame:
+                                trigger: dict | None = None,
+                                source: DataFrame | None = None,
+                                store: KeyedTable | ClientStore | None = None) -> DataFrame:
     """All-time counters (keys ``orderwithAll:<field>``) and per-minute
     counters (hashes ``orderwithMin:<minute>``) in the key-value store; every
     batch also upserts the hourly success, province-day failure and
@@ -263,13 +292,13 @@ def recharge_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | N
     success-rate table each batch."""
     run = _run(spark, "recharge-metrics", run_dir)
     provinces = load_once(province_dim(read_table(spark, root, PROVINCE_CODES)))
-    parsed = parse_recharges(log_stream(spark, root, RECHARGE_LOG, max_files_per_trigger))
+    parsed = parse_recharges(source or log_stream(spark, root, RECHARGE_LOG, max_files_per_trigger))
     records = RecordStream(spark, parsed, run,
                            ["log_time", "service", "result_code", "province_code", "fee"],
-                           trigger)
+                           trigger, source is not None)
     stats = metrics.recharge_stats(locate_by_code(records.valid(), provinces))
-    store = table_store(spark, run.table("kv"))
-    zero_totals(store, [(f"orderwithAll:{name}", "", 0) for name, _ in KPI_FIELDS], KV_BIGINT)
+    store = store or table_store(spark, run.table("kv"))
+    zero_totals(run, "metrics", store, [(f"orderwithAll:{name}", "", 0) for name, _ in KPI_FIELDS], KV_BIGINT)
     hourly = KeyedTable(spark, run.table("hourly_success"), ["hour"])
     failures = KeyedTable(spark, run.table("province_daily_failures"), ["province", "day"])
     volume = KeyedTable(spark, run.table("province_daily_volume"), ["province", "day"])
@@ -298,21 +327,29 @@ def recharge_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | N
 
 
 def topic_source(spark: SparkSession, root: str, run_dir: str | None = None,
-                 max_files_per_trigger: int = FILES_PER_TRIGGER, max_bytes_per_trigger: int | None = None,
+                 max_files_per_trigger: int = FILES_PER_TRIGGER,
+                 max_records_per_trigger: int = RECORDS_PER_TRIGGER,
                  trigger: dict | None = None) -> DataFrame:
-    """The three logs read as one stream, capped per batch, landed once per
-    record (rejects included) in a parquet table that is returned.
-
-    The cap is ``max_files_per_trigger`` files per log, or
-    ``max_bytes_per_trigger`` bytes when that is given instead."""
+    """The three logs read as one stream of at most ``max_records_per_trigger``
+    records a batch, landed once per record (rejects included) in a parquet table
+    that is returned.
+
+    A file stream takes whole files, and a log may be one large file. So a first
+    query copies the logs into files of bounded length, without a shuffle, and the
+    second reads ``max_files_per_trigger`` of those at a time."""
+    if max_records_per_trigger < max_files_per_trigger:
+        raise ValueError("a batch must be allowed at least one record per file")
     run = _run(spark, "topic-source", run_dir)
-    streams = [file_topic_stream(spark, table_path(root, log), max_files_per_trigger,
-                                 max_bytes_per_trigger)
+    streams = [log_stream(spark, root, log, max_files_per_trigger)
                for log in (ORDER_LOG, PAYMENT_LOG, RECHARGE_LOG)]
     union = streams[0].unionByName(streams[1]).unionByName(streams[2])
-    recs = union.select(*RECORD_KEY, "timestamp", "value").dropDuplicates(RECORD_KEY)
+    split = start(union, run, "split", mode="append", trigger=trigger, sink_path=run.table("split"),
+                  max_records_per_file=max_records_per_trigger // max_files_per_trigger)
+    wait_for_data(split, trigger)
+    bounded = file_topic_stream(spark, run.table("split"), max_files_per_trigger)
+    recs = metrics.deduplicated(bounded.select(*RECORD_KEY, "timestamp", "value"))
     sink = run.table("records")
-    wait([start(recs, run, "records", mode="append", trigger=trigger, sink_path=sink)])
+    wait([split, start(recs, run, "records", mode="append", trigger=trigger, sink_path=sink)])
     return spark.read.schema(recs.schema).parquet(sink)
 
 
@@ -324,7 +361,7 @@ def stream_running_totals(spark: SparkSession, root: str, run_dir: str | None =
     parsed = parse_orders(log_stream(spark, root, ORDER_LOG, max_files_per_trigger))
     totals = metrics.running_totals(metrics.valid_records(parsed, "product", "category", "money"))
     table = KeyedTable(spark, run.table("totals"), ["metric", "item"])
-    zero_totals(table, [("revenue", "", 0)], "metric string, item string, amount bigint")
+    zero_totals(run, "totals", table, [("revenue", "", 0)], "metric string, item string, amount bigint")
     wait([start(totals, run, "totals", upsert_into(table), trigger=trigger)])
     return table.read("metric string, item string, amount bigint")
 
@@ -387,9 +424,10 @@ def stream_resume(spark: SparkSession, root: str, run_dir: str | None = None,
 def stream_offset_ledger(spark: SparkSession, root: str, run_dir: str | None = None,
                          max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None) -> DataFrame:
     """Read progress per consumer group, topic and partition: the greatest
-    offset read plus one, counting every record. The ledger is written at the
-    end of each batch as absolute values, so a replayed batch rewrites the
-    same positions; the query checkpoint stays the authority for resuming. A
+    offset read plus one, counting every record. A batch's positions are written
+    with the batch and shown once Spark has committed it: when the next batch
+    starts, or when the query ends. They are absolute, so a replayed batch
+    rewrites them; the query checkpoint stays the authority for resuming. A
     topic without a known group is listed under its own name."""
     run = _run(spark, "offset-ledger", run_dir)
     streams = [log_stream(spark, root, log, max_files_per_trigger)
@@ -402,9 +440,14 @@ def stream_offset_ledger(spark: SparkSession, root: str, run_dir: str | None = N
 
     def write(batch: DataFrame, batch_id: int) -> None:
         group = F.coalesce(F.try_element_at(groups, F.col("topic")), F.col("topic"))
-        ledger.upsert(batch.select(group.alias("group_id"), "topic", "partition", "until_offset"), batch_id)
+        if batch_id:
+            ledger.publish(batch_id - 1)
+        ledger.stage(batch.select(group.alias("group_id"), "topic", "partition", "until_offset"), batch_id)
 
     wait([start(positions, run, "ledger", write, trigger=trigger)])
+    committed = last_committed(run, "ledger")
+    if committed is not None:
+        ledger.publish(committed)
     return ledger.read("group_id string, topic string, partition int, until_offset bigint")
 
 
@@ -447,7 +490,9 @@ def stream_current_avg(spark: SparkSession, root: str, run_dir: str | None = Non
     table = KeyedTable(spark, run.table("current_avg"), ["phone"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(metrics.current_averages(batch), batch_id)
+        b = batch.persist()
+        table.upsert(metrics.current_averages(b), batch_id)
+        b.unpersist()
 
     wait([start(stats, run, "current-avg", write, trigger=trigger)])
     return table.read(CURRENT_AVG).select("phone", "month", "avg_money")

@@ -17,6 +17,7 @@ from tidemark.operators.payments import arrival, with_buckets as payment_buckets
 from tidemark.operators.recharges import with_buckets as recharge_buckets
 from tidemark.operators.recharges import with_flags
 from tidemark.schemas import RECORD_KEY
+from tidemark.sinks.kv import entries
 
 
 def deduplicated(records: DataFrame) -> DataFrame:
@@ -105,6 +106,21 @@ def current_averages(stats: DataFrame) -> DataFrame:
         "phone", "month", "avg_money", "last_arrival")
 
 
+def payment_entries(stats: DataFrame, value_type: str) -> DataFrame:
+    """Key-value entries of :func:`payment_stats` rows: takings per day
+    (``test1<day>``), money and number per phone and month (hash
+    ``<phone>:<month>``) and each phone's current average (hash ``avg``).
+    Reads ``stats`` several times, so pass a stored or persisted frame."""
+    day = stats.where(F.col("grain") == "day")
+    months = stats.where(F.col("grain") == "phone_month")
+    key = F.concat(F.col("k1"), F.lit(":"), F.col("k2"))
+    return (entries(day, F.concat(F.lit("test1"), F.col("k1")), F.lit(""), F.col("total_money"), value_type)
+            .unionByName(entries(months, key, F.lit("money"), F.col("total_money"), value_type))
+            .unionByName(entries(months, key, F.lit("num"), F.col("payment_count"), value_type))
+            .unionByName(entries(current_averages(stats), F.lit("avg"), F.col("phone"),
+                                 F.col("avg_money"), value_type)))
+
+
 def recharge_stats(located: DataFrame) -> DataFrame:
     """Counters per (grain, k1, k2) for the recharge job: all-time and
     per-minute request counters, hourly successes, province-day failures and
