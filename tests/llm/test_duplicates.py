@@ -82,6 +82,14 @@ def test_repeated_passage_stays_once(spark):
     assert got == {1: rows[0][1], 2: "Other start. Other end.", 3: "", 4: rows[3][1], 5: None, 6: ""}
 
 
+def test_repeat_goes_up_to_both_its_ends(spark):
+    long = " ".join(f"long{i}" for i in range(30)) + "."
+    passage = f"Short start here. {long} Short end here."
+    rows = [(1, f"Before it. {passage} After it."), (2, passage), (3, f"Something else. {passage} Another thing.")]
+    got = {r["doc_id"]: r["text"] for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "", 3: "Something else. Another thing."}
+
+
 def test_sentences_cover_the_text(texts):
     for text in filter(None, texts.values()):
         assert "".join(text[a:b] for a, b in sentences(text)) == text

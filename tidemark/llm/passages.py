@@ -1,9 +1,10 @@
 """Removes passages that repeat an earlier one anywhere in the corpus.
 
-Texts are cut into sentences. From every sentence on, the shortest run of
-consecutive sentences with enough words is hashed, and equal runs are joined over
-all documents. The first run in document order stays; the sentences of every
-other one are removed.
+Texts are cut into sentences. For every sentence, the shortest runs of consecutive
+sentences with enough words that start and that end there are hashed, so the runs
+inside a passage cover it up to both its ends. Equal runs are joined over all
+documents. The first run in document order stays; the sentences of every other one
+are removed.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def sentences(text: str) -> list[tuple[int, int]]:
 
 
 def sentence_runs(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
-    """``hash, doc_id, first, last`` of the run that starts at each sentence, if the text has one.
+    """``hash, doc_id, first, last`` of the runs that start or end at each sentence, if the text has them.
 
     A run is compared by its words alone, so other white space does not matter.
     """
@@ -42,13 +43,15 @@ def sentence_runs(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 parts = [text[a:b].split() for a, b in sentences(text)]
                 ends = np.cumsum([0, *map(len, parts)])
-                last = np.searchsorted(ends, ends[:-1] + run_words)  # sentences up to here are in the run
-                found = [i for i in range(len(parts)) if last[i] <= len(parts) and parts[i]]
+                last = np.searchsorted(ends, ends[:-1] + run_words).tolist()  # sentences up to here are in the run
+                first = (np.searchsorted(ends, ends[1:] - run_words, side="right") - 1).tolist()
+                found = [(i, j) for i, j in enumerate(last) if j <= len(parts) and parts[i]]
+                found += [(i, j) for j, i in enumerate(first, 1) if i >= 0 and parts[j - 1] and last[i] != j]
                 joined = [" ".join(p) for p in parts]
-                hashes += [digest(" ".join(filter(None, joined[i:last[i]]))) for i in found]
+                hashes += [digest(" ".join(filter(None, joined[i:j]))) for i, j in found]
                 owners += [doc] * len(found)
-                firsts += found
-                lasts += last[found].tolist() if found else []
+                firsts += [i for i, _ in found]
+                lasts += [j for _, j in found]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(owners, pa.int64()),
                  pa.array(firsts, pa.int32()), pa.array(lasts, pa.int32())], ["hash", "doc_id", "first", "last"])
