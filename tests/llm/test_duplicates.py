@@ -40,6 +40,14 @@ def test_lines(docs, texts):
         assert got[doc] == (None if text is None else "\n".join(kept)), doc
 
 
+def test_lines_with_the_same_word_pairs_in_another_order_stay(spark):
+    text = "\n".join(["| 1 | 0 | 5 | 7 |", "| 0 | 1 | 5 | 7 |", "apples or pears or plums or figs or nuts",
+                      "apples or plums or pears or figs or nuts", "apples or plums or figs or pears or nuts"])
+    rows = [(1, text), (2, "apples or plums or pears or figs or old nuts\n| 1 | 0 | 5 | 8 |")]
+    got = {r["doc_id"]: r["text"] for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: text, 2: ""}
+
+
 @pytest.mark.parametrize("size, percent", [(4, 85), (2, 60)])
 def test_similar_documents(docs, texts, size, percent):
     sets = {}
