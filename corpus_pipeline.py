@@ -32,7 +32,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of every group of similar ones."""
-    others = similar_documents.similarity_groups(docs).where("doc_id != component_id")
+    others = similar_documents.similarity_groups(docs, size=5, percent=80).where("doc_id != component_id")
     return with_ids(docs, others, "left_anti").select(docs.columns)
 
 

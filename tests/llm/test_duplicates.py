@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_one_of_similar
 from tidemark.llm.components import connected_components
 from tidemark.llm.line_dedup import LEAST_WORDS, dedup_lines
 from tidemark.llm.passages import remove_repeats, sentences
@@ -66,6 +67,13 @@ def test_similar_documents(docs, texts, size, percent):
     assert got == {doc: (len(sets[doc]), group[doc]) for doc in sets}
 
 
+def test_pipeline_drops_near_copies(spark):
+    words = [f"w{i}" for i in range(50)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:25] + ["other"] + words[26:])), (3, "a text of its own")]
+    kept = keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+
+
 def test_parities_never_exceed_the_difference():
     rng = np.random.default_rng(3)
     for n, m, shared in [(0, 5, 0), (40, 40, 40), (300, 310, 290), (900, 5000, 700), (2000, 2000, 0)]:
