@@ -19,6 +19,15 @@ def test_article_text(spark):
                    4: "", 5: "", 6: "cut o"}
 
 
+def test_text_of_all_pages_is_left_out(spark):
+    same = "A notice that every page of this host has, word for word and with more than eighty characters, version "
+    page = "<body><div>Home News Contact</div><div><h2>{0}</h2><p>Story {0}.<p>" + same + "{0}</div><div>All rights</div></body>"
+    rows = [(i, f"http://c.org/{i}", page.format(i)) for i in range(8)]
+    rows += [(10 + i, f"http://d.org/{i}", "<body><div>Same text</div></body>") for i in range(4)]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2)).collect()}
+    assert got == {i: f"{i}\nStory {i}.\n{same}{i}" for i in range(8)} | {10 + i: "Same text" for i in range(4)}
+
+
 def test_rules_and_templates(spark):
     urls = ["https://A.Example.org/es/1?x", "http://b.org", "http://b.org/en/", "https://example.org/en/12", "https://x.com/fr/2#t",
             "ftp://y.com/de/9", None, "no-url", "http://notexample.org/es/1"]

@@ -1,25 +1,27 @@
 """Extracts the main text of web pages with a wrapper inferred for each host.
 
-A wrapper is a union-free regular expression over a page's elements. Pages of one
-host are aligned one after the other: elements that match are merged, an element
-that one side lacks becomes optional, a stretch that comes again becomes a
-repeated group, and text that differs becomes a slot. Tasks infer wrappers from
-their own pages; equal ones are dropped and the rest are aligned with each other,
-so a host of any size is reduced to a few small wrappers before they meet.
-
-The wrapper then tells which element holds the host's articles, and every page
-gives its text from there.
+A wrapper is a tree of the elements that a host's pages share. Pages of one host are
+aligned one after the other: siblings with equal text are merged first, those between
+them by name and order. An element that some pages lack counts fewer pages, surplus
+siblings of one name are merged into one, and text that differs becomes a slot. Tasks
+infer wrappers from their own pages, which are then aligned with each other, so a host
+of any size is reduced to a few wrappers before they meet.
+
+The wrapper then tells which element holds the host's articles and which text is the
+same on most pages. Every page gives its other text from there.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,8 @@ MARKS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcr
 TEXT = "#"
 #: Groups of partial wrappers per host that are aligned before the last step.
 SHARDS = 32
+#: Pages that must agree before their text counts as the host's own.
+LEAST_PAGES = 3
 
 
 class Page(HTMLParser):
@@ -88,91 +92,171 @@ class Page(HTMLParser):
             children.append(" ")
 
 
-def _item(node) -> dict:
-    """The wrapper of one element: its name, text and number of characters outside children."""
-    if isinstance(node, str):
-        return {"name": TEXT, "text": " ".join(node.split())[:80], "size": len(node), "pages": 1}
-    return {"name": node[0], "pages": 1, "inner": [] if node[0][:1] == "!" else align([], map(_item, node[1]), first=True)}
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(" ".join(text.split()))
 
 
-def align(known: list[dict], other: Iterator[dict], first: bool = False) -> list[dict]:
-    """Merge the elements of ``other`` into ``known``, in order.
+def summarize(root: list) -> list:
+    """The wrapper of one page: a tree of ``[name, digest, size, pages, inner]``.
 
-    ``first`` aligns a sequence with itself: what is new in it is then not optional.
-    Every name occurs once per level, so a wrapper's size does not grow with the pages.
+    The digest stands for all text in the element. Elements without blocks inside
+    have no inner items. Every element of the page gets its item as last entry.
     """
-    place = {item["name"]: i for i, item in enumerate(known)}
-    at, met = 0, set()
+    top = [root[0], 0, 0, 1, []]
+    found, stack = [], [(root, top)]
+    while stack:  # no recursion: unclosed elements can nest deeply
+        node, item = stack.pop()
+        found.append(item)
+        node.append(item)
+        for child in node[1]:
+            if isinstance(child, str):
+                text = " ".join(child.split())
+                if text:
+                    item[4].append([TEXT, xxhash.xxh3_64_intdigest(text), len(text), 1, []])
+            elif child[0][:1] != "!":
+                inside = [child[0], 0, 0, 1, []]
+                item[4].append(inside)
+                stack.append((child, inside))
+    for item in reversed(found):
+        item[2] = sum(i[2] for i in item[4])
+        item[1] = xxhash.xxh3_64_intdigest(" ".join(str(i[1]) for i in item[4] if i[2]))
+        if not any(i[4] or i[0] in BLOCKS for i in item[4]):
+            item[4] = []
+    return top
+
+
+def align(known: list, other: list) -> list:
+    """Merge the wrapper ``other`` into ``known``."""
+    todo = [(known, other, True)]
+    while todo:
+        same, item, counts = todo.pop()
+        same[1] = same[1] if same[1] == item[1] else None  # a slot
+        same[2] += item[2]
+        same[3] += item[3] if counts else 0
+        if same[4] or item[4]:
+            todo += _matches(same[4], item[4], counts)
+    return known
+
+
+def _matches(known: list[list], other: list[list], counts: bool) -> list[tuple[list, list, bool]]:
+    """Pairs of siblings to merge, and whether the second one counts as a further page.
+
+    Siblings without a partner are added to ``known``: at most one of a name at a time,
+    and none if a slot of that name can take them.
+    """
+    texts = {item[1]: i for i, item in reversed(list(enumerate(known))) if item[1] is not None and item[2]}
+    names: dict[str, list[int]] = {}
+    slots: dict[str, list] = {}
+    for i, item in enumerate(known):
+        if item[1] is None or item[3] < LEAST_PAGES:  # text known as constant only meets its equal
+            names.setdefault(item[0], []).append(i)
+        if item[1] is None:
+            slots[item[0]] = item
+    partner: list[int | None] = []
+    low = 0
     for item in other:
-        found = place.get(item["name"])
-        if found is None:
-            known.insert(at, item if first else item | {"optional": True})
-            place = {item["name"]: i for i, item in enumerate(known)}
-            at += 1
+        i = texts.get(item[1])
+        partner.append(i if i is not None and i >= low and known[i][0] == item[0] else None)
+        low = low if partner[-1] is None else i + 1
+    ends, end = [], len(known)
+    for i in reversed(partner):
+        end = end if i is None else i
+        ends.append(end)
+    pairs, new, low = [], [], 0
+    for item, i, end in zip(other, partner, reversed(ends)):
+        if i is None:
+            places = names.get(item[0], [])
+            at = bisect_left(places, low)
+            i = places[at] if at < len(places) and places[at] < end else None
+        if i is not None:
+            pairs.append((known[i], item, counts))
+            low = i + 1
+        elif item[0] in slots:
+            pairs.append((slots[item[0]], item, False))
         else:
-            same = known[found]
-            if found < at:  # it comes again: everything since then is one repeated group
-                for inside in known[found:at]:
-                    inside["repeated"] = True
-            for passed in known[at:found]:
-                passed["optional"] = True
-            for flag in ("optional", "repeated"):
-                if item.get(flag):
-                    same[flag] = True
-            if item["name"] == TEXT:
-                same["text"] = same["text"] if same["text"] == item["text"] else None  # a slot
-                same["size"] += item["size"]
-            else:
-                same["inner"] = align(same["inner"], item["inner"])
-            if not first:
-                same["pages"] += item["pages"]
-            at = max(at, found + 1)
-        met.add(item["name"])
-    if not first:
-        for item in known:
-            if item["name"] not in met:
-                item["optional"] = True
-    return known
+            slots[item[0]] = item
+            new.append((low, item))
+    for i, item in reversed(new):
+        known.insert(i, item)
+    return pairs
+
+
+def dump(wrapper: list) -> str:
+    """The wrapper as flat JSON, however deep it is: each item with its number of inner items."""
+    flat, stack = [], [wrapper]
+    while stack:
+        item = stack.pop()
+        flat.append([*item[:4], len(item[4])])
+        stack += reversed(item[4])
+    return json.dumps(flat, separators=(",", ":"))
+
+
+def load(text: str) -> list:
+    done: list[list] = []
+    for *item, inner in reversed(json.loads(text)):
+        children = [done.pop() for _ in range(inner)]
+        done.append([*item, children])
+    return done[0]
+
+
+def constant_texts(wrapper: list) -> set[int]:
+    """Digests of the text that is the same on most of the host's pages."""
+    found, stack = set(), list(wrapper[4])
+    while stack:
+        item = stack.pop()
+        if item[1] is not None and item[2] and item[3] >= LEAST_PAGES and 2 * item[3] > wrapper[3]:
+            found.add(item[1])
+        else:
+            stack += item[4]
+    return found
 
 
-def article_path(wrapper: list[dict]) -> list[str]:
+def article_path(wrapper: list) -> list[str]:
     """Names from the root down to the element that holds the articles.
 
     An article or main element wins; otherwise it is the innermost element with
-    most of the slots' text.
+    most of the text that is not constant.
     """
-    def named(items: list[dict], name: str) -> list[str] | None:
-        for item in items:
-            if item["name"] == name:
-                return [name]
-            below = named(item.get("inner", []), name)
-            if below:
-                return [item["name"], *below]
-        return None
-
-    def size(item: dict) -> int:
-        if item["name"] == TEXT:
-            return item["size"] if item["text"] is None or item["pages"] < 3 else 0
-        return sum(map(size, item["inner"]))
-
-    found = named(wrapper, "article") or named(wrapper, "main")
-    if found:
-        return found
-    path, items = [], wrapper
-    while items:
-        best = max(items, key=size)
-        if best["name"] in (TEXT, "p") or size(best) <= 0.6 * sum(map(size, items)):
+    constant = constant_texts(wrapper)
+    items, parents, stack = [], [], [(wrapper, -1)]
+    while stack:
+        item, parent = stack.pop()
+        items.append(item)
+        parents.append(parent)
+        if item[1] not in constant:
+            stack += [(i, len(items) - 1) for i in reversed(item[4])]
+    for name in ("article", "main"):
+        at = next((i for i, item in enumerate(items) if item[0] == name), 0)
+        if at:
+            path = []
+            while at:
+                path.append(items[at][0])
+                at = parents[at]
+            return path[::-1]
+    sizes = [0 if item[1] in constant or item[4] else item[2] for item in items]
+    inner: list[list[int]] = [[] for _ in items]
+    for i in range(len(items) - 1, 0, -1):
+        sizes[parents[i]] += sizes[i]
+        inner[parents[i]].append(i)
+    path, at = [], 0
+    while inner[at]:
+        best = max(reversed(inner[at]), key=sizes.__getitem__)
+        if items[best][0] in (TEXT, "p") or sizes[best] <= 0.6 * sizes[at]:
             break
-        path.append(best["name"])
-        items = best["inner"]
+        path.append(items[best][0])
+        at = best
     return path
 
 
-def text_at(root: list, path: list[str]) -> str:
-    """The blocks of text in the elements at ``path``, one line each."""
+def text_at(root: list, path: list[str], constant: set[int] = frozenset()) -> str:
+    """The blocks of text in the elements at ``path``, one line each, without ``constant`` text.
+
+    ``root`` has been summarized.
+    """
     nodes = [root]
     for name in path:
-        nodes = [child for node in nodes for child in node[1] if child[0] == name and not isinstance(child, str)]
+        nodes = [child for node in nodes for child in node[1] if child[0] == name and not isinstance(child, str)
+                 and child[-1][1] not in constant]
     blocks, parts = [], []
 
     def end() -> None:
@@ -181,49 +265,57 @@ def text_at(root: list, path: list[str]) -> str:
             blocks.append(block)
         parts.clear()
 
-    stack = [iter([node]) for node in reversed(nodes)]
-    closing: list[bool] = [True] * len(stack)
+    stack = [(iter([node]), True, False) for node in reversed(nodes)]
     while stack:  # no recursion: unclosed elements can nest deeply
-        node = next(stack[-1], None)
+        children, closing, compared = stack[-1]
+        node = next(children, None)
         if node is None:
             stack.pop()
-            if closing.pop():
+            if closing:
                 end()
         elif isinstance(node, str):
-            parts.append(node)
+            if not (compared and constant and _digest(node) in constant):
+                parts.append(node)
         elif node[0] == "br":
             parts.append(" ")
-        elif node[0][:1] != "!":
+        elif node[0][:1] != "!" and not (compared and node[-1][1] in constant):
             block = node[0] in BLOCKS
             if block:
                 end()
-            stack.append(iter(node[1]))
-            closing.append(block)
+            stack.append((iter(node[1]), block, bool(node[-1][4])))
     return "\n".join(blocks)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, wrapper`` (as JSON) from all ``host, html`` rows."""
+    """``host, wrapper`` from all ``host, html`` rows: JSON of the path to the articles and the constant texts."""
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wrappers: dict[str, list] = {}
         for batch in batches:
             for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-                page = _item(Page(html).root)["inner"]
+                page = summarize(Page(html).root)
                 wrappers[host] = align(wrappers[host], page) if host in wrappers else page
-        yield pa.RecordBatch.from_pydict({"host": list(wrappers), "wrapper": list(map(json.dumps, wrappers.values()))},
+        yield pa.RecordBatch.from_pydict({"host": list(wrappers), "wrapper": list(map(dump, wrappers.values()))},
                                          pa.schema([("host", pa.string()), ("wrapper", pa.string())]))
 
-    def merge(group: pd.DataFrame) -> pd.DataFrame:
+    def merged(group: pd.DataFrame) -> list:
         texts = sorted(group["wrapper"])
-        wrapper = json.loads(texts[0])
+        wrapper = load(texts[0])
         for text in texts[1:]:
-            wrapper = align(wrapper, json.loads(text))
-        return pd.DataFrame({"host": group["host"][:1], "wrapper": [json.dumps(wrapper)]})
+            wrapper = align(wrapper, load(text))
+        return wrapper
+
+    def merge(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"host": group["host"][:1], "wrapper": [dump(merged(group))]})
+
+    def finish(group: pd.DataFrame) -> pd.DataFrame:
+        wrapper = merged(group)
+        found = json.dumps([article_path(wrapper), sorted(constant_texts(wrapper))])
+        return pd.DataFrame({"host": group["host"][:1], "wrapper": [found]})
 
-    found = pages.where("html is not null").select("host", "html").mapInArrow(local, "host string, wrapper string").distinct()
+    found = pages.where("html is not null").select("host", "html").mapInArrow(local, "host string, wrapper string")
     shard = F.pmod(F.xxhash64("wrapper"), F.lit(SHARDS)).alias("shard")
     found = found.groupBy("host", shard).applyInPandas(merge, "host string, wrapper string")
-    return found.groupBy("host").applyInPandas(merge, "host string, wrapper string")
+    return found.groupBy("host").applyInPandas(finish, "host string, wrapper string")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -239,16 +331,20 @@ def extract_text(pages: DataFrame) -> DataFrame:
     wrappers = stored(infer_wrappers(pages), "wrappers")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        paths: dict[str, list[str]] = {}
+        known: dict[str, tuple[list[str], set[int]]] = {}
         for batch in batches:
             texts = []
             for html, wrapper in zip(batch["html"].to_pylist(), batch["wrapper"].to_pylist()):
                 text = ""
                 if html:
                     root = Page(html).root
-                    if wrapper not in paths:
-                        paths[wrapper] = article_path(json.loads(wrapper))
-                    text = text_at(root, paths[wrapper]) or text_at(root, article_path(_item(root)["inner"]))
+                    own = summarize(root)
+                    if wrapper not in known:
+                        path, constant = json.loads(wrapper)
+                        known[wrapper] = path, set(constant)
+                    path, constant = known[wrapper]
+                    text = text_at(root, path, constant) or text_at(root, article_path(own), constant)
+                    text = text or text_at(root, article_path(own))  # all pages of the host are the same
                 texts.append(text)
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
