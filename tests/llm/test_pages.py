@@ -28,6 +28,12 @@ def test_text_of_all_pages_is_left_out(spark):
     assert got == {i: f"{i}\nStory {i}.\n{same}{i}" for i in range(8)} | {10 + i: "Same text" for i in range(4)}
 
 
+def test_deeply_nested_page(spark):
+    rows = [(i, f"http://e.org/{i}", "<div>" * 5000 + f"deep {i}") for i in range(2)]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {0: "deep 0", 1: "deep 1"}
+
+
 def test_rules_and_templates(spark):
     urls = ["https://A.Example.org/es/1?x", "http://b.org", "http://b.org/en/", "https://example.org/en/12", "https://x.com/fr/2#t",
             "ftp://y.com/de/9", None, "no-url", "http://notexample.org/es/1"]
