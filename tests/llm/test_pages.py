@@ -28,6 +28,16 @@ def test_text_of_all_pages_is_left_out(spark):
     assert got == {i: f"{i}\nStory {i}.\n{same}{i}" for i in range(8)} | {10 + i: "Same text" for i in range(4)}
 
 
+def test_marking_words_do_not_drop_the_article(spark):
+    pages = ["<body class='no-sidebar'><article><p>Story {}</article>", "<div class='content with-sidebar'><p>Story {}</div>",
+             "<body><article class='post social'><p>Story {}</article>", "<div class='widget'><article>Story {}</article></div>",
+             "<body><div class='menu'>Home</div><div class='widget'><p>Story {}</div>",
+             "<div class='comments'><article>One</article><article>Two</article></div><div><p>Story {}</div>"]
+    rows = [(10 * k + i, f"http://f{k}.org/{i}", page.format(i)) for k, page in enumerate(pages) for i in range(4)]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()}
+    assert got == {page: f"Story {page % 10}" for page, _, _ in rows}
+
+
 def test_deeply_nested_page(spark):
     rows = [(i, f"http://e.org/{i}", "<div>" * 5000 + f"deep {i}") for i in range(2)]
     got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}

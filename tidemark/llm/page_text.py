@@ -38,6 +38,10 @@ OUTSIDE = frozenset("head title nav aside footer form script style noscript temp
 MARKS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
                   "consent footer header menu modal nav navbar navigation newsletter notice pagination popup promo "
                   "related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Elements that hold the article, whatever their class, id or role says.
+HOLDERS = frozenset("html body main article".split())
+#: Class names that tell what else the page has, such as ``with-sidebar``.
+_ELSEWHERE = re.compile(r"(?<![a-z0-9_-])(?:no|with|without|has)[-_]+[a-z0-9_-]+")
 TEXT = "#"
 #: Groups of partial wrappers per host that are aligned before the last step.
 SHARDS = 32
@@ -46,14 +50,24 @@ LEAST_PAGES = 3
 
 
 class Page(HTMLParser):
-    """A tree of ``[name, children]`` elements with strings as text."""
+    """A tree of ``[name, children]`` elements with strings as text.
+
+    Names of elements outside the article start with ``!``, and with ``?`` if only a
+    word in their class, id or role says so.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root: list = ["", []]
         self.open = [self.root]
+        self.articles: list[tuple[str, list]] = []
         self.feed(html)
         self.close()
+        mains = [around for name, around in self.articles if name == "main"]
+        # the page's only article is no comment or teaser, so what is around it is no sidebar
+        for around in mains or ([self.articles[0][1]] if len(self.articles) == 1 else []):
+            for element in around:
+                element[0] = element[0].lstrip("?")
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
@@ -61,11 +75,17 @@ class Page(HTMLParser):
         if tag in ("li", "dd", "dt", "tr", "td", "th", "option"):
             self._end(tag, stop=frozenset(("ul", "ol", "dl", "table", "select")))
         given = dict(attrs)
-        words = re.split(r"[^a-z0-9]+", " ".join(given.get(k) or "" for k in ("class", "id", "role")).lower())
-        outside = tag in OUTSIDE or not MARKS.isdisjoint(words)
+        named = " ".join(given.get(k) or "" for k in ("class", "id", "role")).lower()
+        words = re.split(r"[^a-z0-9]+", named)
+        marked = tag not in HOLDERS and not MARKS.isdisjoint(words) and not MARKS.isdisjoint(
+            re.split(r"[^a-z0-9]+", _ELSEWHERE.sub("", named)))
+        outside = tag in OUTSIDE
         outside |= tag == "header" and all(e[0].strip("!") != "article" for e in self.open)
         main = tag == "main" or "main" in words or "articlebody" in (given.get("itemprop") or "").lower()
-        element = ["!" + tag if outside else "main" if main and tag != "article" else tag, []]
+        main &= tag not in ("html", "body", "article")
+        element = ["!" + tag if outside else "?" + tag if marked else "main" if main else tag, []]
+        if element[0] in ("article", "main"):
+            self.articles.append((element[0], [e for e in self.open if e[0][:1] == "?"]))
         self.open[-1][1].append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -120,7 +140,7 @@ def summarize(root: list) -> list:
     for item in reversed(found):
         item[2] = sum(i[2] for i in item[4])
         item[1] = xxhash.xxh3_64_intdigest(" ".join(str(i[1]) for i in item[4] if i[2]))
-        if not any(i[4] or i[0] in BLOCKS for i in item[4]):
+        if not any(i[4] or i[0] in BLOCKS or i[0][:1] == "?" for i in item[4]):
             item[4] = []
     return top
 
@@ -211,11 +231,12 @@ def constant_texts(wrapper: list) -> set[int]:
     return found
 
 
-def article_path(wrapper: list) -> list[str]:
+def article_path(wrapper: list, marked: bool = False) -> list[str]:
     """Names from the root down to the element that holds the articles.
 
     An article or main element wins; otherwise it is the innermost element with
-    most of the text that is not constant.
+    most of the text that is not constant. Elements with a marking word are only
+    looked at if ``marked``.
     """
     constant = constant_texts(wrapper)
     items, parents, stack = [], [], [(wrapper, -1)]
@@ -224,7 +245,7 @@ def article_path(wrapper: list) -> list[str]:
         items.append(item)
         parents.append(parent)
         if item[1] not in constant:
-            stack += [(i, len(items) - 1) for i in reversed(item[4])]
+            stack += [(i, len(items) - 1) for i in reversed(item[4]) if marked or i[0][:1] != "?"]
     for name in ("article", "main"):
         at = next((i for i, item in enumerate(items) if item[0] == name), 0)
         if at:
@@ -248,10 +269,10 @@ def article_path(wrapper: list) -> list[str]:
     return path
 
 
-def text_at(root: list, path: list[str], constant: set[int] = frozenset()) -> str:
+def text_at(root: list, path: list[str], constant: set[int] = frozenset(), marked: bool = False) -> str:
     """The blocks of text in the elements at ``path``, one line each, without ``constant`` text.
 
-    ``root`` has been summarized.
+    ``root`` has been summarized. Elements with a marking word are left out unless ``marked``.
     """
     nodes = [root]
     for name in path:
@@ -278,8 +299,8 @@ def text_at(root: list, path: list[str], constant: set[int] = frozenset()) -> st
                 parts.append(node)
         elif node[0] == "br":
             parts.append(" ")
-        elif node[0][:1] != "!" and not (compared and node[-1][1] in constant):
-            block = node[0] in BLOCKS
+        elif node[0][:1] != "!" and (marked or node[0][:1] != "?") and not (compared and node[-1][1] in constant):
+            block = node[0].lstrip("?") in BLOCKS
             if block:
                 end()
             stack.append((iter(node[1]), block, bool(node[-1][4])))
@@ -344,7 +365,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
                         known[wrapper] = path, set(constant)
                     path, constant = known[wrapper]
                     text = text_at(root, path, constant) or text_at(root, article_path(own), constant)
-                    text = text or text_at(root, article_path(own))  # all pages of the host are the same
+                    if not text:  # the article itself has a marking word, or all pages of the host are the same
+                        text = (text_at(root, article_path(own, True), constant, True) or text_at(root, article_path(own))
+                                or text_at(root, [], constant, True))
                 texts.append(text)
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
