@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import table
 
-#: Training data: at most so many labelled documents of each language, and so many characters of each.
+#: Training data: about so many labelled documents of each language, with their whole texts.
 ROWS_PER_LANGUAGE = 200
-CHARS_PER_ROW = 3000
 #: Length of a training sequence and mean length of a stretch in one language, in words.
 SEQUENCE_WORDS, STRETCH_WORDS = 60, 30
 WEIGHTS = 1 << 17
@@ -99,10 +98,11 @@ def train(rows: list[tuple[str, str]], seed: int = 7) -> dict:
     stretches = []
     for language, text in rows:
         ids = [known.setdefault(w, len(known)) for w in words(text)]
-        while ids:
+        start = 0
+        while start < len(ids):
             size = int(rng.geometric(1 / STRETCH_WORDS))
-            stretches.append((ids[:size], languages.index(language)))
-            ids = ids[size:]
+            stretches.append((ids[start:start + size], languages.index(language)))
+            start += size
     weights = np.zeros((WEIGHTS, max(1, len(languages))), np.float32)
     transitions = np.zeros((weights.shape[1],) * 2, np.float32)
     if len(languages) > 1:
@@ -142,7 +142,7 @@ def _scores_of(weights: np.ndarray, flat: np.ndarray, owner: np.ndarray, size: i
     return _sum_rows(weights[flat], owner, size)
 
 
-def training_rows(labelled: DataFrame, rows: int = ROWS_PER_LANGUAGE, chars: int = CHARS_PER_ROW) -> list[tuple[str, str]]:
+def training_rows(labelled: DataFrame, rows: int = ROWS_PER_LANGUAGE) -> list[tuple[str, str]]:
     """A bounded sample of ``lang, text`` rows, spread over all rows by a hash of their id."""
     labelled = labelled.where("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -150,7 +150,7 @@ def training_rows(labelled: DataFrame, rows: int = ROWS_PER_LANGUAGE, chars: int
         return []
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, rows / n))])
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.try_element_at(share, F.col("lang")) * 1_000_000
-    found = (labelled.where(chosen).select("lang", F.substring("text", 1, chars).alias("text"), "doc_id")
+    found = (labelled.where(chosen).select("lang", "text", "doc_id")
              .limit(2 * rows * len(counts)).collect())
     return [(r["lang"], r["text"]) for r in sorted(found, key=lambda r: (r["doc_id"] is None, r["doc_id"]))]
 
