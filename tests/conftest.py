@@ -12,7 +12,7 @@ import pytest
 from tidemark.session import build_session
 
 TABLES = ["order_log", "payment_log", "recharge_log", "ip_ranges", "province_codes",
-          "consumer_offsets", "hourly_money_report"]
+          "consumer_offsets", "hourly_money_report", "ip_range_updates", "metric_store"]
 
 
 def data_dir(name: str) -> str:

@@ -58,6 +58,8 @@ CASES = [
     (payments.payment_takings_as_of, payments.PAYMENT_TAKINGS_AS_OF_SQL),
     (payments.payment_channel_daily_totals, payments.PAYMENT_CHANNEL_DAILY_TOTALS_SQL),
     (orders.order_daily_revenue_by_province, orders.ORDER_DAILY_REVENUE_BY_PROVINCE_SQL),
+    (payments.payment_phone_segments, payments.PAYMENT_PHONE_SEGMENTS_SQL),
+    (recharges.recharge_outage_report, recharges.RECHARGE_OUTAGE_REPORT_SQL),
 ]
 
 _connections: dict[str, object] = {}

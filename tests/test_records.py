@@ -27,7 +27,8 @@ GOOD = '{"date": "2024-06-01 10:00:00", "phoneNum": "13800000000", "money": 5}'
 
 
 @pytest.mark.parametrize("text", [GOOD + " trailing", GOOD + GOOD, GOOD + "}", GOOD.replace('"', "'"),
-                                  "[1]", "5", "", "null", GOOD[:-1]])
+                                  "[1]", "5", "", "null", GOOD[:-1], GOOD + ',"b":2', GOOD + ',"object":' + GOOD,
+                                  GOOD + "," + GOOD, GOOD.replace("5", "05"), GOOD.replace("5", "1.2.3"), GOOD.replace("5", "-")])
 def test_only_one_whole_json_object_is_valid(spark, text):
     assert parse_payments(log(spark, [text])).first()["reject_reason"] == "bad_json"
 
@@ -38,6 +39,18 @@ def test_unquoted_numbers_keep_their_spelling(spark, literal):
     assert (row["reject_reason"], row["phone"]) == (None, literal)
 
 
+def test_only_top_level_fields_count(spark):
+    text = r'{"x": {"phoneNum": 9.5, "money": 1}, "note": "a \" 2.50, \\", "phoneNum": 1.50, "money": "7", "date": "2024-06-01 10:00:00"}'
+    row = parse_payments(log(spark, [text])).first()
+    assert (row["reject_reason"], row["phone"], row["money"]) == (None, "1.50", 7)
+
+
+def test_long_notes_are_parsed(spark):
+    note = r"\u00e9 \" 1.5 - " * 50_000
+    row = parse_payments(log(spark, [GOOD.replace("{", '{"note": "' + note + '", "n": -0.0, ')])).first()
+    assert (row["reject_reason"], row["money"]) == (None, 5)
+
+
 def test_written_offsets_have_no_gap_or_repeat(spark, scratch):
     audit.publish_lines(spark, data_dir("sf0.01")).write.parquet(scratch + "/topic")
     found = spark.read.parquet(scratch + "/topic").groupBy("topic", "partition").agg(

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import orders, payments, recharges
-from tidemark.streaming import jobs
+from tidemark.streaming import jobs, metrics
 
 from .conftest import data_dir, rows_of
 
@@ -268,21 +268,49 @@ def test_topic_batches_are_capped_in_records(spark, monkeypatch):
     assert len(sizes) > 1 and max(sizes) <= 8000
 
 
-def test_ledger_shows_committed_batches_only(spark, monkeypatch, full):
-    """The ledger that a batch sees while it runs does not hold its own positions."""
-    from tidemark.sinks.tables import KeyedTable
+def test_ledger_can_be_read_while_the_job_waits(spark, full):
+    import threading
+    import time
 
-    seen = []
-    stage = KeyedTable.stage
-
-    def watched(table, rows, version):
-        stage(table, rows, version)
-        seen.append((version, table.latest()))
-
-    monkeypatch.setattr(KeyedTable, "stage", watched)
-    jobs.stream_offset_ledger(spark, full, max_files_per_trigger=1)
-    assert len(seen) > 1
-    assert all(shown == (version - 1 if version else None) for version, shown in seen)
+    expected = rows_of(jobs.stream_offset_ledger(spark, full))
+    run_dir = tempfile.mkdtemp(prefix="tidemark-run-")
+    assert rows_of(jobs.read_ledger(spark, run_dir)) == []
+    job = threading.Thread(target=jobs.stream_offset_ledger, args=(spark, full), daemon=True,
+                           kwargs={"run_dir": run_dir, "trigger": {"processingTime": "1 second"}})
+    job.start()
+    shown, until = [], time.monotonic() + 60
+    try:
+        while shown != expected and time.monotonic() < until:
+            time.sleep(0.5)
+            shown = rows_of(jobs.read_ledger(spark, run_dir))
+        assert shown == expected and job.is_alive()
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+        job.join(30)
+
+
+def test_state_of_read_blocks_is_a_mark(spark):
+    import pandas as pd
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state, size = State(), 1 << metrics.BLOCK_BITS
+
+    def fresh(offsets):
+        frame = pd.DataFrame({"offset": offsets, "_block": 3})
+        return [o for part in metrics._unseen(("t", 0, 3), iter([frame]), state) for o in part["offset"]]
+
+    first = 3 * size
+    assert fresh([first, first + 5, first]) == [first, first + 5]
+    assert fresh(range(first, first + size // 2)) == [o for o in range(first, first + size // 2) if o not in (first, first + 5)]
+    assert len(state.get[0]) < 200
+    assert len(fresh(range(first, first + size))) == size // 2
+    assert state.get == (b"",) and fresh([first + 9]) == []
 
 
 class FolderClient:

@@ -61,31 +61,36 @@ def digits_compare(a: Column, b: Column) -> Column:
             .when(a < b, -1).when(a > b, 1).otherwise(0))
 
 
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# Numbers that the JSON parser would spell in another way.
+_RESPELT_NUMBER = r"[0-9][.eE]|-0"
+
+
 def json_object_fields(value: Column | str, fields: list[str]) -> Column:
-    """Parse a JSON object, reading each field as text, into ``object`` (null when
-    the text is not an object), ``_end`` and ``_corrupt_record``.
+    """Parse a JSON object, reading each top-level field as text, into ``object`` (null
+    when the text is not an object), ``_end``, ``_corrupt_record`` and ``_count``.
 
     The text is parsed as a member of a larger object with a closing mark after
-    it, so anything that follows the object is seen as an error. JSON null becomes
-    null and escapes are decoded.
+    it, so anything that follows the object is seen as an error; as the content of an
+    array it must be a single value, so it cannot add members to the larger object. JSON
+    null becomes null and escapes are decoded. Unquoted numbers are put in quotes
+    first, so they keep their spelling (``1.50``, ``1E3``).
     """
     ddl = (f"`object` struct<{', '.join(f'`{f}`: string' for f in fields)}>, `_end` int, "
            "`_corrupt_record` string")
-    closed = F.concat(F.lit('{"object":'), col(value), F.lit(',"_end":1}'))
-    return F.from_json(closed, ddl, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
-                                     "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    text = col(value)
+    quoted = F.when(text.rlike(_RESPELT_NUMBER), F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')).otherwise(text)
+    closed = F.concat(F.lit('{"object":'), quoted, F.lit(',"_end":1}'))
+    parsed = F.from_json(closed, ddl, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+                                       "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.struct(parsed["object"].alias("object"), parsed["_end"].alias("_end"),
+                    parsed["_corrupt_record"].alias("_corrupt_record"),
+                    F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).alias("_count"))
 
 
 def not_json_object(parsed: Column) -> Column:
     """True when the text behind a :func:`json_object_fields` struct is not
     exactly one JSON object."""
-    return (parsed.isNull() | parsed["_corrupt_record"].isNotNull() | parsed["object"].isNull()
-            | ~parsed["_end"].eqNullSafe(F.lit(1)))
-
-
-def json_text(value: Column | str, parsed: Column, field: str) -> Column:
-    """A parsed field as text, where an unquoted number keeps its literal spelling
-    (``1.50``, ``1E3``), which the JSON parser would normalise."""
-    literal = F.regexp_extract(col(value), rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    text = parsed["object"][field]
-    return F.when(text.rlike(r"^-?[0-9]+[.eE]") & (literal != ""), literal).otherwise(text)
+    return (parsed["_corrupt_record"].isNotNull() | parsed["object"].isNull()
+            | ~parsed["_end"].eqNullSafe(F.lit(1)) | ~parsed["_count"].eqNullSafe(F.lit(1)))

@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.enrich import broadcast_if_small
-from tidemark.schemas import RECORD_KEY
+from tidemark.schemas import RECORD_KEY, TOPIC_GROUPS
 from tidemark.sources.tables import distinct_records
 
 
+def group_of(topic: str = "topic") -> F.Column:
+    """The consumer group that reads a topic; a topic without one is its own group."""
+    groups = F.create_map(*[F.lit(x) for pair in TOPIC_GROUPS.items() for x in pair])
+    return F.coalesce(F.try_element_at(groups, F.col(topic)), F.col(topic))
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """The rows of several frames with the same columns."""
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -37,13 +37,13 @@ def with_ip_num(orders: DataFrame, ip: str = "ip") -> DataFrame:
     return orders.withColumn("ip_num", ipv4_to_long(ip))
 
 
-def range_buckets(ranges: DataFrame) -> DataFrame:
-    """One row per (range, /16 bucket it touches)."""
+def range_buckets(ranges: DataFrame, columns: tuple[str, ...] = ("province",)) -> DataFrame:
+    """One row per (range, /16 bucket it touches), with the range's ``columns``."""
     return ranges.select(
         F.explode(F.sequence(F.shiftright("ip_start", BUCKET_BITS),
                              F.shiftright("ip_end", BUCKET_BITS))).alias("_bucket"),
         F.col("ip_start").alias("_lo"), F.col("ip_end").alias("_hi"),
-        F.col("province").alias("_province"))
+        *[F.col(c).alias(f"_{c}") for c in columns])
 
 
 def bucket_row_count(ranges: DataFrame) -> int:
@@ -55,10 +55,11 @@ def bucket_row_count(ranges: DataFrame) -> int:
 
 def locate_by_range(orders: DataFrame, ranges: DataFrame, ip_num: str = "ip_num",
                     label: str = UNKNOWN, broadcast_rows: int = BROADCAST_ROWS,
-                    salts: int = SALTS, bucket_rows: int | None = None) -> DataFrame:
-    """Left range join adding ``province``: the province of the range holding
+                    salts: int = SALTS, bucket_rows: int | None = None,
+                    columns: tuple[str, ...] = ("province",)) -> DataFrame:
+    """Left range join adding ``province`` (or the given ``columns``) of the range holding
     ``ip_num`` (both bounds inclusive), else ``label``. Row count is kept."""
-    buckets = range_buckets(ranges)
+    buckets = range_buckets(ranges, columns)
     if bucket_rows is None:
         bucket_rows = bucket_row_count(ranges)
     keyed = orders.withColumn("_bucket", F.shiftright(F.col(ip_num), BUCKET_BITS))
@@ -76,7 +77,7 @@ def locate_by_range(orders: DataFrame, ranges: DataFrame, ip_num: str = "ip_num"
         buckets = salted
     return joined.select(
         *[keyed[c] for c in orders.columns],
-        F.coalesce(buckets["_province"], F.lit(label)).alias("province"))
+        *[F.coalesce(buckets[f"_{c}"], F.lit(label)).alias(c) for c in columns])
 
 
 def locate_by_code(records: DataFrame, provinces: DataFrame, label: str = UNKNOWN,

@@ -46,6 +46,17 @@ def revenue_by_province(located: DataFrame) -> DataFrame:
     return located.groupBy("province").agg(F.sum("money").alias("revenue"))
 
 
+def revenue_moves(parsed: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Order count and revenue per old and new province.
+
+    ``stretches`` are disjoint address ranges with the province of both versions, so
+    one join locates an order in both."""
+    both = ("old_province", "province")
+    located = locate_by_range(encoded_orders(parsed), stretches, columns=both)
+    return (located.groupBy("old_province", F.col("province").alias("new_province"))
+            .agg(F.count("*").alias("order_count"), F.sum("money").alias("revenue")))
+
+
 def revenue_by_province_category(parsed: DataFrame, ranges: DataFrame) -> DataFrame:
     """Order count and revenue per province and category."""
     orders = locate_by_range(with_ip_num(valid(parsed, "ip", "money", "category")), ranges)

@@ -153,3 +153,33 @@ def takings_forecast(parsed: DataFrame, horizon: int = 7, half_life_weeks: float
             .select(F.date_format("_d", "yyyy-MM-dd").alias("day"), "weekday",
                     (F.col("_level") * F.coalesce(share, F.lit(1.0))).alias("forecast_money"),
                     F.coalesce("history_days", F.lit(0)).cast("bigint").alias("history_days")))
+
+
+SCORES = {"recency_score": "last_day", "frequency_score": "payment_count", "money_score": "total_money"}
+
+
+def phone_segments(parsed: DataFrame, levels: int = 5) -> DataFrame:
+    """Per phone: last payment day, number of payments and money, each scored from 1 to
+    ``levels`` against all phones.
+
+    A score is 1 plus the whole part of ``levels * b / n``, where b of the n phones have a
+    smaller value. Phones are counted per value first, and values are numbered in two
+    steps: inside ranges of values, and then by the size of all earlier ranges. So no
+    task sorts every phone, and equal values share a score.
+    """
+    phones = bucketed(parsed, "phone", "money").groupBy("phone").agg(
+        F.max("day").alias("last_day"), F.count("*").alias("payment_count"), F.sum("money").alias("total_money")).checkpoint()
+    total = phones.count()
+    out = phones
+    for score, column in SCORES.items():
+        values = phones.groupBy(column).agg(F.count("*").alias("_n")).repartitionByRange(column).sortWithinPartitions(column)
+        values = values.withColumn("_part", F.spark_partition_id()).checkpoint()
+        sizes = values.groupBy("_part").agg(F.sum("_n").alias("_size"))
+        before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+        sizes = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_earlier"))
+        inside = Window.partitionBy("_part").orderBy(column)
+        below = F.col("_earlier") + F.sum("_n").over(inside) - F.col("_n")
+        scored = values.join(F.broadcast(sizes), "_part").select(
+            column, (F.floor(F.lit(levels) * below / F.lit(max(total, 1)).cast("decimal(20,0)")) + 1).cast("int").alias(score))
+        out = out.join(scored, column)
+    return out.select("phone", *SCORES.values(), *SCORES)

@@ -8,7 +8,7 @@ and 12 characters of the log time, used as labels.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import prefix
@@ -167,3 +167,36 @@ def typed_requests(parsed: DataFrame) -> DataFrame:
     """Distinct valid request records with their typed columns."""
     return valid(parsed, *RECHARGE_FIELDS, where=is_request()).select(
         "topic", "partition", "offset", *RECHARGE_FIELDS)
+
+
+def outages(parsed: DataFrame, provinces: DataFrame, least_failures: int = 5) -> DataFrame:
+    """Unbroken runs of at least ``least_failures`` failed requests per province.
+
+    Requests are taken in the order of log time, then arrival. A run ends with the
+    province's next successful request (``recovered_at``, null if there is none).
+    Each failed request belongs to the run that the next success ends, so a run is
+    the failures between two successes. Successes and failures are numbered in two
+    steps: inside stretches of time, and then by what earlier stretches hold, so a
+    province with a large share of all requests is spread over several tasks.
+    """
+    order = F.struct("log_time", "timestamp", "topic", "partition", "offset")
+    reqs = located(parsed, provinces, "timestamp", "fee", where=is_request()).select(
+        "province", order.alias("at"), "ok", "fee")
+    parts = (reqs.repartitionByRange("province", "at").sortWithinPartitions("province", "at")
+             .withColumn("_part", F.spark_partition_id()).checkpoint())
+    inside = Window.partitionBy("_part", "province").orderBy("at")
+    numbered = parts.withColumn("_run", F.count_if("ok").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    held = parts.groupBy("province", "_part").agg(F.count_if("ok").alias("_oks"))
+    before = Window.partitionBy("province").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    held = held.select("province", "_part", F.coalesce(F.sum("_oks").over(before), F.lit(0)).alias("_earlier"))
+    runs = numbered.join(held, ["province", "_part"]).groupBy("province", (F.col("_run") + F.col("_earlier")).alias("_run")).agg(
+        F.min(F.when(F.col("ok"), F.col("at"))).alias("success"),  # the one that ended the run before
+        F.min(F.when(~F.col("ok"), F.col("at"))).alias("first"), F.max(F.when(~F.col("ok"), F.col("at"))).alias("last"),
+        F.count_if(~F.col("ok")).alias("failed_count"), F.sum(F.when(~F.col("ok"), F.col("fee"))).alias("failed_money"))
+    # A run with enough failures is joined to the success that opens the next run, which always has one.
+    ends = runs.select("province", (F.col("_run") - 1).alias("_run"), F.col("success.log_time").alias("recovered_at"))
+    long = runs.where(F.col("failed_count") >= least_failures).join(ends, ["province", "_run"], "left")
+    return long.select(
+        "province", F.row_number().over(Window.partitionBy("province").orderBy("_run")).cast("bigint").alias("outage_no"),
+        F.col("first.log_time").alias("started_at"), F.col("last.log_time").alias("ended_at"), "failed_count", "failed_money",
+        "recovered_at")

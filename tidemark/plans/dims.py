@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.schemas import IP_RANGES, PROVINCE_CODES
+from tidemark.schemas import IP_RANGE_UPDATES, IP_RANGES, PROVINCE_CODES
 from tidemark.session import fresh_dir
-from tidemark.sinks.kv import entries, table_store
+from tidemark.sinks.kv import ClientStore, entries, keep_only, table_store
+from tidemark.sinks.tables import KeyedTable
 from tidemark.sources import dims
 from tidemark.sources.tables import read_table
 
@@ -64,6 +65,30 @@ def ip_range_load_job(spark: SparkSession, root: str, store_path: str | None = N
     return store.read(KV_SCHEMA)
 
 
+def updated_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """The validated ranges with the delivered corrections laid over them, as
+    stretches with their old and new province. Kept as a snapshot for several uses."""
+    updates = dims.usable_updates(read_table(spark, root, IP_RANGE_UPDATES))
+    return dims.overlay_ranges(ip_range_dim(spark, root), updates).checkpoint()
+
+
+def ip_range_update_job(spark: SparkSession, root: str, store: KeyedTable | ClientStore | None = None,
+                        quarantine_path: str | None = None) -> DataFrame:
+    """Apply a delivery of overlapping corrections to the address ranges.
+
+    Where corrections overlap, the narrowest one holds. The new ranges are maximal blocks
+    of one province; they replace the range entries of the store, and entries of
+    ranges that no longer exist are removed. Lines of the delivery that cannot be used are
+    written to ``quarantine_path`` with their problem. Returns the new ranges."""
+    delivery = read_table(spark, root, IP_RANGE_UPDATES)
+    dims.line_problems(delivery).write.mode("overwrite").parquet(quarantine_path or fresh_dir(spark, "range-quarantine"))
+    blocks = dims.coalesce_ranges(updated_ranges(spark, root).select("ip_start", "ip_end", "province")).select(
+        F.col("block_start").alias("ip_start"), F.col("block_end").alias("ip_end"), "province").checkpoint()
+    keep_only(store or table_store(spark, fresh_dir(spark, "kv-ranges")), ip_range_entries(blocks),
+              ip_range_entries(ip_range_dim(spark, root)), F.col("key").startswith("city:"))
+    return blocks
+
+
 def province_dict_load_job(spark: SparkSession, root: str,
                            store_path: str | None = None) -> DataFrame:
     """Write the dictionary (one name per code) to the store as one hash."""

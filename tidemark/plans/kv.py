@@ -17,7 +17,7 @@ from tidemark.plans.dims import ip_range_dim, ip_range_entries, province_dim, pr
 from tidemark.plans.orders import parsed_orders, ranges
 from tidemark.plans.payments import parsed_payments
 from tidemark.plans.recharges import parsed_recharges
-from tidemark.session import fresh_dir
+from tidemark.session import fresh_dir, workspace
 from tidemark.sinks.kv import entries, table_store
 from tidemark.streaming import metrics
 
@@ -26,25 +26,21 @@ KPI_FIELDS = [("orderSum", "order_count"), ("Vorder", "success_count"),
               ("Forder", "fail_count"), ("money", "success_money")]
 
 
-def _text(df: DataFrame, key, field, value) -> DataFrame:
-    return entries(df, key, field, value, "string")
-
-
-def order_rollup(spark: SparkSession, root: str) -> DataFrame:
+def order_rollup(parsed: DataFrame, ranges: DataFrame) -> DataFrame:
     """Orders and revenue per product and province."""
-    orders = with_ip_num(valid(parsed_orders(spark, root), "ip", "money", "product"))
-    return (locate_by_range(orders, ranges(spark, root)).groupBy("product", "province")
+    orders = with_ip_num(valid(parsed, "ip", "money", "product"))
+    return (locate_by_range(orders, ranges).groupBy("product", "province")
             .agg(F.sum("money").alias("revenue"), F.count("*").alias("order_count")))
 
 
-def payment_rollup(spark: SparkSession, root: str) -> DataFrame:
+def payment_rollup(parsed: DataFrame) -> DataFrame:
     """Payment totals per day, per phone and month, and per phone."""
-    return metrics.payment_stats(valid(parsed_payments(spark, root), "timestamp", "paid_at", "phone", "money"))
+    return metrics.payment_stats(valid(parsed, "timestamp", "paid_at", "phone", "money"))
 
 
-def recharge_rollup(spark: SparkSession, root: str) -> DataFrame:
+def recharge_rollup(parsed: DataFrame) -> DataFrame:
     """Request counters per minute."""
-    return recharge_ops.kpis(parsed_recharges(spark, root), "minute")
+    return recharge_ops.kpis(parsed, "minute")
 
 
 def total(column: str) -> Column:
@@ -52,36 +48,44 @@ def total(column: str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0)).alias(column)
 
 
-def order_entries(rollup: DataFrame) -> DataFrame:
+def order_entries(rollup: DataFrame, value_type: str) -> DataFrame:
     """Revenue (``总额``), orders per product and revenue per province (``城市``)."""
     products = rollup.groupBy("product").agg(total("order_count"))
     provinces = rollup.groupBy("province").agg(total("revenue"))
-    return (_text(rollup.agg(total("revenue")), F.lit("总额"), F.lit(""), F.col("revenue"))
-            .unionByName(_text(products, F.col("product"), F.lit(""), F.col("order_count")))
-            .unionByName(_text(provinces, F.lit("城市"), F.col("province"), F.col("revenue"))))
+    return (entries(rollup.agg(total("revenue")), F.lit("总额"), F.lit(""), F.col("revenue"), value_type)
+            .unionByName(entries(products, F.col("product"), F.lit(""), F.col("order_count"), value_type))
+            .unionByName(entries(provinces, F.lit("城市"), F.col("province"), F.col("revenue"), value_type)))
 
 
-def recharge_entries(minutes: DataFrame) -> DataFrame:
+def recharge_entries(minutes: DataFrame, value_type: str) -> DataFrame:
     """All-time counters (``orderwithAll:<field>``) and per-minute hashes."""
     overall = minutes.agg(*[total(column) for _, column in KPI_FIELDS])
     out = None
     for name, column in KPI_FIELDS:
-        part = (_text(overall, F.lit(f"orderwithAll:{name}"), F.lit(""), F.col(column))
-                .unionByName(_text(minutes, F.concat(F.lit("orderwithMin:"), F.col("minute")),
-                                   F.lit(name), F.col(column))))
+        part = (entries(overall, F.lit(f"orderwithAll:{name}"), F.lit(""), F.col(column), value_type)
+                .unionByName(entries(minutes, F.concat(F.lit("orderwithMin:"), F.col("minute")),
+                                     F.lit(name), F.col(column), value_type)))
         out = part if out is None else out.unionByName(part)
     return out
 
 
-def kv_counter_sink(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
-    """Publish the metrics of all three logs to one key-value store.
+def metric_entries(orders: DataFrame, payments: DataFrame, recharges: DataFrame, ranges: DataFrame,
+                   value_type: str = "double") -> DataFrame:
+    """The store entries of all metrics over the given parsed records.
 
     Each log is read once, into a small rollup kept in the checkpoint folder
     from which all of its entries are made."""
+    workspace(orders.sparkSession)
+    return (order_entries(order_rollup(orders, ranges).checkpoint(), value_type)
+            .unionByName(metrics.payment_entries(payment_rollup(payments).checkpoint(), value_type))
+            .unionByName(recharge_entries(recharge_rollup(recharges).checkpoint(), value_type)))
+
+
+def kv_counter_sink(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+    """Publish the metrics of all three logs to one key-value store."""
     store = table_store(spark, store_path or fresh_dir(spark, "kv-metrics"))
-    store.upsert(order_entries(order_rollup(spark, root).checkpoint())
-                 .unionByName(metrics.payment_entries(payment_rollup(spark, root).checkpoint(), "string"))
-                 .unionByName(recharge_entries(recharge_rollup(spark, root).checkpoint())))
+    store.upsert(metric_entries(parsed_orders(spark, root), parsed_payments(spark, root), parsed_recharges(spark, root),
+                                ranges(spark, root), "string"))
     return store.read(KV_TEXT)
 
 

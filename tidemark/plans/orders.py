@@ -8,10 +8,15 @@ registered under their names; tests compare the jobs with them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import orders as ops
 from tidemark.operators.parse import ORDER_FIELDS, parse_orders, records
+from tidemark.plans.dims import updated_ranges
 from tidemark.schemas import ENVELOPE_COLUMNS, IP_RANGES, ORDER_LOG
+from tidemark.session import fresh_dir
+from tidemark.sinks.kv import ClientStore, entries, keep_only, table_store
+from tidemark.sinks.tables import KeyedTable
 from tidemark.sources.dims import validated_ip_ranges
 from tidemark.sources.tables import read_log, read_table
 
@@ -86,6 +91,24 @@ def order_daily_revenue_by_province(spark: SparkSession, root: str) -> DataFrame
     return ops.daily_revenue_by_province(parsed_orders(spark, root), ranges(spark, root))
 
 
+def order_revenue_restatement_job(spark: SparkSession, root: str,
+                                  store: KeyedTable | ClientStore | None = None) -> DataFrame:
+    """Restate province revenue for all past orders after a delivery of range corrections.
+
+    Returns which revenue moved from which province to which, orders that stay
+    included. The restated revenue per province replaces the hash ``城市`` in the store, and
+    provinces left without orders are removed from it."""
+    moves = ops.revenue_moves(parsed_orders(spark, root), updated_ranges(spark, root)).checkpoint()
+
+    def province_entries(column: str) -> DataFrame:
+        revenue = moves.groupBy(column).agg(F.sum("revenue").alias("revenue"))
+        return entries(revenue, F.lit("城市"), F.col(column), F.col("revenue"))
+
+    keep_only(store or table_store(spark, fresh_dir(spark, "kv-restated")), province_entries("new_province"),
+              province_entries("old_province"), F.col("key") == "城市")
+    return moves
+
+
 class UnbalancedOrdersError(RuntimeError):
     """Order records, rejects and the province breakdown do not add up."""
 

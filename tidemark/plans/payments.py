@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import payments as ops
 from tidemark.operators.parse import PAYMENT_FIELDS, parse_payments, records, valid
 from tidemark.schemas import ENVELOPE_COLUMNS, PAYMENT_LOG
+from tidemark.session import workspace
 from tidemark.sources.tables import read_log
 
 
@@ -48,6 +49,13 @@ def payment_current_avg(spark: SparkSession, root: str) -> DataFrame:
     return ops.current_avg(parsed_payments(spark, root))
 
 
+def payment_phone_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Every phone scored by how recently, how often and how much it paid, to find
+    loyal and lapsing customers."""
+    workspace(spark)
+    return ops.phone_segments(parsed_payments(spark, root))
+
+
 def payment_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Per payment day, how many payments arrived on a later day and how late."""
     return ops.late_arrivals(parsed_payments(spark, root))
@@ -172,3 +180,15 @@ SELECT coalesce(channel, 'UNKNOWN') AS channel, day, CAST(sum(money) AS BIGINT)
        CAST(count(*) AS BIGINT) AS payment_count
 FROM payments GROUP BY 1, 2
 """
+
+PAYMENT_PHONE_SEGMENTS_SQL = PAYMENTS_CTE + """
+, phones AS (
+  SELECT phone, max(day) AS last_day, count(*) AS payment_count, CAST(sum(money) AS BIGINT) AS total_money
+  FROM payments GROUP BY phone
+)
+SELECT phone, last_day, payment_count, total_money,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_day) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY payment_count) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY total_money) - 1) // count(*) OVER () AS INTEGER) AS money_score
+FROM phones
+"""

@@ -9,6 +9,7 @@ from tidemark.operators import recharges as ops
 from tidemark.operators.enrich import locate_by_code
 from tidemark.operators.parse import RECHARGE_FIELDS, parse_recharges, records, valid
 from tidemark.schemas import ENVELOPE_COLUMNS, PROVINCE_CODES, RECHARGE_LOG
+from tidemark.session import workspace
 from tidemark.sources.dims import province_dim
 from tidemark.sources.tables import read_log, read_table
 
@@ -29,6 +30,13 @@ def recharge_log_parse(spark: SparkSession, root: str) -> DataFrame:
         *ENVELOPE_COLUMNS, *RECHARGE_FIELDS, "reject_reason")
 
 
+def recharge_outage_report(spark: SparkSession, root: str, least_failures: int = 5) -> DataFrame:
+    """Recharge outages per province: unbroken runs of failed requests with their start,
+    end, recovery and the money that failed."""
+    workspace(spark)
+    return ops.outages(parsed_recharges(spark, root), provinces(spark, root), least_failures)
+
+
 def recharge_time_buckets(spark: SparkSession, root: str) -> DataFrame:
     """Valid recharge records with their day, hour and minute labels."""
     return ops.with_buckets(valid(parsed_recharges(spark, root), "log_time")).select(
@@ -244,3 +252,21 @@ FROM d LEFT JOIN m ON d.day = m.day
 RECHARGE_PROVINCE_MINUTE_KPIS_SQL = RECHARGES_CTE + f"""
 SELECT province, minute, {KPIS_SQL} FROM located WHERE is_request GROUP BY province, minute
 """
+
+RECHARGE_OUTAGE_REPORT_SQL = RECHARGES_CTE + """
+, asked AS (
+  SELECT l.*, r."timestamp" FROM located l JOIN rc_rec r USING (topic, "partition", "offset") WHERE is_request
+), marked AS (
+  SELECT *, lead(log_time) OVER w AS next_time,
+         count(*) FILTER (WHERE ok) OVER (w ROWS UNBOUNDED PRECEDING) AS run
+  FROM asked WINDOW w AS (PARTITION BY province ORDER BY log_time, "timestamp", topic, "partition", "offset")
+), runs AS (
+  SELECT province, run, min(log_time) AS started_at, max(log_time) AS ended_at, count(*) AS failed_count,
+         CAST(sum(fee) AS BIGINT) AS failed_money,
+         arg_max_null(next_time, struct_pack(a := log_time, b := "timestamp", c := topic, d := "partition", e := "offset")) AS recovered_at
+  FROM marked WHERE failed GROUP BY province, run HAVING count(*) >= 5
+)
+SELECT province, row_number() OVER (PARTITION BY province ORDER BY run) AS outage_no, started_at, ended_at, failed_count,
+       failed_money, recovered_at
+FROM runs
+"""

@@ -27,11 +27,19 @@ TOPIC_GROUPS = {
     RECHARGE_TOPIC: "topup-metrics",
 }
 
+LOG_TOPICS = {
+    "order_log": ORDER_TOPIC,
+    "payment_log": PAYMENT_TOPIC,
+    "recharge_log": RECHARGE_TOPIC,
+}
+
 # Table names inside a data folder.
 ORDER_LOG = "order_log"
 PAYMENT_LOG = "payment_log"
 RECHARGE_LOG = "recharge_log"
 IP_RANGES = "ip_ranges"
+IP_RANGE_UPDATES = "ip_range_updates"
+METRIC_STORE = "metric_store"
 PROVINCE_CODES = "province_codes"
 CONSUMER_OFFSETS = "consumer_offsets"
 HOURLY_MONEY_REPORT = "hourly_money_report"

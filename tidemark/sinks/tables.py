@@ -14,20 +14,22 @@ folder); they never delete anything outside that path.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 VERSION = "version"
+DELETED = "deleted"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a table that can be read."""
     try:
         spark.read.parquet(path).limit(0).collect()
         return True
-    except Exception as err:  # a missing path is the only expected failure
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) \
-                or "UNABLE_TO_INFER_SCHEMA" in str(err):
+    except AnalysisException as err:  # nothing there, or a folder without a file so far
+        if err.getCondition() == "PATH_NOT_FOUND" or "Unable to infer schema" in str(err):
             return False
         raise
 
@@ -48,7 +50,7 @@ class KeyedTable:
         self.log_path = f"{path}/_log"
 
     def latest(self) -> int | None:
-        if not _exists(self.spark, self.log_path):
+        if not has_table(self.spark, self.log_path):
             return None
         return self.spark.read.parquet(self.log_path).agg(F.max(VERSION)).first()[0]
 
@@ -58,26 +60,23 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, version: int | None = None) -> int:
         """Set the given rows (unique per key) as absolute values; returns the
         version written. Without ``version`` the next free one is used."""
+        return self._write(rows.withColumn(DELETED, F.lit(False)), version)
+
+    def delete(self, keys: DataFrame, version: int | None = None) -> None:
+        """Remove the rows with the given keys; keys that are absent do no harm."""
+        if self.exists():
+            columns = [F.col(f.name) if f.name in self.key else F.lit(None).cast(f.dataType).alias(f.name)
+                       for f in self.read().schema]
+            self._write(keys.select(*columns, F.lit(True).alias(DELETED)), version)
+
+    def _write(self, rows: DataFrame, version: int | None) -> int:
         if version is None:
             latest = self.latest()
             version = 0 if latest is None else latest + 1
-        self.stage(rows, version)
-        self._record(version)
-        return version
-
-    def stage(self, rows: DataFrame, version: int) -> None:
-        """Write a version that readers see only once it is published."""
         rows.write.mode("overwrite").parquet(f"{self.path}/{VERSION}={version}")
-
-    def publish(self, version: int) -> None:
-        """Let readers see the staged versions up to ``version``."""
-        latest = self.latest()
-        if latest is None or latest < version:
-            self._record(version)
-
-    def _record(self, version: int) -> None:
         log = self.spark.createDataFrame([(version,)], f"{VERSION} long")
         log.coalesce(1).write.mode("append").parquet(self.log_path)
+        return version
 
     def read(self, schema=None) -> DataFrame:
         """The current row of every key; an empty frame of ``schema`` before
@@ -90,7 +89,7 @@ class KeyedTable:
         versions = self.spark.read.parquet(self.path).where(F.col(VERSION) <= latest)
         newest = Window.partitionBy(*self.key).orderBy(F.desc(VERSION))
         return (versions.withColumn("_rank", F.row_number().over(newest))
-                .where(F.col("_rank") == 1).drop("_rank", VERSION))
+                .where((F.col("_rank") == 1) & ~F.col(DELETED)).drop("_rank", VERSION, DELETED))
 
 
 class VersionedTable:
@@ -110,7 +109,7 @@ class VersionedTable:
         return f"{self.path}/{VERSION}={version}"
 
     def latest(self) -> int | None:
-        if not _exists(self.spark, self.log_path):
+        if not has_table(self.spark, self.log_path):
             return None
         return self.spark.read.parquet(self.log_path).agg(F.max(VERSION)).first()[0]
 
@@ -130,3 +129,17 @@ class VersionedTable:
         if latest is None:
             raise FileNotFoundError(f"no version of {self.path} has been written")
         return self.spark.read.parquet(self._version_path(latest))
+
+    def stream(self) -> DataFrame:
+        """The newest version as a stream that delivers its rows once."""
+        return self.spark.readStream.schema(self.read().schema).parquet(self._version_path(self.latest()))
+
+
+def written_once(table: VersionedTable, rows: DataFrame) -> DataFrame:
+    """The contents of ``table``, which are ``rows`` if nothing has been written to it before.
+
+    For what a job takes over at its very first start: later starts see the same rows,
+    and a write that was cut short counts as none."""
+    if table.latest() is None:
+        table.replace(rows)
+    return table.read()

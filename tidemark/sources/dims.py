@@ -10,6 +10,8 @@ inside /16 address buckets, so no step needs the whole file in one task.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from tidemark.session import workspace
 MAX_IPV4 = 4294967295
 # Addresses per bucket are 2**BUCKET_BITS; buckets also drive the range join.
 BUCKET_BITS = 16
+# Addresses that are laid over each other in one array: 2**OVERLAY_BITS.
+OVERLAY_BITS = 20
 
 
 class InvalidRangesError(ValueError):
@@ -85,7 +89,7 @@ def ip_range_problems(lines: DataFrame) -> DataFrame:
     return _problems(range_lines(lines))
 
 
-def _problems(classified: DataFrame) -> DataFrame:
+def _line_problems(classified: DataFrame) -> DataFrame:
     kinds = classified.select(
         "line",
         F.array_compact(F.array(
@@ -94,9 +98,12 @@ def _problems(classified: DataFrame) -> DataFrame:
             F.when(F.col("inverted"), F.lit("inverted")),
             F.when(F.col("out_of_range"), F.lit("out_of_range")),
         )).alias("_kinds"))
-    simple = kinds.select("line", F.explode("_kinds").alias("problem"))
+    return kinds.select("line", F.explode("_kinds").alias("problem"))
+
+
+def _problems(classified: DataFrame) -> DataFrame:
     overlaps = _overlapping_lines(classified).withColumn("problem", F.lit("overlap"))
-    return simple.unionByName(overlaps)
+    return _line_problems(classified).unionByName(overlaps)
 
 
 def ip_ranges(lines: DataFrame) -> DataFrame:
@@ -158,6 +165,72 @@ def coalesce_ranges(ranges: DataFrame, group_bits: int = 20) -> DataFrame:
             .select("block_start", "block_end", "province", "range_count"))
 
 
+def usable_updates(lines: DataFrame) -> DataFrame:
+    """The ranges (ip_start, ip_end, province) among the lines of a delivery of
+    corrections; they may overlap. Lines that are no range, inverted or out of bounds
+    are left out (:func:`line_problems` names them)."""
+    return range_lines(lines).where("is_range and not out_of_range and not inverted").select("ip_start", "ip_end", "province")
+
+
+def line_problems(lines: DataFrame) -> DataFrame:
+    """Every line that is not usable on its own, with its problem: blank, malformed,
+    inverted or out_of_range."""
+    return _line_problems(range_lines(lines))
+
+
+def _winners(parts: pd.DataFrame) -> pd.DataFrame:
+    """Paint the ranges of one address group over each other, weakest first, and
+    return the stretches of equal colour."""
+    base = int(parts["group"].iloc[0]) << OVERLAY_BITS
+    parts = parts.sort_values(["is_update", "width", "ip_start", "province"], ascending=[True, False, True, True])
+    names = sorted(set(parts["province"]))
+    number = {name: i for i, name in enumerate(names)}
+    old = np.full(1 << OVERLAY_BITS, -1, np.int32)
+    new = old.copy()
+    for first, last, province, is_update in zip(parts["first"] - base, parts["last"] - base + 1, parts["province"], parts["is_update"]):
+        new[first:last] = number[province]
+        if not is_update:
+            old[first:last] = number[province]
+    edges = np.flatnonzero((old[1:] != old[:-1]) | (new[1:] != new[:-1])) + 1
+    starts = np.r_[0, edges]
+    ends = np.r_[edges, len(new)] - 1
+    held = new[starts] >= 0
+    named = np.array([*names, None], object)
+    return pd.DataFrame({"ip_start": starts[held] + base, "ip_end": ends[held] + base,
+                         "old_province": named[old[starts[held]]], "province": named[new[starts[held]]]})
+
+
+def overlay_ranges(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """Lay overlapping ``updates`` over the disjoint ``current`` ranges (all of them
+    ip_start, ip_end, province).
+
+    An address takes the province of the narrowest update that holds it (then the one
+    with the greatest start, then the greatest province), else its current one.
+    Returns disjoint stretches: ip_start, ip_end, old_province (null where there was
+    none) and province.
+
+    The address space is cut into groups of ``2**OVERLAY_BITS`` addresses. A group that no
+    update touches is left as it is; in every other group the ranges are painted over
+    each other in an array of that size, so memory does not depend on the number of ranges.
+    """
+    def parts(ranges: DataFrame, is_update: bool) -> DataFrame:
+        groups = F.sequence(F.shiftright("ip_start", OVERLAY_BITS), F.shiftright("ip_end", OVERLAY_BITS))
+        cut = ranges.select("*", F.explode(groups).alias("group"))
+        base = F.shiftleft("group", OVERLAY_BITS)
+        return cut.select("group", F.greatest("ip_start", base).alias("first"),
+                          F.least("ip_end", base + F.lit((1 << OVERLAY_BITS) - 1)).alias("last"),
+                          (F.col("ip_end") - F.col("ip_start")).alias("width"), "ip_start", "province", F.lit(is_update).alias("is_update"))
+
+    changed = parts(updates.distinct(), True)
+    touched = F.broadcast(changed.select("group").distinct())  # at most 2**(32 - OVERLAY_BITS) rows
+    before = parts(current, False)
+    painted = changed.unionAll(before.join(touched, "group", "left_semi")).groupBy("group").applyInPandas(
+        _winners, "ip_start long, ip_end long, old_province string, province string")
+    untouched = before.join(touched, "group", "left_anti").select(
+        F.col("first").alias("ip_start"), F.col("last").alias("ip_end"), F.col("province").alias("old_province"), "province")
+    return painted.unionAll(untouched)
+
+
 def province_entries(lines: DataFrame) -> DataFrame:
     """(province_code, province) pairs of the dictionary, before one name is
     chosen per code. Lines with fewer than two fields or an empty code are

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sinks.tables import _exists
+from tidemark.sinks.tables import has_table
 from tidemark.sources.tables import distinct_records
 
 PARTITIONS = ["topic", "arrival_date"]
@@ -30,7 +30,7 @@ def with_arrival_date(raw: DataFrame) -> DataFrame:
 def land(spark: SparkSession, raw: DataFrame, path: str) -> None:
     """Append the records of ``raw`` that the table at ``path`` lacks."""
     fresh = with_arrival_date(distinct_records(raw)).select(*COLUMNS)
-    if _exists(spark, path):
+    if has_table(spark, path):
         touched = with_arrival_date(raw).select(*PARTITIONS).distinct().collect()
         days = sorted({r.arrival_date for r in touched})
         topics = sorted({r.topic for r in touched})

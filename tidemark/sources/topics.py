@@ -11,7 +11,6 @@ batch.
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,30 +23,22 @@ FILE_ORDER = ["timestamp", "partition", "offset"]
 LOCAL_INDEX_BITS = 33
 
 
-def _local_file(path: str) -> str | None:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return local if local.startswith("/") and os.path.isfile(local) else None
-
-
 def file_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1,
                       max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of envelope rows from a folder of parquet files,
     read from the earliest file, at most ``max_files_per_trigger`` files (or
     ``max_bytes_per_trigger`` bytes, when given) per batch.
 
-    A single file is read through its folder with a file-name filter, since a
-    file stream needs a folder.
+    A file stream only takes a single file by a pattern, so the path's last
+    character is given as one; it matches a file and a folder alike.
     """
     reader = spark.readStream.schema(ENVELOPE)
     if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     else:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    single = _local_file(path)
-    if single:
-        reader = reader.option("pathGlobFilter", os.path.basename(single))
-        path = os.path.dirname(single)
-    return reader.parquet(path)
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def kafka_topic_stream(spark: SparkSession, servers: str, topic: str,

@@ -21,11 +21,14 @@ place of a table in the run folder. With a source no record keys are kept in sta
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.operators.audit import group_of, union_all
 from tidemark.operators.enrich import (broadcast_if_small, bucket_row_count, locate_by_code,
                                        locate_by_range, with_ip_num)
 from tidemark.operators.parse import parse_orders, parse_payments, parse_recharges
@@ -36,7 +39,7 @@ from tidemark.schemas import (CONSUMER_OFFSETS, IP_RANGES, ORDER_LOG, ORDER_TOPI
                               TOPIC_GROUPS)
 from tidemark.session import fresh_dir
 from tidemark.sinks.kv import ClientStore, entries, table_store
-from tidemark.sinks.tables import KeyedTable, VersionedTable
+from tidemark.sinks.tables import KeyedTable, VersionedTable, has_table, written_once
 from tidemark.sources.dims import province_dim, validated_ip_ranges
 from tidemark.sources.tables import read_table, table_path
 from tidemark.sources.topics import file_topic_stream
@@ -47,6 +50,7 @@ AVAILABLE_NOW = {"availableNow": True}
 # (see tidemark.sources.topics.write_topic_files) this caps records per batch.
 FILES_PER_TRIGGER = 64
 RECORDS_PER_TRIGGER = 16_000_000
+POSITIONS = "topic string, partition int, until_offset bigint"
 KV_BIGINT = "key string, field string, value bigint"
 KV_DOUBLE = "key string, field string, value double"
 CURRENT_AVG = "phone string, month string, avg_money double, last_arrival struct<timestamp:timestamp_ntz,partition:int,offset:bigint>"
@@ -113,17 +117,6 @@ def wait_for_data(query: StreamingQuery, trigger: dict | None) -> None:
             break
 
 
-def last_committed(run: StreamRun, name: str) -> int | None:
-    """The newest batch that the checkpoint of query ``name`` holds as committed."""
-    try:
-        commits = run.spark.read.text(f"{run.checkpoint(name)}/commits")
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-    return commits.agg(F.max(F.col("_metadata.file_name").try_cast("bigint"))).first()[0]
-
-
 class RecordStream:
     """Each record of a topic, once, landed by one query for several readers.
 
@@ -148,11 +141,14 @@ class RecordStream:
                            sink_path=self.path)
         wait_for_data(self.query, trigger)
 
-    def valid(self) -> DataFrame:
-        """A stream of the landed valid records. Landing batches are already
+    def landed(self) -> DataFrame:
+        """A stream of the landed records. Landing batches are already
         capped, so whatever has landed is read at once and never falls behind."""
-        landed = self.spark.readStream.schema(self.schema).parquet(self.path)
-        return landed.where(F.col("reject_reason").isNull()).drop("value")
+        return self.spark.readStream.schema(self.schema).parquet(self.path)
+
+    def valid(self) -> DataFrame:
+        """A stream of the landed valid records."""
+        return self.landed().where(F.col("reject_reason").isNull()).drop("value")
 
 
 def preview_query(records: RecordStream, run: StreamRun, trigger: dict | None) -> StreamingQuery:
@@ -166,10 +162,13 @@ def preview_query(records: RecordStream, run: StreamRun, trigger: dict | None) -
 
 def zero_totals(run: StreamRun, name: str, table: KeyedTable | ClientStore, rows: list[tuple],
                 schema: str) -> None:
-    """Before query ``name`` commits its first batch, set its totals to 0, so they
+    """Before query ``name`` starts for the first time, set its totals to 0, so they
     exist when no record is valid. The version is below that of every batch."""
-    if last_committed(run, name) is None:
-        table.upsert(run.spark.createDataFrame(rows, schema), -1)
+    begun = VersionedTable(run.spark, run.table(f"{name}-begun"))
+    if begun.latest() is None:
+        zeros = run.spark.createDataFrame(rows, schema)
+        table.upsert(zeros, -1)
+        begun.replace(zeros)
 
 
 def upsert_into(table: KeyedTable):
@@ -184,12 +183,15 @@ def read_quarantine(spark: SparkSession, run_dir: str) -> DataFrame:
             .select(*RECORD_KEY, "timestamp", "value", "reject_reason"))
 
 
-def _located_orders(spark: SparkSession, root: str, stream: DataFrame, *columns: str):
+def _revenue_query(spark: SparkSession, root: str, stream: DataFrame, run: StreamRun, trigger: dict | None) -> DataFrame:
+    """Keep revenue per province of an order stream current and return its table."""
     ranges = validated_ip_ranges(read_table(spark, root, IP_RANGES))  # a snapshot already
-    parsed = parse_orders(stream)
-    orders = metrics.valid_records(parsed, "ip", "money", *columns)
-    located = locate_by_range(with_ip_num(orders), ranges, bucket_rows=bucket_row_count(ranges))
-    return parsed, located
+    records = RecordStream(spark, parse_orders(stream), run, ["ip", "money"], trigger)
+    located = locate_by_range(with_ip_num(records.valid()), ranges, bucket_rows=bucket_row_count(ranges))
+    revenue = located.groupBy("province").agg(F.sum("money").alias("revenue"))
+    table = KeyedTable(spark, run.table("revenue"), ["province"])
+    wait([records.query, start(revenue, run, "revenue", upsert_into(table), trigger=trigger)])
+    return table.read("province string, revenue bigint")
 
 
 def _order_kv_job(spark, root, name, specs, run_dir, max_files_per_trigger, trigger,
@@ -359,10 +361,11 @@ def stream_running_totals(spark: SparkSession, root: str, run_dir: str | None =
     as (metric, item, amount) rows."""
     run = _run(spark, "running-totals", run_dir)
     parsed = parse_orders(log_stream(spark, root, ORDER_LOG, max_files_per_trigger))
-    totals = metrics.running_totals(metrics.valid_records(parsed, "product", "category", "money"))
+    records = RecordStream(spark, parsed, run, ["product", "category", "money"], trigger)
+    totals = metrics.running_totals(records.valid())
     table = KeyedTable(spark, run.table("totals"), ["metric", "item"])
     zero_totals(run, "totals", table, [("revenue", "", 0)], "metric string, item string, amount bigint")
-    wait([start(totals, run, "totals", upsert_into(table), trigger=trigger)])
+    wait([records.query, start(totals, run, "totals", upsert_into(table), trigger=trigger)])
     return table.read("metric string, item string, amount bigint")
 
 
@@ -372,9 +375,10 @@ def stream_tumbling_totals(spark: SparkSession, root: str, run_dir: str | None =
     age (no watermark, so nothing is dropped as late)."""
     run = _run(spark, "tumbling-totals", run_dir)
     parsed = parse_payments(log_stream(spark, root, PAYMENT_LOG, max_files_per_trigger))
-    totals = metrics.tumbling_totals(metrics.valid_records(parsed, "paid_at", "money"))
+    records = RecordStream(spark, parsed, run, ["paid_at", "money"], trigger)
+    totals = metrics.tumbling_totals(records.valid())
     table = KeyedTable(spark, run.table("buckets"), ["grain", "bucket"])
-    wait([start(totals, run, "buckets", upsert_into(table), trigger=trigger)])
+    wait([records.query, start(totals, run, "buckets", upsert_into(table), trigger=trigger)])
     return table.read("grain string, bucket string, total_money bigint, payment_count bigint")
 
 
@@ -384,12 +388,7 @@ def stream_enriched_revenue(spark: SparkSession, root: str, run_dir: str | None
     """The order stream joined to the address ranges loaded at start, with
     revenue per province kept current."""
     run = _run(spark, "enriched-revenue", run_dir)
-    _, located = _located_orders(spark, root, log_stream(spark, root, ORDER_LOG,
-                                                         max_files_per_trigger))
-    revenue = located.groupBy("province").agg(F.sum("money").alias("revenue"))
-    table = KeyedTable(spark, run.table("revenue"), ["province"])
-    wait([start(revenue, run, "revenue", upsert_into(table), trigger=trigger)])
-    return table.read("province string, revenue bigint")
+    return _revenue_query(spark, root, log_stream(spark, root, ORDER_LOG, max_files_per_trigger), run, trigger)
 
 
 def stream_resume(spark: SparkSession, root: str, run_dir: str | None = None,
@@ -408,47 +407,49 @@ def stream_resume(spark: SparkSession, root: str, run_dir: str | None = None,
     saved = (read_table(spark, root, CONSUMER_OFFSETS)
              .where((F.col("group_id") == group_id) & (F.col("topic") == ORDER_TOPIC))
              .select("topic", "partition", "until_offset"))
-    saved.write.mode("ignore").parquet(run.table("start_positions"))
-    saved = spark.read.schema(saved.schema).parquet(run.table("start_positions"))
+    saved = written_once(VersionedTable(spark, run.table("start_positions")), saved)
     stream = log_stream(spark, root, ORDER_LOG, max_files_per_trigger)
     fresh = (stream.join(broadcast_if_small(saved), ["topic", "partition"], "left")
              .where(F.col("until_offset").isNull() | (F.col("offset") >= F.col("until_offset")))
              .drop("until_offset"))
-    _, located = _located_orders(spark, root, fresh)
-    revenue = located.groupBy("province").agg(F.sum("money").alias("revenue"))
-    table = KeyedTable(spark, run.table("revenue"), ["province"])
-    wait([start(revenue, run, "revenue", upsert_into(table), trigger=trigger)])
-    return table.read("province string, revenue bigint")
+    return _revenue_query(spark, root, fresh, run, trigger)
+
+
+def _furthest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The next offset to read per topic partition, after the records of one task."""
+    ends: dict[tuple, int] = {}
+    for batch in batches:
+        found = pa.Table.from_batches([batch]).group_by(["topic", "partition"]).aggregate([("offset", "max")])
+        for r in found.to_pylist():
+            key = r["topic"], r["partition"]
+            ends[key] = max(ends.get(key, 0), r["offset_max"] + 1)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([t for t, _ in ends], pa.string()), pa.array([p for _, p in ends], pa.int32()), pa.array(ends.values(), pa.int64())],
+        ["topic", "partition", "until_offset"])
+
+
+def read_ledger(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The read progress of a ledger run, which may still be going on: the committed batches."""
+    path = StreamRun(spark, run_dir).table("positions")
+    positions = (spark.read.schema(POSITIONS).parquet(path) if has_table(spark, path)
+                 else spark.createDataFrame([], POSITIONS))
+    return positions.groupBy(group_of().alias("group_id"), "topic", "partition").agg(F.max("until_offset").alias("until_offset"))
 
 
 def stream_offset_ledger(spark: SparkSession, root: str, run_dir: str | None = None,
                          max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None) -> DataFrame:
     """Read progress per consumer group, topic and partition: the greatest
-    offset read plus one, counting every record. A batch's positions are written
-    with the batch and shown once Spark has committed it: when the next batch
-    starts, or when the query ends. They are absolute, so a replayed batch
-    rewrites them; the query checkpoint stays the authority for resuming. A
-    topic without a known group is listed under its own name."""
-    run = _run(spark, "offset-ledger", run_dir)
-    streams = [log_stream(spark, root, log, max_files_per_trigger)
-               for log in (ORDER_LOG, PAYMENT_LOG, RECHARGE_LOG)]
-    union = streams[0].unionByName(streams[1]).unionByName(streams[2])
-    positions = union.groupBy("topic", "partition").agg(
-        (F.max("offset") + 1).alias("until_offset"))
-    groups = F.create_map(*[F.lit(x) for kv in TOPIC_GROUPS.items() for x in kv])
-    ledger = KeyedTable(spark, run.table("ledger"), ["group_id", "topic", "partition"])
+    offset read plus one, counting every record.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        group = F.coalesce(F.try_element_at(groups, F.col("topic")), F.col("topic"))
-        if batch_id:
-            ledger.publish(batch_id - 1)
-        ledger.stage(batch.select(group.alias("group_id"), "topic", "partition", "until_offset"), batch_id)
-
-    wait([start(positions, run, "ledger", write, trigger=trigger)])
-    committed = last_committed(run, "ledger")
-    if committed is not None:
-        ledger.publish(committed)
-    return ledger.read("group_id string, topic string, partition int, until_offset bigint")
+    Every task adds a few rows with the positions it has reached to a table that
+    Spark commits batch by batch, so :func:`read_ledger` shows a batch as soon as it is
+    committed, and a replayed batch changes nothing. A topic without a known group is
+    listed under its own name."""
+    run = _run(spark, "offset-ledger", run_dir)
+    logs = [log_stream(spark, root, log, max_files_per_trigger) for log in (ORDER_LOG, PAYMENT_LOG, RECHARGE_LOG)]
+    positions = union_all(logs).select(*RECORD_KEY).mapInArrow(_furthest, POSITIONS)
+    wait([start(positions, run, "ledger", mode="append", trigger=trigger, sink_path=run.table("positions"))])
+    return read_ledger(spark, run.path)
 
 
 def leaderboard_query(recs: DataFrame, provinces: DataFrame, run: StreamRun,
@@ -471,9 +472,9 @@ def stream_leaderboard(spark: SparkSession, root: str, run_dir: str | None = Non
     run = _run(spark, "leaderboard", run_dir)
     provinces = load_once(province_dim(read_table(spark, root, PROVINCE_CODES)))
     parsed = parse_recharges(log_stream(spark, root, RECHARGE_LOG, max_files_per_trigger))
-    recs = metrics.valid_records(parsed, "log_time", "service", "result_code", "province_code")
+    records = RecordStream(spark, parsed, run, ["log_time", "service", "result_code", "province_code"], trigger)
     table = VersionedTable(spark, run.table("top10"))
-    wait([leaderboard_query(recs, provinces, run, table, trigger)])
+    wait([records.query, leaderboard_query(records.valid(), provinces, run, table, trigger)])
     return table.read()
 
 
@@ -485,8 +486,8 @@ def stream_current_avg(spark: SparkSession, root: str, run_dir: str | None = Non
     arrival belongs to; an older arrival never moves it back."""
     run = _run(spark, "current-avg", run_dir)
     parsed = parse_payments(log_stream(spark, root, PAYMENT_LOG, max_files_per_trigger))
-    pays = metrics.valid_records(parsed, "timestamp", "paid_at", "phone", "money")
-    stats = metrics.payment_stats(pays).where(F.col("grain") != "day")
+    records = RecordStream(spark, parsed, run, ["paid_at", "phone", "money"], trigger)
+    stats = metrics.payment_stats(records.valid()).where(F.col("grain") != "day")
     table = KeyedTable(spark, run.table("current_avg"), ["phone"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -494,7 +495,7 @@ def stream_current_avg(spark: SparkSession, root: str, run_dir: str | None = Non
         table.upsert(metrics.current_averages(b), batch_id)
         b.unpersist()
 
-    wait([start(stats, run, "current-avg", write, trigger=trigger)])
+    wait([records.query, start(stats, run, "current-avg", write, trigger=trigger)])
     return table.read(CURRENT_AVG).select("phone", "month", "avg_money")
 
 
@@ -509,12 +510,11 @@ def stream_reject_counts(spark: SparkSession, root: str, run_dir: str | None = N
                (RECHARGE_LOG, parse_recharges)]
     rejected = [parse(log_stream(spark, root, log, max_files_per_trigger))
                 .where(F.col("reject_reason").isNotNull())
-                .select(*RECORD_KEY, "timestamp", "reject_reason") for log, parse in parsers]
-    union = rejected[0].unionByName(rejected[1]).unionByName(rejected[2])
-    counts = (metrics.deduplicated(union).groupBy("topic", "reject_reason")
-              .agg(F.count("*").alias("rejected")))
+                .select(*RECORD_KEY, "timestamp", "reject_reason", "value") for log, parse in parsers]
+    records = RecordStream(spark, union_all(rejected), run, [], trigger)
+    counts = records.landed().groupBy("topic", "reject_reason").agg(F.count("*").alias("rejected"))
     table = KeyedTable(spark, run.table("rejects"), ["topic", "reject_reason"])
-    wait([start(counts, run, "rejects", upsert_into(table), trigger=trigger)])
+    wait([records.query, start(counts, run, "rejects", upsert_into(table), trigger=trigger)])
     return table.read("topic string, reject_reason string, rejected bigint")
 
 

@@ -10,8 +10,15 @@ Partial aggregation runs before the shuffle, so a key fed by every record
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
 
 from tidemark.operators.payments import arrival, with_buckets as payment_buckets
 from tidemark.operators.recharges import with_buckets as recharge_buckets
@@ -19,17 +26,41 @@ from tidemark.operators.recharges import with_flags
 from tidemark.schemas import RECORD_KEY
 from tidemark.sinks.kv import entries
 
+# Offsets whose bits are kept together: 2**BLOCK_BITS.
+BLOCK_BITS = 16
 
-def deduplicated(records: DataFrame) -> DataFrame:
-    """One row per record (topic, partition, offset) of a stream. The state keeps
-    the key of every record seen, so no record is ever dropped as late."""
-    return records.dropDuplicates(RECORD_KEY)
 
+def _unseen(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The records of one block of offsets that have not been seen before.
+
+    The state has one bit per offset, compressed, and is empty once the block is full."""
+    size = 1 << BLOCK_BITS
+    if state.exists and not state.get[0]:
+        seen = np.ones(size, bool)
+    elif state.exists:
+        seen = np.unpackbits(np.frombuffer(zlib.decompress(state.get[0]), np.uint8)).astype(bool)
+    else:
+        seen = np.zeros(size, bool)
+    for frame in frames:
+        at = frame["offset"].to_numpy() & (size - 1)
+        fresh = ~seen[at] & ~frame["offset"].duplicated().to_numpy()
+        seen[at] = True
+        if fresh.any():
+            yield frame[fresh].drop(columns="_block")
+    state.update((b"" if seen.all() else zlib.compress(np.packbits(seen).tobytes(), 1),))
 
-def valid_records(parsed: DataFrame, *columns: str) -> DataFrame:
-    """Valid records, once each, with the given columns (batch or stream)."""
-    wanted = list(dict.fromkeys([*RECORD_KEY, "timestamp", *columns]))
-    return deduplicated(parsed.where(F.col("reject_reason").isNull()).select(*wanted))
+
+def deduplicated(records: DataFrame) -> DataFrame:
+    """One row per record (topic, partition, offset) of a stream; none is ever dropped as late.
+
+    Offsets of a partition are dense, so the state keeps a bit for each in blocks of
+    ``2**BLOCK_BITS``, and only a mark for a block that has been read in full."""
+    # whole numbers travel as text, since pandas would turn a column with nulls into floats
+    numbers = [f.name for f in records.schema if f.dataType == T.LongType() and f.name not in RECORD_KEY]
+    rows = records.withColumns({c: F.col(c).cast("string") for c in numbers})
+    fresh = (rows.withColumn("_block", F.shiftright("offset", BLOCK_BITS)).groupBy("topic", "partition", "_block")
+             .applyInPandasWithState(_unseen, rows.schema, "seen binary", "append", "NoTimeout"))
+    return fresh.withColumns({c: F.col(c).cast("bigint") for c in numbers})
 
 
 def exploded(df: DataFrame, specs: list[tuple], names: list[str],
