@@ -52,8 +52,9 @@ def upsert(df: DataFrame, url: str, table: str, key: list[str], properties: dict
 
 def replace(df: DataFrame, url: str, table: str, properties: dict,
             execute: Callable[[str], object], dialect: str = "standard") -> None:
-    """Replace the contents of ``table`` with ``df``; readers see the old or the
-    new table, never a half-written one."""
+    """Replace the contents of ``table`` with ``df``; readers never see a half-written
+    table. With the ``mysql`` dialect the exchange is one statement. Otherwise it takes two, and
+    readers can miss the table in between unless ``execute`` runs them in one transaction."""
     fresh, old = f"{table}_fresh", f"{table}_old"
     df.write.mode("overwrite").jdbc(url, fresh, properties=properties)
     if dialect == "mysql":
