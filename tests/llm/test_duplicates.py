@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
@@ -14,39 +15,73 @@ from tidemark.llm.passages import remove_repeats, sentences
 from tidemark.llm.similar_documents import least_difference, parities, similarity_groups
 
 
-def one_word_apart(a: list[str], b: list[str]) -> bool:
-    if len(a) < len(b):
-        a, b = b, a
-    if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b)) <= 1
-    return len(a) == len(b) + 1 and any(a[:i] + a[i + 1:] == b for i in range(len(a)))
+def one_character_apart(a: str, b: str) -> bool:
+    a, b = sorted((a, b), key=len)
+    start = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    return a != b and (a[start:] == b[start + 1:] or len(a) == len(b) and a[start + 1:] == b[start + 1:])
 
 
-def test_lines(docs, texts):
-    del_rows = docs.where("doc_id != 77")
-    got = {r["doc_id"]: r["text"] for r in dedup_lines(del_rows).collect()}
-    seen: list[list[str]] = []
+def near(a: list[str], b: list[str]) -> bool:
+    if len(a) != len(b) or len(a) < LEAST_WORDS:
+        return False
+    other = []
+    for pair in zip(a, b):
+        if pair[0] != pair[1]:
+            other.append(pair)
+            if len(other) > 1:
+                return False
+    return len(other) == 1 and one_character_apart(*other[0]) and not re.search("[0-9]", "".join(other[0]))
+
+
+def without_repeats(texts: dict[int, str | None]) -> dict[int, tuple[str | None, int | None]]:
+    """The text left and the number of lines gone, with every line compared with all before it."""
+    firsts: dict[str, bool] = {}  # different lines in order, and whether they are near copies
+    gone = set()
+    for _, text in sorted(texts.items()):
+        for line in (text or "").split("\n"):
+            if line not in firsts and re.search(r"\S", line):
+                words = line.split(" ")
+                earlier = [copy for other, copy in firsts.items() if near(words, other.split(" "))]
+                firsts[line] = bool(earlier)
+                if not all(earlier):
+                    gone.add(line)
+    out, seen = {}, set(gone)
     for doc, text in sorted(texts.items()):
-        if doc == 77:
-            continue
         kept = []
         for line in (text or "").split("\n"):
-            words = line.split(" ")
-            if re.search(r"\S", line):
-                near = any(words == s or min(len(words), len(s)) >= LEAST_WORDS and one_word_apart(words, s) for s in seen)
-                seen.append(words)
-                if near:
-                    continue
-            kept.append(line)
-        assert got[doc] == (None if text is None else "\n".join(kept)), doc
-
-
-def test_lines_with_the_same_word_pairs_in_another_order_stay(spark):
-    text = "\n".join(["| 1 | 0 | 5 | 7 |", "| 0 | 1 | 5 | 7 |", "apples or pears or plums or figs or nuts",
-                      "apples or plums or pears or figs or nuts", "apples or plums or figs or pears or nuts"])
-    rows = [(1, text), (2, "apples or plums or pears or figs or old nuts\n| 1 | 0 | 5 | 8 |")]
-    got = {r["doc_id"]: r["text"] for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {1: text, 2: ""}
+            if line not in seen:
+                kept.append(line)
+                if re.search(r"\S", line):
+                    seen.add(line)
+        out[doc] = (None, None) if text is None else ("\n".join(kept), len(text.split("\n")) - len(kept))
+    return out
+
+
+def test_lines(spark, texts):
+    rng = random.Random(9)
+    texts = dict(texts)
+    for i in range(100, 160):  # slips of one character, some of them in copies of copies
+        lines = (texts[i - 100 if i < 140 else i - 20] or "").split("\n")
+        at = rng.randrange(len(lines))
+        place = rng.randrange(len(lines[at]) + 1)
+        lines[at] = lines[at][:place] + rng.choice(["", "q", "7", " "]) + lines[at][place + rng.randint(0, 1):]
+        texts[i] = "\n".join(lines)
+    rows = [(i, text, 5, "x") for i, text in texts.items()] + [(3, texts[3], 6, "y"), (None, "a\na", 7, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_removed int, line string").repartition(3)
+    got = dedup_lines(docs).collect()
+    expected = without_repeats(texts) | {None: ("a\na", 0)}
+    assert len(got) == len(rows)
+    for r in got:
+        assert (r["text"], r["n_removed"]) == expected[r["doc_id"]], r["doc_id"]
+
+
+def test_different_facts_stay(spark):
+    text = "\n".join(["The plant made 310 cars in 2019.", "The plant made 310 cars in 2020.", "The plant made 450 cars in 2020.",
+                      "Turn the red valve left first.", "Turn the red valve right first.", "| 1 | 0 | 5 | 7 |", "| 0 | 1 | 5 | 7 |",
+                      "apples or pears or plums or figs", "apples or plums or pears or figs"])
+    rows = [(1, text), (2, "Turn the red valves left first.\nTurn the read valves left first.\n| 1 | 0 | 5 | 8 |"), (3, text)]
+    got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (text, 0), 2: ("Turn the read valves left first.\n| 1 | 0 | 5 | 8 |", 1), 3: ("", 9)}
 
 
 @pytest.mark.parametrize("size, percent", [(4, 85), (2, 60)])
