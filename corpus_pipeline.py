@@ -25,8 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes out lines that came before; drops documents of which nothing is left."""
-    cleaned = line_dedup.dedup_lines(docs)
-    left = cleaned.where("coalesce(n_removed, 0) = 0 or text rlike '\\\\S'")
+    cleaned = line_dedup.dedup_lines(docs, count_as="lines_taken_out")
+    left = cleaned.where("coalesce(lines_taken_out, 0) = 0 or text rlike '\\\\S'")
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
