@@ -9,14 +9,19 @@ that reach a group's top ranks are listed by name.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import stored, table
+from tidemark.llm.common import stored, table, utf8
 
-#: Everything in ASCII but letters ends a term.
-BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Everything in ASCII but letters ends a term, and only these letters are put in lower case.
+TERM_BYTES = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256)).lower()
+#: Terms that a task counts before it passes its counts on. Bounds its memory, not the result.
+TASK_TERMS = 500_000
 #: Terms in fewer documents of their language are left out.
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
@@ -36,13 +41,36 @@ def divergence(p: Column, q: Column) -> Column:
 
 
 def _term_counts(docs: DataFrame) -> DataFrame:
-    """Per language, source and term: its occurrences and the documents that have it."""
-    terms = F.filter(F.split(F.translate("text", UPPER, LOWER), BETWEEN_TERMS), lambda term: term != "")
-    found = docs.select("lang", "source", terms.alias("terms")).select("lang", "source", F.explode(F.concat(
-        F.transform("terms", lambda term: F.struct(term.alias("term"), F.lit(0).cast("long").alias("in_docs"))),
-        F.transform(F.array_distinct("terms"), lambda term: F.struct(term.alias("term"), F.lit(1).cast("long").alias("in_docs"))))).alias("t"))
-    return found.groupBy("lang", "source", "t.term").agg(
-        F.sum(1 - F.col("t.in_docs")).alias("n"), F.sum("t.in_docs").alias("in_docs"))
+    """Per language, source and term: its occurrences and the documents that have it.
+
+    Tasks count on their own and pass on what they have when they know ``TASK_TERMS`` terms."""
+    def counts(found: dict) -> Iterator[pa.RecordBatch]:
+        for (lang, source), (n, in_docs) in found.items():
+            terms = list(n)
+            for at in range(0, len(terms), 50_000):
+                part = terms[at:at + 50_000]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(part)), pa.array([source] * len(part)), pa.array(part, pa.binary()).cast(pa.string()),
+                     pa.array(map(n.__getitem__, part), pa.int64()), pa.array(map(in_docs.__getitem__, part), pa.int64())],
+                    ["lang", "source", "term", "n", "in_docs"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, known = {}, 0
+        for batch in batches:
+            for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), utf8(batch["text"])):
+                if (lang, source) not in found:
+                    found[lang, source] = Counter(), Counter()
+                n, in_docs = found[lang, source]
+                terms, before = text.translate(TERM_BYTES).split(), len(n)
+                n.update(terms)
+                in_docs.update(set(terms))
+                known += len(n) - before
+                if known >= TASK_TERMS:
+                    yield from counts(found)
+                    found, known = {}, 0
+        yield from counts(found)
+    partial = docs.mapInArrow(run, "lang string, source string, term string, n long, in_docs long")
+    return partial.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("in_docs").alias("in_docs"))
 
 
 def _kept_terms(docs: DataFrame, least_documents: int) -> DataFrame:
@@ -92,20 +120,18 @@ def _source_pairs(kept: DataFrame, by_source: DataFrame, groups: DataFrame) -> D
     def value(n_a: Column, n_b: Column) -> Column:
         return divergence(share(n_a, F.col("total_a"), F.col("terms")), share(n_b, F.col("total_b"), F.col("terms")))
 
-    neither = two.where("terms > 0").select("lang", "a", "b", (F.col("terms") * value(none, none)).alias("value"))
+    low, high = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    neither = two.where("terms > 0 and a < b").select("lang", "a", "b", (F.col("terms") * value(none, none)).alias("value"))
     only = (own.withColumnRenamed("source", "a").join(two, ["lang", "a"])
-            .select("lang", "a", "b", (F.col("size") * (value(F.col("n"), none) - value(none, none))).alias("value")))
+            .select("lang", low, high, (F.col("size") * (value(F.col("n"), none) - value(none, none))).alias("value")))
     met = both.join(two, ["lang", "a", "b"]).select("lang", "a", "b", (F.col("size") * (
         value(F.col("n_a"), F.col("n_b")) - value(F.col("n_a"), none) - value(none, F.col("n_b")) + value(none, none))).alias("value"))
-
-    def turned(rows: DataFrame) -> DataFrame:
-        return rows.select("lang", F.col("b").alias("a"), F.col("a").alias("b"), "value")
-
-    parts = neither.unionAll(only).unionAll(turned(only)).unionAll(met).unionAll(turned(met))
-    sums = two.select("lang", "a", "b", none.alias("value")).unionAll(parts).groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
-    order = Window.partitionBy("lang", "a").orderBy(F.desc("value"), "b")
-    return sums.select("lang", F.col("a").alias("source"), F.lit("pair").alias("part"), F.col("b").alias("item"), "value",
-                       F.row_number().over(order).alias("rank"))
+    every = two.where("a < b").select("lang", "a", "b", none.alias("value"))
+    sums = every.unionAll(neither).unionAll(only).unionAll(met).groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
+    sides = F.array(F.struct(F.col("a").alias("source"), F.col("b").alias("item")), F.struct(F.col("b").alias("source"), F.col("a").alias("item")))
+    order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
+    return (sums.select("lang", "value", F.inline(sides))
+            .select("lang", "source", F.lit("pair").alias("part"), "item", "value", F.row_number().over(order).alias("rank")))
 
 
 def audit_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top_terms: int = TOP_TERMS) -> DataFrame:
