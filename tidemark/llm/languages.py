@@ -26,8 +26,8 @@ SEQUENCE_WORDS, STRETCH_WORDS = 60, 30
 WEIGHTS = 1 << 17
 ROUNDS = 25
 #: Words labelled together, and words whose scores a task remembers. They bound memory, not results.
-BATCH_WORDS = 3_000_000
-KNOWN_WORDS = 1_000_000
+BATCH_WORDS = 200_000
+KNOWN_WORDS = 200_000
 UNKNOWN = "und"
 
 #: Everything in ASCII but letters ends a word.
@@ -47,10 +47,13 @@ def features(word: bytes) -> list[int]:
 
 
 def _scores(vocabulary: list[bytes], weights: np.ndarray) -> np.ndarray:
-    found = [features(w) for w in vocabulary]
-    flat = np.fromiter((f for fs in found for f in fs), np.int64)
-    starts = np.cumsum([0, *map(len, found)][:-1]) if found else np.zeros(0, np.int64)
-    return np.add.reduceat(weights[flat], starts, axis=0) if found else np.zeros((0, weights.shape[1]), np.float32)
+    """The summed weights of every word, worked out for a few thousand words at a time."""
+    parts = [np.zeros((0, weights.shape[1]), np.float32)]
+    for at in range(0, len(vocabulary), 5000):
+        found = [features(w) for w in vocabulary[at:at + 5000]]
+        flat = np.fromiter((f for fs in found for f in fs), np.int64)
+        parts.append(np.add.reduceat(weights[flat], np.cumsum([0, *map(len, found)][:-1]), axis=0))
+    return np.concatenate(parts)
 
 
 def marginals(emissions: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:

@@ -12,12 +12,13 @@ from __future__ import annotations
 import base64
 import gc
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,9 @@ from tidemark.llm.common import table
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Words that a task remembers before it starts afresh; bounds its memory, not its results.
-KNOWN_WORDS = 400_000
+#: Words, and pairs of tokens, that a task remembers before it starts afresh; they bound its memory, not its results.
+KNOWN_WORDS = 250_000
+KNOWN_PAIRS = 1_500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -109,43 +111,40 @@ class MergeReplay:
         return out
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], split: str = SPLIT) -> DataFrame:
-    """``doc_id`` and ``tokens`` of every input row, in order, without special tokens.
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-    A null or empty text has no tokens. Repeated rows are encoded one by one and
-    other columns are ignored.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
+def _encoder(shared: Broadcast, split: str = SPLIT) -> Task:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         replay, find = MergeReplay(shared.value), regex.compile(split).findall
         known: dict[str, list[int]] = {}
         gc.disable()  # millions of small lists without cycles: scanning them takes a fifth of the time
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                texts = [find(text) if text else [] for text in part["text"].to_pylist()]
-                if len(known) > KNOWN_WORDS:
-                    known = {}
-                new = list({word for words in texts for word in words if word not in known})
-                raw = [word.encode() for word in new]
-                whole = [shared.value.get(word) for word in raw]
-                known.update((word, [rank]) for word, rank in zip(new, whole) if rank is not None)
-                rest = [i for i, rank in enumerate(whole) if rank is None]
-                known.update(zip((new[i] for i in rest), replay.encode([raw[i] for i in rest])))
-                flat = [np.array([t for word in words for t in known[word]], np.int32) for words in texts]
-                offsets = np.cumsum([0, *map(len, flat)], dtype=np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(flat)))],
-                    ["doc_id", "tokens"])
-        gc.enable()
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, tokens array<int>")
-
-
-def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """The input rows (``doc_id, tokens``) with the bytes that the tokens stand for in ``decoded``."""
-    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
-
+        try:
+            for batch in batches:
+                for start in range(0, batch.num_rows, 500):
+                    part = batch.slice(start, 500)
+                    texts = [find(text) if text else [] for text in part["text"].to_pylist()]
+                    if len(known) > KNOWN_WORDS:
+                        known = {}
+                    if len(replay.merged) > KNOWN_PAIRS:
+                        replay.merged.clear()
+                    new = list({word for words in texts for word in words if word not in known})
+                    raw = [word.encode() for word in new]
+                    whole = [shared.value.get(word) for word in raw]
+                    known.update((word, [rank]) for word, rank in zip(new, whole) if rank is not None)
+                    rest = [i for i, rank in enumerate(whole) if rank is None]
+                    known.update(zip((new[i] for i in rest), replay.encode([raw[i] for i in rest])))
+                    flat = [np.array([t for word in words for t in known[word]], np.int32) for words in texts]
+                    offsets = np.cumsum([0, *map(len, flat)], dtype=np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [part["doc_id"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(flat)))],
+                        ["doc_id", "tokens"])
+        finally:
+            gc.enable()
+    return run
+
+
+def _decoder(shared: Broadcast) -> Task:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = {rank: piece for piece, rank in shared.value.items()}.__getitem__
         for batch in batches:
@@ -153,13 +152,37 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                      for tokens in batch["tokens"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["tokens"], pa.array(texts, pa.binary())],
                                              ["doc_id", "tokens", "decoded"])
-    return encoded.mapInArrow(run, "doc_id long, tokens array<int>, decoded binary")
+    return run
+
+
+ENCODED, DECODED = "doc_id long, tokens array<int>", "doc_id long, tokens array<int>, decoded binary"
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], split: str = SPLIT) -> DataFrame:
+    """``doc_id`` and ``tokens`` of every input row, in order, without special tokens.
+
+    A null or empty text has no tokens. Repeated rows are encoded one by one and
+    other columns are ignored.
+    """
+    return docs.select("doc_id", "text").mapInArrow(_encoder(docs.sparkSession.sparkContext.broadcast(ranks), split), ENCODED)
+
+
+def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """The input rows (``doc_id, tokens``) with the bytes that the tokens stand for in ``decoded``."""
+    return encoded.mapInArrow(_decoder(encoded.sparkSession.sparkContext.broadcast(ranks)), DECODED)
+
+
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python process per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    to_tokens, to_bytes = _encoder(shared), _decoder(shared)
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: to_bytes(to_tokens(batches)), DECODED)
 
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int], keep_tokens: bool = False) -> DataFrame:
     """Per document: its number of tokens and digests of the tokens and of the decoded text."""
     tokens = F.col("tokens")
-    return decode(encode(docs, ranks), ranks).select(
+    return encode_and_decode(docs, ranks).select(
         "doc_id", F.size(tokens).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(tokens.cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"), *[tokens] * keep_tokens)
