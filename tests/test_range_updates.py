@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import dims, orders
 from tidemark.plans.dims import ip_range_entries
-from tidemark.schemas import ENVELOPE
 from tidemark.sinks.kv import ClientStore, redis_partition_remover, table_store
 
 from .conftest import data_dir, rows_of
