@@ -28,6 +28,13 @@ def test_text_of_all_pages_is_left_out(spark):
     assert got == {i: f"{i}\nStory {i}.\n{same}{i}" for i in range(8)} | {10 + i: "Same text" for i in range(4)}
 
 
+def test_articles_keep_what_they_share(spark):
+    page = "<body><div>Home</div><article><h1>Weekly quiz</h1><p>Story {}</p><p>Free to share with a link.</p></article></body>"
+    rows = [(i, f"http://g.org/{i}", page.format(i)) for i in range(6)]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()}
+    assert got == {i: f"Weekly quiz\nStory {i}\nFree to share with a link." for i in range(6)}
+
+
 def test_marking_words_do_not_drop_the_article(spark):
     pages = ["<body class='no-sidebar'><article><p>Story {}</article>", "<div class='content with-sidebar'><p>Story {}</div>",
              "<body><article class='post social'><p>Story {}</article>", "<div class='widget'><article>Story {}</article></div>",

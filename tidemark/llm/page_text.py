@@ -278,6 +278,8 @@ def text_at(root: list, path: list[str], constant: set[int] = frozenset(), marke
     for name in path:
         nodes = [child for node in nodes for child in node[1] if child[0] == name and not isinstance(child, str)
                  and child[-1][1] not in constant]
+    if path[-1:] == ["article"]:
+        constant = frozenset()  # a heading or licence that all articles share is still part of them
     blocks, parts = [], []
 
     def end() -> None:
