@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import gc
 import os
+import sys
 from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
 
@@ -55,8 +56,8 @@ class MergeReplay:
         self.merged[left * len(self.ranks) + right] = found
         return found
 
-    def encode(self, words: list[bytes]) -> list[list[int]]:
-        """The tokens of each word. Words are laid out one after the other with -1 between."""
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """The tokens of each word as 32-bit numbers. Words are laid out one after the other with -1 between."""
         joined = np.frombuffer(b"".join(words), np.uint8)
         owner = np.repeat(np.arange(len(words)), list(map(len, words)))
         codes = np.full(len(joined) + len(words) + 1, 256)
@@ -101,14 +102,11 @@ class MergeReplay:
                     places.setdefault(merge, []).extend(found[done:])
                     heappush(queue, merge)
                     break
-        out, word = [], []
-        for token in tokens[1:]:
-            if token >= 0:
-                word.append(token)
-            elif token == -1:
-                out.append(word)
-                word = []
-        return out
+        left = np.array(tokens[1:], np.int32)
+        left = left[left != -2]
+        ends = 4 * np.flatnonzero(left == -1)
+        raw = left.tobytes()
+        return [raw[start:end] for start, end in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist())]
 
 
 Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -117,7 +115,7 @@ Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 def _encoder(shared: Broadcast, split: str = SPLIT) -> Task:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         replay, find = MergeReplay(shared.value), regex.compile(split).findall
-        known: dict[str, list[int]] = {}
+        known: dict[str, bytes] = {}  # packed numbers: a list of them would take several times the memory
         gc.disable()  # millions of small lists without cycles: scanning them takes a fifth of the time
         try:
             for batch in batches:
@@ -131,13 +129,13 @@ def _encoder(shared: Broadcast, split: str = SPLIT) -> Task:
                     new = list({word for words in texts for word in words if word not in known})
                     raw = [word.encode() for word in new]
                     whole = [shared.value.get(word) for word in raw]
-                    known.update((word, [rank]) for word, rank in zip(new, whole) if rank is not None)
+                    known.update((word, rank.to_bytes(4, sys.byteorder)) for word, rank in zip(new, whole) if rank is not None)
                     rest = [i for i, rank in enumerate(whole) if rank is None]
                     known.update(zip((new[i] for i in rest), replay.encode([raw[i] for i in rest])))
-                    flat = [np.array([t for word in words for t in known[word]], np.int32) for words in texts]
-                    offsets = np.cumsum([0, *map(len, flat)], dtype=np.int32)
+                    flat = [b"".join([known[word] for word in words]) for words in texts]
+                    offsets = np.cumsum([0, *(len(tokens) // 4 for tokens in flat)], dtype=np.int32)
                     yield pa.RecordBatch.from_arrays(
-                        [part["doc_id"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(flat)))],
+                        [part["doc_id"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(flat), np.int32)))],
                         ["doc_id", "tokens"])
         finally:
             gc.enable()
