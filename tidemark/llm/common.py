@@ -27,6 +27,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Texts that are sent to a Python process at a time.
+TEXTS_AT_A_TIME = "1000"
+
+
+def send_few_texts(spark: SparkSession) -> None:
+    """Lower the session's number of rows per Arrow batch, since texts are long rows.
+
+    A batch is held by the executor and by its Python process, so this bounds the
+    memory of both. It applies to every query that the session plans afterwards.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_A_TIME)
+
+
 def utf8(column: pa.Array) -> list[bytes | None]:
     """The texts of an Arrow string column as UTF-8 bytes, without decoding."""
     return column.cast(pa.binary()).to_pylist()

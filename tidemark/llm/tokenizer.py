@@ -29,9 +29,10 @@ from tidemark.llm.common import table
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Words, and pairs of tokens, that a task remembers before it starts afresh; they bound its memory, not its results.
-KNOWN_WORDS = 250_000
-KNOWN_PAIRS = 1_500_000
+#: Words that a task remembers before it starts afresh; this bounds its memory, not its results.
+KNOWN_WORDS = 100_000
+#: Words that are merged together: each of their bytes takes some 200 bytes until they are done.
+WORDS_AT_A_TIME = 10_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,17 +45,12 @@ class MergeReplay:
     """Encodes sets of words by merging neighbouring tokens in rank order."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.token = {rank: token for token, rank in ranks.items()}
+        self.count = len(ranks)
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)] + [-1])  # 256 stands between words
         self.pairs = np.array([[ranks.get(bytes([a, b]), -1) for b in range(256)] + [-1] for a in range(256)] + [[-1] * 257])
-        self.merged: dict[int, int] = {}
-
-    def join(self, left: int, right: int) -> int:
-        """The token that two neighbours make, or -1; remembered in ``merged``."""
-        found = self.ranks.get(self.token[left] + self.token[right], -1)
-        self.merged[left * len(self.ranks) + right] = found
-        return found
+        # every pair of tokens that makes a token: each way to cut a token into two others
+        self.merged = {ranks[token[:cut]] * self.count + ranks[token[cut:]]: rank for token, rank in ranks.items()
+                       for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks}
 
     def encode(self, words: list[bytes]) -> list[bytes]:
         """The tokens of each word as 32-bit numbers. Words are laid out one after the other with -1 between."""
@@ -64,7 +60,7 @@ class MergeReplay:
         codes[np.arange(len(joined)) + owner + 1] = joined
         tokens, size = self.bytes[codes].tolist(), len(codes)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        known, count = self.merged.get, len(self.ranks)
+        made_by, count = self.merged.get, self.count
         first = np.append(self.pairs[codes[:-1], codes[1:]], -1)
         pair = first.tolist()
         found = np.argsort(first, kind="stable")[np.count_nonzero(first < 0):]
@@ -86,9 +82,7 @@ class MergeReplay:
                 for place, a, b in ((at, merge, tokens[right]), (left, tokens[left], merge)):
                     if a < 0 or b < 0:
                         continue
-                    made = known(a * count + b)
-                    if made is None:
-                        made = self.join(a, b)
+                    made = made_by(a * count + b, -1)
                     pair[place] = made
                     if made >= 0:
                         if made in places:
@@ -124,14 +118,14 @@ def _encoder(shared: Broadcast, split: str = SPLIT) -> Task:
                     texts = [find(text) if text else [] for text in part["text"].to_pylist()]
                     if len(known) > KNOWN_WORDS:
                         known = {}
-                    if len(replay.merged) > KNOWN_PAIRS:
-                        replay.merged.clear()
                     new = list({word for words in texts for word in words if word not in known})
                     raw = [word.encode() for word in new]
                     whole = [shared.value.get(word) for word in raw]
                     known.update((word, rank.to_bytes(4, sys.byteorder)) for word, rank in zip(new, whole) if rank is not None)
                     rest = [i for i, rank in enumerate(whole) if rank is None]
-                    known.update(zip((new[i] for i in rest), replay.encode([raw[i] for i in rest])))
+                    for first in range(0, len(rest), WORDS_AT_A_TIME):
+                        some = rest[first:first + WORDS_AT_A_TIME]
+                        known.update(zip((new[i] for i in some), replay.encode([raw[i] for i in some])))
                     flat = [b"".join([known[word] for word in words]) for words in texts]
                     offsets = np.cumsum([0, *(len(tokens) // 4 for tokens in flat)], dtype=np.int32)
                     yield pa.RecordBatch.from_arrays(
