@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import decontamination, languages, line_dedup, similar_documents, tokenizer
-from tidemark.llm.common import stored, table, with_ids
+from tidemark.llm.common import send_few_texts, stored, table, with_ids
 
 #: A document's language must hold at least this share of its words.
 LEAST_SCORE = 0.5
@@ -18,6 +18,7 @@ LEAST_SCORE = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without letters or without a prevailing language."""
+    send_few_texts(spark)
     found = languages.label(docs, languages.fit(docs))
     out = found.where((F.col("lang_pred") == languages.UNKNOWN) | (F.col("score") < LEAST_SCORE))
     return with_ids(docs, out, "left_anti").select(docs.columns)
@@ -32,17 +33,20 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of every group of similar ones."""
+    send_few_texts(spark)
     others = similar_documents.similarity_groups(docs, size=5, percent=80).where("doc_id != component_id")
     return with_ids(docs, others, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that repeat the benchmark."""
+    send_few_texts(spark)
     return decontamination.drop_contaminated(docs, table(spark, sf_dir, "benchmark")).select(docs.columns)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token numbers of every document, with digests of them and of the text they decode to."""
+    send_few_texts(spark)
     return tokenizer.token_digests(docs, tokenizer.default_ranks(), keep_tokens=True)
 
 
