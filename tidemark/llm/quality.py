@@ -19,6 +19,8 @@ from tidemark.llm.common import let, table
 
 #: Documents on which the rules are timed; only the order of the rules depends on them.
 SAMPLE_ROWS = 1000
+#: Shorter times than this can't be told from a job's own.
+LEAST_SECONDS = 0.001
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -76,14 +78,21 @@ def rule_order(counted: DataFrame, rules: dict[str, str], sample_rows: int = SAM
     """The rules by rejections per second on a sample, best first."""
     sample = counted.limit(sample_rows).where(~F.col("base_failed")).persist()
     sample.count()
-    gain = {}
-    for name, rule in rules.items():
+
+    def measured(rule: str) -> tuple[float, float]:
+        """The rule's share of rejections and the seconds of a job that tries it."""
         seconds = []
-        for _ in range(2):  # the first run also compiles
+        for _ in range(3):  # the first run also compiles
             began = time.perf_counter()
             share = sample.agg(F.avg(F.expr(rule).cast("double"))).first()[0] or 0.0
             seconds.append(time.perf_counter() - began)
-        gain[name] = share / min(seconds)
+        return share, min(seconds)
+
+    _, overhead = measured("n_words < 0")  # what a job takes beside its rule
+    gain = {}
+    for name, rule in rules.items():
+        share, seconds = measured(rule)
+        gain[name] = share / max(seconds - overhead, LEAST_SECONDS)
     sample.unpersist()
     return sorted(rules, key=lambda name: -gain[name])
 
