@@ -35,6 +35,15 @@ def test_articles_keep_what_they_share(spark):
     assert got == {i: f"Weekly quiz\nStory {i}\nFree to share with a link." for i in range(6)}
 
 
+def test_plain_elements_keep_shared_paragraphs(spark):
+    """Nothing but the differing text tells where the articles of this host are."""
+    page = ("<body><div><div>Home</div><div>News</div></div><div><h1>Weekly quiz</h1><p>Story {0} is about {0}.</p>"
+            "<div>Read more</div><p>Free to share with a link.</p></div><div><p>All rights</p></div></body>")
+    rows = [(i, f"http://h.org/{i}", page.format(i)) for i in range(6)]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()}
+    assert got == {i: f"Weekly quiz\nStory {i} is about {i}.\nFree to share with a link." for i in range(6)}
+
+
 def test_marking_words_do_not_drop_the_article(spark):
     pages = ["<body class='no-sidebar'><article><p>Story {}</article>", "<div class='content with-sidebar'><p>Story {}</div>",
              "<body><article class='post social'><p>Story {}</article>", "<div class='widget'><article>Story {}</article></div>",
@@ -62,3 +71,15 @@ def test_rules_and_templates(spark):
         ("", "", None), ("", "", None), ("notexample.org", "/es/1", "org/")]
     assert got[0]["verdict"] == "block" and got[2]["verdict"] == "allow"
     assert got[-1]["verdict"] == "block"  # every labelled page of its host is blocked
+
+
+def test_templates_of_one_host_differ(spark):
+    """No rule fits the host; its branches are judged by those of other hosts."""
+    urls = [f"http://h{i % 7}.com/{part}/{i}" for i in range(60) for part in ("de", "fr")]
+    urls += ["http://u.net/de/5", "http://u.net/fr/5", "http://u.net/de/5"]
+    pages = spark.createDataFrame([(i, url, "x", 1) for i, url in enumerate(urls)], "page_id long, url string, rule string, depth int")
+    got = judge_urls(pages).orderBy("page_id").collect()
+    assert len(got) == len(urls)
+    assert [(r["rule"], r["verdict"], r["template"]) for r in got[-3:]] == [
+        (None, "block", "/de/*"), (None, "allow", "/fr/*"), (None, "block", "/de/*")]
+    assert judge_urls(pages.where("false")).count() == 0

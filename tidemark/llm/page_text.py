@@ -8,7 +8,8 @@ infer wrappers from their own pages, which are then aligned with each other, so
 of any size is reduced to a few wrappers before they meet.
 
 The wrapper then tells which element holds the host's articles and which text is the
-same on most pages. Every page gives its other text from there.
+same on most pages. Every page gives its other text from there, and the headings and
+paragraphs that stand beside it.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ MARKS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcr
 HOLDERS = frozenset("html body main article".split())
 #: Class names that tell what else the page has, such as ``with-sidebar``.
 _ELSEWHERE = re.compile(r"(?<![a-z0-9_-])(?:no|with|without|has)[-_]+[a-z0-9_-]+")
+#: Elements of running text: beside text that differs they belong to the article, even if all pages share them.
+PARAGRAPHS = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
 TEXT = "#"
 #: Groups of partial wrappers per host that are aligned before the last step.
 SHARDS = 32
@@ -273,7 +276,9 @@ def text_at(root: list, path: list[str], constant: set[int] = frozenset(), marke
     """The blocks of text in the elements at ``path``, one line each, without ``constant`` text.
 
     ``root`` has been summarized. Elements with a marking word are left out unless ``marked``.
+    Headings and paragraphs of an element below the body are kept, constant or not.
     """
+    kept = PARAGRAPHS if path and path[-1] not in ("html", "body") else frozenset()
     nodes = [root]
     for name in path:
         nodes = [child for node in nodes for child in node[1] if child[0] == name and not isinstance(child, str)
@@ -301,7 +306,8 @@ def text_at(root: list, path: list[str], constant: set[int] = frozenset(), marke
                 parts.append(node)
         elif node[0] == "br":
             parts.append(" ")
-        elif node[0][:1] != "!" and (marked or node[0][:1] != "?") and not (compared and node[-1][1] in constant):
+        elif node[0][:1] != "!" and (marked or node[0][:1] != "?") and not (
+                compared and node[-1][1] in constant and node[0] not in kept):
             block = node[0].lstrip("?") in BLOCKS
             if block:
                 end()

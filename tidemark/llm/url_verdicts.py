@@ -4,8 +4,9 @@ Each host has a tree of path segments, in which numbers and long runs of letters
 and digits count as one wildcard. URLs that a rule decides label the tree. A
 branch whose share of blocked URLs does not differ significantly from its
 parent's is merged into the parent's wildcard; what remains are the host's
-templates. A template is rejected by the share of blocked URLs in it, smoothed
-towards the share of its host and of all hosts.
+templates. A branch without a labelled URL is compared by those that other hosts
+have in the same branch. A template is rejected by the share of blocked URLs in
+it, smoothed towards the same branch of all hosts and then towards its own host.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from tidemark.llm.common import stored, table
 
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
          "com/fr/": "allow", "com/de/": "block"}
-#: Labelled URLs that the share one level up counts for.
+#: Labelled URLs that the share a template is smoothed towards counts for.
 SMOOTHING = 5.0
 #: Standard errors by which a branch must differ from its parent to stay apart.
 DIFFERENCE = 2.0
@@ -64,24 +65,31 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFra
     parts = F.split("pattern", "/")
     branches = counts.select("*", F.explode(F.sequence(F.lit(1), F.size(parts))).alias("depth")).withColumn(
         "prefix", F.array_join(F.slice(parts, 1, F.col("depth")), "/"))
-    nodes = branches.groupBy("host", "depth", "prefix").agg(
-        F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    nodes = stored(branches.groupBy("host", "depth", "prefix").agg(
+        F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")), "url-branches")
+    same = stored(nodes.groupBy("depth", "prefix").agg(  # a join of its own can split a branch that most hosts have
+        F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked")), "url-branches-of-all-hosts")
+    own = F.col("labelled") > 0
+    nodes = nodes.join(same, ["depth", "prefix"]).select(
+        "*", F.when(own, F.col("labelled")).otherwise(F.col("all_labelled")).alias("seen"),
+        F.when(own, F.col("blocked")).otherwise(F.col("all_blocked")).alias("seen_blocked"))
 
     everywhere = counts.agg(F.coalesce(F.sum("blocked") / F.nullif(F.sum("labelled"), F.lit(0)), F.lit(0.0)).alias("all_share"))
     hosts = counts.groupBy("host").agg(F.sum("labelled").alias("host_labelled"), F.sum("blocked").alias("host_blocked"))
     hosts = hosts.join(F.broadcast(everywhere)).select("host", _smoothed("host_blocked", "host_labelled", "all_share").alias("host_share"))
 
     parent = nodes.select("host", (F.col("depth") + 1).alias("depth"), F.col("prefix").alias("above"),
-                          F.col("labelled").alias("n"), F.col("blocked").alias("b"))
+                          F.col("seen").alias("n"), F.col("seen_blocked").alias("b"))
     above = F.array_join(F.slice(F.split("prefix", "/"), 1, F.col("depth") - 1), "/")
     share = F.col("b") / F.col("n")
-    error = F.sqrt(share * (1 - share) / F.col("labelled"))
-    apart = F.when((F.col("labelled") > 0) & (F.col("n") > 0),
-                   F.abs(F.col("blocked") / F.col("labelled") - share) > DIFFERENCE * error)
+    error = F.sqrt(share * (1 - share) / F.col("seen"))
+    apart = F.when((F.col("seen") > 0) & (F.col("n") > 0),
+                   F.abs(F.col("seen_blocked") / F.col("seen") - share) > DIFFERENCE * error)
     templates = (nodes.withColumn("above", above).join(parent, ["host", "depth", "above"], "left")
                  .where((F.col("depth") == 1) | apart)
                  .join(hosts, "host")
-                 .select("host", "depth", "prefix", _smoothed("blocked", "labelled", "host_share").alias("blocked_share")))
+                 .withColumn("branch_share", _smoothed("all_blocked", "all_labelled", "host_share"))
+                 .select("host", "depth", "prefix", _smoothed("blocked", "labelled", "branch_share").alias("blocked_share")))
     chosen = (branches.select("host", "pattern", "depth", "prefix").join(templates, ["host", "depth", "prefix"])
               .groupBy("host", "pattern").agg(F.max(F.struct("depth", "prefix", "blocked_share")).alias("t"))
               .select("host", "pattern", F.concat("t.prefix", F.lit("/*")).alias("template"), "t.blocked_share"))
