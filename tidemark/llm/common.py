@@ -28,7 +28,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 #: Texts that are sent to a Python process at a time.
-TEXTS_AT_A_TIME = "1000"
+TEXTS_AT_A_TIME = "200"
 
 
 def send_few_texts(spark: SparkSession) -> None:

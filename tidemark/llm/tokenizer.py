@@ -113,8 +113,8 @@ def _encoder(shared: Broadcast, split: str = SPLIT) -> Task:
         gc.disable()  # millions of small lists without cycles: scanning them takes a fifth of the time
         try:
             for batch in batches:
-                for start in range(0, batch.num_rows, 500):
-                    part = batch.slice(start, 500)
+                for start in range(0, batch.num_rows, 100):
+                    part = batch.slice(start, 100)
                     texts = [find(text) if text else [] for text in part["text"].to_pylist()]
                     if len(known) > KNOWN_WORDS:
                         known = {}
