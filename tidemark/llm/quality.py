@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import let, table
 
-#: Documents on which the rules are timed; only the order of the rules depends on them.
+#: About so many documents are used to time the rules; only the order of the rules depends on them.
 SAMPLE_ROWS = 1000
 #: Shorter times than this can't be told from a job's own.
 LEAST_SECONDS = 0.001
@@ -74,9 +74,9 @@ def _repeated(words: Column) -> Column:
         F.lit(0).cast("long"), lambda total, n: total + n))
 
 
-def rule_order(counted: DataFrame, rules: dict[str, str], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """The rules by rejections per second on a sample, best first."""
-    sample = counted.limit(sample_rows).where(~F.col("base_failed")).persist()
+def rule_order(sample: DataFrame, rules: dict[str, str]) -> list[str]:
+    """The rules by rejections per second on a sample of counted documents, best first."""
+    sample = sample.where(~F.col("base_failed")).persist()
     sample.count()
 
     def measured(rule: str) -> tuple[float, float]:
@@ -106,13 +106,13 @@ def judge(docs: DataFrame, rules: dict[str, str] | None = None, sample_rows: int
     are judged one by one and other columns are ignored.
     """
     rules = rules or RULES
-    counted = base_counts(docs)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    counted = counted.withColumn("base_failed", failed)
+    # taken from all over the table, before anything is counted
+    sample = docs.sample(min(1.0, sample_rows / max(1, docs.count())), seed=1)
     verdict = F.when(F.col("base_failed"), False)
-    for name in rule_order(counted, rules, sample_rows):
+    for name in rule_order(base_counts(sample).withColumn("base_failed", failed), rules):
         verdict = verdict.when(F.expr(rules[name]), False)
-    return counted.withColumn("kept", verdict.otherwise(True))
+    return base_counts(docs).withColumn("base_failed", failed).withColumn("kept", verdict.otherwise(True))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
