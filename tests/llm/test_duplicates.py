@@ -84,6 +84,17 @@ def test_different_facts_stay(spark):
     assert got == {1: (text, 0), 2: ("Turn the read valves left first.\n| 1 | 0 | 5 | 8 |", 1), 3: ("", 9)}
 
 
+def test_near_copies_with_long_words(spark):
+    rng, rows = random.Random(4), []
+    for size in [*range(98, 105), 150, 5000, 20_000]:  # made-up words, each with a copy that has one slip
+        word = "".join(rng.choices("abcdefghé字😀", k=size))
+        at = rng.randrange(size)
+        for slip in (word[:at] + "X" + word[at + 1:], word[:at] + word[at + 1:], word[:at] + "X" + word[at:], word[::-1]):
+            rows.append((len(rows), f"see {len(rows) // 4} the long {word} here\nsee {len(rows) // 4} the long {slip} here"))
+    got = {r["doc_id"]: r["text"].count("see") for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: 1 if i % 4 == 0 or i % 4 == 3 else 0 for i, _ in rows}
+
+
 @pytest.mark.parametrize("size, percent", [(4, 85), (2, 60)])
 def test_similar_documents(docs, texts, size, percent):
     sets = {}

@@ -5,21 +5,29 @@ copies if they differ in one word, and there by one character that is inserted,
 out or replaced. Words with a digit must be equal: other numbers are other facts.
 Near copies agree in their first or in their last half, so only lines that share a
 half with another line go on. Those emit a key for every word of the other half
-left out; where lines meet under a key, their words there emit keys for every
-character left out. Each key is reduced to its earliest line before anything is
+left out. Words that meet there are cut in two in the same way, and those that share
+a half emit keys for every character left out. Each key is reduced to its earliest line before anything is
 joined, so a key that a million lines share costs a million rows, not their pairs.
 The edit distance of each pair found is then verified on the lines themselves.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.common import BROADCAST_IDS, let, stored, table, with_ids
 
-#: Shorter lines, and lines that differ in a longer word, are only compared for equality.
-LEAST_WORDS, LONGEST_WORD = 5, 100
+#: Lines of fewer words are only compared for equality.
+LEAST_WORDS = 5
+#: Words up to one character above this length are hashed again for every character left
+#: out, longer ones from running sums, whose cost grows with the length and not its square.
+SHORT_WORD = 100
 WORDY = r"\S"
 
 
@@ -71,16 +79,61 @@ def _word_variants(lines: DataFrame) -> DataFrame:
                 F.transform(words, lambda word, i: F.when(
                     (i >= half) == (F.col("shared") == 0),
                     F.struct(F.xxhash64(every.bitwiseXOR(F.get(hashes, i)), i, n).alias("key"), word.alias("word")))),
-                lambda v: v.isNotNull() & (F.length(v["word"]) <= LONGEST_WORD) & ~v["word"].rlike("[0-9]"))))
+                lambda v: v.isNotNull() & ~v["word"].rlike("[0-9]"))))
     return lines.select("place", F.inline(let(F.split("line", " "), variants)))
 
 
+def _sharing_a_half(words: DataFrame) -> DataFrame:
+    """The words that have their first or last half in common with another word of their key.
+
+    Words one character apart do, if both are cut where the shorter one has its middle.
+    So each word is cut for its own length and for that of a word with a character less.
+    """
+    size = F.length("word")
+    def halves(shorter: Column) -> list[Column]:
+        half = F.floor(shorter / 2).cast("int")
+        return [F.xxhash64("key", shorter, F.lit(0), F.left("word", half)),
+                F.xxhash64("key", shorter, F.lit(1), F.right("word", shorter - half))]
+    pieces = words.select("*", F.explode(F.array(*halves(size), *halves(size - 1))).alias("piece"))
+    return _meeting(pieces, "piece").drop("piece").distinct()
+
+
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def _long_word_hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Hashes of a word without its character 0, 1, ..., and at last of the whole word."""
+    base = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+    inverse = np.uint64(pow(base, -1, 1 << 64))
+
+    def hashes(word: str) -> np.ndarray:
+        codes = np.frombuffer(word.encode("utf-32-le"), np.uint32).astype(np.uint64)
+        powers = np.cumprod(np.full(len(codes), base, np.uint64))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((codes + np.uint64(1)) * powers)])
+        without = sums[:-1] + (sums[-1] - sums[1:]) * inverse  # what follows moves up by one place
+        return np.append(without, sums[-1]).view(np.int64)
+    for words in batches:
+        yield words.map(hashes)
+
+
 def _character_variants(words: DataFrame) -> DataFrame:
     """``part, place`` for every character left out of a word, and for every gap between characters.
 
     Words with equal parts are one character apart: two that leave out the same place
     have another character there, and one with a gap lacks it.
     """
+    short = _short_word_variants(words.where(F.length("word") <= SHORT_WORD + 1))
+    long = words.where(F.length("word") > SHORT_WORD)  # words of the length between are in both, to meet either side
+    if long.isEmpty():
+        return short
+    size = F.size("hashes") - 1
+    found = long.select("place", "key", _long_word_hashes("word").alias("hashes"))
+    left_out = F.transform(F.slice("hashes", F.lit(1), size), lambda h, i: F.xxhash64("key", F.lit("long"), i, h))
+    gaps = let(F.element_at("hashes", -1), lambda h: F.transform(
+        F.sequence(F.lit(0), size), lambda i: F.xxhash64("key", F.lit("long"), i, h)))
+    return short.unionAll(found.select("place", F.explode(F.concat(left_out, gaps)).alias("part")))
+
+
+def _short_word_variants(words: DataFrame) -> DataFrame:
+    """The parts of :func:`_character_variants` from the text that is left."""
     def parts(word: Column, last: Column, skipped: int) -> Column:
         return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(
             "key", i, F.substr(word, F.lit(1), i), F.substr(word, i + 1 + skipped)))
@@ -89,18 +142,31 @@ def _character_variants(words: DataFrame) -> DataFrame:
     return words.select("place", F.explode(F.concat(left_out, parts(F.col("word"), size, 0))).alias("part"))
 
 
+def _edit_distance_is_one(a: Column, b: Column) -> Column:
+    """Whether one character is replaced, inserted or left out between two texts.
+
+    The length of their equal start is found by bisection, so the cost does not grow with
+    the square of the length, as that of ``levenshtein`` does."""
+    start = F.aggregate(F.sequence(F.lit(30), F.lit(0)), F.lit(0), lambda known, bit: let(
+        known + F.call_function("shiftleft", F.lit(1), bit), lambda more: F.when(
+            (more <= F.least(F.length(a), F.length(b))) & (F.left(a, more) == F.left(b, more)), more).otherwise(known)))
+    return (a != b) & let(start, lambda n: (F.substr(a, n + 2) == F.substr(b, n + 2))
+                          | (F.substr(a, n + 2) == F.substr(b, n + 1)) | (F.substr(a, n + 1) == F.substr(b, n + 2)))
+
+
 def near_copies(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The places whose line is a near copy of an earlier line that is none itself."""
     halves = places.select("place", F.posexplode("halves").alias("shared", "half"))
     lines = _lines_at(docs, _meeting(halves, "half").select("place", "shared"))
     words = _meeting(stored(_word_variants(lines), "word-variants"), "key")
+    words = stored(_sharing_a_half(stored(words, "meeting-words")), "half-equal-words")
     parts = stored(_character_variants(words), "character-variants")
     earliest = parts.groupBy("part").agg(F.min("place").alias("other"), F.max("place").alias("last")).where("other != last").drop("last")
     pairs = stored(parts.join(earliest, "part").where("other != place").select("place", "other").distinct(), "line-pairs")
     both = stored(_lines_at(docs, pairs.select("place").union(pairs.select("other")).distinct()), "pair-lines")
     found = (pairs.join(both, "place")
              .join(both.select(F.col("place").alias("other"), F.col("line").alias("other_line")), "other")
-             .where(F.levenshtein("line", "other_line", 1) == 1))
+             .where(_edit_distance_is_one(F.col("line"), F.col("other_line"))))
     found = stored(found.select("place", "other"), "near-lines")
     return found.join(found.select(F.col("place").alias("other")).distinct(), "other", "left_anti").select("place").distinct()
 
