@@ -48,7 +48,12 @@ def test_day_filter_is_pushed_into_the_scan(spark):
 
 
 @pytest.mark.parametrize("job, logs", [(audit.duplicate_payload_report, 3), (recharges.recharge_kpi_reconciliation, 1),
-                                       (kv.payment_rollup, 1), (kv.recharge_rollup, 1)])
+                                       (lambda spark, root: kv.payment_rollup(payments.parsed_payments(spark, root)), 1),
+                                       (lambda spark, root: kv.recharge_rollup(recharges.parsed_recharges(spark, root)), 1)])
 def test_each_log_is_scanned_once(spark, job, logs):
     plan = job(spark, data_dir("sf0.01"))._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("FileScan") == logs
+
+
+def test_neighbouring_records_are_merged_before_rejects_are_counted(spark):
+    assert "partial_bit_or" in plan_text(audit.log_reject_summary(spark, data_dir("sf0.01")))

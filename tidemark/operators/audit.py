@@ -28,14 +28,18 @@ def reject_summary(parsed_logs: list[DataFrame]) -> DataFrame:
     """Per (topic, reject_reason): rejected records, all records of the topic
     and the value of the rejected record with the smallest (partition, offset).
 
-    Only rejected rows carry their text through the de-duplication shuffle.
+    Valid records are counted as one bit per offset, in blocks of 64, so neighbouring
+    records share a row before anything is shuffled. Only rejected rows carry their text.
     """
     rows = union_all([p.select(*RECORD_KEY, "reject_reason",
                                F.when(F.col("reject_reason").isNotNull(), F.col("value"))
                                .alias("value")) for p in parsed_logs])
-    recs = distinct_records(rows)
-    per_reason = recs.groupBy("topic", "reject_reason").agg(
-        F.count("*").alias("rejected"),
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("offset").bitwiseAND(63).cast("int"))
+    blocks = rows.groupBy("topic", "partition", F.shiftright("offset", 6).alias("_block"), "reject_reason", "value").agg(
+        F.bit_or(bit).alias("_seen"), F.min("offset").alias("offset"))
+    records = F.coalesce(F.bit_count("_seen"), F.lit(1))  # rows without an offset are one record
+    per_reason = blocks.groupBy("topic", "reject_reason").agg(
+        F.sum(records).alias("rejected"),
         F.min_by("value", F.struct("partition", "offset")).alias("example_value"))
     totals = per_reason.withColumn(
         "records", F.sum("rejected").over(Window.partitionBy("topic")))
