@@ -111,14 +111,18 @@ def metric_resend_correction_job(spark: SparkSession, root: str, store: KeyedTab
                                  resends_path: str | None = None) -> DataFrame:
     """Correct the stored metrics for records that producers sent twice.
 
+    The keys of the re-sent records are found first, so that texts and parsed records are
+    only compared with this short list and need no shuffle for it.
     Returns every entry as counted over all records and as corrected. The re-sent records
     are written to ``resends_path`` and the corrected entries to the store."""
     logs = union_all([read_log(spark, root, log) for log in PARSERS])
-    first = first_sends(logs).checkpoint()
-    distinct_records(logs).join(first, RECORD_KEY, "left_anti").write.mode("overwrite").parquet(
+    keys = distinct_records(logs, *RECORD_KEY).join(first_sends(logs), RECORD_KEY, "left_anti")
+    resent = broadcast_if_small(keys.select(*[F.col(c).alias(f"_{c}") for c in RECORD_KEY]).checkpoint())
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in RECORD_KEY]
+    distinct_records(logs.join(resent, same, "left_semi")).write.mode("overwrite").parquet(
         resends_path or fresh_dir(spark, "resends"))
     counted = summed(_entries_of(spark, root, lambda parsed: parsed), "counted_value")
-    corrected = summed(_entries_of(spark, root, lambda parsed: parsed.join(first, RECORD_KEY, "left_semi")), "corrected_value")
+    corrected = summed(_entries_of(spark, root, lambda parsed: parsed.join(resent, same, "left_anti")), "corrected_value")
     both = counted.join(corrected, KV_KEY, "full").checkpoint()
     (store or table_store(spark, fresh_dir(spark, "kv-corrected"))).upsert(both.select(*KV_KEY, F.col("corrected_value").alias("value")))
     return both
