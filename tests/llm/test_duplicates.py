@@ -10,7 +10,7 @@ import pytest
 
 from corpus_pipeline import keep_one_of_similar
 from tidemark.llm.components import connected_components
-from tidemark.llm.line_dedup import LEAST_WORDS, dedup_lines
+from tidemark.llm.line_dedup import LEAST_CHARACTERS, LEAST_WORDS, dedup_lines
 from tidemark.llm.passages import remove_repeats, sentences
 from tidemark.llm.similar_documents import least_difference, parities, similarity_groups
 
@@ -22,7 +22,7 @@ def one_character_apart(a: str, b: str) -> bool:
 
 
 def near(a: list[str], b: list[str]) -> bool:
-    if len(a) != len(b) or len(a) < LEAST_WORDS:
+    if len(a) != len(b) or len(a) < LEAST_WORDS and min(len(" ".join(a)), len(" ".join(b))) < LEAST_CHARACTERS:
         return False
     other = []
     for pair in zip(a, b):
@@ -95,6 +95,14 @@ def test_near_copies_with_long_words(spark):
     assert got == {i: 1 if i % 4 == 0 or i % 4 == 3 else 0 for i, _ in rows}
 
 
+def test_near_copies_without_spaces(spark):
+    line = "这座古老的图书馆收藏了许多珍贵的手稿和地图供人们阅读"
+    rows = [(1, line), (2, line.replace("古", "很")), (3, line.replace("古老", "崭新")), (4, "Internationalization guidelines"),
+            (5, "Internationalisation guidelines"), (6, "cat"), (7, "car")]
+    got = {r["doc_id"]: r["n_removed"] for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: 0, 2: 1, 3: 0, 4: 0, 5: 1, 6: 0, 7: 0}
+
+
 @pytest.mark.parametrize("size, percent", [(4, 85), (2, 60)])
 def test_similar_documents(docs, texts, size, percent):
     sets = {}

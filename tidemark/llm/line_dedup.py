@@ -23,8 +23,9 @@ from pyspark.sql import types as T
 
 from tidemark.llm.common import BROADCAST_IDS, let, stored, table, with_ids
 
-#: Lines of fewer words are only compared for equality.
-LEAST_WORDS = 5
+#: Lines below both lengths are only compared for equality: there, another character mostly
+#: makes another word. Text without spaces counts as one word, so characters count as well.
+LEAST_WORDS, LEAST_CHARACTERS = 5, 20
 #: Words up to one character above this length are hashed again for every character left
 #: out, longer ones from running sums, whose cost grows with the length and not its square.
 SHORT_WORD = 100
@@ -43,7 +44,7 @@ def _first_places(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     lines = lines.where(F.col("line").rlike(WORDY)).withColumn(
         "n", F.length("line") - F.length(F.translate("line", " ", "")) + 1)
-    halves = F.when(F.col("n") >= LEAST_WORDS, _halves())
+    halves = F.when((F.col("n") >= LEAST_WORDS) | (F.length("line") >= LEAST_CHARACTERS), _halves())
     return (lines.select(F.xxhash64("line").alias("h1"), F.xxhash64(F.lit("second"), "line").alias("h2"),
                          F.struct("doc_id", "at").alias("place"), halves.alias("halves"))
             .groupBy("h1", "h2").agg(F.min("place").alias("place"), F.first("halves").alias("halves")))
@@ -176,8 +177,8 @@ def dedup_lines(docs: DataFrame, count_as: str = "n_removed") -> DataFrame:
 
     A line goes if an equal line comes before it in the order of ``doc_id`` and line,
     or a near copy that is not itself a near copy of an earlier line. Near copies have
-    at least five words (parts between single spaces) and differ by one character of
-    one word; that word has no digit. Lines without a word stay. A null text stays null
+    at least five words (parts between single spaces) or 20 characters and differ by one
+    character of one word; that word has no digit. Lines without a word stay. A null text stays null
     and an empty one empty; a text that loses every line becomes empty. Of rows that
     share a ``doc_id``, all keep the lines that the id keeps; rows without an id are left
     as they are. An input column with the name ``count_as`` is replaced.
