@@ -1,9 +1,10 @@
 """Byte-level BPE encoding and decoding by replaying merges over many words at once.
 
-A task collects the different words of its texts and merges all of them together:
-an inverted index leads from the rank of a merge to the places where it applies,
-ranks are taken in order, and a merge changes only the entries of its two
-neighbours. Texts are then written as the numbers of their words. Nothing is
+A task collects the different words of its texts and merges all of them together.
+Short words are the rows of a matrix, and each step merges the best pair of every
+row. For long ones an inverted index leads from the rank of a merge to the places
+where it applies, ranks are taken in order, and a merge changes only the entries of
+its two neighbours. Texts are then written as the numbers of their words. Nothing is
 shuffled, and a word that fills half the corpus is merged once per task.
 """
 
@@ -33,6 +34,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 KNOWN_WORDS = 100_000
 #: Words that are merged together: each of their bytes takes some 200 bytes until they are done.
 WORDS_AT_A_TIME = 10_000
+#: Words of up to so many bytes are merged as matrices of these widths, longer ones by the index.
+WIDTHS = (8, 16, 32)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -51,9 +54,57 @@ class MergeReplay:
         # every pair of tokens that makes a token: each way to cut a token into two others
         self.merged = {ranks[token[:cut]] * self.count + ranks[token[cut:]]: rank for token, rank in ranks.items()
                        for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks}
+        keys, made = (np.fromiter(part, np.int64, len(self.merged)) for part in (self.merged.keys(), self.merged.values()))
+        order = np.argsort(keys)
+        self.keys, self.made = np.append(keys[order], -1), np.append(made[order], self.count)
 
     def encode(self, words: list[bytes]) -> list[bytes]:
-        """The tokens of each word as 32-bit numbers. Words are laid out one after the other with -1 between."""
+        """The tokens of each word as 32-bit numbers."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        group, found = np.searchsorted(WIDTHS, lengths), [b""] * len(words)
+        for i in np.unique(group).tolist():
+            places = np.flatnonzero(group == i)
+            some = [words[place] for place in places.tolist()]
+            tokens = self._encode_short(some, lengths[places], WIDTHS[i]) if i < len(WIDTHS) else self._encode_long(some)
+            for place, part in zip(places.tolist(), tokens):
+                found[place] = part
+        return found
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each pair makes, or ``count`` if it makes none or is not a pair (-1)."""
+        pairs = left * self.count + right
+        at = np.searchsorted(self.keys[:-1], pairs)
+        return np.where((self.keys[at] == pairs) & (left >= 0) & (right >= 0), self.made[at], self.count)
+
+    def _encode_short(self, words: list[bytes], lengths: np.ndarray, width: int) -> list[bytes]:
+        """One row for each word, filled up with -1. A step takes one token out of every row that is not done."""
+        codes = np.full((len(words), width + 1), 256)
+        codes[np.arange(width + 1) < lengths[:, None]] = np.frombuffer(b"".join(words), np.uint8)
+        tokens, ranks = self.bytes[codes], np.full(codes.shape, self.count)
+        ranks[:, :-1] = self.pairs[codes[:, :-1], codes[:, 1:]]
+        ranks[ranks < 0] = self.count
+        words_left, found = np.arange(len(words)), [b""] * len(words)
+        while len(words_left):
+            at = ranks.argmin(1)  # the first of the best pairs
+            best = ranks[np.arange(len(at)), at]
+            done = best == self.count
+            if done.any():
+                kept = tokens[done]
+                ends = 4 * np.cumsum(np.count_nonzero(kept >= 0, axis=1))
+                raw = kept[kept >= 0].astype(np.int32).tobytes()
+                for word, start, end in zip(words_left[done].tolist(), [0, *ends.tolist()], ends.tolist()):
+                    found[word] = raw[start:end]
+                tokens, ranks, words_left, at, best = (part[~done] for part in (tokens, ranks, words_left, at, best))
+            rows, stays = np.arange(len(at)), np.ones(tokens.shape, bool)
+            stays[rows, at + 1] = False
+            tokens, ranks = (part[stays].reshape(len(at), part.shape[1] - 1) for part in (tokens, ranks))
+            tokens[rows, at] = best
+            ranks[rows, at] = self._ranks(best, tokens[rows, at + 1])
+            ranks[rows, at - 1] = self._ranks(tokens[rows, at - 1], best)  # before the first comes the last, always -1
+        return found
+
+    def _encode_long(self, words: list[bytes]) -> list[bytes]:
+        """Words are laid out one after the other with -1 between."""
         joined = np.frombuffer(b"".join(words), np.uint8)
         owner = np.repeat(np.arange(len(words)), list(map(len, words)))
         codes = np.full(len(joined) + len(words) + 1, 256)
@@ -118,7 +169,7 @@ def _encoder(shared: Broadcast, split: str = SPLIT) -> Task:
                     texts = [find(text) if text else [] for text in part["text"].to_pylist()]
                     if len(known) > KNOWN_WORDS:
                         known = {}
-                    new = list({word for words in texts for word in words if word not in known})
+                    new = list(set().union(*texts).difference(known))
                     raw = [word.encode() for word in new]
                     whole = [shared.value.get(word) for word in raw]
                     known.update((word, rank.to_bytes(4, sys.byteorder)) for word, rank in zip(new, whole) if rank is not None)
@@ -126,7 +177,7 @@ def _encoder(shared: Broadcast, split: str = SPLIT) -> Task:
                     for first in range(0, len(rest), WORDS_AT_A_TIME):
                         some = rest[first:first + WORDS_AT_A_TIME]
                         known.update(zip((new[i] for i in some), replay.encode([raw[i] for i in some])))
-                    flat = [b"".join([known[word] for word in words]) for words in texts]
+                    flat = [b"".join(map(known.__getitem__, words)) for words in texts]
                     offsets = np.cumsum([0, *(len(tokens) // 4 for tokens in flat)], dtype=np.int32)
                     yield pa.RecordBatch.from_arrays(
                         [part["doc_id"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(flat), np.int32)))],
