@@ -9,6 +9,7 @@ import pytest
 
 from tidemark.plans import orders, payments, recharges
 from tidemark.plans.kv import metric_entries
+from tidemark.streaming import jobs
 from tidemark.streaming.takeover import metric_store_takeover_job
 
 from .conftest import data_dir
@@ -45,3 +46,17 @@ def test_takeover_continues_saved_totals(spark, scratch):
         month = f"{r['phone']}:{r['month']}"
         expected["avg", r["phone"]] = expected[month, "money"] / expected[month, "num"]
     assert got == pytest.approx(expected)
+
+
+def test_a_long_log_is_taken_over_in_bounded_batches(spark, scratch, monkeypatch):
+    def store(name):
+        result = metric_store_takeover_job(spark, data_dir("sf0.01"), run_dir=f"{scratch}/{name}")
+        return {(r["key"], r["field"]): r["value"] for r in result.collect()}
+
+    def batches(name):
+        return [f for f in os.listdir(f"{scratch}/{name}/checkpoints/metrics/commits") if f.isdigit()]
+
+    at_once = store("at_once")
+    monkeypatch.setattr(jobs, "BYTES_PER_TRIGGER", 1)
+    assert store("in_parts") == pytest.approx(at_once)
+    assert len(batches("at_once")) < len(batches("in_parts"))

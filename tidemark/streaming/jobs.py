@@ -50,6 +50,10 @@ AVAILABLE_NOW = {"availableNow": True}
 # (see tidemark.sources.topics.write_topic_files) this caps records per batch.
 FILES_PER_TRIGGER = 64
 RECORDS_PER_TRIGGER = 16_000_000
+# Bytes of each log, and of landed records, that a micro-batch reads. Its tasks sort what they
+# read, so this and the length of landed files bound their memory, however long the log is.
+BYTES_PER_TRIGGER = 128 << 20
+LANDED_RECORDS_PER_FILE = 500_000
 POSITIONS = "topic string, partition int, until_offset bigint"
 KV_BIGINT = "key string, field string, value bigint"
 KV_DOUBLE = "key string, field string, value double"
@@ -73,9 +77,13 @@ def _run(spark: SparkSession, name: str, run_dir: str | None) -> StreamRun:
     return StreamRun(spark, run_dir or fresh_dir(spark, name))
 
 
-def log_stream(spark: SparkSession, root: str, log: str, max_files_per_trigger: int) -> DataFrame:
-    """A log of the data folder read as a stream of envelope rows."""
-    return file_topic_stream(spark, table_path(root, log), max_files_per_trigger)
+def log_stream(spark: SparkSession, root: str, log: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A log of the data folder read as a stream of envelope rows: so many files in a
+    micro-batch or, by default, files of ``BYTES_PER_TRIGGER`` bytes."""
+    path = table_path(root, log)
+    if max_files_per_trigger is None:
+        return file_topic_stream(spark, path, max_bytes_per_trigger=BYTES_PER_TRIGGER)
+    return file_topic_stream(spark, path, max_files_per_trigger)
 
 
 def load_once(df: DataFrame) -> DataFrame:
@@ -138,13 +146,14 @@ class RecordStream:
             recs = metrics.deduplicated(recs)
         self.spark, self.path, self.schema = spark, run.table("records"), recs.schema
         self.query = start(recs, run, "records", mode="append", trigger=trigger,
-                           sink_path=self.path)
+                           sink_path=self.path, max_records_per_file=LANDED_RECORDS_PER_FILE)
         wait_for_data(self.query, trigger)
 
     def landed(self) -> DataFrame:
-        """A stream of the landed records. Landing batches are already
-        capped, so whatever has landed is read at once and never falls behind."""
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
+        """A stream of the landed records. Many landing batches may wait when
+        a reader starts, so its own batches are capped too."""
+        return (self.spark.readStream.schema(self.schema)
+                .option("maxBytesPerTrigger", BYTES_PER_TRIGGER).parquet(self.path))
 
     def valid(self) -> DataFrame:
         """A stream of the landed valid records."""
@@ -213,7 +222,7 @@ def _order_kv_job(spark, root, name, specs, run_dir, max_files_per_trigger, trig
 
 
 def order_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | None = None,
-                             max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None,
+                             max_files_per_trigger: int | None = None, trigger: dict | None = None,
                              source: DataFrame | None = None,
                              store: KeyedTable | ClientStore | None = None) -> DataFrame:
     """Revenue (key ``总额``), orders per product (key = product) and revenue
@@ -229,7 +238,7 @@ def order_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | None
 
 
 def order_exam_stream_job(spark: SparkSession, root: str, run_dir: str | None = None,
-                          max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None,
+                          max_files_per_trigger: int | None = None, trigger: dict | None = None,
                           source: DataFrame | None = None,
                           store: KeyedTable | ClientStore | None = None) -> DataFrame:
     """Revenue (``Exam1``), orders per category (hash ``Exam2``) and revenue
@@ -245,7 +254,7 @@ def order_exam_stream_job(spark: SparkSession, root: str, run_dir: str | None =
 
 
 def payment_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | None = None,
-                               max_files_per_trigger: int = FILES_PER_TRIGGER,
+                               max_files_per_trigger: int | None = None,
                                trigger: dict | None = None,
                                source: DataFrame | None = None,
                                store: KeyedTable | ClientStore | None = None) -> DataFrame:
@@ -283,7 +292,7 @@ def _kpi_entries(df: DataFrame, key, field_prefix_key: bool) -> DataFrame:
 
 
 def recharge_metrics_stream_job(spark: SparkSession, root: str, run_dir: str | None = None,
-                                max_files_per_trigger: int = FILES_PER_TRIGGER,
+                                max_files_per_trigger: int | None = None,
                                 trigger: dict | None = None,
                                 source: DataFrame | None = None,
                                 store: KeyedTable | ClientStore | None = None) -> DataFrame:
@@ -356,7 +365,7 @@ def topic_source(spark: SparkSession, root: str, run_dir: str | None = None,
 
 
 def stream_running_totals(spark: SparkSession, root: str, run_dir: str | None = None,
-                          max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
     """One query keeping revenue, orders per product and per category current
     as (metric, item, amount) rows."""
     run = _run(spark, "running-totals", run_dir)
@@ -370,7 +379,7 @@ def stream_running_totals(spark: SparkSession, root: str, run_dir: str | None =
 
 
 def stream_tumbling_totals(spark: SparkSession, root: str, run_dir: str | None = None,
-                           max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
     """Day and month payment buckets kept current, accepting records of any
     age (no watermark, so nothing is dropped as late)."""
     run = _run(spark, "tumbling-totals", run_dir)
@@ -383,7 +392,7 @@ def stream_tumbling_totals(spark: SparkSession, root: str, run_dir: str | None =
 
 
 def stream_enriched_revenue(spark: SparkSession, root: str, run_dir: str | None = None,
-                            max_files_per_trigger: int = FILES_PER_TRIGGER,
+                            max_files_per_trigger: int | None = None,
                             trigger: dict | None = None) -> DataFrame:
     """The order stream joined to the address ranges loaded at start, with
     revenue per province kept current."""
@@ -392,7 +401,7 @@ def stream_enriched_revenue(spark: SparkSession, root: str, run_dir: str | None
 
 
 def stream_resume(spark: SparkSession, root: str, run_dir: str | None = None,
-                  max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None,
+                  max_files_per_trigger: int | None = None, trigger: dict | None = None,
                   group_id: str = TOPIC_GROUPS[ORDER_TOPIC]) -> DataFrame:
     """Restart the order revenue job from the positions ``group_id`` saved:
     a record is new when its partition has no saved position or its offset is
@@ -437,7 +446,7 @@ def read_ledger(spark: SparkSession, run_dir: str) -> DataFrame:
 
 
 def stream_offset_ledger(spark: SparkSession, root: str, run_dir: str | None = None,
-                         max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
     """Read progress per consumer group, topic and partition: the greatest
     offset read plus one, counting every record.
 
@@ -466,7 +475,7 @@ def leaderboard_query(recs: DataFrame, provinces: DataFrame, run: StreamRun,
 
 
 def stream_leaderboard(spark: SparkSession, root: str, run_dir: str | None = None,
-                       max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
     """The top ten province-days by success rate, recomputed in complete mode
     and replacing the whole table each batch."""
     run = _run(spark, "leaderboard", run_dir)
@@ -479,7 +488,7 @@ def stream_leaderboard(spark: SparkSession, root: str, run_dir: str | None = Non
 
 
 def stream_current_avg(spark: SparkSession, root: str, run_dir: str | None = None,
-                       max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
     """Each phone's current average (the mean of the month of its last-arrived
     payment). The streaming state keeps, per phone, the month of the latest
     arrival, so a phone's row is upserted only with the month its newest
@@ -500,7 +509,7 @@ def stream_current_avg(spark: SparkSession, root: str, run_dir: str | None = Non
 
 
 def stream_reject_counts(spark: SparkSession, root: str, run_dir: str | None = None,
-                         max_files_per_trigger: int = FILES_PER_TRIGGER,
+                         max_files_per_trigger: int | None = None,
                          trigger: dict | None = None) -> DataFrame:
     """Rejected records per topic and reason across the three logs, kept
     current as records stream in, for alerting on a producer that starts
@@ -519,7 +528,7 @@ def stream_reject_counts(spark: SparkSession, root: str, run_dir: str | None = N
 
 
 def recharge_minute_kpis_watermarked(spark: SparkSession, root: str, run_dir: str | None = None,
-                                     max_files_per_trigger: int = FILES_PER_TRIGGER, lateness: str = "10 minutes",
+                                     max_files_per_trigger: int | None = None, lateness: str = "10 minutes",
                                      trigger: dict | None = None) -> DataFrame:
     """Per-minute request counters with a lateness bound.
 

@@ -25,7 +25,7 @@ COLUMNS = "table_name string, province string, period string, money bigint, num
 
 
 def recharge_report_tables_job(spark: SparkSession, root: str, run_dir: str | None = None,
-                               max_files_per_trigger: int = jobs.FILES_PER_TRIGGER, trigger: dict | None = None,
+                               max_files_per_trigger: int | None = None, trigger: dict | None = None,
                                source: DataFrame | None = None,
                                database: ClientDatabase | FolderDatabase | None = None) -> DataFrame:
     """Keep four report tables current as recharge records stream in.

@@ -55,7 +55,7 @@ def _additions(records: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def metric_store_takeover_job(spark: SparkSession, root: str, run_dir: str | None = None,
-                              max_files_per_trigger: int = jobs.FILES_PER_TRIGGER, trigger: dict | None = None,
+                              max_files_per_trigger: int | None = None, trigger: dict | None = None,
                               source: DataFrame | None = None,
                               store: KeyedTable | ClientStore | None = None) -> DataFrame:
     """Continue the totals of the metric store with the records that come after the saved
