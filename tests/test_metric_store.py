@@ -77,6 +77,24 @@ def test_first_sends(spark):
     assert got == {(p, o) for _, p, o, _ in rows} - resent
 
 
+def test_repeated_records_are_all_near_a_record_of_the_same_value(spark):
+    start = dt.datetime(2024, 6, 1, 0, 1, 35)  # 5 seconds before the end of a span of 100 seconds
+    rows = [("a", 0, 1, 0), ("a", 1, 2, 10), ("b", 0, 3, 4.9), ("b", 0, 4, 5), ("c", 0, 5, 0), ("c", 0, 6, 400), ("d", 0, 7, 1),
+            (None, 0, 8, 0), (None, 0, 9, 3), ("e", None, 10, 0), ("f", 2, None, 50)]
+    log = spark.createDataFrame([(v, "t", p, o, start + dt.timedelta(seconds=s)) for v, p, o, s in rows * 2], ENVELOPE)
+    got = {(r["value"], r["partition"], r["offset"]) for r in metric_store.repeated_records(log).collect()}
+    assert got == {(v, p, o) for v, p, o, _ in rows} - {("c", 0, 5), ("c", 0, 6), ("d", 0, 7)}
+    assert metric_store.repeated_records(log.limit(0)).count() == 0
+
+
+def test_resend_correction_parses_each_log_once(spark, monkeypatch):
+    parsed = []
+    for log, parse in list(metric_store.PARSERS.items()):
+        monkeypatch.setitem(metric_store.PARSERS, log, lambda raw, log=log, parse=parse: parsed.append(log) or parse(raw))
+    assert metric_store.metric_resend_correction_job(spark, data_dir("odd")).count() > 0
+    assert sorted(parsed) == LOGS
+
+
 def test_resend_correction(spark, scratch):
     root = data_dir("sf0.01")
     store = table_store(spark, f"{scratch}/store")

metric_resend_correction_job: search few records for re-sends and count both values in one reading

Symptom: each log was read six times, and every record was shuffled several times, to find a small share of re-sent records.
Evidence: over 0.11 GB it read 24,261,064 rows, shuffled 1,138 MB, used 0.72 GB of disk and 1,632 task seconds a GB; the orders, payments and recharges were each parsed twice.
Fix: a first pass keeps only records whose value another record has at about the same time, by hashes, and re-sends are looked for among those; the counted and the corrected values then come from the same rollups, which keep re-sent records apart.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2831 -> 1497 s, shuffle 11.40 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 3.05 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 973 -> 470 MB; at 6 GB of input CPU 16301 -> 6726 s, shuffle 69.37 -> 20.86 GB, spill 0.00 -> 0.00 GB, read 30.07 -> 18.26 GB, longest task 65 -> 54 s, peak JVM execution memory of a task 973 -> 1007 MB; with hot keys, at 1 GB of input CPU 3236 -> 1384 s, shuffle 11.40 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 3.05 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 973 -> 470 MB.

@@ -63,12 +63,13 @@ def kpi_columns() -> list[Column]:
             .cast("bigint").alias("success_money")]
 
 
-def kpis(parsed: DataFrame, grain: str | None = None) -> DataFrame:
-    """Counters over all time (``grain`` None) or per day, hour or minute."""
-    reqs = prepared(parsed, "fee", where=is_request())
+def kpis(parsed: DataFrame, grain: str | None = None, *by: str) -> DataFrame:
+    """Counters over all time (``grain`` None) or per day, hour or minute, and per value of
+    the columns ``by``."""
+    reqs = prepared(parsed, "fee", *by, where=is_request())
     if grain is None:
-        return reqs.agg(*kpi_columns())
-    return reqs.groupBy(grain).agg(*kpi_columns())
+        return reqs.groupBy(*by).agg(*kpi_columns())
+    return reqs.groupBy(grain, *by).agg(*kpi_columns())
 
 
 def hourly_success(parsed: DataFrame) -> DataFrame:

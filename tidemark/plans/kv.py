@@ -26,21 +26,21 @@ KPI_FIELDS = [("orderSum", "order_count"), ("Vorder", "success_count"),
               ("Forder", "fail_count"), ("money", "success_money")]
 
 
-def order_rollup(parsed: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Orders and revenue per product and province."""
-    orders = with_ip_num(valid(parsed, "ip", "money", "product"))
-    return (locate_by_range(orders, ranges).groupBy("product", "province")
+def order_rollup(parsed: DataFrame, ranges: DataFrame, *by: str) -> DataFrame:
+    """Orders and revenue per product and province, and per value of the columns ``by``."""
+    orders = with_ip_num(valid(parsed, "ip", "money", "product", *by))
+    return (locate_by_range(orders, ranges).groupBy("product", "province", *by)
             .agg(F.sum("money").alias("revenue"), F.count("*").alias("order_count")))
 
 
-def payment_rollup(parsed: DataFrame) -> DataFrame:
+def payment_rollup(parsed: DataFrame, *by: str) -> DataFrame:
     """Payment totals per day, per phone and month, and per phone."""
-    return metrics.payment_stats(valid(parsed, "timestamp", "paid_at", "phone", "money"))
+    return metrics.payment_stats(valid(parsed, "timestamp", "paid_at", "phone", "money", *by), *by)
 
 
-def recharge_rollup(parsed: DataFrame) -> DataFrame:
+def recharge_rollup(parsed: DataFrame, *by: str) -> DataFrame:
     """Request counters per minute."""
-    return recharge_ops.kpis(parsed, "minute")
+    return recharge_ops.kpis(parsed, "minute", *by)
 
 
 def total(column: str) -> Column:
@@ -70,15 +70,28 @@ def recharge_entries(minutes: DataFrame, value_type: str) -> DataFrame:
 
 
 def metric_entries(orders: DataFrame, payments: DataFrame, recharges: DataFrame, ranges: DataFrame,
-                   value_type: str = "double") -> DataFrame:
+                   value_type: str = "double", without: str | None = None) -> DataFrame:
     """The store entries of all metrics over the given parsed records.
 
     Each log is read once, into a small rollup kept in the checkpoint folder
-    from which all of its entries are made."""
+    from which all of its entries are made. If ``without`` names a true-or-false column of
+    the records, the entries are given twice: over all records (``complete`` is true) and
+    over those where that column is false."""
     workspace(orders.sparkSession)
-    return (order_entries(order_rollup(orders, ranges).checkpoint(), value_type)
-            .unionByName(metrics.payment_entries(payment_rollup(payments).checkpoint(), value_type))
-            .unionByName(recharge_entries(recharge_rollup(recharges).checkpoint(), value_type)))
+    by = [without] if without else []
+    rollups = [order_rollup(orders, ranges, *by).checkpoint(), payment_rollup(payments, *by).checkpoint(),
+               recharge_rollup(recharges, *by).checkpoint()]
+
+    def found(orders: DataFrame, payments: DataFrame, minutes: DataFrame) -> DataFrame:
+        return (order_entries(orders, value_type).unionByName(metrics.payment_entries(payments, value_type))
+                .unionByName(recharge_entries(minutes, value_type)))
+
+    if without is None:
+        return found(*rollups)
+    minutes = rollups[2].groupBy("minute").agg(*[total(column) for _, column in KPI_FIELDS])
+    complete = found(rollups[0], metrics.merged_payment_stats(rollups[1]), minutes)
+    rest = found(*[rollup.where(~F.col(without)) for rollup in rollups])
+    return complete.withColumn("complete", F.lit(True)).unionByName(rest.withColumn("complete", F.lit(False)))
 
 
 def kv_counter_sink(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from tidemark.operators.parse import parse_orders, parse_payments, parse_recharg
 from tidemark.plans.kv import metric_entries
 from tidemark.plans.orders import ranges
 from tidemark.schemas import CONSUMER_OFFSETS, METRIC_STORE, ORDER_LOG, PAYMENT_LOG, RECHARGE_LOG, RECORD_KEY
-from tidemark.session import fresh_dir
+from tidemark.session import fresh_dir, workspace
 from tidemark.sinks.kv import KV_KEY, ClientStore, keep_only, table_store
 from tidemark.sinks.tables import KeyedTable
 from tidemark.sources.tables import distinct_records, read_log, read_table
@@ -39,9 +39,10 @@ def summed(entries: DataFrame, value: str) -> DataFrame:
     return entries.groupBy(*KV_KEY).agg(F.sum("value").alias(value))
 
 
-def _entries_of(spark: SparkSession, root: str, keep) -> DataFrame:
+def _entries_of(spark: SparkSession, root: str, keep, without: str | None = None) -> DataFrame:
     """The metric entries over the parsed records that ``keep`` leaves of each log."""
-    return metric_entries(*[keep(parse(read_log(spark, root, log))) for log, parse in PARSERS.items()], ranges(spark, root))
+    return metric_entries(*[keep(parse(read_log(spark, root, log))) for log, parse in PARSERS.items()], ranges(spark, root),
+                          without=without)
 
 
 def metric_store_audit_job(spark: SparkSession, root: str) -> DataFrame:
@@ -107,22 +108,44 @@ def first_sends(logs: DataFrame, seconds: int = RESEND_SECONDS) -> DataFrame:
     return fresh.select("topic", "first.partition", "first.offset")
 
 
+def repeated_records(logs: DataFrame, seconds: int = RESEND_SECONDS) -> DataFrame:
+    """The rows of every record whose value another record of the topic has at about the
+    same time: all re-sends and what they repeat, and few others.
+
+    Time is cut into spans, and the last records of a span also count in the next one, so
+    records at most ``seconds`` apart share a span. Only hashes are shuffled to find the
+    values that several records of a span have. Records without a full position are kept."""
+    length = seconds * 1_000_000
+    at = microseconds("timestamp")
+    spans = F.array_distinct(F.array(F.floor(at / (10 * length)), F.floor((at + length) / (10 * length))))
+    rows = logs.withColumn("_span", F.explode(spans)).withColumn("_group", F.xxhash64("topic", "value", "_span")).drop("_span")
+    position = F.xxhash64("partition", "offset")
+    unplaced = F.col("topic").isNull() | F.col("partition").isNull() | F.col("offset").isNull()
+    groups = rows.groupBy("_group").agg(F.min(position).alias("_low"), F.max(position).alias("_high"), F.bool_or(unplaced).alias("_unplaced"))
+    repeated = groups.where((F.col("_low") < F.col("_high")) | F.col("_unplaced")).select("_group").checkpoint()
+    return rows.join(broadcast_if_small(repeated), "_group", "left_semi").drop("_group")
+
+
 def metric_resend_correction_job(spark: SparkSession, root: str, store: KeyedTable | ClientStore | None = None,
                                  resends_path: str | None = None) -> DataFrame:
     """Correct the stored metrics for records that producers sent twice.
 
-    The keys of the re-sent records are found first, so that texts and parsed records are
-    only compared with this short list and need no shuffle for it.
+    The re-sent records are looked for among the few whose value is repeated nearby. Their
+    keys are a short list that the parsed records are compared with, and both values of an
+    entry come from one reading of the logs.
     Returns every entry as counted over all records and as corrected. The re-sent records
     are written to ``resends_path`` and the corrected entries to the store."""
-    logs = union_all([read_log(spark, root, log) for log in PARSERS])
+    workspace(spark)
+    logs = repeated_records(union_all([read_log(spark, root, log) for log in PARSERS])).checkpoint()
     keys = distinct_records(logs, *RECORD_KEY).join(first_sends(logs), RECORD_KEY, "left_anti")
-    resent = broadcast_if_small(keys.select(*[F.col(c).alias(f"_{c}") for c in RECORD_KEY]).checkpoint())
+    resent = broadcast_if_small(keys.select(*[F.col(c).alias(f"_{c}") for c in RECORD_KEY], F.lit(True).alias("_resent")).checkpoint())
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in RECORD_KEY]
     distinct_records(logs.join(resent, same, "left_semi")).write.mode("overwrite").parquet(
         resends_path or fresh_dir(spark, "resends"))
-    counted = summed(_entries_of(spark, root, lambda parsed: parsed), "counted_value")
-    corrected = summed(_entries_of(spark, root, lambda parsed: parsed.join(resent, same, "left_anti")), "corrected_value")
+    found = _entries_of(spark, root, lambda parsed: parsed.join(resent, same, "left").withColumn(
+        "resent", F.col("_resent").isNotNull()), without="resent")
+    counted = summed(found.where("complete"), "counted_value")
+    corrected = summed(found.where("not complete"), "corrected_value")
     both = counted.join(corrected, KV_KEY, "full").checkpoint()
     (store or table_store(spark, fresh_dir(spark, "kv-corrected"))).upsert(both.select(*KV_KEY, F.col("corrected_value").alias("value")))
     return both

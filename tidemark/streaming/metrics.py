@@ -104,23 +104,30 @@ def tumbling_totals(payments: DataFrame) -> DataFrame:
                                                F.count("*").alias("payment_count"))
 
 
-def payment_stats(payments: DataFrame) -> DataFrame:
+def payment_stats(payments: DataFrame, *by: str) -> DataFrame:
     """Per (grain, k1, k2): total, count, latest arrival and the month of the
     latest arrival, for day buckets (grain ``day``, k1 = day), phone months
     (``phone_month``, k1 = phone, k2 = month) and phones (``phone``, k1 =
     phone), whose ``current_month`` is the month of its last-arrived payment
-    over all history."""
+    over all history. Values of the columns ``by`` are kept apart."""
     b = payment_buckets(payments).withColumn("_arrival", arrival())
     rows = exploded(b, [(None, F.lit("day"), F.col("day"), F.lit("")),
                         (None, F.lit("phone_month"), F.col("phone"), F.col("month")),
                         (None, F.lit("phone"), F.col("phone"), F.lit(""))],
-                    ["grain", "k1", "k2"], ["money", "month", "_arrival"])
-    return rows.groupBy("grain", "k1", "k2").agg(
+                    ["grain", "k1", "k2"], ["money", "month", "_arrival", *by])
+    return rows.groupBy("grain", "k1", "k2", *by).agg(
         F.sum("money").alias("total_money"), F.count("*").alias("payment_count"),
         F.max("_arrival").alias("last_arrival"),
         F.max_by("month", "_arrival").alias("current_month"))
 
 
+def merged_payment_stats(stats: DataFrame) -> DataFrame:
+    """:func:`payment_stats` rows that were kept apart by further columns, put together again."""
+    return stats.groupBy("grain", "k1", "k2").agg(
+        F.sum("total_money").alias("total_money"), F.sum("payment_count").alias("payment_count"),
+        F.max("last_arrival").alias("last_arrival"), F.max_by("current_month", "last_arrival").alias("current_month"))
+
+
 def current_averages(stats: DataFrame) -> DataFrame:
     """From one batch of :func:`payment_stats` rows: (phone, month, avg_money,
     last_arrival) for phones whose current month's mean changed in the batch.
