recharge_outage_report: leave out successes in a row before numbering runs

Symptom: all recharge requests were shuffled again and again to find the few runs of failures.
Evidence: over 0.03 GB the job wrote 138 MB and read 167 MB of shuffle data: requests were cut into ranges by time, moved again for their running count, and then nearly every success was shuffled as a run of its own.
Fix: successes are counted inside each province and day, and only failures and the successes next to them go on to the later steps. Ranges of time are no longer needed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 589 -> 504 s, shuffle 1.46 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 2661 -> 2063 s, shuffle 8.80 -> 4.20 GB, spill 0.22 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 66 -> 59 s, peak JVM execution memory of a task 1174 -> 403 MB; with hot keys, at 1 GB of input CPU 562 -> 602 s, shuffle 1.46 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -170,34 +170,37 @@ def typed_requests(parsed: DataFrame) -> DataFrame:
         "topic", "partition", "offset", *RECHARGE_FIELDS)
 
 
+def turns(requests: DataFrame) -> DataFrame:
+    """The failed requests, and the successes that may end a run of them: those that do not
+    follow another success of the same province and day.
+
+    Requests are taken in the order of log time, then arrival. ``run`` is the number of
+    successes of the province and day so far."""
+    inside = Window.partitionBy("province", "day").orderBy("log_time", "timestamp", "topic", "partition", "offset")
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (requests.withColumns({"run": F.count_if("ok").over(so_far), "_after_success": F.lag("ok", 1, False).over(inside)})
+            .where(~(F.col("ok") & F.col("_after_success"))).select("province", "day", "run", "ok", "log_time", "fee"))
+
+
 def outages(parsed: DataFrame, provinces: DataFrame, least_failures: int = 5) -> DataFrame:
     """Unbroken runs of at least ``least_failures`` failed requests per province.
 
-    Requests are taken in the order of log time, then arrival. A run ends with the
-    province's next successful request (``recovered_at``, null if there is none).
-    Each failed request belongs to the run that the next success ends, so a run is
-    the failures between two successes. Successes and failures are numbered in two
-    steps: inside stretches of time, and then by what earlier stretches hold, so a
-    province with a large share of all requests is spread over several tasks.
+    A run ends with the province's next successful request (``recovered_at``, null if
+    there is none). Successes are numbered in two steps: inside days, and then by what
+    earlier days hold, so a province with a large share of all requests is spread over
+    several tasks. Failures with the same number are a run, and the next number is the
+    success that ended it. Only the requests around failures are kept after the first step.
     """
-    order = F.struct("log_time", "timestamp", "topic", "partition", "offset")
-    reqs = located(parsed, provinces, "timestamp", "fee", where=is_request()).select(
-        "province", order.alias("at"), "ok", "fee")
-    parts = (reqs.repartitionByRange("province", "at").sortWithinPartitions("province", "at")
-             .withColumn("_part", F.spark_partition_id()).checkpoint())
-    inside = Window.partitionBy("_part", "province").orderBy("at")
-    numbered = parts.withColumn("_run", F.count_if("ok").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    held = parts.groupBy("province", "_part").agg(F.count_if("ok").alias("_oks"))
-    before = Window.partitionBy("province").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    held = held.select("province", "_part", F.coalesce(F.sum("_oks").over(before), F.lit(0)).alias("_earlier"))
-    runs = numbered.join(held, ["province", "_part"]).groupBy("province", (F.col("_run") + F.col("_earlier")).alias("_run")).agg(
-        F.min(F.when(F.col("ok"), F.col("at"))).alias("success"),  # the one that ended the run before
-        F.min(F.when(~F.col("ok"), F.col("at"))).alias("first"), F.max(F.when(~F.col("ok"), F.col("at"))).alias("last"),
-        F.count_if(~F.col("ok")).alias("failed_count"), F.sum(F.when(~F.col("ok"), F.col("fee"))).alias("failed_money"))
-    # A run with enough failures is joined to the success that opens the next run, which always has one.
-    ends = runs.select("province", (F.col("_run") - 1).alias("_run"), F.col("success.log_time").alias("recovered_at"))
-    long = runs.where(F.col("failed_count") >= least_failures).join(ends, ["province", "_run"], "left")
-    return long.select(
-        "province", F.row_number().over(Window.partitionBy("province").orderBy("_run")).cast("bigint").alias("outage_no"),
-        F.col("first.log_time").alias("started_at"), F.col("last.log_time").alias("ended_at"), "failed_count", "failed_money",
-        "recovered_at")
+    reqs = located(parsed, provinces, "timestamp", "fee", where=is_request())
+    found = turns(reqs).checkpoint()
+    before = Window.partitionBy("province").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = found.groupBy("province", "day").agg(F.max("run").alias("_successes")).select(
+        "province", "day", F.coalesce(F.sum("_successes").over(before), F.lit(0)).alias("_earlier"))
+    numbered = found.join(days, ["province", "day"]).withColumn("run", F.col("run") + F.col("_earlier"))
+    long = numbered.where(~F.col("ok")).groupBy("province", "run").agg(
+        F.min("log_time").alias("started_at"), F.max("log_time").alias("ended_at"), F.count("*").alias("failed_count"),
+        F.sum("fee").alias("failed_money")).where(F.col("failed_count") >= least_failures)
+    ends = numbered.where("ok").select("province", (F.col("run") - 1).alias("run"), F.col("log_time").alias("recovered_at"))
+    return long.join(ends, ["province", "run"], "left").select(
+        "province", F.row_number().over(Window.partitionBy("province").orderBy("run")).cast("bigint").alias("outage_no"),
+        "started_at", "ended_at", "failed_count", "failed_money", "recovered_at")
